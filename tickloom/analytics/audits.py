@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import first_label, with_costly_column
-from tickloom.functions.json_values import parse_entries, variant_kind
+from tickloom.functions.json_values import parse_entries, variant_kind, without_repeated_keys
 from tickloom.functions.times import HOUR, LATENESS, MINUTE, floor_to
 from tickloom.operators.messages import (
     decode_window_ticks,
@@ -39,26 +39,22 @@ def decode_outcomes(messages: DataFrame) -> DataFrame:
 def key_census(messages: DataFrame) -> DataFrame:
     """Per `feed`, the top-level keys and value types that its JSON objects really carry."""
     parsed = with_costly_column(messages, "entries", parse_entries(payload_text()))
-    keys = F.transform(
-        F.map_entries("entries"),
-        lambda entry: F.struct(
-            entry["key"].alias("key_name"), variant_kind(entry["value"]).alias("value_type")
-        ),
-    )
-    # Each object also counts under a null key, which yields the feed's total in the same pass.
+    each_entry = F.posexplode_outer(without_repeated_keys(F.col("entries")))
     sightings = parsed.where(F.col("entries").isNotNull()).select(
-        "feed", "arrived_ms", F.inline(F.array_append(F.array_distinct(keys), F.lit(None)))
+        "feed", "arrived_ms", each_entry.alias("position", "key_name", "value")
     )
+    # Counting each object at its first key yields the feeds' totals in the same pass.
     counts = materialize(
-        sightings.groupBy("feed", "key_name", "value_type").agg(
+        sightings.groupBy("feed", "key_name", variant_kind(F.col("value")).alias("value_type")).agg(
             F.count("*").alias("message_count"),
+            F.count_if(F.zeroifnull("position") == 0).alias("objects"),
             F.min("arrived_ms").alias("first_arrived_ms"),
             F.max("arrived_ms").alias("last_arrived_ms"),
         )
     )
-    is_total = F.col("key_name").isNull()
-    totals = counts.where(is_total).select("feed", F.col("message_count").alias("object_count"))
-    return counts.where(~is_total).join(totals, "feed").select(
+    totals = counts.groupBy("feed").agg(F.sum("objects").alias("object_count"))
+    keys = counts.where(F.col("key_name").isNotNull())
+    return keys.join(totals, "feed").select(
         "feed",
         "key_name",
         "value_type",
@@ -96,9 +92,10 @@ def failure_streaks(responses: DataFrame, min_failures: int = 3) -> DataFrame:
         ["succeeded"],
         tiebreak="response_id",
         sums={"throttled_count": F.col("status").eqNullSafe(_HTTP_TOO_MANY_REQUESTS)},
+        keep=~F.col("succeeded") & (F.col("row_count") >= min_failures),
         slice_ms=MINUTE,
     )
-    return runs.where(~F.col("succeeded") & (F.col("row_count") >= min_failures)).select(
+    return runs.select(
         "asset",
         F.col("first_id").alias("first_response_id"),
         "start_ms",
@@ -114,14 +111,10 @@ def reconciliation(messages: DataFrame, ticks: DataFrame) -> DataFrame:
 
     The two sides are stacked and grouped, which collapses repeats and matches in one shuffle.
     """
+    columns = ["id", "timestamp", "priceUsd"]
     sides = union_feeds(
-        *(
-            rows.select("id", "timestamp", "priceUsd", F.lit(is_live).alias("is_live"))
-            for rows, is_live in (
-                (identified_ticks(messages, ["priceUsd"]), True),
-                (ticks.where(has_tick_key()), False),
-            )
-        )
+        identified_ticks(messages, columns).select(*columns, F.lit(True).alias("is_live")),
+        ticks.where(has_tick_key()).select(*columns, F.lit(False).alias("is_live")),
     )
     is_live, price = F.col("is_live"), F.col("priceUsd")
     instants = sides.groupBy("id", "timestamp").agg(

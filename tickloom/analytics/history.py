@@ -10,7 +10,7 @@ from tickloom.functions.times import QUARTER_HOUR, floor_to
 from tickloom.operators.asset_lists import unwrap_list
 from tickloom.operators.graph import with_component
 from tickloom.operators.responses import ok_responses
-from tickloom.operators.sequences import collapse_runs, with_previous, with_running_sum
+from tickloom.operators.sequences import changes, collapse_runs, with_running_sum
 from tickloom.operators.series import has_tick_key
 from tickloom.schemas import VARIANT, record
 from tickloom.scratch import materialize
@@ -45,18 +45,14 @@ def supply_moves(ticks: DataFrame) -> DataFrame:
         ticks.where(has_tick_key() & is_finite("supply"))
         .groupBy("id", "timestamp")
         .agg(F.max("supply").alias("supply"), F.max(positive_or_null("maxSupply")).alias("limit"))
-        .select("id", "timestamp", "supply", (F.col("supply") / F.col("limit")).alias("issued_share"))
     )
-    paired = with_previous(
-        readings, ["id"], "timestamp", {"previous_ms": "timestamp", "previous_supply": "supply"}
-    )
-    return paired.where(F.col("supply") != F.col("previous_supply")).select(
+    return changes(readings, ["id"], "timestamp", "supply").select(
         "id",
         "timestamp",
         "previous_ms",
         "supply",
-        (F.col("supply") - F.col("previous_supply")).alias("supply_change"),
-        "issued_share",
+        (F.col("supply") - F.col("previous_value")).alias("supply_change"),
+        (F.col("supply") / F.col("limit")).alias("issued_share"),
     )
 
 
@@ -79,12 +75,13 @@ def rank_moves(list_responses: DataFrame) -> DataFrame:
         .groupBy("id", "timestamp")
         .agg(F.min("rank").alias("new_rank"))
     )
-    paired = with_previous(
-        ranks, ["id"], "timestamp", {"previous_ms": "timestamp", "previous_rank": "new_rank"}
-    )
-    gained = F.col("previous_rank") - F.col("new_rank")
-    return paired.where(gained != 0).select(
-        "id", "timestamp", "previous_ms", "previous_rank", "new_rank", gained.alias("places_gained")
+    return changes(ranks, ["id"], "timestamp", "new_rank").select(
+        "id",
+        "timestamp",
+        "previous_ms",
+        F.col("previous_value").alias("previous_rank"),
+        "new_rank",
+        (F.col("previous_value") - F.col("new_rank")).alias("places_gained"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import first_label
-from tickloom.operators.scans import scan_in_order
+from tickloom.operators.scans import Recurrence, scan_in_order
 from tickloom.operators.series import along_windows, window_closes
 from tickloom.schemas import DOUBLE, record
 
@@ -37,25 +37,27 @@ def average_crossovers(ticks: DataFrame, short: int = 5, long: int = 20) -> Data
 
 def trend_lines(ticks: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Fast and slow exponential averages of the closes, their ratio, and that ratio's average."""
+    weights = [2 / (span + 1) for span in (fast, slow, signal)]
 
-    def new_recurrence():
-        fast_line, slow_line, signal_line = (_Smoother(2 / (span + 1)) for span in (fast, slow, signal))
+    def new_recurrence() -> Recurrence:
+        fast_line, slow_line, signal_line = map(_Smoother, weights)
 
-        def advance(closes: np.ndarray) -> list[np.ndarray]:
-            fast_average, slow_average = fast_line(closes), slow_line(closes)
+        def advance(prices: np.ndarray) -> list[np.ndarray]:
+            fast_average, slow_average = fast_line(prices), slow_line(prices)
             trend = fast_average / slow_average
             return [fast_average, slow_average, trend, signal_line(trend)]
 
         return advance
 
     outputs = record(fast_average=DOUBLE, slow_average=DOUBLE, trend=DOUBLE, signal_line=DOUBLE)
-    return scan_in_order(window_closes(ticks), ["id"], "start_ms", "close_price", new_recurrence, outputs)
+    closes = window_closes(ticks)
+    return scan_in_order(closes, ["id"], "start_ms", "close_price", new_recurrence, outputs)
 
 
 def relative_strength(ticks: DataFrame, periods: int = 14) -> DataFrame:
     """Wilder's relative strength index, from the first close with `periods` moves behind it."""
 
-    def new_recurrence():
+    def new_recurrence() -> Recurrence:
         gains, losses = (_Smoother(1 / periods, warm_up=periods) for _ in range(2))
         return lambda moves: [gains(np.maximum(moves, 0)), losses(np.maximum(-moves, 0))]
 

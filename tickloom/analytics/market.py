@@ -107,7 +107,9 @@ def rates_in_largest_asset(ticks: DataFrame, max_age_ms: int = WINDOW) -> DataFr
     )
 
 
-def venue_spread(spot_responses: DataFrame, ticks: DataFrame, max_age_ms: int = WINDOW) -> DataFrame:
+def venue_spread(
+    spot_responses: DataFrame, ticks: DataFrame, max_age_ms: int = WINDOW
+) -> DataFrame:
     """The second venue's USD quotes against the archive's last known price.
 
     Symbols are shared, so a symbol is taken to mean the largest asset that ever carried it.

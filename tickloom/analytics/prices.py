@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import let
 from tickloom.functions.times import (
     HOUR,
     LOOKBACK,
@@ -18,12 +19,21 @@ from tickloom.functions.times import (
     floor_to,
     periods_touched,
 )
-from tickloom.operators.scans import scan_in_order
+from tickloom.operators.scans import Batches, map_batches, scan_in_order
 from tickloom.operators.series import last_per_period, price_points, priced_ticks
-from tickloom.schemas import BOOLEAN, record
+from tickloom.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, record
 
 _CLIP_DEVIATIONS = 3
 _CLIP_MIN_SHARE = 0.001
+_CLIPPED = record(
+    id=STRING,
+    hour_ms=LONG,
+    point_count=LONG,
+    kept_count=LONG,
+    rounds=INT,
+    average_price=DOUBLE,
+    max_price=DOUBLE,
+)
 
 
 def candles(ticks: DataFrame, sizes_minutes: Sequence[int] = (2, 15, 60)) -> DataFrame:
@@ -53,17 +63,20 @@ def candles(ticks: DataFrame, sizes_minutes: Sequence[int] = (2, 15, 60)) -> Dat
     )
 
 
-def time_weighted(ticks: DataFrame, size_ms: int = QUARTER_HOUR, hold_ms: int = WINDOW) -> DataFrame:
+def time_weighted(
+    ticks: DataFrame, size_ms: int = QUARTER_HOUR, hold_ms: int = WINDOW
+) -> DataFrame:
     """Each window's mean price, weighted by how long each price stood, at most `hold_ms`.
 
     A point is copied into every window that it could reach, so windows need no neighbours.
     """
-    points = price_points(ticks).withColumn("start_ms", periods_touched("timestamp", hold_ms, size_ms))
     next_point = F.lead("timestamp").over(Window.partitionBy("id", "start_ms").orderBy("timestamp"))
     stands_until = F.least(next_point, F.col("timestamp") + hold_ms, F.col("start_ms") + size_ms)
     stood = F.col("stood_ms")
     return (
-        points.withColumn("stood_ms", stands_until - F.greatest("timestamp", "start_ms"))
+        price_points(ticks)
+        .withColumn("start_ms", periods_touched("timestamp", hold_ms, size_ms))
+        .withColumn("stood_ms", stands_until - F.greatest("timestamp", "start_ms"))
         .where(stood > 0)
         .groupBy("id", "start_ms")
         .agg(
@@ -137,42 +150,34 @@ def clipped_averages(ticks: DataFrame) -> DataFrame:
     """Hourly mean and highest price after removing outliers again and again until none is left.
 
     An hour holds at most 3.6 million points of an asset, so its prices fit in one array, and
-    the repetition happens inside the row rather than as a series of shuffles.
+    the repetition happens inside the task rather than as a series of shuffles.
     """
     hours = price_points(ticks).groupBy("id", floor_to("timestamp", HOUR).alias("hour_ms"))
-    prices = hours.agg(F.sort_array(F.collect_list("price")).alias("prices"))
-
-    def clip_again(state: Column, _: Column) -> Column:
-        is_settled = F.size(state["inliers"]) == state["size"]
-        return F.when(is_settled, state).otherwise(_clip(state["inliers"], state["removals"] + 1))
-
-    # Each repetition removes a price, so there cannot be more of them than prices.
-    final = F.aggregate("prices", _clip(F.col("prices"), F.lit(0)), clip_again)
-    return prices.withColumn("final", final).select(
-        "id",
-        "hour_ms",
-        F.size("prices").cast("long").alias("point_count"),
-        F.col("final.size").cast("long").alias("kept_count"),
-        F.col("final.removals").alias("rounds"),
-        _mean(F.col("final.inliers")).alias("average_price"),
-        F.array_max("final.inliers").alias("max_price"),
-    )
-
-
-def _mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
+    return map_batches(hours.agg(F.collect_list("price").alias("prices")), _clip_hours, _CLIPPED)
 
 
-def _clip(prices: Column, removals: Column) -> Column:
-    """The state after `removals` left `prices`: their number, and those that pass next time."""
+def _clip_hours(batches: Batches) -> Batches:
+    for batch in batches:
+        sizes = batch["prices"].value_lengths().to_numpy().astype(np.int64)
+        figures = _sigma_clip(batch["prices"].flatten().to_numpy(), sizes)
+        yield pa.record_batch([batch["id"], batch["hour_ms"], sizes, *figures], _CLIPPED.names)
 
-    def near(mean: Column) -> Column:
-        variance = _mean(F.transform(prices, lambda price: (price - mean) * (price - mean)))
-        reach = F.greatest(_CLIP_DEVIATIONS * F.sqrt(variance), _CLIP_MIN_SHARE * mean)
-        return let(reach, lambda limit: F.filter(prices, lambda price: F.abs(price - mean) <= limit))
 
-    inliers = let(_mean(prices), near)
-    return F.struct(removals.alias("removals"), F.size(prices).alias("size"), inliers.alias("inliers"))
+def _sigma_clip(prices: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Kept count, number of removals, mean and maximum for consecutive groups of `sizes` prices."""
+    removals = np.zeros(len(sizes), dtype=np.int32)
+    while True:
+        starts = sizes.cumsum() - sizes
+        means = np.add.reduceat(prices, starts) / sizes
+        distances = np.abs(prices - means.repeat(sizes))
+        deviations = np.sqrt(np.add.reduceat(distances**2, starts) / sizes)
+        reach = np.maximum(_CLIP_DEVIATIONS * deviations, _CLIP_MIN_SHARE * means)
+        is_outlier = distances > reach.repeat(sizes)
+        if not is_outlier.any():
+            return [sizes, removals, means, np.maximum.reduceat(prices, starts)]
+        removed = np.add.reduceat(is_outlier, starts, dtype=np.int64)
+        removals += removed > 0
+        prices, sizes = prices[~is_outlier], sizes - removed
 
 
 def thinned_series(ticks: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -181,8 +186,9 @@ def thinned_series(ticks: DataFrame, tolerance: float = 0.005) -> DataFrame:
     Each hour starts afresh with its first point, so hours are thinned independently.
     """
     points = price_points(ticks).withColumn("hour_ms", floor_to("timestamp", HOUR))
+    new_band = partial(_Deadband, tolerance)
     marked = scan_in_order(
-        points, ["id", "hour_ms"], "timestamp", "price", lambda: _Deadband(tolerance), record(kept=BOOLEAN)
+        points, ["id", "hour_ms"], "timestamp", "price", new_band, record(kept=BOOLEAN)
     )
     return marked.where("kept").select("id", "timestamp", "price")
 

@@ -1,9 +1,12 @@
 """How far the archive can be trusted: profile, rule breaches, gaps, frozen and stray prices."""
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from tickloom.functions.expressions import first_label, null_row
+from tickloom.functions.expressions import first_label, null_row, with_costly_column
 from tickloom.functions.numbers import finite_or_null, is_digits, is_positive, positive_or_null
 from tickloom.functions.times import (
     DAY,
@@ -32,24 +35,18 @@ def column_profile(table: DataFrame) -> DataFrame:
     """
     kinds = {f"as_{field.dataType.typeName()}": field.dataType for field in table.schema}
 
-    def cells(rows: DataFrame, weight: int) -> DataFrame:
-        structs = [
-            F.struct(
-                F.lit(position).alias("position"),
-                *(
-                    (F.col(field.name) if field.dataType == kind else F.lit(None).cast(kind)).alias(slot)
-                    for slot, kind in kinds.items()
-                ),
-            )
-            for position, field in enumerate(table.schema)
-        ]
-        return rows.select(F.inline(F.array(structs)), F.lit(weight).alias("weight"))
+    def cell(position: int, field: StructField) -> Column:
+        """A value in the slot of its type, so that all columns fit into one long table."""
+        slots = {slot: F.lit(None).cast(kind) for slot, kind in kinds.items()}
+        slots[f"as_{field.dataType.typeName()}"] = F.col(field.name)
+        named = [value.alias(slot) for slot, value in slots.items()]
+        return F.struct(F.lit(position).alias("position"), *named)
 
+    each_cell = F.inline(F.array(list(starmap(cell, enumerate(table.schema)))))
     # One weightless all-null row gives every column a line even if the table is empty.
-    blank = null_row(table.sparkSession, table.schema)
-    values = cells(table, 1).union(cells(blank, 0)).groupBy("position", *kinds).agg(
-        F.sum("weight").alias("weight")
-    )
+    blanks = null_row(table.sparkSession, table.schema).select(each_cell, F.lit(0))
+    cells = table.select(each_cell, F.lit(1).alias("weight")).union(blanks)
+    values = cells.groupBy("position", *kinds).agg(F.sum("weight").alias("weight"))
     is_present = F.array_contains(F.array([F.col(slot).isNotNull() for slot in kinds]), True)
     measure = F.coalesce(
         *(
@@ -69,13 +66,14 @@ def column_profile(table: DataFrame) -> DataFrame:
 def market_rules(as_of_ms: int) -> dict[str, Column]:
     """Each rule's name, and the condition under which a tick breaks it."""
     fair_cap = positive_or_null("priceUsd") * positive_or_null("supply")
+    cap_error = F.abs(finite_or_null("marketCapUsd") - fair_cap)
     return {
         "no_time": F.col("timestamp").isNull(),
         "odd_time": ~F.col("timestamp").between(EARLIEST_PLAUSIBLE_MS, as_of_ms),
         "bad_price": ~is_positive("priceUsd").eqNullSafe(True),
         "negative_volume": finite_or_null("volumeUsd24Hr") < 0,
         "over_supply": finite_or_null("supply") > finite_or_null("maxSupply"),
-        "cap_mismatch": F.abs(finite_or_null("marketCapUsd") - fair_cap) > _CAP_TOLERANCE * fair_cap,
+        "cap_mismatch": cap_error > _CAP_TOLERANCE * fair_cap,
         "bad_rank": ~is_digits(F.col("asset_rank")),
     }
 
@@ -89,9 +87,8 @@ def rule_breach_counts(ticks: DataFrame, as_of_ms: int) -> DataFrame:
 def rule_breakers(ticks: DataFrame, as_of_ms: int) -> DataFrame:
     """The ticks that break a rule, with the comma-separated `broken_rules`."""
     names = [F.when(broken, name) for name, broken in market_rules(as_of_ms).items()]
-    return ticks.withColumn("broken_rules", F.concat_ws(",", *names)).where(
-        F.col("broken_rules") != ""
-    )
+    checked = with_costly_column(ticks, "broken_rules", F.concat_ws(",", *names))
+    return checked.where(F.col("broken_rules") != "")
 
 
 def freshness(
@@ -131,13 +128,10 @@ def gaps(ticks: DataFrame, longer_than_ms: int = WINDOW) -> DataFrame:
         .groupBy("id", floor_to("timestamp", longer_than_ms))
         .agg(F.min("timestamp").alias("first_ms"), F.max("timestamp").alias("last_ms"))
     )
+    previous = F.lag("last_ms").over(Window.partitionBy("id").orderBy("first_ms"))
     length = F.col("gap_end_ms") - F.col("gap_start_ms")
     return (
-        periods.select(
-            "id",
-            F.lag("last_ms").over(Window.partitionBy("id").orderBy("first_ms")).alias("gap_start_ms"),
-            F.col("first_ms").alias("gap_end_ms"),
-        )
+        periods.select("id", previous.alias("gap_start_ms"), F.col("first_ms").alias("gap_end_ms"))
         .where(length > longer_than_ms)
         .withColumn("gap_ms", length)
         .withColumn("missed_polls", F.call_function("div", length - 1, F.lit(POLL_INTERVAL)))
@@ -146,11 +140,10 @@ def gaps(ticks: DataFrame, longer_than_ms: int = WINDOW) -> DataFrame:
 
 def frozen_runs(ticks: DataFrame, min_points: int = 3, min_length_ms: int = WINDOW) -> DataFrame:
     """The spells in which the feed kept answering with exactly the same price."""
-    runs = collapse_runs(price_points(ticks), ["id"], "timestamp", ["price"])
-    is_long = F.col("end_ms") - F.col("start_ms") >= min_length_ms
-    return runs.where(is_long & (F.col("row_count") >= min_points)).select(
-        "id", "start_ms", "end_ms", "price", F.col("row_count").alias("point_count")
-    )
+    size = F.col("row_count")
+    is_long = (F.col("end_ms") - F.col("start_ms") >= min_length_ms) & (size >= min_points)
+    runs = collapse_runs(price_points(ticks), ["id"], "timestamp", ["price"], keep=is_long)
+    return runs.select("id", "start_ms", "end_ms", "price", size.alias("point_count"))
 
 
 def stray_prices(ticks: DataFrame) -> DataFrame:
@@ -166,7 +159,8 @@ def stray_prices(ticks: DataFrame) -> DataFrame:
     return (
         price_points(ticks)
         .withColumn("start_ms", floor_to("timestamp", QUARTER_HOUR))
-        .withColumns({"size": F.count("*").over(peers), "median_price": F.median("price").over(peers)})
+        .withColumn("size", F.count("*").over(peers))
+        .withColumn("median_price", F.median("price").over(peers))
         .where(F.col("size") >= _OUTLIER_MIN_POINTS)
         .withColumn("median_deviation", F.median(distance).over(peers))
         .where(distance > limit)

@@ -22,6 +22,12 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))
 
 
+def translated(value: Column, table: Mapping[str, str], default: str) -> Column:
+    """What `table` has for `value`, or else `default`."""
+    lookup = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
+    return F.coalesce(lookup[value], F.lit(default))
+
+
 def null_row(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table of one row that is null throughout."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickloom.functions.expressions import first_label, let
+from tickloom.functions.expressions import let, translated
 from tickloom.functions.numbers import parse_digits
 from tickloom.schemas import BOOLEAN, STRING, VARIANT, record
 
@@ -18,6 +18,21 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*+"
 _ZERO = r"-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?"
 _EMPTY_VALUE = rf'\A{_SPACE}(?:null|false|""|{_ZERO}|\[{_SPACE}\]|\{{{_SPACE}\}}){_SPACE}\z'
+_KIND_BY_FIRST_CHARACTER = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
+_KIND_BY_TYPE_PREFIX = {
+    "OBJ": "object",
+    "ARR": "array",
+    "STR": "string",
+    "BOO": "boolean",
+    "VOI": "null",
+}
 
 TEXT_MAP = T.MapType(STRING, STRING)
 
@@ -35,23 +50,9 @@ def is_empty_json(text: Column) -> Column:
 
 def json_kind(text: Column) -> Column:
     """`object`, `array`, `string`, `number`, `boolean` or `null`; `invalid` for anything else."""
-    return F.when(is_json(text), _kind_of_valid(text)).otherwise("invalid")
-
-
-def _kind_of_valid(text: Column) -> Column:
-    def by_first_character(first: Column) -> Column:
-        return first_label(
-            {
-                "object": first == "{",
-                "array": first == "[",
-                "string": first == '"',
-                "boolean": first.isin("t", "f"),
-                "null": first == "n",
-                "number": first.isNotNull(),
-            }
-        )
-
-    return let(F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1), by_first_character)
+    first_character = F.regexp_extract(text, r"[^ \t\r\n]", 0)
+    kind = translated(first_character, _KIND_BY_FIRST_CHARACTER, default="number")
+    return F.when(is_json(text), kind).otherwise("invalid")
 
 
 def parse_object(text: Column, fields: T.StructType) -> Column:
@@ -81,6 +82,17 @@ def parse_entries(text: Column) -> Column:
     return let(parsed, lambda items: F.when(has_key(F.get(items, 1), _END), F.get(items, 0)))
 
 
+def without_repeated_keys(entries: Column) -> Column:
+    """A parsed map with only the last entry for each key, as the typed decoders see it."""
+    keys, size = F.map_keys(entries), F.size(entries)
+    last_ones = F.filter(
+        F.map_entries(entries),
+        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, size), entry["key"]),
+    )
+    is_unique = F.size(F.array_distinct(keys)) == size
+    return F.when(is_unique, entries).otherwise(F.map_from_entries(last_ones))
+
+
 def has_key(entries: Column, key: str) -> Column:
     """Whether the map holds `key`, even with a null value."""
     return F.map_contains_key(entries, key)
@@ -93,7 +105,8 @@ def to_payload(value: Column) -> Column:
 
 def variant_kind(value: Column) -> Column:
     """The JSON type of a variant, in the words of `json_kind`."""
-    return _kind_of_valid(F.to_json(value))
+    type_prefix = F.substring(F.schema_of_variant(value), 1, 3)
+    return translated(type_prefix, _KIND_BY_TYPE_PREFIX, default="number")
 
 
 def variant_string(value: Column) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import as_column
 
-# Spark's own cast would also take `NaN`, `Infinity`, `1d` and hexadecimal floats.
-_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# Spark's cast also takes `NaN`, `Infinity`, `1d` and hexadecimal floats, which all hold one of
+# these characters. On any other text it accepts exactly the decimal numbers.
+_NOT_DECIMAL = r"[^0-9.eE+ -]"
 
 
 def is_finite(number: Column | str) -> Column:
@@ -40,7 +41,7 @@ def clamp(number: Column | str, limit: float) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """The double that `text` spells, with optional exponent and surrounding spaces, or null."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(~text.rlike(_NOT_DECIMAL), text.try_cast("double"))
 
 
 def is_digits(text: Column, max_digits: int | None = None) -> Column:

@@ -107,7 +107,7 @@ def export_by_day(archive: TickSource, store: FolderStore) -> DataFrame:
     """
     ticks, export = archive.read(), store.table(catalog.ARCHIVE_EXPORT)
     expected = export.count_by_period(ticks)
-    export.replace_periods(ticks)
+    export.replace_periods(ticks, rebalance=False)
 
     exported = export.read_periods(expected)
     found = export.count_by_period(exported)

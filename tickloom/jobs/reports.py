@@ -22,7 +22,9 @@ def write_trailing_report(
     return results.read()
 
 
-def backfill_windows(archive: TickSource, store: FolderStore, days: Span | None = None) -> DataFrame:
+def backfill_windows(
+    archive: TickSource, store: FolderStore, days: Span | None = None
+) -> DataFrame:
     """Recompute every asset's window statistics for some whole days, or for all time."""
     ticks = archive.read_spans([days]) if days else archive.read()
     windows = window_stats(with_event_time(ticks), WINDOW, by=["id"])

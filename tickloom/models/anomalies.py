@@ -48,12 +48,13 @@ def anomaly_scores(ticks: DataFrame, threshold: float = 10.0) -> DataFrame:
     columns = {name: F.col(f"distance_{name}") for name in distances}
     score = F.sqrt(sum(distance * distance for distance in columns.values()))
     largest = F.nullif(F.greatest(*columns.values()), F.lit(0.0))
+    cause = first_label({name: distance == largest for name, distance in columns.items()})
     return measured.select(
         "id",
         "timestamp",
         *_FIGURES,
         score.alias("anomaly_score"),
-        first_label({name: value == largest for name, value in columns.items()}).alias("main_cause"),
+        cause.alias("main_cause"),
         (score > threshold).alias("is_anomaly"),
     )
 

@@ -50,7 +50,8 @@ def factor_loadings(ticks: DataFrame) -> DataFrame:
     )
     sign = -1.0 if per_window["total"].to_numpy() @ factor < 0 else 1.0
     share = eigenvalue / per_window["squares"].to_numpy().sum()
-    shared = series.sparkSession.sparkContext.broadcast((windows, sign * factor / np.sqrt(eigenvalue)))
+    to_unit_loadings = sign * factor / np.sqrt(eigenvalue)
+    shared = series.sparkSession.sparkContext.broadcast((windows, to_unit_loadings))
 
     def load(batches: Batches) -> Batches:
         known_windows, weights = shared.value
@@ -85,10 +86,10 @@ def leading_eigenpair(
 def _standardised_series(ticks: DataFrame) -> DataFrame:
     """One sparse row of Z per asset that has enough returns, not all equal."""
     asset, log_return = Window.partitionBy("id"), F.col("log_return")
-    z = F.try_divide(log_return - F.avg(log_return).over(asset), F.stddev_pop(log_return).over(asset))
+    mean, deviation = F.avg(log_return).over(asset), F.stddev_pop(log_return).over(asset)
     return (
         window_returns(ticks)
-        .withColumn("z", z)
+        .withColumn("z", F.try_divide(log_return - mean, deviation))
         .groupBy("id")
         .agg(
             F.count("*").alias("return_count"),
@@ -117,7 +118,9 @@ def _gram_times(series: DataFrame, windows: np.ndarray, trial: np.ndarray) -> np
     return cells["value"].to_numpy().reshape(trial.shape)
 
 
-def _dense_rows(batches: Batches, windows: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _dense_rows(
+    batches: Batches, windows: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """A few assets at a time, with their rows of Z written out in full."""
     step = max(_DENSE_CELLS // len(windows), 1)
     for batch in batches:
@@ -125,6 +128,7 @@ def _dense_rows(batches: Batches, windows: np.ndarray) -> Iterator[tuple[pa.Reco
             rows = batch.slice(offset, step)
             times = rows["start_ms"]
             assets = np.repeat(np.arange(rows.num_rows), times.value_lengths().to_numpy())
+            columns = windows.searchsorted(times.flatten().to_numpy())
             z = np.zeros((rows.num_rows, len(windows)))
-            z[assets, windows.searchsorted(times.flatten().to_numpy())] = rows["z"].flatten().to_numpy()
+            z[assets, columns] = rows["z"].flatten().to_numpy()
             yield rows, z

@@ -135,7 +135,8 @@ class _TileSums:
             pearson = (sum_xy - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
         both_vary = (spread_x > _CONSTANT_BELOW * sum_xx) & (spread_y > _CONSTANT_BELOW * sum_yy)
         correlation = np.where((shared >= MIN_RETURNS) & both_vary, pearson.clip(-1, 1), np.nan)
-        tile = Tile(self._ids[self._low], self._ids[self._high], shared.astype(np.int64), correlation)
+        ids, peer_ids = self._ids[self._low], self._ids[self._high]
+        tile = Tile(ids, peer_ids, shared.astype(np.int64), correlation)
         if self._low != self._high:
             return [tile, tile.mirrored()]
         np.fill_diagonal(correlation, np.nan)

@@ -108,16 +108,13 @@ def judge_variant_messages(messages: DataFrame) -> DataFrame:
     Numbers may be quoted. Raw assets carry no time, so the arrival time stands in for it, and
     `time_from_arrival` says so.
     """
-    spellings = {
-        name: (name, "rank" if name == "asset_rank" else LEGACY_NAMES[name])
-        for name in TICK_FIELDS
-        if name not in TICK_KEY
-    }
-    texts = {key: STRING for keys in spellings.values() for key in keys}
-    parsed = with_payload(messages, record(id=VARIANT, asset_id=VARIANT, timestamp=VARIANT, **texts))
+    twins = {name: LEGACY_NAMES[name] for name in TICK_FIELDS if name not in TICK_KEY}
+    twins["asset_rank"] = "rank"
+    texts = dict.fromkeys([*twins, *twins.values()], STRING)
+    fields = record(id=VARIANT, asset_id=VARIANT, timestamp=VARIANT, **texts)
 
     payload = F.col("payload")
-    columns = {name: F.coalesce(*(payload[key] for key in keys)) for name, keys in spellings.items()}
+    columns = {name: F.coalesce(payload[name], payload[other]) for name, other in twins.items()}
     columns |= {name: parse_decimal(columns[name]) for name in NUMBER_FIELDS}
     own_time = F.coalesce(
         variant_integer(payload["timestamp"]), parse_digits(variant_string(payload["timestamp"]))
@@ -127,7 +124,7 @@ def judge_variant_messages(messages: DataFrame) -> DataFrame:
         "timestamp": F.coalesce(own_time, "arrived_ms"),
         "time_from_arrival": own_time.isNull(),
     }
-    return _with_reason(parsed.withColumns(columns))
+    return _with_reason(with_payload(messages, fields).withColumns(columns))
 
 
 def _with_reason(decoded: DataFrame) -> DataFrame:
@@ -146,7 +143,7 @@ def _with_reason(decoded: DataFrame) -> DataFrame:
 def encode_messages(
     ticks: DataFrame, topic: Column, message_id: Column, arrived_ms: Column
 ) -> DataFrame:
-    """One message per tick, holding all 13 fields. JSON has no NaN or infinity: they become null."""
+    """One message per tick, with all 13 fields. JSON has no NaN or infinity: they become null."""
     fields = [
         finite_or_null(name).alias(name) if name in NUMBER_FIELDS else F.col(name)
         for name in TICK_FIELDS

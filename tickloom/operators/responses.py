@@ -78,7 +78,10 @@ def coerce_numerics(assets: DataFrame) -> DataFrame:
 
 def asset_faults() -> dict[str, Column]:
     """What keeps an asset object from being a tick, once its numbers have been coerced."""
-    return {"no_rank": ~has_key(F.col("data"), "rank"), "bad_number": F.col("bad_field").isNotNull()}
+    return {
+        "no_rank": ~has_key(F.col("data"), "rank"),
+        "bad_number": F.col("bad_field").isNotNull(),
+    }
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:

@@ -26,34 +26,36 @@ def before_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    sources: Mapping[str, str],
-    slice_ms: int = QUARTER_HOUR,
+def changes(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, slice_ms: int = QUARTER_HOUR
 ) -> DataFrame:
-    """Add, for each new name in `sources`, that column's value in the key's previous row.
+    """The rows whose non-null `value` differs from that of the key's previous row.
 
-    `time` must be unique within a key.
+    That row's time and value are added as `previous_ms` and `previous_value`. `time` must be
+    unique within a key.
     """
-    inside = Window.partitionBy(*keys, _SLICE).orderBy(time)
+    sources = {"previous_ms": time, "previous_value": value}
+    differs = F.col(value) != F.col("previous_value")
+    on_edge = F.col("previous_ms").isNull() | F.col("_next_ms").isNull()
+    ordered = Window.partitionBy(*keys, _SLICE).orderBy(time)
+    previous = {name: F.lag(source).over(ordered) for name, source in sources.items()}
     local = rows.withColumn(_SLICE, floor_to(time, slice_ms)).withColumns(
-        {
-            **{name: F.lag(source).over(inside) for name, source in sources.items()},
-            "_opens": F.lag(time).over(inside).isNull(),
-            "_closes": F.lead(time).over(inside).isNull(),
-        }
+        {**previous, "_next_ms": F.lead(time).over(ordered)}
     )
-    on_edge = F.col("_opens") | F.col("_closes")
-    across = Window.partitionBy(*keys).orderBy(time)
-    edges = local.where(on_edge).withColumns(
-        {
-            name: F.when(F.col("_opens"), F.lag(source).over(across)).otherwise(F.col(name))
-            for name, source in sources.items()
-        }
+    return (
+        _pool_edges(local, on_edge, differs)
+        .withColumns({name: F.coalesce(name, across) for name, across in previous.items()})
+        .where(differs)
+        .select(*rows.columns, *sources)
     )
-    return local.where(~on_edge).unionByName(edges).select(*rows.columns, *sources)
+
+
+def _pool_edges(rows: DataFrame, on_edge: Column, keep: Column) -> DataFrame:
+    """Move the first and last rows of all slices into one slice, where they meet.
+
+    The other rows are final. Those to `keep` stay in their own slices, and the rest are dropped.
+    """
+    return rows.where(on_edge | keep).withColumn(_SLICE, F.when(~on_edge, F.col(_SLICE)))
 
 
 def with_max_before(
@@ -117,13 +119,16 @@ def collapse_runs(
     values: Sequence[str],
     tiebreak: str | None = None,
     sums: Mapping[str, Column] | None = None,
+    keep: Column | None = None,
     slice_ms: int = QUARTER_HOUR,
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive rows with equal `values` (null equals null).
 
     A run has `start_ms`, `end_ms`, `row_count`, the totals of `sums`, the `tiebreak` of its
     first row as `first_id`, and `next_ms`, the start of the key's next run or null.
+    `keep` filters the runs. It is applied early, which spares most of them the second shuffle.
     """
+    keep = F.lit(True) if keep is None else keep
     sums = {"row_count": F.lit(1), **(sums or {})}
     singles = rows.select(
         *keys,
@@ -135,10 +140,10 @@ def collapse_runs(
         F.lit(None).cast("long").alias("next_ms"),
         *(value.cast("long").alias(name) for name, value in sums.items()),
     )
-    pieces = _join_neighbours(singles, [*keys, _SLICE], values, list(sums)).drop(_SLICE)
+    pieces = _join_neighbours(singles, [*keys, _SLICE], values, list(sums))
     on_edge = (F.col("_run") == 1) | F.col("next_ms").isNull()
-    edges = _join_neighbours(pieces.where(on_edge), keys, values, list(sums))
-    return pieces.where(~on_edge).unionByName(edges).drop("_run")
+    runs = _join_neighbours(_pool_edges(pieces, on_edge, keep), [*keys, _SLICE], values, list(sums))
+    return runs.where(keep).drop(_SLICE, "_run")
 
 
 def _join_neighbours(

@@ -38,7 +38,7 @@ def price_points(ticks: DataFrame, *extras: Column) -> DataFrame:
 
 def last_per_period(ticks: DataFrame, period: Column, *fields: str) -> DataFrame:
     """Each asset's latest `timestamp` and `fields` per period; ties go to the highest fields."""
-    latest = ticks.groupBy("id", period).agg(F.max(F.struct("timestamp", *fields)).alias("last"))
+    latest = ticks.groupBy(period, "id").agg(F.max(F.struct("timestamp", *fields)).alias("last"))
     return latest.select("*", "last.*").drop("last")
 
 

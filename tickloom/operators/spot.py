@@ -25,9 +25,9 @@ def spot_or_error(responses: DataFrame) -> DataFrame:
     The status plays no role, so the venue's own error objects pass through.
     """
     body = F.col("body")
-    return responses.withColumn("failed", ~is_json(body) | is_empty_json(body)).select(
-        "response_id", "failed", F.when(F.col("failed"), SPOT_ERROR).otherwise(body).alias("payload")
-    )
+    judged = responses.withColumn("failed", ~is_json(body) | is_empty_json(body))
+    payload = F.when(F.col("failed"), SPOT_ERROR).otherwise(body)
+    return judged.select("response_id", "failed", payload.alias("payload"))
 
 
 def dollar_quotes(responses: DataFrame) -> DataFrame:

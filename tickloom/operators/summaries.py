@@ -48,7 +48,8 @@ def grains_of_hour() -> Column:
         F.struct(F.lit(grain).alias("grain"), start.cast("long").alias("start_ms"))
         for grain, start in starts.items()
     ]
-    return F.inline(F.when(F.col("hour_ms").isNull(), F.array(grains[0])).otherwise(F.array(grains)))
+    is_timeless = F.col("hour_ms").isNull()
+    return F.inline(F.when(is_timeless, F.array(grains[0])).otherwise(F.array(grains)))
 
 
 def summary_rollup(ticks: DataFrame) -> DataFrame:

@@ -55,7 +55,9 @@ def window_stats(ticks: DataFrame, size_ms: int = WINDOW, by: Sequence[str] = ()
     return stats.select(*by, "start_ms", end, *figures)
 
 
-def session_stats(ticks: DataFrame, gap_ms: int = WINDOW, by: Sequence[str] = ("topic",)) -> DataFrame:
+def session_stats(
+    ticks: DataFrame, gap_ms: int = WINDOW, by: Sequence[str] = ("topic",)
+) -> DataFrame:
     """Price statistics per stretch of ticks that holds no pause longer than `gap_ms`."""
     sessions = ticks.groupBy(*by, F.session_window("event_time", f"{gap_ms} milliseconds")).agg(
         F.min("event_ms").alias("first_ms"),

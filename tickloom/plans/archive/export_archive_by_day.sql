@@ -1,6 +1,7 @@
 SELECT
     CASE
-        WHEN "timestamp" BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms("timestamp")::DATE
+        WHEN "timestamp" BETWEEN -62135596800000 AND 253402300799999
+            THEN epoch_ms("timestamp")::DATE
     END AS utc_day,
     count(*) AS row_count,
     count(DISTINCT id) AS asset_count,

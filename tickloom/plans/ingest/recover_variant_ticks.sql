@@ -1,7 +1,8 @@
 WITH texts AS (
     SELECT
         message_id, arrived_ms,
-        if(json_type(doc, '$.timestamp') = 'BIGINT' OR regexp_full_match(doc ->> 'timestamp', '[0-9]+'),
+        if(json_type(doc, '$.timestamp') = 'BIGINT'
+            OR regexp_full_match(doc ->> 'timestamp', '[0-9]+'),
             try_cast(doc ->> 'timestamp' AS BIGINT), NULL) AS own_ms,
         CASE
             WHEN json_type(doc, '$.id') = 'VARCHAR' THEN doc ->> 'id'
@@ -24,13 +25,20 @@ WITH texts AS (
 )
 SELECT
     message_id, coalesce(own_ms, arrived_ms) AS "timestamp", id, asset_rank, symbol, name,
-    if(regexp_full_match(supply, decimal_form), supply::DOUBLE, NULL) AS supply,
-    if(regexp_full_match(maxSupply, decimal_form), maxSupply::DOUBLE, NULL) AS maxSupply,
-    if(regexp_full_match(marketCapUsd, decimal_form), marketCapUsd::DOUBLE, NULL) AS marketCapUsd,
-    if(regexp_full_match(volumeUsd24Hr, decimal_form), volumeUsd24Hr::DOUBLE, NULL) AS volumeUsd24Hr,
-    if(regexp_full_match(priceUsd, decimal_form), priceUsd::DOUBLE, NULL) AS priceUsd,
-    if(regexp_full_match(changePercent24Hr, decimal_form), changePercent24Hr::DOUBLE, NULL) AS changePercent24Hr,
-    if(regexp_full_match(vwap24Hr, decimal_form), vwap24Hr::DOUBLE, NULL) AS vwap24Hr,
+    if(regexp_full_match(supply, decimal_form),
+        supply::DOUBLE, NULL) AS supply,
+    if(regexp_full_match(maxSupply, decimal_form),
+        maxSupply::DOUBLE, NULL) AS maxSupply,
+    if(regexp_full_match(marketCapUsd, decimal_form),
+        marketCapUsd::DOUBLE, NULL) AS marketCapUsd,
+    if(regexp_full_match(volumeUsd24Hr, decimal_form),
+        volumeUsd24Hr::DOUBLE, NULL) AS volumeUsd24Hr,
+    if(regexp_full_match(priceUsd, decimal_form),
+        priceUsd::DOUBLE, NULL) AS priceUsd,
+    if(regexp_full_match(changePercent24Hr, decimal_form),
+        changePercent24Hr::DOUBLE, NULL) AS changePercent24Hr,
+    if(regexp_full_match(vwap24Hr, decimal_form),
+        vwap24Hr::DOUBLE, NULL) AS vwap24Hr,
     explorer,
     own_ms IS NULL AS time_from_arrival
 FROM texts

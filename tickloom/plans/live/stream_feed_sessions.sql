@@ -6,7 +6,8 @@ WITH paused AS (
 ), numbered AS (
     SELECT
         *,
-        count(*) FILTER (pause > 120000) OVER (PARTITION BY topic ORDER BY "timestamp") AS session_no
+        count(*) FILTER (pause > 120000) OVER (PARTITION BY topic ORDER BY "timestamp")
+            AS session_no
     FROM paused
 )
 SELECT

@@ -6,7 +6,8 @@ WITH latest AS (
         list_transform(
             doc ->> ['supply', 'marketCapUsd', 'priceUsd', 'volumeUsd24Hr'],
             lambda figure: if(
-                regexp_full_match(figure, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *'), figure::DOUBLE, NULL
+                regexp_full_match(figure, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *'),
+                figure::DOUBLE, NULL
             )
         ) AS figures
     FROM view_docs

@@ -6,7 +6,9 @@ WITH quotes AS (
     FROM (SELECT *, try_cast(body AS JSON) AS doc FROM spot_responses)
     WHERE (doc ->> '$.data.currency') = 'USD'
         AND json_type(doc, '$.data.base') = 'VARCHAR'
-        AND regexp_full_match(doc ->> '$.data.amount', ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+        AND regexp_full_match(
+            doc ->> '$.data.amount', ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *'
+        )
         AND spot_price > 0
 ), owners AS (
     SELECT symbol, first(id ORDER BY marketCapUsd DESC, id) AS id FROM priced GROUP BY symbol

@@ -5,7 +5,8 @@ SELECT
     count(*) FILTER ("timestamp" NOT BETWEEN 1000000000000 AND 1704076200000) AS odd_time,
     count(*) FILTER (priceUsd IS NULL OR NOT isfinite(priceUsd) OR priceUsd <= 0) AS bad_price,
     count(*) FILTER (isfinite(volumeUsd24Hr) AND volumeUsd24Hr < 0) AS negative_volume,
-    count(*) FILTER (isfinite(supply) AND isfinite(maxSupply) AND supply > maxSupply) AS over_supply,
+    count(*) FILTER (isfinite(supply) AND isfinite(maxSupply) AND supply > maxSupply)
+        AS over_supply,
     count(*) FILTER (
         isfinite(priceUsd) AND isfinite(supply) AND isfinite(marketCapUsd)
         AND priceUsd > 0 AND supply > 0

@@ -6,7 +6,8 @@ SELECT
     CASE
         WHEN json_type(parsed, '$.timestamp') = 'DOUBLE'
             THEN trunc((parsed ->> 'timestamp')::DOUBLE)::BIGINT
-        WHEN json_type(parsed, '$.timestamp') = 'BIGINT' OR regexp_full_match(parsed ->> 'timestamp', '[0-9]+')
+        WHEN json_type(parsed, '$.timestamp') = 'BIGINT'
+            OR regexp_full_match(parsed ->> 'timestamp', '[0-9]+')
             THEN (parsed ->> 'timestamp')::BIGINT
     END AS feed_ms
 FROM (SELECT *, try_cast(body AS JSON) AS parsed FROM asset_responses)

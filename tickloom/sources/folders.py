@@ -96,9 +96,12 @@ class FolderTable(_Folder):
             self.replace(rows)
             filled.touch()
 
-    def replace_periods(self, rows: DataFrame) -> None:
-        """Make `rows` the content of the periods they fall in, and leave the others alone."""
-        self._write(rows, "dynamic")
+    def replace_periods(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Make `rows` the content of the periods they fall in, and leave the others alone.
+
+        Rows that come roughly in time order need no rebalancing, which saves a shuffle.
+        """
+        self._write(rows, "dynamic", rebalance)
 
     def replace_span(self, rows: DataFrame, span: Span) -> None:
         """Make `rows` the content of `span`, a run of whole periods, some of which may be empty."""
@@ -123,24 +126,22 @@ class FolderTable(_Folder):
         `combine` reduces stored and new rows together to one row per key. Repeating the latest
         load changes nothing, even if its first attempt died halfway.
         """
-
-        def merged() -> DataFrame:
-            if self.spec.time and self._stored_periods():
-                stored = self.read_periods(self.count_by_period(rows))
-            else:
-                stored = self.read()
-            return combine(stored.unionByName(rows))
-
         log = RedoLog(
             self.redo_folder, self.spec.schema, lambda saved, _: self.replace_periods(saved)
         )
         with cached(rows):
-            log.commit(load_id, merged)
-
-    def _write(self, rows: DataFrame, scope: str) -> None:
-        # Rebalancing gathers each period into few files and splits the periods that are large.
-        balanced = self._laid_out(rows).hint("rebalance", *self._split)
-        _overwriter(balanced, self._split, scope).parquet(str(self.path))
+            touched = self.count_by_period(rows) if self.spec.time else rows.count()
+            if touched:
+                log.recover()
+                stored = self.read_periods(touched) if self.spec.time else self.read()
+                log.commit(load_id, lambda: combine(stored.unionByName(rows)))
+
+    def _write(self, rows: DataFrame, scope: str, rebalance: bool = True) -> None:
+        rows = self._laid_out(rows)
+        if rebalance:
+            # This gathers each period into few files, and splits the periods that are large.
+            rows = rows.hint("rebalance", *self._split)
+        _overwriter(rows, self._split, scope).parquet(str(self.path))
 
 
 class FolderLog(_Folder):

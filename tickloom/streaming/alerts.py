@@ -24,7 +24,7 @@ _BEFORE_ALL_ARRIVALS = -(2**62)
 def live_prices(messages: DataFrame) -> DataFrame:
     """The ticks with a positive `price`."""
     ticks = identified_ticks(messages, ["priceUsd"]).where(F.col("priceUsd") > 0)
-    return ticks.select("message_id", "arrived_ms", "id", "timestamp", F.col("priceUsd").alias("price"))
+    return ticks.drop("topic").withColumnRenamed("priceUsd", "price")
 
 
 def price_jumps(prices: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:

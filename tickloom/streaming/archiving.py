@@ -39,11 +39,11 @@ def start_dedupe(messages: DataFrame, store: FolderStore, run: StreamRun) -> Str
     """
     table = store.log(catalog.UNIQUE_TICKS)
 
-    def append_unseen(batch: DataFrame, load_id: str) -> None:
-        with cached(judge_messages(batch)) as judged:
+    def append_unseen(judged: DataFrame, load_id: str) -> None:
+        with cached(judged):
             ticks = accepted(judged).select(*TICK_FIELDS)
             stored = table.read_other_loads(covered_spans(ticks), load_id)
             table.append(ticks.distinct().subtract(stored), load_id)
             store.log(catalog.MESSAGE_REJECTS).append(rejected(judged), load_id)
 
-    return run.start(messages, append_unseen)
+    return run.start(judge_messages(messages), append_unseen)

@@ -20,12 +20,12 @@ def start_ingest(
     """Publish each good response for a watched asset as a tick, and set the bad ones aside."""
     watched = Lookup(watched_assets(watchlist), ["asset"])
 
-    def publish(batch: DataFrame, load_id: str) -> None:
-        with cached(judge_responses(watched.join(batch, spread_by="response_id"))) as judged:
+    def publish(judged: DataFrame, load_id: str) -> None:
+        with cached(judged):
             topics.publish(route_by_asset(accepted(judged)), load_id)
             store.log(catalog.ASSET_REJECTS).append(rejected(judged), load_id)
 
-    return run.start(responses, publish)
+    return run.start(judge_responses(watched.join(responses, spread_by="response_id")), publish)
 
 
 def start_fan_out(
@@ -33,9 +33,9 @@ def start_fan_out(
 ) -> StreamingQuery:
     """Publish each list's leader whole and as two views, and set the faulty responses aside."""
 
-    def publish(batch: DataFrame, load_id: str) -> None:
-        with cached(judge_leaders(batch)) as judged:
+    def publish(judged: DataFrame, load_id: str) -> None:
+        with cached(judged):
             topics.publish(fan_out_views(judged), load_id)
             store.log(catalog.LIST_REJECTS).append(rejected(judged), load_id)
 
-    return run.start(responses, publish)
+    return run.start(judge_leaders(responses), publish)

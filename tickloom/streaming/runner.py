@@ -14,6 +14,8 @@ OutputMode = Literal["append", "update", "complete"]
 # Receives a micro-batch and a load id that is the same whenever that batch is delivered again.
 BatchWriter = Callable[[DataFrame, str], None]
 
+_ALL_ROWS = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -48,9 +50,9 @@ class StreamRun:
         writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode)
         return self._launch(stream, writer, settings or {})
 
-    def start_console(self, stream: DataFrame, mode: OutputMode, rows: int) -> StreamingQuery:
-        """Print up to `rows` rows of each micro-batch, cells untruncated."""
-        writer = stream.writeStream.format("console").options(truncate=False, numRows=rows)
+    def start_console(self, stream: DataFrame, mode: OutputMode) -> StreamingQuery:
+        """Print each micro-batch whole, cells untruncated. Meant for watching a few topics."""
+        writer = stream.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
         return self._launch(stream, writer.outputMode(mode), {})
 
     def _launch(

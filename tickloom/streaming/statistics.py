@@ -88,7 +88,9 @@ def start_sessions(
     return run.start(sessions, lambda rows, _: table.replace(rows), "complete", pre_merge)
 
 
-def start_delivery_delays(messages: DataFrame, store: FolderStore, run: StreamRun) -> StreamingQuery:
+def start_delivery_delays(
+    messages: DataFrame, store: FolderStore, run: StreamRun
+) -> StreamingQuery:
     """Keep the percentiles of the delay from feed to broker, per window of arrival time.
 
     The state is one quantile sketch per window, however many messages the window has.
