@@ -1,22 +1,99 @@
 """Builders of small inputs, and comparisons of results."""
 
+import io
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
+from itertools import accumulate
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.functions.times import WINDOW
 from tickloom.plans.index import with_views
+from tickloom.schemas import TICK
 from tickloom.sources.captures import DATASET_SCHEMAS
 
 # 2024-01-01 00:00 UTC.
 T0 = 1_704_067_200_000
 
 
+def table(spark: SparkSession, schema: StructType, rows: Iterable[dict]) -> DataFrame:
+    """A table of `rows`, in which absent keys are null."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def arrow_table(schema: StructType, rows: Iterable[dict]) -> pa.Table:
+    """The same rows for writing without Spark."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+
+
+def tick(asset: str | None, offset_ms: int | None, price: float | None = 1.0, **others) -> dict:
+    """A tick `offset_ms` after T0."""
+    timestamp = None if offset_ms is None else T0 + offset_ms
+    return {"id": asset, "timestamp": timestamp, "priceUsd": price, **others}
+
+
+def ticks(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """An archive of `rows`."""
+    return table(spark, TICK, rows)
+
+
+def message(message_id: int, payload: object, topic: str = "a", arrived_ms: int = T0) -> dict:
+    """A message whose value is `payload`: bytes or null as they are, anything else as JSON."""
+    is_raw = payload is None or isinstance(payload, bytes)
+    value = payload if is_raw else json.dumps(payload).encode()
+    return {"message_id": message_id, "topic": topic, "arrived_ms": arrived_ms, "value": value}
+
+
+def raw_asset(*without: str, **changes) -> dict:
+    """The feed's object for a made-up asset."""
+    asset = {
+        "id": "alpha",
+        "rank": "1",
+        "symbol": "ALP",
+        "name": 'Alpha "α"',
+        "supply": "1000.0",
+        "maxSupply": None,
+        "marketCapUsd": "10500.0",
+        "volumeUsd24Hr": "200.0",
+        "priceUsd": "10.50",
+        "changePercent24Hr": "-1.25",
+        "vwap24Hr": "10.4",
+        "explorer": "https://example.org/alpha",
+    }
+    return {key: value for key, value in (asset | changes).items() if key not in without}
+
+
+def response(response_id: int, body: object, status: int | None = 200, **others) -> dict:
+    """A captured response whose body is text or null as it is, or anything else as JSON."""
+    text = body if body is None or isinstance(body, str) else json.dumps(body)
+    row = {"response_id": response_id, "asset": "alpha", "fetched_ms": T0 + response_id}
+    return row | {"status": status, "body": text} | others
+
+
+def envelope(data: object, timestamp: object = T0) -> dict:
+    """A response body."""
+    return {"data": data, "timestamp": timestamp}
+
+
+def random_walks(returns: dict[str, Sequence[float]], start_ms: int = 0) -> list[dict]:
+    """One tick per window for each asset, such that its log returns are the given ones."""
+    return [
+        tick(asset, start_ms + step * WINDOW, math.exp(level))
+        for asset, series in returns.items()
+        for step, level in enumerate(accumulate(series, initial=0.0))
+    ]
+
+
 def dataset(scale: str) -> str:
     """The folder of one scale of the sample data."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -71,3 +148,18 @@ def _same(got: object, wanted: object) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-15)
     return got == wanted
+
+
+@contextmanager
+def crash_in(function: str) -> Iterator[None]:
+    """Expect the block to die when it reaches the function with this dotted name."""
+    crash = RuntimeError("simulated crash")
+    with patch(function, side_effect=crash), pytest.raises(Exception, match=str(crash)):
+        yield
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()

@@ -1,0 +1,22 @@
+"""No query may fail for lack of data."""
+
+import pytest
+
+from tests.odd_dataset import write_dataset
+from tickloom.plans.index import all_queries
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_dataset(folder, {})
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
+    rows = all_queries()[name](spark, empty_dir).collect()
+    if name == "archive_column_profile":
+        assert [row[1:] for row in rows] == [(0, 0, 0, None, None)] * 13
+    else:
+        assert rows == []

@@ -76,9 +76,11 @@ def whole_days(first: date, last: date) -> Span:
 
 
 def floor_to(moment: Column | str, size_ms: Column | int) -> Column:
-    """Start of the epoch-aligned period that holds `moment`, also before 1970."""
-    moment = as_column(moment)
-    return moment - F.pmod(moment, F.lit(size_ms))
+    """Start of the epoch-aligned period that holds `moment`, also before 1970.
+
+    It is null in the one period whose start is too low for a long.
+    """
+    return F.try_subtract(moment, F.pmod(moment, F.lit(size_ms)))
 
 
 def ceil_to(moment: Column | str, size_ms: int) -> Column:

@@ -27,14 +27,14 @@ _PERIOD = 10 * MINUTE
 def direction_forecast(ticks: DataFrame, cutoff_ms: int) -> DataFrame:
     """The probability that each non-zero return from the cutoff on is a rise.
 
-    A logistic regression on the last three returns. Each is measured against the asset's
+    A logistic regression on the last two returns. Each is measured against the asset's
     typical move and squashed, so one model serves all assets and bad prints cannot sway it.
     """
     log_move = F.ln(F.abs("log_return") + MOVE_FLOOR)
     typical = F.exp(F.avg(log_move).over(along_windows().rowsBetween(-_SCALE_RETURNS, -1)))
     features = {
         f"move_{lag}": F.tanh(adjacent_earlier("log_return", lag) / (3 * F.col("typical")))
-        for lag in (1, 2, 3)
+        for lag in (1, 2)
     }
     examples = (
         window_returns(ticks)

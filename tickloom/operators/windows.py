@@ -26,7 +26,10 @@ def with_event_time(ticks: DataFrame, unit: TimeUnit = "ms") -> DataFrame:
 
 def with_lateness(ticks: DataFrame, lateness_ms: int = LATENESS) -> DataFrame:
     """Let a stream close the windows that ended `lateness_ms` before its newest event."""
-    return ticks.withWatermark("event_time", f"{lateness_ms} milliseconds")
+    # A watermark starts at 1970, so anything earlier would be dropped even from the first batch.
+    epoch = F.timestamp_millis(F.lit(0))
+    from_epoch = ticks.withColumn("event_time", F.greatest("event_time", epoch))
+    return from_epoch.withWatermark("event_time", f"{lateness_ms} milliseconds")
 
 
 def tumbling_window(size_ms: int = WINDOW) -> list[Column]:

@@ -159,6 +159,8 @@ class FolderLog(_Folder):
         load_id = load_id or uuid.uuid4().hex
         completed = self.path / "_loads" / load_id
         if completed.exists():
+            # A stateful stream commits its state only if the batch is evaluated in full.
+            rows.write.format("noop").mode("append").save()
             return
         load = self._laid_out(rows).withColumn(_LOAD, F.lit(load_id))
         _overwriter(load, [*self._split, _LOAD], "dynamic").parquet(str(self.path))

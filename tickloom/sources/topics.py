@@ -75,12 +75,12 @@ class KafkaTopics:
         reader = self.spark.readStream.format("kafka").options(**self.source_options(names))
         if self.batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
-        return _from_kafka(reader.load())
+        return as_messages(reader.load())
 
     def read(self, names: Sequence[str] = ()) -> DataFrame:
         """What the named topics, or all, hold now."""
         reader = self.spark.read.format("kafka").options(**self.source_options(names))
-        return _from_kafka(reader.load())
+        return as_messages(reader.load())
 
     def source_options(self, names: Sequence[str]) -> dict[str, str]:
         """The options that make Spark's Kafka source read the named topics, or all."""
@@ -91,8 +91,8 @@ class KafkaTopics:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
-def _from_kafka(records: DataFrame) -> DataFrame:
-    """Offset and partition together number a topic's messages."""
+def as_messages(records: DataFrame) -> DataFrame:
+    """Kafka records in the MESSAGE layout. Offset and partition number a topic's messages."""
     return records.select(
         (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("message_id"),
         "topic",
