@@ -14,6 +14,7 @@ from tickloom.operators.asset_lists import fan_out_views, judge_leaders
 from tickloom.operators.messages import (
     decode_legacy_ticks,
     decode_ticks,
+    decode_views,
     encode_messages,
     union_feeds,
 )
@@ -99,6 +100,23 @@ def test_fan_out_changes_no_value_and_stops_at_the_first_missing_key(spark):
     }
 
 
+def test_unquoted_numbers_keep_their_spelling(spark, store):
+    numbers = ["19367265.50", "1e-07", "100.0", "-0.0", "12"]
+    template = json.dumps(envelope([raw_asset(priceUsd="?", name='"priceUsd": 1.0')]))
+    bodies = [template.replace('"?"', number) for number in [*numbers, "01.5", "1.", "1.5.5"]]
+    responses = numbered(spark, schemas.LIST_RESPONSE, bodies)
+
+    sent = fan_out_views(judge_leaders(responses)).where("topic = 'topic3'")
+    views = decode_views(sent, keep=["value"]).collect()
+    assert [row.priceUsd for row in views] == numbers
+    assert all(f'"priceUsd":{row.priceUsd},' in row.value.decode() for row in views)
+    ticker = loads.read_ticker(responses, store).sort("response_id").select("priceUsd", "name")
+    assert ticker.collect() == [(number, '"priceUsd": 1.0') for number in numbers]
+
+    legacy = table(spark, schemas.MESSAGE, [message(0, {"timestamp": T0 + 0.5})])
+    assert decode_legacy_ticks(legacy).first().timestamp == f"{T0}.5"
+
+
 def test_bad_list_entries_are_set_aside_and_spare_their_neighbours(spark, store):
     entries = [None, raw_asset("rank"), raw_asset(), raw_asset(priceUsd="--")]
     responses = numbered(spark, schemas.LIST_RESPONSE, [envelope(entries), "<html>"])

@@ -10,7 +10,13 @@ from tests.support import assert_same_rows, physical_plan, table
 from tickloom.functions.times import floor_to
 from tickloom.operators.graph import with_component
 from tickloom.operators.joins import Lookup, asof_lookup
-from tickloom.operators.sequences import changes, collapse_runs, with_max_before, with_running_sum
+from tickloom.operators.sequences import (
+    changes,
+    collapse_runs,
+    with_even_slices,
+    with_max_before,
+    with_running_sum,
+)
 from tickloom.schemas import LONG, STRING, record
 
 SCHEMA = record(key=STRING, timestamp=LONG, value=LONG)
@@ -44,7 +50,8 @@ def rows(spark):
 def test_changes(rows, slice_ms):
     pairs = [pair for series in SERIES for pair in pairwise(series)]
     expected = [(*row, *previous[1:]) for previous, row in pairs if previous[2] != row[2]]
-    assert_same_rows(changes(rows, ["key"], "timestamp", "value", slice_ms), expected)
+    found = changes(rows, ["key"], floor_to("timestamp", slice_ms), "timestamp", "value")
+    assert_same_rows(found, expected)
 
 
 @any_slicing
@@ -71,12 +78,20 @@ def test_runs(rows, slice_ms, min_size):
             for run, next_ms in zip(runs, next_starts, strict=True)
             if len(run) >= min_size
         ]
-    keep = F.col("row_count") >= min_size
-    found = collapse_runs(rows, ["key"], "timestamp", ["value"], keep=keep, slice_ms=slice_ms)
+    keep, slice_of = F.col("row_count") >= min_size, floor_to("timestamp", slice_ms)
+    found = collapse_runs(rows, ["key"], slice_of, "timestamp", ["value"], keep=keep)
     columns = ["key", "start_ms", "value", "end_ms", "row_count", "next_ms"]
     assert_same_rows(found.select(columns), expected)
 
 
+def test_even_slices_split_one_key_at_one_instant(spark):
+    burst = spark.range(1_000_000).selectExpr("'hot' AS key", "0L AS timestamp", "xxhash64(id) AS n")
+    slices = with_even_slices(burst, ["key"], ["timestamp", "n"]).groupBy("slice_no")
+    extents = slices.agg(F.min("n"), F.max("n"), F.count("*")).sort("slice_no").collect()
+    assert max(size for *_, size in extents) < 300_000
+    assert all(earlier[2] < later[1] for earlier, later in pairwise(extents))
+
+
 @any_slicing
 def test_asof_lookup(spark, rows, slice_ms):
     asks = [(key, at) for key in ("hot", "sparse", "unknown", None) for at in range(-320, 740)] * 2

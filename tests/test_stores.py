@@ -136,6 +136,7 @@ def test_kafka_options_and_record_layout(spark):
     assert kafka.source_options(["a", "b"]) == {
         "kafka.bootstrap.servers": "one.example:9092",
         "subscribe": "a,b",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
     }

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import first_label, with_costly_column
 from tickloom.functions.json_values import parse_entries, variant_kind, without_repeated_keys
-from tickloom.functions.times import HOUR, LATENESS, MINUTE, floor_to
+from tickloom.functions.times import HOUR, LATENESS, floor_to
 from tickloom.operators.messages import (
+    ARRIVAL_ORDER,
     decode_window_ticks,
     identified_ticks,
     judge_messages,
@@ -14,9 +15,9 @@ from tickloom.operators.messages import (
     union_feeds,
 )
 from tickloom.operators.responses import status_is_ok
-from tickloom.operators.sequences import collapse_runs, with_max_before
+from tickloom.operators.sequences import collapse_runs, with_even_slices, with_max_before
 from tickloom.operators.series import has_tick_key
-from tickloom.scratch import materialize
+from tickloom.scratch import cached, materialize
 
 _HTTP_TOO_MANY_REQUESTS = 429
 
@@ -67,12 +68,10 @@ def key_census(messages: DataFrame) -> DataFrame:
 
 def lateness_by_topic(messages: DataFrame, limit_ms: int = LATENESS) -> DataFrame:
     """How far each topic's messages lag behind the newest one that arrived before them."""
+    with cached(decode_window_ticks(messages, fields=[])) as timed:
+        sliced = materialize(with_even_slices(timed, ["topic"], ARRIVAL_ORDER))
     compared = with_max_before(
-        materialize(decode_window_ticks(messages, fields=[])),
-        ["topic"],
-        floor_to("arrived_ms", MINUTE),
-        ["arrived_ms", "message_id"],
-        {"newest_ms": F.col("timestamp")},
+        sliced, ["topic"], F.col("slice_no"), ARRIVAL_ORDER, {"newest_ms": F.col("timestamp")}
     )
     lateness = F.greatest(F.try_subtract("newest_ms", "timestamp"), F.lit(0))
     return compared.groupBy("topic").agg(
@@ -85,15 +84,16 @@ def lateness_by_topic(messages: DataFrame, limit_ms: int = LATENESS) -> DataFram
 
 def failure_streaks(responses: DataFrame, min_failures: int = 3) -> DataFrame:
     """The spells in which an asset's requests failed several times in a row."""
+    polls = with_even_slices(responses.drop("body"), ["asset"], ["fetched_ms", "response_id"])
     runs = collapse_runs(
-        responses.withColumn("succeeded", status_is_ok()),
+        polls.withColumn("succeeded", status_is_ok()),
         ["asset"],
+        F.col("slice_no"),
         "fetched_ms",
         ["succeeded"],
         tiebreak="response_id",
         sums={"throttled_count": F.col("status").eqNullSafe(_HTTP_TOO_MANY_REQUESTS)},
         keep=~F.col("succeeded") & (F.col("row_count") >= min_failures),
-        slice_ms=MINUTE,
     )
     return runs.select(
         "asset",

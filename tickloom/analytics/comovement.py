@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.correlation import MAX_BLOCK_SIZE, Tile, daily_return_arrays, map_tiles
 from tickloom.operators.graph import with_component
+from tickloom.operators.joins import Lookup
 from tickloom.operators.series import window_returns
 from tickloom.schemas import DOUBLE, LONG, STRING, record
 from tickloom.scratch import materialize
@@ -63,7 +64,8 @@ def correlated_groups(
     groups = members.groupBy("component").agg(
         F.min("id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select("id", "group_id", "group_size", "link_count")
+    grouped = Lookup(groups, ["component"]).join(members, spread_by="id")
+    return grouped.select("id", "group_id", "group_size", "link_count")
 
 
 def _lowest_connected_id(tile: Tile, linked: np.ndarray) -> np.ndarray:

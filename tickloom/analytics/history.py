@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tickloom.functions.expressions import with_costly_column
 from tickloom.functions.json_values import parse_object, variant_integer, variant_string
 from tickloom.functions.numbers import is_finite, parse_digits, positive_or_null
-from tickloom.functions.times import QUARTER_HOUR, floor_to
 from tickloom.operators.asset_lists import unwrap_list
 from tickloom.operators.graph import with_component
+from tickloom.operators.joins import Lookup
 from tickloom.operators.responses import ok_responses
-from tickloom.operators.sequences import changes, collapse_runs, with_running_sum
+from tickloom.operators.sequences import changes, collapse_runs, time_slice, with_running_sum
 from tickloom.operators.series import has_tick_key
 from tickloom.schemas import VARIANT, record
 from tickloom.scratch import materialize
@@ -26,9 +26,9 @@ def description_history(ticks: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*_DESCRIPTION)).alias("description"))
         .select("id", "timestamp", "description.*")
     )
-    runs = materialize(collapse_runs(described, ["id"], "timestamp", _DESCRIPTION))
+    runs = collapse_runs(described, ["id"], time_slice("timestamp"), "timestamp", _DESCRIPTION)
     numbered = with_running_sum(
-        runs, ["id"], floor_to("start_ms", QUARTER_HOUR), ["start_ms"], {"version": F.lit(1)}
+        materialize(runs), ["id"], time_slice("start_ms"), ["start_ms"], {"version": F.lit(1)}
     )
     return numbered.select(
         "id",
@@ -46,7 +46,7 @@ def supply_moves(ticks: DataFrame) -> DataFrame:
         .groupBy("id", "timestamp")
         .agg(F.max("supply").alias("supply"), F.max(positive_or_null("maxSupply")).alias("limit"))
     )
-    return changes(readings, ["id"], "timestamp", "supply").select(
+    return changes(readings, ["id"], time_slice("timestamp"), "timestamp", "supply").select(
         "id",
         "timestamp",
         "previous_ms",
@@ -58,7 +58,7 @@ def supply_moves(ticks: DataFrame) -> DataFrame:
 
 def rank_moves(list_responses: DataFrame) -> DataFrame:
     """Every change of an asset's place in the feed's ranking from one list to the next."""
-    lists = unwrap_list(ok_responses(list_responses)).select(
+    lists = unwrap_list(ok_responses(list_responses), F.col("body")).select(
         variant_integer(F.col("envelope.timestamp")).alias("timestamp"), "envelope.data"
     )
     entries = lists.select("timestamp", F.explode("data").alias("entry"))
@@ -75,7 +75,7 @@ def rank_moves(list_responses: DataFrame) -> DataFrame:
         .groupBy("id", "timestamp")
         .agg(F.min("rank").alias("new_rank"))
     )
-    return changes(ranks, ["id"], "timestamp", "new_rank").select(
+    return changes(ranks, ["id"], time_slice("timestamp"), "timestamp", "new_rank").select(
         "id",
         "timestamp",
         "previous_ms",
@@ -104,6 +104,5 @@ def alias_groups(responses: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         most_answered.alias("canonical_id"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select(
-        "asset_name", "canonical_id", "group_size", "answer_count"
-    )
+    grouped = Lookup(groups, ["component"]).join(members, spread_by="asset_name")
+    return grouped.select("asset_name", "canonical_id", "group_size", "answer_count")

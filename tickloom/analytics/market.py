@@ -7,7 +7,7 @@ from tickloom.functions.expressions import first_label
 from tickloom.functions.numbers import is_positive
 from tickloom.functions.times import DAY, HOUR, QUARTER_HOUR, WINDOW, Span, floor_to, inside_any
 from tickloom.operators.joins import Lookup, asof_lookup
-from tickloom.operators.sequences import with_running_sum
+from tickloom.operators.sequences import with_even_slices, with_running_sum
 from tickloom.operators.series import (
     adjacent_earlier,
     has_tick_key,
@@ -20,9 +20,6 @@ from tickloom.operators.spot import dollar_quotes
 from tickloom.operators.upkeep import covered_spans, first_per_key
 from tickloom.scratch import materialize
 
-# An hour's assets are ranked in parallel bands, each spanning this ratio of capitalisation.
-_BAND_RATIO = 1.25
-
 
 def biggest_movers(ticks: DataFrame, places: int = 10, size_ms: int = QUARTER_HOUR) -> DataFrame:
     """Each window's biggest gainers and losers by the ratio of closing to opening price."""
@@ -51,14 +48,12 @@ def dominance(ticks: DataFrame) -> DataFrame:
     sized = ticks.where(has_tick_key() & is_positive("marketCapUsd"))
     caps = last_per_period(sized, floor_to("timestamp", HOUR).alias("hour_ms"), "marketCapUsd")
     cap = F.col("marketCapUsd")
+    ranking = [cap.desc(), "id"]
+    sliced = materialize(with_even_slices(caps, ["hour_ms"], ranking))
     ranked = with_running_sum(
-        caps,
-        ["hour_ms"],
-        -F.floor(F.log(_BAND_RATIO, cap)),
-        [cap.desc(), "id"],
-        {"place": F.lit(1), "cap_so_far": cap},
+        sliced, ["hour_ms"], F.col("slice_no"), ranking, {"place": F.lit(1), "cap_so_far": cap}
     )
-    totals = caps.groupBy("hour_ms").agg(F.sum(cap).alias("total"))
+    totals = sliced.groupBy("hour_ms").agg(F.sum(cap).alias("total"))
     return ranked.join(totals, "hour_ms").select(
         "hour_ms",
         "id",

@@ -18,7 +18,7 @@ from tickloom.functions.times import (
     floor_to,
 )
 from tickloom.operators.joins import asof_join
-from tickloom.operators.sequences import collapse_runs
+from tickloom.operators.sequences import collapse_runs, time_slice
 from tickloom.operators.series import has_tick_key, price_points
 from tickloom.schemas import STRING
 
@@ -142,7 +142,9 @@ def frozen_runs(ticks: DataFrame, min_points: int = 3, min_length_ms: int = WIND
     """The spells in which the feed kept answering with exactly the same price."""
     size = F.col("row_count")
     is_long = (F.col("end_ms") - F.col("start_ms") >= min_length_ms) & (size >= min_points)
-    runs = collapse_runs(price_points(ticks), ["id"], "timestamp", ["price"], keep=is_long)
+    runs = collapse_runs(
+        price_points(ticks), ["id"], time_slice("timestamp"), "timestamp", ["price"], keep=is_long
+    )
     return runs.select("id", "start_ms", "end_ms", "price", size.alias("point_count"))
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, QUARTER_HOUR, floor_to
-from tickloom.operators.sequences import with_max_before
+from tickloom.functions.times import DAY, floor_to
+from tickloom.operators.sequences import time_slice, with_max_before
 from tickloom.operators.series import MIN_RETURNS, largest_asset, price_points, window_returns
 
 
@@ -31,7 +31,7 @@ def deepest_drawdown(ticks: DataFrame) -> DataFrame:
         "first_peak": F.struct("price", (-F.col("timestamp")).alias("negated_ms")),
     }
     points = with_max_before(
-        price_points(ticks), ["id"], floor_to("timestamp", QUARTER_HOUR), ["timestamp"], peaks
+        price_points(ticks), ["id"], time_slice("timestamp"), ["timestamp"], peaks
     )
     ratio = F.least(F.col("price") / F.col("last_peak.price"), F.lit(1.0))
     falls = points.groupBy(

@@ -5,6 +5,8 @@ here therefore parse `[<text>, <end mark>]`: the mark comes out as the second el
 the text was exactly one value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ _END = "tickloom_end_of_text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*+"
 _ZERO = r"-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?"
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _EMPTY_VALUE = rf'\A{_SPACE}(?:null|false|""|{_ZERO}|\[{_SPACE}\]|\{{{_SPACE}\}}){_SPACE}\z'
 _KIND_BY_FIRST_CHARACTER = {
     "{": "object",
@@ -93,14 +96,29 @@ def without_repeated_keys(entries: Column) -> Column:
     return F.when(is_unique, entries).otherwise(F.map_from_entries(last_ones))
 
 
+def quote_fractions(text: Column, keys: Sequence[str], mark: str = "") -> Column:
+    """JSON text in which the non-integer numbers under `keys` are strings that start with `mark`.
+
+    Spark respells such numbers when it reads them as text: 19367265.50 becomes 1.93672655E7.
+    In quotes they come through as they were written.
+    """
+    key = f'"(?:{"|".join(keys)})"{_SPACE}:{_SPACE}'
+    return F.regexp_replace(text, f"({key})({_FRACTION})", f'$1"{mark}$2"')
+
+
+def unquote_fractions(text: Column, mark: str) -> Column:
+    """Undo `quote_fractions`."""
+    return F.regexp_replace(text, f'"{mark}({_FRACTION})"', "$1")
+
+
 def has_key(entries: Column, key: str) -> Column:
     """Whether the map holds `key`, even with a null value."""
     return F.map_contains_key(entries, key)
 
 
-def to_payload(value: Column) -> Column:
-    """A struct or variant as UTF-8 JSON, with nulls written out."""
-    return F.to_json(value, {"ignoreNullFields": "false"}).cast("binary")
+def json_text(value: Column) -> Column:
+    """A struct or variant as JSON, with nulls written out."""
+    return F.to_json(value, {"ignoreNullFields": "false"})
 
 
 def variant_kind(value: Column) -> Column:

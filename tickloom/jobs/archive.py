@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.analytics.history import description_history
 from tickloom.analytics.quality import rule_breach_counts, rule_breakers
 from tickloom.functions.times import now_ms, utc_day
-from tickloom.operators.messages import encode_messages, judge_messages
+from tickloom.operators.messages import ARRIVAL_ORDER, encode_messages, judge_messages
 from tickloom.operators.series import has_tick_key
 from tickloom.operators.upkeep import (
     absent_from,
@@ -68,7 +68,7 @@ def merge_from_topics(messages: DataFrame, store: Store) -> DataFrame:
     judged = materialize(judge_messages(messages))
     store.table(catalog.UNMERGED_MESSAGES).replace(rejected(judged))
     ticks = accepted(judged)
-    earliest = first_per_key(ticks, TICK_KEY, ["arrived_ms", "message_id"])
+    earliest = first_per_key(ticks, TICK_KEY, ARRIVAL_ORDER)
     return _insert_absent(earliest, store, within=ticks)
 
 

@@ -17,7 +17,7 @@ def with_component(nodes: DataFrame, name: str, links: DataFrame) -> DataFrame:
     renamings = []
     links = materialize(_simplified(links))
     while not links.isEmpty():
-        renaming = _lowest_neighbour(links, seed=len(renamings))
+        renaming = materialize(_lowest_neighbour(links, seed=len(renamings)))
         renamings.append(renaming)
         links = materialize(_simplified(_renamed(_renamed(links, "a", renaming), "b", renaming)))
 

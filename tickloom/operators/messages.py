@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.expressions import first_label, with_costly_column
 from tickloom.functions.json_values import (
+    json_text,
     parse_object,
-    to_payload,
+    quote_fractions,
     variant_integer,
     variant_string,
 )
@@ -36,6 +37,7 @@ from tickloom.schemas import (
 )
 
 METADATA = ("message_id", "topic", "arrived_ms")
+ARRIVAL_ORDER = ("arrived_ms", "message_id")
 
 
 def payload_text() -> Column:
@@ -48,9 +50,15 @@ def key_count() -> Column:
     return F.array_size(F.json_object_keys(payload_text()))
 
 
-def with_payload(messages: DataFrame, fields: StructType) -> DataFrame:
-    """Add the struct `payload`, which is null unless the value is a JSON object."""
-    return with_costly_column(messages, "payload", parse_object(payload_text(), fields))
+def with_payload(
+    messages: DataFrame, fields: StructType, verbatim: Sequence[str] = ()
+) -> DataFrame:
+    """Add the struct `payload`, which is null unless the value is a JSON object.
+
+    In the `verbatim` string fields an unquoted number keeps its exact spelling.
+    """
+    text = quote_fractions(payload_text(), verbatim) if verbatim else payload_text()
+    return with_costly_column(messages, "payload", parse_object(text, fields))
 
 
 def flatten_message(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -69,12 +77,13 @@ def decode_legacy_ticks(messages: DataFrame) -> DataFrame:
     The feed's own asset objects share only `symbol`, `name` and `explorer` with that spelling;
     `judge_variant_messages` recovers the rest.
     """
-    return flatten_message(with_payload(messages, LEGACY_TICK))
+    return flatten_message(with_payload(messages, LEGACY_TICK, verbatim=["timestamp"]))
 
 
 def decode_views(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Messages of the three-topic layout, with their `key_count` and their values as text."""
-    parsed = with_payload(messages, record(**dict.fromkeys(RAW_ASSET_KEYS, STRING)))
+    texts = record(**dict.fromkeys(RAW_ASSET_KEYS, STRING))
+    parsed = with_payload(messages, texts, verbatim=RAW_ASSET_KEYS)
     return flatten_message(parsed.withColumn("key_count", key_count()), [*keep, "key_count"])
 
 
@@ -152,7 +161,7 @@ def encode_messages(
         message_id.alias("message_id"),
         topic.alias("topic"),
         arrived_ms.alias("arrived_ms"),
-        to_payload(F.struct(fields)).alias("value"),
+        json_text(F.struct(fields)).cast("binary").alias("value"),
     )
 
 

@@ -4,6 +4,9 @@ A window over a key alone sorts all rows of that key in one task. These operator
 key's rows into slices of the ordering, do the work inside the slices, and then connect the
 slices with a second window that sees at most two rows of each. The results are exactly those
 of the plain window. Keys and ordering columns must not be null.
+
+A slice is any value that never decreases along the ordering. Rows that are unique per key and
+millisecond can use `time_slice`; for all others there is `with_even_slices`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -26,8 +29,24 @@ def before_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def time_slice(time: str) -> Column:
+    """Slices of a quarter of an hour, and so of at most 900,000 distinct times."""
+    return floor_to(time, QUARTER_HOUR)
+
+
+def with_even_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add `slice_no`, which cuts slices of similar size however keys and times are distributed.
+
+    This costs a range shuffle. Its bounds are sampled anew whenever the plan is run, so the
+    result must be stored or cached before an operator that reads its input twice.
+    """
+    return rows.repartitionByRange(*keys, *order).withColumn("slice_no", F.spark_partition_id())
+
+
 def changes(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, slice_ms: int = QUARTER_HOUR
+    rows: DataFrame, keys: Sequence[str], slice_of: Column, time: str, value: str
 ) -> DataFrame:
     """The rows whose non-null `value` differs from that of the key's previous row.
 
@@ -39,7 +58,7 @@ def changes(
     on_edge = F.col("previous_ms").isNull() | F.col("_next_ms").isNull()
     ordered = Window.partitionBy(*keys, _SLICE).orderBy(time)
     previous = {name: F.lag(source).over(ordered) for name, source in sources.items()}
-    local = rows.withColumn(_SLICE, floor_to(time, slice_ms)).withColumns(
+    local = rows.withColumn(_SLICE, slice_of).withColumns(
         {**previous, "_next_ms": F.lead(time).over(ordered)}
     )
     return (
@@ -65,10 +84,7 @@ def with_max_before(
     order: Sequence[Column | str],
     values: Mapping[str, Column],
 ) -> DataFrame:
-    """Add the greatest of each value among the key's earlier rows; null in its first row.
-
-    `slice_of` must never decrease along `order`.
-    """
+    """Add the greatest of each value among the key's earlier rows; null in its first row."""
     inside = before_here(Window.partitionBy(*keys, _SLICE).orderBy(*order))
     carried = _with_earlier_slices(rows, keys, slice_of, values, F.max)
     return carried.withColumns(
@@ -85,7 +101,7 @@ def with_running_sum(
 ) -> DataFrame:
     """Add the sum of each non-null value over the key's rows up to and including this one.
 
-    `slice_of` must never decrease along `order`. Summing ones numbers the rows.
+    Summing ones numbers the rows.
     """
     inside = up_to_here(Window.partitionBy(*keys, _SLICE).orderBy(*order))
     carried = _with_earlier_slices(rows, keys, slice_of, values, F.sum)
@@ -115,12 +131,12 @@ def _with_earlier_slices(
 def collapse_runs(
     rows: DataFrame,
     keys: Sequence[str],
+    slice_of: Column,
     time: str,
     values: Sequence[str],
     tiebreak: str | None = None,
     sums: Mapping[str, Column] | None = None,
     keep: Column | None = None,
-    slice_ms: int = QUARTER_HOUR,
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive rows with equal `values` (null equals null).
 
@@ -133,7 +149,7 @@ def collapse_runs(
     singles = rows.select(
         *keys,
         *values,
-        floor_to(time, slice_ms).alias(_SLICE),
+        slice_of.alias(_SLICE),
         F.col(time).alias("start_ms"),
         F.col(time).alias("end_ms"),
         F.col(tiebreak or time).alias("first_id"),

@@ -85,7 +85,9 @@ class KafkaTopics:
     def source_options(self, names: Sequence[str]) -> dict[str, str]:
         """The options that make Spark's Kafka source read the named topics, or all."""
         chosen = {"subscribe": ",".join(names)} if names else {"subscribePattern": "(?!__).*"}
-        return {**chosen, "startingOffsets": "earliest", **self._connection()}
+        # Spark would otherwise decode each Kafka partition in one task, however busy it is.
+        spread = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
+        return {**chosen, **spread, "startingOffsets": "earliest", **self._connection()}
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

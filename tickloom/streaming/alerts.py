@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.expressions import first_label
-from tickloom.functions.times import DAY, MINUTE, floor_to
+from tickloom.functions.times import DAY, floor_to
 from tickloom.operators.joins import Lookup
-from tickloom.operators.messages import identified_ticks
-from tickloom.operators.sequences import with_max_before
+from tickloom.operators.messages import ARRIVAL_ORDER, identified_ticks
+from tickloom.operators.sequences import with_even_slices, with_max_before
 from tickloom.operators.series import priced_ticks
 from tickloom.operators.upkeep import first_per_key
 from tickloom.scratch import cached
@@ -31,12 +31,12 @@ def price_jumps(prices: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFra
     """The prices that differ from their asset's previous one by more than `threshold`.
 
     In arrival order, a tick counts only if it is newer than all before it, so late and repeated
-    ticks neither raise an alert nor serve as the previous price.
+    ticks neither raise an alert nor serve as the previous price. `prices` need a `slice_no`
+    along that order.
     """
-    arrival = ("arrived_ms", "message_id")
-    first_of_newest = F.struct("timestamp", *(-F.col(name) for name in arrival), "price")
+    first_of_newest = F.struct("timestamp", *(-F.col(name) for name in ARRIVAL_ORDER), "price")
     compared = with_max_before(
-        prices, ["id"], floor_to("arrived_ms", MINUTE), arrival, {"previous": first_of_newest}
+        prices, ["id"], F.col("slice_no"), ARRIVAL_ORDER, {"previous": first_of_newest}
     )
     moves = compared.where(F.col("timestamp") > F.col("previous.timestamp")).select(
         "message_id",
@@ -66,19 +66,22 @@ def start_jump_alerts(
         alerts.append(outcome.where(is_alert), load_id)
         last_prices.replace(outcome.where(~is_alert))
 
-    def outcome_of(batch: DataFrame) -> DataFrame:
-        carried = last_prices.read().withColumns(
-            {"arrived_ms": F.lit(_BEFORE_ALL_ARRIVALS), "message_id": F.lit(0)}
-        )
-        prices = carried.unionByName(batch)
-        newest = first_per_key(prices, ["id"], [F.desc("timestamp"), "arrived_ms", "message_id"])
+    def outcome_of(prices: DataFrame) -> DataFrame:
+        newest = first_per_key(prices, ["id"], [F.desc("timestamp"), *ARRIVAL_ORDER])
         return price_jumps(prices, threshold).unionByName(newest, allowMissingColumns=True)
 
     log = RedoLog(alerts.redo_folder, alerts.spec.schema, store_outcome)
 
     def compare(batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            log.commit(load_id, lambda: outcome_of(batch))
+        log.recover()
+        carried = last_prices.read().withColumns(
+            {"arrived_ms": F.lit(_BEFORE_ALL_ARRIVALS), "message_id": F.lit(0)}
+        )
+        with (
+            cached(carried.unionByName(batch)) as prices,
+            cached(with_even_slices(prices, ["id"], ARRIVAL_ORDER)) as sliced,
+        ):
+            log.commit(load_id, lambda: outcome_of(sliced))
 
     return run.start(live_prices(messages), compare)
 
