@@ -73,13 +73,14 @@ def test_command_leaves_rows(spark, tickloom, tmp_path, line):
 
 
 def test_every_command_is_tried():
-    tried_below = {"ingest", "archive", "report", "expire", "queries"}
+    tried_below = {"ingest", "archive", "report", "compact", "expire", "queries"}
     assert {line.split()[0] for line in EXAMPLES} | tried_below == set(COMMANDS)
 
 
 def test_stage_by_stage_from_responses_to_report_and_expiry(tickloom, store):
     tickloom(f"ingest {ASSETS} --topics {{tmp}}/topics {STREAM}/ingest")
     tickloom(f"archive --topics {{tmp}}/topics {STREAM}/archive")
+    tickloom(f"compact {STORE}")
     tickloom(f"report {STORE} --as-of-ms {AS_OF_MS} --lookback 15m")
     report = store.table(catalog.PRICE_REPORT).read()
     sql = equivalent_sql()["responses_to_report"]

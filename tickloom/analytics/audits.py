@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import first_label, with_costly_column
 from tickloom.functions.json_values import parse_entries, variant_kind, without_repeated_keys
-from tickloom.functions.times import HOUR, LATENESS, floor_to
+from tickloom.functions.times import HOUR, LATENESS, WINDOW, floor_to
 from tickloom.operators.messages import (
     ARRIVAL_ORDER,
     decode_window_ticks,
@@ -14,7 +14,7 @@ from tickloom.operators.messages import (
     payload_text,
     union_feeds,
 )
-from tickloom.operators.responses import status_is_ok
+from tickloom.operators.responses import HTTP_OK, status_is_ok
 from tickloom.operators.sequences import collapse_runs, with_even_slices, with_max_before
 from tickloom.operators.series import has_tick_key
 from tickloom.scratch import cached, materialize
@@ -82,6 +82,26 @@ def lateness_by_topic(messages: DataFrame, limit_ms: int = LATENESS) -> DataFram
     )
 
 
+def poll_health(responses: DataFrame, size_ms: int = WINDOW) -> DataFrame:
+    """Per window of capture time: how the polls ended, and how old the feed's answers were.
+
+    It tells a rate limit, which hits a few assets, from an outage or a stale feed.
+    """
+    status, is_tick = F.col("status"), F.col("reason").isNull()
+    age = F.when(is_tick, F.try_subtract("fetched_ms", "timestamp"))
+    windows = judge_responses(responses).groupBy(floor_to("fetched_ms", size_ms).alias("start_ms"))
+    return windows.agg(
+        F.count("*").alias("poll_count"),
+        F.count_if(is_tick).alias("tick_count"),
+        F.count_if(status.isNull()).alias("unanswered_count"),
+        F.count_if(status == _HTTP_TOO_MANY_REQUESTS).alias("throttled_count"),
+        F.count_if(~status.isin(HTTP_OK, _HTTP_TOO_MANY_REQUESTS)).alias("other_status_count"),
+        F.count_if(status_is_ok() & ~is_tick).alias("bad_body_count"),
+        F.avg(age).alias("average_age_ms"),
+        F.max(age).alias("max_age_ms"),
+    )
+
+
 def failure_streaks(responses: DataFrame, min_failures: int = 3) -> DataFrame:
     """The spells in which an asset's requests failed several times in a row."""
     polls = with_even_slices(responses.drop("body"), ["asset"], ["fetched_ms", "response_id"])

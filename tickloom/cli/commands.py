@@ -255,6 +255,12 @@ def expire(call: Invocation) -> None:
     retention.expire_ticks(call.folder_store(), call.as_of_ms(), call.args.keep)
 
 
+@command("compact", *_FOLDER, "as_of")
+def compact(call: Invocation) -> None:
+    """Merge the small files of the archive's finished days."""
+    print("Compacted:", *retention.compact_days(call.folder_store(), call.as_of_ms()))
+
+
 @command("replay", "archive_only", "jdbc", *_TOPICS)
 def replay(call: Invocation) -> None:
     """Publish the archive's ticks to their topics again."""

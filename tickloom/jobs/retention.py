@@ -1,21 +1,23 @@
-"""Bounding the archive: old ticks give way to hourly summaries."""
+"""Bounding the archive: small files are merged, and old ticks give way to hourly summaries."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.expressions import no_rows
 from tickloom.functions.figures import figures_of_totals, merged_totals
 from tickloom.functions.times import DAY, HOUR, Span
 from tickloom.operators.summaries import hourly_totals
-from tickloom.schemas import record
+from tickloom.schemas import TICK_KEY, record
 from tickloom.sources import catalog
 from tickloom.sources.redo import RedoLog
 from tickloom.sources.stores import FolderStore
 
 RETENTION = DAY
 
-# One row of an expiry's outcome holds either a summary or a tick that stays.
+# One row of a rewrite's outcome holds either a summary or a tick that stays.
 _OUTCOME = record(summary=catalog.HOURLY_SUMMARIES.schema, kept=catalog.ARCHIVE.schema)
 _EARLIEST_MS = -(2**63)
 
@@ -40,19 +42,27 @@ def expire_ticks(store: FolderStore, as_of_ms: int, retention_ms: int = RETENTIO
         days = archive.count_by_period(expired)
         totals = _added_up(summaries.read_periods(days).unionByName(hourly_totals(expired)))
         kept = archive.read_periods(days).where(~expired_span.holds("timestamp").eqNullSafe(True))
-        return totals.select(F.struct("*").alias("summary")).unionByName(
-            kept.select(F.struct("*").alias("kept")), allowMissingColumns=True
-        )
+        return _outcome(totals, kept)
 
-    def rewrite(saved: DataFrame, _: str) -> None:
-        totals, kept = (
-            saved.where(F.col(part).isNotNull()).select(f"{part}.*") for part in _OUTCOME.names
-        )
-        summaries.replace_periods(totals)
-        for day in summaries.count_by_period(totals):
-            archive.rewrite_period(day, kept)
+    _rewrite_log(store).commit(uuid.uuid4().hex, outcome)
+
+
+def compact_days(store: FolderStore, before_ms: int) -> list[str]:
+    """Merge the many small loads of each day that ended before `before_ms`; return those days.
 
-    RedoLog(archive.redo_folder, _OUTCOME, rewrite).commit(uuid.uuid4().hex, outcome)
+    The archive stream leaves files for every micro-batch. The new ones are ordered by asset and
+    time, which compresses better and lets a scan for one asset skip most of them. As with
+    expiry, a rerun finishes an interrupted run, and nothing may be appended to a day meanwhile.
+    """
+    archive, log = store.log(catalog.ARCHIVE), _rewrite_log(store)
+    no_totals = no_rows(store.spark, catalog.HOURLY_SUMMARIES.schema)
+    log.recover()
+    days = archive.fragmented_periods(before_ms)
+    for day in days:
+        ticks = archive.read_periods([day])
+        ordered = ticks.hint("rebalance", "id").sortWithinPartitions(*TICK_KEY)
+        log.commit(uuid.uuid4().hex, partial(_outcome, no_totals, ordered))
+    return days
 
 
 def hourly_view(store: FolderStore) -> DataFrame:
@@ -71,5 +81,27 @@ def hourly_view(store: FolderStore) -> DataFrame:
     )
 
 
+def _outcome(totals: DataFrame, kept: DataFrame) -> DataFrame:
+    return totals.select(F.struct("*").alias("summary")).unionByName(
+        kept.select(F.struct("*").alias("kept")), allowMissingColumns=True
+    )
+
+
+def _rewrite_log(store: FolderStore) -> RedoLog:
+    """Gives the days of an outcome their new summaries and their new ticks."""
+    archive, summaries = store.log(catalog.ARCHIVE), store.table(catalog.HOURLY_SUMMARIES)
+
+    def rewrite(saved: DataFrame, _: str) -> None:
+        totals, kept = (
+            saved.where(F.col(part).isNotNull()).select(f"{part}.*") for part in _OUTCOME.names
+        )
+        summaries.replace_periods(totals)
+        times = saved.select(F.coalesce("summary.hour_ms", "kept.timestamp").alias("timestamp"))
+        for day in archive.count_by_period(times):
+            archive.rewrite_period(day, kept)
+
+    return RedoLog(archive.redo_folder, _OUTCOME, rewrite)
+
+
 def _added_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy("id", "hour_ms").agg(*merged_totals())

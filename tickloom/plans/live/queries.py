@@ -20,6 +20,13 @@ def live_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table(catalog.LIVE_WINDOWS).read().drop("tick_count")
 
 
+def live_window_stats_in_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live statistics as a consumer sees them that reads timestamps as epoch seconds."""
+    windows = statistics.Windowing(unit="s")
+    store = _drain(statistics.start_live_windows, _tick_stream(spark, data_dir), windows=windows)
+    return store.table(catalog.LIVE_WINDOWS).read()
+
+
 def closed_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows emitted for good once the lateness limit had passed, across a restart."""
     store = _drain_with_restart(statistics.start_closed_windows, spark, data_dir)

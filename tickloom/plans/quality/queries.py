@@ -10,6 +10,11 @@ from tickloom.plans.dataset import AS_OF_MS, Workspace, archive_source, archived
 from tickloom.sources.captures import read_table
 
 
+def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 2 minutes, how many polls gave a tick, why the others did not, and the ticks' age."""
+    return audits.poll_health(read_table(spark, data_dir, "asset_responses"))
+
+
 def poll_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages and rate-limit spells: three or more failed requests for an asset in a row."""
     return audits.failure_streaks(read_table(spark, data_dir, "asset_responses"))

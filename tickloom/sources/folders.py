@@ -39,9 +39,7 @@ class _Folder:
 
     def read_periods(self, periods: Iterable[str]) -> DataFrame:
         """The rows of the given periods, as `count_by_period` names them."""
-        stored = sorted(set(periods) & set(self._stored_periods()))
-        folders = [self._period_folder(period) for period in stored]
-        return self._scan(folders).select(self.spec.schema.names)
+        return self._scan_periods(periods).select(self.spec.schema.names)
 
     def count_by_period(self, rows: DataFrame) -> dict[str, int]:
         """The periods that `rows` fall in, with their row counts: one entry per subfolder."""
@@ -56,12 +54,21 @@ class _Folder:
         return reader.parquet(*map(str, folders))
 
     def _scan_spans(self, spans: Sequence[Span]) -> DataFrame:
-        folders = [
-            self._period_folder(period)
-            for period in self._stored_periods()
-            if period == _NO_PERIOD or any(map(self.spec.period.span_of(period).overlaps, spans))
-        ]
-        return self._scan(folders).where(inside_any(self.spec.time, spans))
+        # Times outside the calendar lie with the null ones, so that subfolder is always read.
+        periods = [_NO_PERIOD, *self._periods_overlapping(spans)]
+        return self._scan_periods(periods).where(inside_any(self.spec.time, spans))
+
+    def _scan_periods(self, periods: Iterable[str]) -> DataFrame:
+        stored = sorted(set(periods) & set(self._stored_periods()))
+        return self._scan([self._period_folder(period) for period in stored])
+
+    def _periods_overlapping(self, spans: Sequence[Span]) -> set[str]:
+        periods = self._dated_periods().items()
+        return {period for period, span in periods if any(map(span.overlaps, spans))}
+
+    def _dated_periods(self) -> dict[str, Span]:
+        dated = sorted(set(self._stored_periods()) - {_NO_PERIOD})
+        return {period: self.spec.period.span_of(period) for period in dated}
 
     def _stored_periods(self) -> list[str]:
         return self.path.names_after(f"{self.spec.period.column}=")
@@ -105,11 +112,7 @@ class FolderTable(_Folder):
 
     def replace_span(self, rows: DataFrame, span: Span) -> None:
         """Make `rows` the content of `span`, a run of whole periods, some of which may be empty."""
-        stale = {
-            period
-            for period in self._stored_periods()
-            if period != _NO_PERIOD and span.overlaps(self.spec.period.span_of(period))
-        }
+        stale = self._periods_overlapping([span])
         if stale:
             rows = materialize(rows)
             stale -= set(self.count_by_period(rows))
@@ -171,6 +174,15 @@ class FolderLog(_Folder):
         others = self._scan_spans(spans).where(F.col(_LOAD) != load_id)
         return others.select(self.spec.schema.names)
 
+    def fragmented_periods(self, before_ms: int) -> list[str]:
+        """The periods that ended before `before_ms` and consist of more than one load."""
+        return [
+            period
+            for period, span in self._dated_periods().items()
+            if span.last_ms < before_ms
+            and len(self._period_folder(period).names_after(f"{_LOAD}=")) > 1
+        ]
+
     def rewrite_period(self, period: str, rows: DataFrame) -> None:
         """Replace all loads of one period by one, made of those `rows` that fall in it."""
         name = F.coalesce(F.col(self.spec.period.column).cast("string"), F.lit(_NO_PERIOD))
