@@ -49,7 +49,8 @@ class _OddRows:
             "crypto_assets": archive + archive[:200],
             "legacy_assets": legacy + legacy[:30],
             "watchlist": [
-                {"launch_id": n // 3, "slot": n % 3, "asset": asset} for n, asset in enumerate(watched)
+                {"launch_id": n // 3, "slot": n % 3, "asset": asset}
+                for n, asset in enumerate(watched)
             ],
             "asset_responses": [self.response(n, self.asset()) for n in range(500)],
             "list_responses": [self.response(n, self.asset_list()) for n in range(300)],
@@ -63,7 +64,8 @@ class _OddRows:
         return self.pick(odd) if self.random.random() < share else usual
 
     def moment(self) -> int:
-        return AS_OF_MS + self.random.randint(-100, 5) * MINUTE + self.pick([0, 0, 0, 1, -1, 30_000])
+        full_minute = AS_OF_MS + self.random.randint(-100, 5) * MINUTE
+        return full_minute + self.pick([0, 0, 0, 1, -1, 30_000])
 
     def tick(self) -> dict:
         return {
@@ -110,7 +112,8 @@ class _OddRows:
         """`fields`, now and then with a key gone, wrongly cased or holding an odd value."""
         key, odd = self.pick(list(fields)), self.pick(ODD_JSON)
         without = {name: value for name, value in fields.items() if name != key}
-        variants = [without, without | {key.upper(): 1}, fields | {key: odd}, fields | {'e"é.x': odd}]
+        extended = fields | {'e"é.x': odd}
+        variants = [without, without | {key.upper(): 1}, fields | {key: odd}, extended]
         return self.sometimes(fields, variants, 0.5)
 
     def text_of(self, value: object) -> str | None:
@@ -118,7 +121,8 @@ class _OddRows:
         return self.sometimes(text, [*NOT_OBJECTS, "{}", text[:-1], text + " x", text + text])
 
     def asset(self) -> object:
-        asset = raw_asset(id=self.pick(IDS), rank=self.pick(["1", "02", 3, "10", "1234567890", None]))
+        ranks = ["1", "02", 3, "10", "1234567890", None]
+        asset = raw_asset(id=self.pick(IDS), rank=self.pick(ranks))
         return self.sometimes(self.mutated(asset), [None, "text", [], '{"rank":"1"}'], 0.05)
 
     def asset_list(self) -> object:
@@ -126,7 +130,8 @@ class _OddRows:
 
     def response(self, number: int, data: object) -> dict:
         times = [None, str(T0), T0 + 0.75, "1.5", "", "now", True]
-        body = self.sometimes(envelope(data, self.sometimes(self.moment(), times)), [{"data": data}])
+        timestamp = self.sometimes(self.moment(), times)
+        body = self.sometimes(envelope(data, timestamp), [{"data": data}])
         status = self.sometimes(200, [None, 203, 429, 429], 0.35)
         others = {"asset": self.sometimes(self.pick(IDS), ["old"]), "fetched_ms": self.moment()}
         return response(number, self.text_of(body), status, **others)
@@ -134,7 +139,8 @@ class _OddRows:
     def spot_response(self, number: int) -> dict:
         quote = {"amount": "2.50", "base": self.pick(["HOT", "ALT", "", "hot"]), "currency": "USD"}
         body = self.sometimes(self.text_of({"data": self.mutated(quote)}), SCALARS, 0.2)
-        return response(number, body, self.pick([200, 404]), pair="HOT-USD", fetched_ms=self.moment())
+        status = self.pick([200, 404])
+        return response(number, body, status, pair="HOT-USD", fetched_ms=self.moment())
 
     def reply(self, number: int) -> dict:
         lines = self.random.choices([*NOT_OBJECTS[1:], *SCALARS, "1 2", "1,2", "{} x", " 1\t"], k=6)
@@ -150,7 +156,8 @@ class _OddRows:
         return message(number, value, topic, arrived_ms)
 
     def tick_message(self, number: int) -> dict:
-        payload = self.tick() | {"priceUsd": self.sometimes(self.pick([2, 2.0, 2.1, 3.0]), [0, -1.0])}
+        payload = self.tick()
+        payload["priceUsd"] = self.sometimes(self.pick([2, 2.0, 2.1, 3.0]), [0, -1.0])
         delay = self.pick([0, 0, 0, -MINUTE, WINDOW, 2 * WINDOW, 30 * MINUTE])
         sent_ms = max(payload["timestamp"] or T0, T0)
         return self.message(number, payload, self.pick(IDS), sent_ms + delay)

@@ -21,7 +21,8 @@ from tickloom.sources.stores import PlainTicks
 def test_dedupe_accounts_for_every_row_and_is_stable(spark, odd_dir, store):
     deduped = archive.write_deduped_archive(archive_source(spark, odd_dir), store)
     set_aside = store.table(catalog.KEYLESS_TICKS).read().count()
-    assert deduped.agg(F.sum("copies")).first()[0] + set_aside == archived_ticks(spark, odd_dir).count()
+    copies = deduped.agg(F.sum("copies")).first()[0]
+    assert copies + set_aside == archived_ticks(spark, odd_dir).count()
     winners = deduped.select(*TICK_FIELDS)
     assert_same_rows(dedupe_ticks(winners).select(*TICK_FIELDS), winners)
 

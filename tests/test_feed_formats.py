@@ -140,7 +140,7 @@ def test_unrecoverable_messages_and_failed_replies_are_kept(spark, store):
     assert recovered.select("id", "priceUsd", "time_from_arrival").collect() == [("a", 2.0, True)]
     assert store.table(catalog.UNRECOVERED_MESSAGES).read().first().value == messages[1]["value"]
 
-    replies = [{"reply_id": n, "status": status, "body": "1"} for n, status in enumerate([200, None])]
+    replies = [{"reply_id": 0, "status": 200, "body": "1"}, {"reply_id": 1, "body": "1"}]
     assert loads.read_replies(table(spark, schemas.RELAY_REPLY, replies), store).count() == 1
     assert store.table(catalog.REPLY_FAILURES).read().select("reply_id").collect() == [(1,)]
 

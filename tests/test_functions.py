@@ -41,12 +41,12 @@ def python_kind(text):
 def damaged_documents():
     generator = random.Random(0)
     whole = ['{"a": 1.5, "b": "x\\n", "c": {"d": 7, "e": [1, null]}, "f": true}', "[-0.5e3]", '"é"']
-    pieces = ['"', "'", "\\", ",", ":", "{", "}", "[", "]", "\t", "\n", " ", "0", "NaN", "x", "{}", ""]
+    pieces = [*"\"'\\,:{}[]\t\n 0x", "NaN", "{}", ""]
     for _ in range(4000):
         text = generator.choice(whole + whole[:1] * 4)
         for _ in range(generator.randint(0, 2)):
-            at = generator.randint(0, len(text))
-            text = text[:at] + generator.choice(pieces) + text[at + generator.choice([0, 1, 1, 9]) :]
+            at, cut = generator.randint(0, len(text)), generator.choice([0, 1, 1, 9])
+            text = text[:at] + generator.choice(pieces) + text[at + cut :]
         yield text
 
 

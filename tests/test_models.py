@@ -163,10 +163,8 @@ def test_every_cluster_is_used_if_the_assets_allow(spark, caps, clusters):
 
 def test_regimes_find_a_planted_storm(spark):
     is_storm = np.arange(300) // 60 == 3
-    generator = np.random.default_rng(0)
-    returns = {
-        f"a{size}": generator.normal(0, 0.001 * size * np.where(is_storm, 4, 1)) for size in range(1, 9)
-    }
+    generator, scale = np.random.default_rng(0), np.where(is_storm, 0.004, 0.001)
+    returns = {f"a{size}": generator.normal(0, size * scale) for size in range(1, 9)}
     labels = regimes(ticks(spark, random_walks(returns))).sort("start_ms").toPandas()
     assert len(labels) == 300
     assert ((labels.regime == "turbulent") == is_storm).mean() > 0.97

@@ -53,7 +53,8 @@ def test_recurrences_carry_over_batches(spark, odd_dir, tiny_batches, name):
 
 
 @pytest.mark.parametrize(
-    "name, analysis", [("correlated_peers", closest_peers), ("co_movement_groups", correlated_groups)]
+    "name, analysis",
+    [("correlated_peers", closest_peers), ("co_movement_groups", correlated_groups)],
 )
 def test_correlations_do_not_depend_on_the_tiling(spark, data_dir, tiny_batches, name, analysis):
     result = analysis(archived_ticks(spark, data_dir), block_size=4)
@@ -105,7 +106,9 @@ def test_thinning_keeps_its_promises(spark, data_dir, tiny_batches):
 
 def test_rolling_stats_stay_linear_under_dense_polling(spark):
     """A sliding frame would need about 10¹¹ steps here."""
-    dense = spark.range(400_000).selectExpr("'a' AS id", "id * 3 AS timestamp", "id + 1D AS priceUsd")
+    dense = spark.range(400_000).selectExpr(
+        "'a' AS id", "id * 3 AS timestamp", "id + 1D AS priceUsd"
+    )
     last = rolling_stats(dense).where("price = 400000").first()
     assert last[3:] == (300_001, 250_000.0, 100_000.0, 400_000.0)
 
@@ -137,7 +140,8 @@ def test_distinct_counts(spark, data_dir):
     keys = duck_frame(data_dir, 'SELECT id, "timestamp" FROM crypto_assets').dropna()
     periods = {("all", None): keys}
     for grain, size in (("hour", HOUR), ("day", DAY)):
-        periods |= {(grain, start): rows for start, rows in keys.groupby(keys.timestamp // size * size)}
+        for start, rows in keys.groupby(keys.timestamp // size * size):
+            periods[grain, start] = rows
     for row in QUERIES["approx_distinct_counts"](spark, data_dir).collect():
         rows = periods.pop((row.grain, row.start_ms))
         assert row.row_count == len(rows)

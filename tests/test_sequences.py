@@ -85,7 +85,7 @@ def test_runs(rows, slice_ms, min_size):
 
 
 def test_even_slices_split_one_key_at_one_instant(spark):
-    burst = spark.range(1_000_000).selectExpr("'hot' AS key", "0L AS timestamp", "xxhash64(id) AS n")
+    burst = spark.range(10**6).selectExpr("'hot' AS key", "0L AS timestamp", "xxhash64(id) AS n")
     slices = with_even_slices(burst, ["key"], ["timestamp", "n"]).groupBy("slice_no")
     extents = slices.agg(F.min("n"), F.max("n"), F.count("*")).sort("slice_no").collect()
     assert max(size for *_, size in extents) < 300_000

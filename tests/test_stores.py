@@ -132,7 +132,8 @@ def test_topic_names_are_matched_exactly(spark, topics):
 
 
 def test_kafka_options_and_record_layout(spark):
-    kafka = open_topics(spark, "kafka://one.example:9092", kafka_options={"failOnDataLoss": "false"})
+    options = {"failOnDataLoss": "false"}
+    kafka = open_topics(spark, "kafka://one.example:9092", kafka_options=options)
     assert kafka.source_options(["a", "b"]) == {
         "kafka.bootstrap.servers": "one.example:9092",
         "subscribe": "a,b",

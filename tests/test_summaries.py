@@ -78,7 +78,8 @@ def test_history_equals_the_report_run_at_each_time(archive, step_ms, lookback_m
 
 
 def test_backfill_of_some_days_replaces_exactly_those(spark, store):
-    backfill_windows(PlainTicks(ticks(spark, [tick("a", day * DAY) for day in range(-1, 3)])), store)
+    original = PlainTicks(ticks(spark, [tick("a", day * DAY) for day in range(-1, 3)]))
+    backfill_windows(original, store)
     corrected = PlainTicks(ticks(spark, [tick("a", day * DAY, 2.0) for day in (-1, 0, 2)]))
     windows = backfill_windows(corrected, store, whole_days(NEW_YEAR, date(2024, 1, 2)))
     expected = [(T0 - DAY, 1.0), (T0, 2.0), (T0 + 2 * DAY, 1.0)]

@@ -14,7 +14,7 @@ from tickloom.operators.messages import (
     payload_text,
     union_feeds,
 )
-from tickloom.operators.responses import HTTP_OK, status_is_ok
+from tickloom.operators.responses import HTTP_OK, judge_responses, status_is_ok
 from tickloom.operators.sequences import collapse_runs, with_even_slices, with_max_before
 from tickloom.operators.series import has_tick_key
 from tickloom.scratch import cached, materialize

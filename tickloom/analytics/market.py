@@ -82,6 +82,7 @@ def market_index(ticks: DataFrame, base_level: float = 1000.0) -> DataFrame:
         .groupBy("start_ms")
         .agg(F.count("*").alias("member_count"), (value_now / value_before).alias("growth"))
     )
+    # Days are chained in parallel; only one total per day meets in a single task.
     chained = with_running_sum(
         steps, [], floor_to("start_ms", DAY), ["start_ms"], {"log_level": F.ln("growth")}
     )

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 
 from tickloom.cli.commands import COMMANDS
 from tickloom.cli.options import OPTIONS, Invocation
-from tickloom.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -24,4 +23,4 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     args = build_parser().parse_args(arguments)
-    args.action(Invocation(build_session(f"tickloom-{args.command}"), args))
+    args.action(Invocation(args))

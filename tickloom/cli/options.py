@@ -4,6 +4,7 @@ import os
 from argparse import Namespace
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from tickloom.functions.times import (
 )
 from tickloom.jobs.retention import RETENTION
 from tickloom.plans.index import all_queries
+from tickloom.session import build_session
 from tickloom.sources import catalog
 from tickloom.sources.captures import read_capture, stream_capture
 from tickloom.sources.stores import FolderStore, PlainTicks, Store, TickSource, open_store
@@ -100,9 +102,13 @@ OPTIONS = {
 class Invocation:
     """A parsed command line, with its sources, stores and settings opened on request."""
 
-    spark: SparkSession
     args: Namespace
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The session, which is started only if the command needs one."""
+        return build_session(f"tickloom-{self.args.command}")
+
     def capture(self, schema: StructType) -> DataFrame:
         """The input at `--source`."""
         return read_capture(self.spark, self.args.source, schema)

@@ -143,7 +143,8 @@ class FolderTable(_Folder):
         rows = self._laid_out(rows)
         if rebalance:
             # This gathers each period into few files, and splits the periods that are large.
-            rows = rows.hint("rebalance", *self._split)
+            # It is always by a column: a retried task might deal round-robin rows differently.
+            rows = rows.hint("rebalance", *(self._split or self.spec.schema.names[:1]))
         _overwriter(rows, self._split, scope).parquet(str(self.path))
 
 

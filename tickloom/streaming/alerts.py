@@ -78,7 +78,7 @@ def start_jump_alerts(
             {"arrived_ms": F.lit(_BEFORE_ALL_ARRIVALS), "message_id": F.lit(0)}
         )
         with (
-            cached(carried.unionByName(batch)) as prices,
+            cached(batch.unionByName(carried)) as prices,
             cached(with_even_slices(prices, ["id"], ARRIVAL_ORDER)) as sliced,
         ):
             log.commit(load_id, lambda: outcome_of(sliced))
