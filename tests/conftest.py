@@ -5,10 +5,14 @@ from pyspark.sql import SparkSession
 
 from tests.odd_dataset import write_odd_dataset
 from tests.support import dataset
+from tickloom.session import session_settings
 from tickloom.sources.stores import FolderStore
 from tickloom.sources.topics import FolderTopics
 from tickloom.streaming.runner import StreamRun
 
+# Tests run each plan once on few rows, so the JVM's optimising compiler never pays off.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +20,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_JIT)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -44,6 +49,13 @@ def data_dir(request, odd_dir):
     return odd_dir if request.param == "odd" else dataset("sf0.01")
 
 
+@pytest.fixture
+def tiny_batches(spark):
+    """Makes nearly every series or graph span several Arrow batches."""
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return FolderStore(spark, str(tmp_path / "tables"))

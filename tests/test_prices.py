@@ -17,18 +17,10 @@ from tickloom.functions.times import DAY, HOUR, WINDOW
 from tickloom.plans.dataset import archived_ticks
 from tickloom.plans.index import all_queries, equivalent_sql
 from tickloom.schemas import TICK_FIELDS
-from tickloom.session import session_settings
 
 QUERIES = all_queries()
 
 
-@pytest.fixture
-def tiny_batches(spark):
-    """Makes nearly every series span several Arrow batches."""
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
-        yield
-
-
 def assert_near_rank(estimate, values, quantile, error):
     ordered, size = sorted(values), len(values)
     lowest = max(math.floor((quantile - error) * size), 1)

@@ -114,7 +114,7 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, rows, how, limit, jo
     assert_same_rows(joined, rows.join(labels, "key", how))
 
 
-def test_components_of_a_chain_a_star_a_cycle_and_loners(spark):
+def test_components_of_a_chain_a_star_a_cycle_and_loners(spark, tiny_batches):
     chain = [f"chain{number:03}" for number in range(120)]
     star = [f"star{number}" for number in range(200)]
     links = [*pairwise(chain), *((leaf, star[7]) for leaf in star), *pairwise("xyzx"), ("s", "s")]

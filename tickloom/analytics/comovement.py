@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.correlation import MAX_BLOCK_SIZE, Tile, daily_return_arrays, map_tiles
-from tickloom.operators.graph import with_component
+from tickloom.operators.graph import lowest_connected, with_component
 from tickloom.operators.joins import Lookup
 from tickloom.operators.series import window_returns
 from tickloom.schemas import DOUBLE, LONG, STRING, record
@@ -70,16 +70,9 @@ def correlated_groups(
 
 def _lowest_connected_id(tile: Tile, linked: np.ndarray) -> np.ndarray:
     """For each linked row, the lowest id on either side that links within the tile lead to."""
-    lowest = np.empty(len(tile.ids), dtype=object)
-    pending = linked.any(axis=1)
-    while pending.any():
-        rows, peers = np.zeros_like(pending), np.zeros(len(tile.peer_ids), dtype=bool)
-        frontier = np.arange(len(pending)) == pending.argmax()
-        while frontier.any():
-            rows |= frontier
-            new_peers = linked[frontier].any(axis=0) & ~peers
-            peers |= new_peers
-            frontier = linked[:, new_peers].any(axis=1) & ~rows
-        lowest[rows] = min(*tile.ids[rows], *tile.peer_ids[peers])
-        pending &= ~rows
-    return lowest
+    rows, peers = np.nonzero(linked)
+    # Seats of assets that share no day with the other block have no id, and no link either.
+    seated = [asset or "" for asset in (*tile.ids, *tile.peer_ids)]
+    names, numbers = np.unique(np.array(seated, dtype=object), return_inverse=True)
+    of_row, of_peer = np.split(numbers, [len(tile.ids)])
+    return names[lowest_connected(len(names), of_row[rows], of_peer[peers])[of_row]]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import first_label
+from tickloom.functions.expressions import first_label, reversed_order
 from tickloom.functions.numbers import is_positive
 from tickloom.functions.times import DAY, HOUR, QUARTER_HOUR, WINDOW, Span, floor_to, inside_any
 from tickloom.operators.joins import Lookup, asof_lookup
@@ -23,7 +23,7 @@ from tickloom.scratch import materialize
 
 def biggest_movers(ticks: DataFrame, places: int = 10, size_ms: int = QUARTER_HOUR) -> DataFrame:
     """Each window's biggest gainers and losers by the ratio of closing to opening price."""
-    earliest = F.max(F.struct(-F.col("timestamp"), "priceUsd"))["priceUsd"]
+    earliest = F.max(F.struct(reversed_order("timestamp"), "priceUsd"))["priceUsd"]
     latest = F.max(F.struct("timestamp", "priceUsd"))["priceUsd"]
     moves = (
         priced_ticks(ticks)

@@ -18,6 +18,7 @@ from tickloom.functions.times import (
     ceil_to,
     floor_to,
     periods_touched,
+    shifted,
 )
 from tickloom.operators.scans import Batches, map_batches, scan_in_order
 from tickloom.operators.series import last_per_period, price_points, priced_ticks
@@ -71,7 +72,7 @@ def time_weighted(
     A point is copied into every window that it could reach, so windows need no neighbours.
     """
     next_point = F.lead("timestamp").over(Window.partitionBy("id", "start_ms").orderBy("timestamp"))
-    stands_until = F.least(next_point, F.col("timestamp") + hold_ms, F.col("start_ms") + size_ms)
+    stands_until = F.least(next_point, shifted("timestamp", hold_ms), shifted("start_ms", size_ms))
     stood = F.col("stood_ms")
     return (
         price_points(ticks)
@@ -94,7 +95,7 @@ def price_grid(ticks: DataFrame, step_ms: int = MINUTE, max_age_ms: int = LOOKBA
     first_grid = ceil_to("timestamp", step_ms).alias("first_ms")
     shown = last_per_period(priced_ticks(ticks), first_grid, "priceUsd")
     replaced_at = F.lead("first_ms").over(Window.partitionBy("id").orderBy("first_ms"))
-    last_grid = F.least(replaced_at - step_ms, F.col("timestamp") + max_age_ms)
+    last_grid = F.least(replaced_at - step_ms, shifted("timestamp", max_age_ms))
     return (
         shown.withColumn("last_ms", last_grid)
         .where(F.col("first_ms") <= F.col("last_ms"))
@@ -120,7 +121,7 @@ def rolling_stats(ticks: DataFrame, length_ms: int = LOOKBACK) -> DataFrame:
     copies = price_points(ticks).withColumns(
         {
             "offset": F.col("timestamp") - own_block,
-            "block": F.explode(F.array(own_block, own_block + length_ms)),
+            "block": F.explode(F.array(own_block, shifted(own_block, length_ms))),
         }
     )
     is_own = F.col("block") == own_block
@@ -185,7 +186,8 @@ def thinned_series(ticks: DataFrame, tolerance: float = 0.005) -> DataFrame:
 
     Each hour starts afresh with its first point, so hours are thinned independently.
     """
-    points = price_points(ticks).withColumn("hour_ms", floor_to("timestamp", HOUR))
+    hour = F.coalesce(floor_to("timestamp", HOUR), "timestamp")
+    points = price_points(ticks).withColumn("hour_ms", hour)
     new_band = partial(_Deadband, tolerance)
     marked = scan_in_order(
         points, ["id", "hour_ms"], "timestamp", "price", new_band, record(kept=BOOLEAN)

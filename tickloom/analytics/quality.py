@@ -16,6 +16,7 @@ from tickloom.functions.times import (
     QUARTER_HOUR,
     WINDOW,
     floor_to,
+    shifted,
 )
 from tickloom.operators.joins import asof_join
 from tickloom.operators.sequences import collapse_runs, time_slice
@@ -129,7 +130,7 @@ def gaps(ticks: DataFrame, longer_than_ms: int = WINDOW) -> DataFrame:
         .agg(F.min("timestamp").alias("first_ms"), F.max("timestamp").alias("last_ms"))
     )
     previous = F.lag("last_ms").over(Window.partitionBy("id").orderBy("first_ms"))
-    length = F.col("gap_end_ms") - F.col("gap_start_ms")
+    length = F.try_subtract("gap_end_ms", "gap_start_ms")
     return (
         periods.select("id", previous.alias("gap_start_ms"), F.col("first_ms").alias("gap_end_ms"))
         .where(length > longer_than_ms)
@@ -141,7 +142,7 @@ def gaps(ticks: DataFrame, longer_than_ms: int = WINDOW) -> DataFrame:
 def frozen_runs(ticks: DataFrame, min_points: int = 3, min_length_ms: int = WINDOW) -> DataFrame:
     """The spells in which the feed kept answering with exactly the same price."""
     size = F.col("row_count")
-    is_long = (F.col("end_ms") - F.col("start_ms") >= min_length_ms) & (size >= min_points)
+    is_long = (F.try_subtract("end_ms", "start_ms") >= min_length_ms) & (size >= min_points)
     runs = collapse_runs(
         price_points(ticks), ["id"], time_slice("timestamp"), "timestamp", ["price"], keep=is_long
     )
@@ -175,7 +176,7 @@ def daily_change_check(
 ) -> DataFrame:
     """The feed's 24-hour change next to the one computed from the archive's price a day before."""
     reported = F.max(finite_or_null("changePercent24Hr")).alias("reported_percent")
-    day_before = F.col("timestamp") - DAY
+    day_before = shifted("timestamp", -DAY)
     based = asof_join(
         price_points(ticks, reported), price_points(ticks), ["id"], day_before, tolerance_ms
     )

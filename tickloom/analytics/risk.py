@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.expressions import reversed_order
 from tickloom.functions.times import DAY, floor_to
 from tickloom.operators.sequences import time_slice, with_max_before
 from tickloom.operators.series import MIN_RETURNS, largest_asset, price_points, window_returns
@@ -28,7 +29,7 @@ def deepest_drawdown(ticks: DataFrame) -> DataFrame:
     """
     peaks = {
         "last_peak": F.struct("price", "timestamp"),
-        "first_peak": F.struct("price", (-F.col("timestamp")).alias("negated_ms")),
+        "first_peak": F.struct("price", reversed_order("timestamp").alias("reversed_ms")),
     }
     points = with_max_before(
         price_points(ticks), ["id"], time_slice("timestamp"), ["timestamp"], peaks
@@ -38,7 +39,7 @@ def deepest_drawdown(ticks: DataFrame) -> DataFrame:
         "id",
         F.col("last_peak.timestamp").alias("fall_ms"),
         F.coalesce("last_peak.price", "price").alias("peak_price"),
-        F.coalesce(-F.col("first_peak.negated_ms"), "timestamp").alias("peak_ms"),
+        F.coalesce(reversed_order("first_peak.reversed_ms"), "timestamp").alias("peak_ms"),
     ).agg(
         F.min(F.struct(ratio.alias("ratio"), "timestamp", "price")).alias("trough"),
         F.min(F.when(ratio == 1, F.col("timestamp"))).alias("recovered_ms"),

@@ -22,6 +22,11 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))
 
 
+def reversed_order(number: Column | str) -> Column:
+    """An integer that sorts the opposite way. It is its own inverse and cannot overflow."""
+    return F.bitwise_not(number)
+
+
 def translated(value: Column, table: Mapping[str, str], default: str) -> Column:
     """What `table` has for `value`, or else `default`."""
     lookup = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))

@@ -103,7 +103,9 @@ def quote_fractions(text: Column, keys: Sequence[str], mark: str = "") -> Column
     In quotes they come through as they were written.
     """
     key = f'"(?:{"|".join(keys)})"{_SPACE}:{_SPACE}'
-    return F.regexp_replace(text, f"({key})({_FRACTION})", f'$1"{mark}$2"')
+    quoted = F.regexp_replace(text, f"({key})({_FRACTION})", f'$1"{mark}$2"')
+    # Few texts hold such a number, and looking for one is much cheaper than replacing.
+    return F.when(text.rlike(f":{_SPACE}-?[0-9]++[.eE]"), quoted).otherwise(text)
 
 
 def unquote_fractions(text: Column, mark: str) -> Column:

@@ -75,6 +75,11 @@ def whole_days(first: date, last: date) -> Span:
     return Span((first - epoch).days * DAY, ((last - epoch).days + 1) * DAY - 1)
 
 
+def shifted(moment: Column | str, by_ms: int) -> Column:
+    """`moment` moved by `by_ms`. At the very ends of a long it is null rather than an error."""
+    return F.try_add(moment, F.lit(by_ms))
+
+
 def floor_to(moment: Column | str, size_ms: Column | int) -> Column:
     """Start of the epoch-aligned period that holds `moment`, also before 1970.
 
@@ -85,13 +90,13 @@ def floor_to(moment: Column | str, size_ms: Column | int) -> Column:
 
 def ceil_to(moment: Column | str, size_ms: int) -> Column:
     """The first multiple of `size_ms` at or after `moment`."""
-    return floor_to(as_column(moment) + (size_ms - 1), size_ms)
+    return floor_to(shifted(moment, size_ms - 1), size_ms)
 
 
 def periods_touched(moment: Column | str, length_ms: int, size_ms: int) -> Column:
     """Generates the start of each period that the `length_ms` from `moment` on reach into."""
-    last = floor_to(as_column(moment) + length_ms, size_ms)
-    return F.explode(F.sequence(floor_to(moment, size_ms), last, F.lit(size_ms)))
+    first, last = floor_to(moment, size_ms), floor_to(shifted(moment, length_ms), size_ms)
+    return F.explode(F.sequence(first, F.coalesce(last, first), F.lit(size_ms)))
 
 
 def utc_day(moment: Column | str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import clamp, positive_or_null
+from tickloom.functions.numbers import clamp, is_finite, positive_or_null
 from tickloom.functions.times import WINDOW
 from tickloom.operators.series import MIN_RETURNS, MOVE_FLOOR, priced_ticks, window_returns
 from tickloom.scratch import materialize
@@ -18,21 +18,7 @@ _MAX_STRESS = 2.0
 
 def behaviour_types(ticks: DataFrame, types: int = 4) -> DataFrame:
     """Assets clustered by size, turnover and restlessness, each scaled to unit variance."""
-    sizes = priced_ticks(ticks).groupBy("id").agg(
-        F.avg(positive_or_null("marketCapUsd")).alias("cap"),
-        F.avg(positive_or_null("volumeUsd24Hr")).alias("volume"),
-    )
-    moves = window_returns(ticks).groupBy("id").agg(
-        F.count("*").alias("return_count"), F.avg(F.abs("log_return")).alias("move")
-    )
-    traits = materialize(
-        sizes.dropna().join(moves.where(F.col("return_count") >= MIN_RETURNS), "id").select(
-            "id",
-            F.ln("cap").alias("log_cap"),
-            F.ln(F.col("volume") / F.col("cap")).alias("log_turnover"),
-            F.ln(MOVE_FLOOR + F.col("move")).alias("log_move"),
-        )
-    )
+    traits = materialize(_asset_traits(ticks))
     deviations = traits.agg(*(F.stddev_pop(name).alias(name) for name in _TRAITS)).first()
     if not any(deviations):
         return traits.withColumn("cluster_no", F.lit(0))
@@ -63,6 +49,24 @@ def regimes(ticks: DataFrame, smoothing_windows: int = 5) -> DataFrame:
     return windows.withColumns({"turbulence": turbulence, "regime": regime})
 
 
+def _asset_traits(ticks: DataFrame) -> DataFrame:
+    cap, volume = F.avg(positive_or_null("marketCapUsd")), F.avg(positive_or_null("volumeUsd24Hr"))
+    sizes = (
+        priced_ticks(ticks)
+        .groupBy("id")
+        .agg(F.ln(cap).alias("log_cap"), F.ln(volume / cap).alias("log_turnover"))
+        .where(is_finite("log_cap") & is_finite("log_turnover"))
+    )
+    move = MOVE_FLOOR + F.avg(F.abs("log_return"))
+    moves = (
+        window_returns(ticks)
+        .groupBy("id")
+        .agg(F.count("*").alias("return_count"), F.ln(move).alias("log_move"))
+        .where(F.col("return_count") >= MIN_RETURNS)
+    )
+    return sizes.join(moves, "id").select("id", *_TRAITS)
+
+
 def _market_stress(returns: DataFrame, smoothing_windows: int) -> DataFrame:
     log_move = F.ln(F.abs("log_return") + MOVE_FLOOR)
     excess = clamp(log_move - F.avg(log_move).over(Window.partitionBy("id")), _MAX_STRESS)

@@ -1,10 +1,17 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.scans import Batches, map_batches
+from tickloom.schemas import STRING, record
 from tickloom.scratch import materialize
 
+_ENDS = ("a", "b")
+
 
 def with_component(nodes: DataFrame, name: str, links: DataFrame) -> DataFrame:
     """Add `component`, equal for the nodes that a chain of `links` (columns `a`, `b`) connects.
@@ -12,14 +19,15 @@ def with_component(nodes: DataFrame, name: str, links: DataFrame) -> DataFrame:
     In each pass every node is renamed after the member of its neighbourhood with the lowest
     hash, and links inside one name vanish. The graph shrinks by a constant factor on average,
     so even a long chain takes a logarithmic number of passes, and no neighbourhood or component
-    is ever gathered in one place. Which member names a component is arbitrary but repeatable.
+    is ever gathered in one place. Which member names a component is arbitrary.
     """
     renamings = []
-    links = materialize(_simplified(links))
+    links = materialize(_simplified(links, seed=0))
     while not links.isEmpty():
         renaming = materialize(_lowest_neighbour(links, seed=len(renamings)))
         renamings.append(renaming)
-        links = materialize(_simplified(_renamed(_renamed(links, "a", renaming), "b", renaming)))
+        contracted = _renamed(_renamed(links, "a", renaming), "b", renaming)
+        links = materialize(_simplified(contracted, seed=len(renamings)))
 
     labelled = nodes.withColumn("component", F.col(name))
     for renaming in renamings:
@@ -27,14 +35,43 @@ def with_component(nodes: DataFrame, name: str, links: DataFrame) -> DataFrame:
     return labelled
 
 
-def _simplified(links: DataFrame) -> DataFrame:
+def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered below `size`, the lowest one that the links `a[i]`-`b[i]` lead to."""
+    lowest = np.arange(size)
+    while not np.array_equal(lowest[a], lowest[b]):
+        np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+        while not np.array_equal(lowest[lowest], lowest):
+            lowest = lowest[lowest]
+    return lowest
+
+
+def _priority(end: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), end)
+
+
+def _simplified(links: DataFrame, seed: int) -> DataFrame:
+    """Fewer links that connect the same nodes, arranged for the next pass to contract well."""
     proper = links.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    unique = proper.select(F.least(*_ENDS).alias("a"), F.greatest(*_ENDS).alias("b")).distinct()
+    ranked = unique.withColumns({f"{end}_priority": _priority(end, seed) for end in _ENDS})
+    return map_batches(ranked, _as_stars, record(a=STRING, b=STRING))
+
+
+def _as_stars(batches: Batches) -> Batches:
+    """Link whatever a batch connects straight to its lowest hash, which saves whole passes."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch[end] for end in _ENDS])
+        priorities = np.concatenate([batch[f"{end}_priority"] for end in _ENDS])
+        nodes = ends.take(priorities.argsort()).unique()
+        a, b = (pc.index_in(batch[end], nodes).to_numpy() for end in _ENDS)
+        centres = lowest_connected(len(nodes), a, b)
+        leaves = np.flatnonzero(centres != np.arange(len(nodes)))
+        yield pa.record_batch({"a": nodes.take(leaves), "b": nodes.take(centres[leaves])})
 
 
 def _lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b")]
-    offers = links.select(F.explode(F.array("a", "b")).alias("_old"), F.least(*ends).alias("offer"))
+    ends = [F.struct(_priority(end, seed), F.col(end).alias("node")) for end in _ENDS]
+    offers = links.select(F.explode(F.array(*_ENDS)).alias("_old"), F.least(*ends).alias("offer"))
     return offers.groupBy("_old").agg(F.min("offer")["node"].alias("_new"))
 
 

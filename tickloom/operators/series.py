@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite, is_positive
-from tickloom.functions.times import WINDOW, floor_to
+from tickloom.functions.times import WINDOW, floor_to, shifted
 
 # Statistics of fewer returns than this are too noisy to report.
 MIN_RETURNS = 20
@@ -56,7 +56,8 @@ def along_windows() -> WindowSpec:
 
 def adjacent_earlier(column: Column | str, steps: int = 1, size_ms: int = WINDOW) -> Column:
     """The asset's value `steps` windows back; null if any window since then is missing."""
-    unbroken = F.lag("start_ms", steps).over(along_windows()) == F.col("start_ms") - steps * size_ms
+    expected_start = shifted("start_ms", -steps * size_ms)
+    unbroken = F.lag("start_ms", steps).over(along_windows()) == expected_start
     return F.when(unbroken, F.lag(column, steps).over(along_windows()))
 
 
@@ -64,7 +65,7 @@ def window_returns(ticks: DataFrame) -> DataFrame:
     """The `log_return` from each close to that of the adjacent window; none spans an outage."""
     log_return = F.ln(F.col("close_price") / adjacent_earlier("close_price"))
     returns = window_closes(ticks).select("id", "start_ms", log_return.alias("log_return"))
-    return returns.where(F.col("log_return").isNotNull())
+    return returns.where(is_finite("log_return"))
 
 
 def largest_asset(ticks: DataFrame) -> Column:

@@ -8,7 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.figures import figures_of_totals, merged_totals, tick_totals
-from tickloom.functions.times import DAY, HOUR, LOOKBACK, MINUTE, Span, ceil_to, floor_to, now_ms
+from tickloom.functions.times import (
+    DAY,
+    HOUR,
+    LOOKBACK,
+    MINUTE,
+    Span,
+    ceil_to,
+    floor_to,
+    now_ms,
+    shifted,
+)
 
 REPORT_STEP = 5 * MINUTE
 
@@ -71,7 +81,7 @@ def report_history(
     Ticks that feed the same run of reports are totalled first, so only totals are copied.
     """
     first_report = ceil_to("timestamp", step_ms).alias("first_ms")
-    last_report = floor_to(F.col("timestamp") + lookback_ms, step_ms).alias("last_ms")
+    last_report = floor_to(shifted("timestamp", lookback_ms), step_ms).alias("last_ms")
     return (
         ticks.where(first_report <= last_report)
         .groupBy("id", first_report, last_report)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import clamp
-from tickloom.functions.times import LATENESS, SECOND, WINDOW, floor_to
+from tickloom.functions.times import LATENESS, SECOND, WINDOW, floor_to, shifted
 
 TimeUnit = Literal["ms", "s"]
 
@@ -54,7 +54,7 @@ def window_stats(ticks: DataFrame, size_ms: int = WINDOW, by: Sequence[str] = ()
     }
     keys = [watermarked, start] if ticks.isStreaming else [start]
     stats = ticks.groupBy(*by, *keys).agg(*(value.alias(name) for name, value in figures.items()))
-    end = F.try_add("start_ms", F.lit(size_ms)).alias("end_ms")
+    end = shifted("start_ms", size_ms).alias("end_ms")
     return stats.select(*by, "start_ms", end, *figures)
 
 

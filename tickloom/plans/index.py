@@ -2,7 +2,7 @@
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 AREAS = ("ingest", "live", "reports", "archive", "quality", "prices", "market", "models")
 
 
-def all_queries() -> dict[str, Query]:
-    """The public functions of every area's `queries` module."""
-    modules = [import_module(f"{__package__}.{area}.queries") for area in AREAS]
+def all_queries(areas: Sequence[str] = AREAS) -> dict[str, Query]:
+    """The public functions of each area's `queries` module."""
+    modules = [import_module(f"{__package__}.{area}.queries") for area in areas]
     return {
         name: value
         for module in modules

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.expressions import first_label
-from tickloom.functions.times import DAY, floor_to
+from tickloom.functions.expressions import first_label, reversed_order
+from tickloom.functions.times import DAY, floor_to, shifted
 from tickloom.operators.joins import Lookup
 from tickloom.operators.messages import ARRIVAL_ORDER, identified_ticks
 from tickloom.operators.sequences import with_even_slices, with_max_before
@@ -18,7 +18,7 @@ from tickloom.sources.stores import FolderStore
 from tickloom.streaming.runner import StreamRun
 
 JUMP_THRESHOLD = 0.05
-_BEFORE_ALL_ARRIVALS = -(2**62)
+_BEFORE_ALL_ARRIVALS = -(2**63)
 
 
 def live_prices(messages: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def price_jumps(prices: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFra
     ticks neither raise an alert nor serve as the previous price. `prices` need a `slice_no`
     along that order.
     """
-    first_of_newest = F.struct("timestamp", *(-F.col(name) for name in ARRIVAL_ORDER), "price")
+    first_of_newest = F.struct("timestamp", *map(reversed_order, ARRIVAL_ORDER), "price")
     compared = with_max_before(
         prices, ["id"], F.col("slice_no"), ARRIVAL_ORDER, {"previous": first_of_newest}
     )
@@ -93,7 +93,7 @@ def start_range_breakouts(
 
     The ranges are taken from `archive` once, at the start; restart the stream to renew them.
     """
-    next_day = (floor_to("timestamp", DAY) + DAY).alias("day_ms")
+    next_day = shifted(floor_to("timestamp", DAY), DAY).alias("day_ms")
     bounds = (F.min("priceUsd").alias("low"), F.max("priceUsd").alias("high"))
     ranges = Lookup(priced_ticks(archive).groupBy("id", next_day).agg(*bounds), ["id", "day_ms"])
 
