@@ -1,17 +1,20 @@
 """Fixtures shared by all tests."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_dataset import write_odd_dataset
 from tests.support import dataset
+from tickloom.plans.index import all_queries
 from tickloom.session import session_settings
 from tickloom.sources.stores import FolderStore
 from tickloom.sources.topics import FolderTopics
 from tickloom.streaming.runner import StreamRun
 
-# Tests run each plan once on few rows, so the JVM's optimising compiler never pays off.
-QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUERIES_AT_ONCE = 6
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +23,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_JIT)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -44,6 +47,27 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def sweep(spark):
+    """Gives one query's columns and rows, while the next few of `names` are already running.
+
+    On small data a query leaves most cores idle, so this shortens a sweep over all of them.
+    """
+
+    def run_query(name, folder):
+        result = all_queries()[name](spark, folder)
+        return result.columns, result.collect()
+
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        start = cache(lambda name, folder: pool.submit(run_query, name, folder))
+
+        def outcome(name, folder, names):
+            upcoming = names[names.index(name) :][: 2 * QUERIES_AT_ONCE]
+            return [start(each, folder) for each in upcoming][0].result()
+
+        yield outcome
+
+
 @pytest.fixture(params=["sample", "odd"])
 def data_dir(request, odd_dir):
     return odd_dir if request.param == "odd" else dataset("sf0.01")

@@ -11,6 +11,7 @@ from tickloom.functions.times import WINDOW
 from tickloom.plans.index import all_queries
 from tickloom.schemas import NUMBER_FIELDS
 
+EVERY_QUERY = list(all_queries())
 ANALYSES = list(all_queries(["reports", "quality", "prices", "market", "models"]))
 
 
@@ -39,9 +40,9 @@ def extreme_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    rows = all_queries()[name](spark, empty_dir).collect()
+@pytest.mark.parametrize("name", EVERY_QUERY)
+def test_empty_tables_give_an_empty_result(sweep, empty_dir, name):
+    _, rows = sweep(name, empty_dir, EVERY_QUERY)
     if name == "archive_column_profile":
         assert [row[1:] for row in rows] == [(0, 0, 0, None, None)] * 13
     else:
@@ -49,5 +50,5 @@ def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_extreme_numbers_raise_no_error(spark, extreme_dir, name):
-    all_queries()[name](spark, extreme_dir).collect()
+def test_extreme_numbers_raise_no_error(sweep, extreme_dir, name):
+    sweep(name, extreme_dir, ANALYSES)
