@@ -113,9 +113,10 @@ def test_compaction_keeps_every_row_and_spares_the_current_day(spark, store):
     stored, rows = store.log(catalog.ARCHIVE), [tick("b", 5), tick("a", 0), tick("a", DAY), {}]
     for _ in range(3):
         stored.append(ticks(spark, rows))
+    assert retention.compact_days(store, T0 + DAY + HOUR) == []
     with crash_in("tickloom.sources.folders.FolderLog.rewrite_period"):
-        retention.compact_days(store, T0 + DAY)
-    retention.compact_days(store, T0 + DAY)
+        retention.compact_days(store, T0 + DAY + 2 * HOUR)
+    retention.compact_days(store, T0 + DAY + 2 * HOUR)
     assert stored.fragmented_periods(T0 + 2 * DAY) == ["2024-01-02"]
     assert len(stored.read_periods(["2024-01-01"]).inputFiles()) == 1
     assert_same_rows(stored.read(), ticks(spark, rows * 3))

@@ -1,10 +1,11 @@
 """The command line, run inside the test session."""
 
+import json
 import shlex
 
 import pytest
 
-from tests.support import assert_same_rows, dataset, duck_rows
+from tests.support import assert_same_rows, dataset, duck_rows, envelope, raw_asset, response
 from tickloom.cli import main
 from tickloom.cli.commands import COMMANDS
 from tickloom.plans.dataset import AS_OF_MS, HANDOVER_MS
@@ -91,6 +92,13 @@ def test_stage_by_stage_from_responses_to_report_and_expiry(tickloom, store):
     assert not store.table(catalog.HOURLY_SUMMARIES).read().isEmpty()
 
 
+def test_named_assets_are_ingested_from_json_captures(tickloom, topics, tmp_path):
+    polls = [response(n, envelope(raw_asset()), asset=asset) for n, asset in enumerate("aab")]
+    (tmp_path / "polls.json").write_text("\n".join(map(json.dumps, polls)))
+    tickloom(f"ingest a --source {{tmp}}/polls.json --format json --topics {{tmp}}/topics {STREAM}")
+    assert_same_rows(topics.read().select("message_id", "topic"), [(0, "a"), (1, "a")])
+
+
 def test_windows_on_the_console_can_resume(tickloom, tmp_path):
     for _ in range(2):
         tickloom(f"windows {TICKS} --checkpoint {{tmp}}/checkpoint --time-unit s")

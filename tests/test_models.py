@@ -15,6 +15,13 @@ from tickloom.plans.dataset import TRAINING_CUTOFF_MS, archived_ticks
 from tickloom.plans.models import queries
 
 TRAITS = ["log_cap", "log_turnover", "log_move"]
+OUTPUT_RANGES = {
+    "predict_price_direction": ("up_probability", 0, 1),
+    "forecast_volatility": ("forecast", 0, 10),
+    "cluster_asset_behaviour": ("cluster_no", 0, 3),
+    "market_regimes": ("smoothed_stress", -2, 2),
+    "tick_anomaly_scores": ("anomaly_score", 0, 1000),
+}
 
 
 def returns_of(data_dir):
@@ -122,6 +129,13 @@ def test_forecasts_without_training_data_fall_back(spark):
         volatility_forecast(rows, T0 + WINDOW)
 
 
+@pytest.mark.parametrize("name", OUTPUT_RANGES)
+def test_outputs_stay_in_range_on_odd_rows(sweep, odd_dir, name):
+    column, lowest, highest = OUTPUT_RANGES[name]
+    _, rows = sweep(name, odd_dir, list(OUTPUT_RANGES))
+    assert rows and all(lowest <= row[column] <= highest for row in rows)
+
+
 def test_clusters_are_tight(spark):
     result = queries.cluster_asset_behaviour(spark, dataset("sf0.01"))
     expected = duck_frame(

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.support import T0, assert_same_rows, tick, ticks
-from tickloom.functions.times import DAY, LOOKBACK, MINUTE, WINDOW, now_ms, whole_days
+from tickloom.functions.times import DAY, LOOKBACK, MINUTE, WINDOW, Span, now_ms, whole_days
 from tickloom.jobs.reports import backfill_windows, write_report_history, write_trailing_report
 from tickloom.operators.summaries import (
     asset_summary,
@@ -86,6 +86,11 @@ def test_backfill_of_some_days_replaces_exactly_those(spark, store):
     assert_same_rows(windows.select("start_ms", "max_price_USD"), expected)
 
 
+def test_backfill_refuses_part_of_a_day(archive, store):
+    with pytest.raises(ValueError, match="whole periods"):
+        backfill_windows(PlainTicks(archive), store, Span(T0, T0 + MINUTE))
+
+
 def test_history_of_one_day_looks_back_over_midnight(spark, store):
     write_report_history(PlainTicks(ticks(spark, [tick("a", -6 * MINUTE)])), store)
     corrected = PlainTicks(ticks(spark, [tick("a", -6 * MINUTE, 2.0)]))

@@ -17,6 +17,7 @@ Action = Callable[[Invocation], None]
 COMMANDS: dict[str, tuple[Action, tuple[str, ...]]] = {}
 
 _WATCHED = ("assets", "watchlist")
+_SOURCE = ("source", "format")
 _TOPICS = ("topics", "kafka")
 _STORE = ("store", "jdbc")
 _FOLDER = ("folder", "jdbc")
@@ -36,7 +37,7 @@ def command(name: str, *options: str) -> Callable[[Action], Action]:
     return register
 
 
-@command("run-all", *_WATCHED, "source", *_TOPICS, *_STORE, "checkpoint", "limit", *_REPORT)
+@command("run-all", *_WATCHED, *_SOURCE, *_TOPICS, *_STORE, "checkpoint", "limit", *_REPORT)
 def run_all(call: Invocation) -> None:
     """Take new responses through topics, live statistics and archive to the report."""
     results = run_all_stages(
@@ -57,7 +58,7 @@ def list_requests(call: Invocation) -> None:
     call.deliver(asset_requests(call.watchlist(), call.args.base_url))
 
 
-@command("ingest", *_WATCHED, "source", *_TOPICS, *_STORE, *_STREAM)
+@command("ingest", *_WATCHED, *_SOURCE, *_TOPICS, *_STORE, *_STREAM)
 def ingest(call: Invocation) -> None:
     """Publish single-asset responses as ticks, one topic per asset."""
     responses = call.capture_stream(schemas.ASSET_RESPONSE)
@@ -66,7 +67,7 @@ def ingest(call: Invocation) -> None:
     ).awaitTermination()
 
 
-@command("fan-out", "source", *_TOPICS, *_STORE, *_STREAM)
+@command("fan-out", *_SOURCE, *_TOPICS, *_STORE, *_STREAM)
 def fan_out(call: Invocation) -> None:
     """Publish each list response's first asset whole, as a supply view and as a market view."""
     responses = call.capture_stream(schemas.LIST_RESPONSE)
@@ -109,19 +110,19 @@ def report(call: Invocation) -> None:
     call.deliver(reports.write_trailing_report(archive_table, store, args.as_of_ms, args.lookback))
 
 
-@command("ticker", "source", *_STORE, *_RESULT)
+@command("ticker", *_SOURCE, *_STORE, *_RESULT)
 def ticker(call: Invocation) -> None:
     """Show time, name, symbol and price of each list response's first asset."""
     call.deliver(loads.read_ticker(call.capture(schemas.LIST_RESPONSE), call.store()))
 
 
-@command("spot", "source", *_RESULT)
+@command("spot", *_SOURCE, *_RESULT)
 def spot(call: Invocation) -> None:
     """Pass spot quotes through, with an error object for the unusable ones."""
     call.deliver(spot_or_error(call.capture(schemas.SPOT_RESPONSE)))
 
 
-@command("replies", "source", *_STORE, *_RESULT)
+@command("replies", *_SOURCE, *_STORE, *_RESULT)
 def replies(call: Invocation) -> None:
     """Read the relay's captured replies as JSON lines."""
     call.deliver(loads.read_replies(call.capture(schemas.RELAY_REPLY), call.store()))
@@ -188,7 +189,7 @@ def breakouts(call: Invocation) -> None:
     ).awaitTermination()
 
 
-@command("load-lists", "source", *_STORE)
+@command("load-lists", *_SOURCE, *_STORE)
 def load_lists(call: Invocation) -> None:
     """Store every entry of the list responses as a tick."""
     loads.load_list_entries(call.capture(schemas.LIST_RESPONSE), call.store())

@@ -52,6 +52,7 @@ OPTIONS = {
     "names": _option("names", "the topics to read (default: all)", nargs="*"),
     "topic": _option("--topic", "the topic (default: %(default)s)", default=schemas.WHOLE_TOPIC),
     "source": _option("--source", "file or folder of captured input", required=True),
+    "format": _option("--format", "of --source", choices=["parquet", "json"], default="parquet"),
     "topics": _option("--topics", "folder of messages, or kafka://host:port", required=True),
     "kafka": _option("--kafka-option", "setting for the Kafka connector", **_PAIRS),
     "store": _option("--store", "folder or jdbc: URL for the tables written", required=True),
@@ -111,11 +112,12 @@ class Invocation:
 
     def capture(self, schema: StructType) -> DataFrame:
         """The input at `--source`."""
-        return read_capture(self.spark, self.args.source, schema)
+        return read_capture(self.spark, self.args.source, schema, self.args.format)
 
     def capture_stream(self, schema: StructType) -> DataFrame:
         """The input at `--source`, as a stream."""
-        return stream_capture(self.spark, self.args.source, schema, self.args.batch_limit)
+        args = self.args
+        return stream_capture(self.spark, args.source, schema, args.batch_limit, args.format)
 
     def watchlist(self) -> DataFrame:
         """The assets that were named, or those in the table at `--watchlist`."""

@@ -16,6 +16,8 @@ from tickloom.sources.redo import RedoLog
 from tickloom.sources.stores import FolderStore
 
 RETENTION = DAY
+# How long after midnight late ticks may still be appended to the day before.
+SETTLING_TIME = 2 * HOUR
 
 # One row of a rewrite's outcome holds either a summary or a tick that stays.
 _OUTCOME = record(summary=catalog.HOURLY_SUMMARIES.schema, kept=catalog.ARCHIVE.schema)
@@ -47,8 +49,8 @@ def expire_ticks(store: FolderStore, as_of_ms: int, retention_ms: int = RETENTIO
     _rewrite_log(store).commit(uuid.uuid4().hex, outcome)
 
 
-def compact_days(store: FolderStore, before_ms: int) -> list[str]:
-    """Merge the many small loads of each day that ended before `before_ms`; return those days.
+def compact_days(store: FolderStore, as_of_ms: int, settling_ms: int = SETTLING_TIME) -> list[str]:
+    """Merge the many small loads of each day that ended `settling_ms` ago; return those days.
 
     The archive stream leaves files for every micro-batch. The new ones are ordered by asset and
     time, which compresses better and lets a scan for one asset skip most of them. As with
@@ -57,7 +59,7 @@ def compact_days(store: FolderStore, before_ms: int) -> list[str]:
     archive, log = store.log(catalog.ARCHIVE), _rewrite_log(store)
     no_totals = no_rows(store.spark, catalog.HOURLY_SUMMARIES.schema)
     log.recover()
-    days = archive.fragmented_periods(before_ms)
+    days = archive.fragmented_periods(as_of_ms - settling_ms)
     for day in days:
         ticks = archive.read_periods([day])
         ordered = ticks.hint("rebalance", "id").sortWithinPartitions(*TICK_KEY)

@@ -4,6 +4,8 @@ Collectors do the HTTP polling and save each answer with its status. Spark takes
 those files, so a rerun sees the same input and never puts load on the feed.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,8 @@ from tickloom import schemas
 from tickloom.functions.json_values import json_kind
 from tickloom.sources.paths import SharedPath
 
+FileFormat = Literal["parquet", "json"]
+
 # A dataset is a folder holding `<name>.parquet`, as a file or a folder, for each of these.
 DATASET_SCHEMAS = {
     "watchlist": schemas.WATCHLIST,
@@ -26,15 +30,21 @@ DATASET_SCHEMAS = {
 }
 
 
-def read_capture(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of a Parquet file or folder."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+def read_capture(
+    spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = "parquet"
+) -> DataFrame:
+    """The rows of a file or folder."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).load(path, file_format)
 
 
 def stream_capture(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    file_format: FileFormat = "parquet",
 ) -> DataFrame:
-    """The rows of a Parquet file or folder as a stream, including files that appear later."""
+    """The rows of a file or folder as a stream, including files that appear later."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -42,7 +52,7 @@ def stream_capture(
         # A file stream refuses a plain file, but accepts a pattern that matches only that file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return reader.load(path, file_format)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

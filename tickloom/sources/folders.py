@@ -112,6 +112,8 @@ class FolderTable(_Folder):
 
     def replace_span(self, rows: DataFrame, span: Span) -> None:
         """Make `rows` the content of `span`, a run of whole periods, some of which may be empty."""
+        if any(edge % self.spec.period.length_ms for edge in (span.first_ms, span.last_ms + 1)):
+            raise ValueError(f"{span} does not consist of whole periods of {self.spec.name}.")
         stale = self._periods_overlapping([span])
         if stale:
             rows = materialize(rows)

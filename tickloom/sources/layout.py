@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import HOUR, Span, floor_to, utc_day, whole_days
+from tickloom.functions.times import DAY, HOUR, Span, floor_to, utc_day, whole_days
 
 
 @dataclass(frozen=True)
@@ -15,17 +15,20 @@ class Period:
     """A way to split a table into subfolders named `<column>=<value>` by time."""
 
     column: str
+    length_ms: int
     value_of: Callable[[str], Column]
     span_of: Callable[[str], Span]
 
 
 BY_DAY = Period(
     "utc_day",
+    DAY,
     utc_day,
     lambda value: whole_days(date.fromisoformat(value), date.fromisoformat(value)),
 )
 BY_HOUR = Period(
     "utc_hour_ms",
+    HOUR,
     lambda time: floor_to(time, HOUR),
     lambda value: Span(int(value), int(value) + HOUR - 1),
 )
