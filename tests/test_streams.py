@@ -104,6 +104,7 @@ def test_the_whole_chain_resumes_after_a_crash(spark, odd_dir, topics, store, ru
         stream = stream_capture(spark, inbox, ASSET_RESPONSE)
         return run_all_stages(stream, watchlist, topics, store, run.checkpoint, AS_OF_MS)
 
+    topics.publish(table(spark, MESSAGE, [message(0, tick("a", 0), topic="someone-elses")]))
     responses.where("response_id < 250").write.parquet(inbox)
     run_chain()
     responses.where("response_id >= 250").write.mode("append").parquet(inbox)

@@ -22,6 +22,7 @@ from tickloom.operators.verdicts import accepted, rejected
 from tickloom.schemas import TICK_FIELDS, TICK_KEY
 from tickloom.scratch import materialize
 from tickloom.sources import catalog
+from tickloom.sources.layout import clustered_by_time
 from tickloom.sources.stores import FolderStore, Store, TickSource, replaced
 from tickloom.sources.topics import Topics
 
@@ -44,7 +45,8 @@ def write_deduped_archive(archive: TickSource, store: Store) -> DataFrame:
     """Write a new table with one row per asset and instant. Rows lacking either are set aside."""
     ticks = archive.read()
     store.table(catalog.KEYLESS_TICKS).replace(ticks.where(~has_tick_key()))
-    return replaced(store, catalog.DEDUPED_ARCHIVE, dedupe_ticks(ticks))
+    deduped = clustered_by_time(dedupe_ticks(ticks), "timestamp")
+    return replaced(store, catalog.DEDUPED_ARCHIVE, deduped)
 
 
 def write_asset_history(archive: TickSource, store: Store) -> DataFrame:
@@ -107,7 +109,7 @@ def export_by_day(archive: TickSource, store: FolderStore) -> DataFrame:
     """
     ticks, export = archive.read(), store.table(catalog.ARCHIVE_EXPORT)
     expected = export.count_by_period(ticks)
-    export.replace_periods(ticks, rebalance=False)
+    export.replace_periods(ticks)
 
     exported = export.read_periods(expected)
     found = export.count_by_period(exported)

@@ -7,6 +7,7 @@ from tickloom.operators.summaries import asset_summary, lookback_bounds, report_
 from tickloom.operators.windows import window_stats, with_event_time
 from tickloom.sources import catalog
 from tickloom.sources.folders import FolderTable
+from tickloom.sources.layout import clustered_by_time
 from tickloom.sources.stores import FolderStore, Store, TickSource
 
 
@@ -44,6 +45,7 @@ def write_report_history(
 
 
 def _replace_days(table: FolderTable, rows: DataFrame, days: Span | None) -> DataFrame:
+    rows = clustered_by_time(rows, table.spec.time)
     if days:
         table.replace_span(rows, days)
     else:

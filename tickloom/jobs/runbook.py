@@ -7,7 +7,7 @@ from tickloom.jobs.reports import write_trailing_report
 from tickloom.sources import catalog
 from tickloom.sources.stores import Store
 from tickloom.sources.topics import Topics
-from tickloom.streaming.archiving import start_archive
+from tickloom.streaming.archiving import on_watched_topics, start_archive
 from tickloom.streaming.publishing import start_ingest
 from tickloom.streaming.runner import StreamRun, await_all
 from tickloom.streaming.statistics import start_live_windows
@@ -29,8 +29,9 @@ def run_all_stages(
     """
     run = StreamRun(checkpoint)
     start_ingest(responses, watchlist, topics, store, run.stage("ingest")).awaitTermination()
+    messages = on_watched_topics(topics.subscribe(), watchlist)
     await_all(
-        start_live_windows(topics.subscribe(), store, run.stage("live_windows")),
-        start_archive(topics.subscribe(), store, run.stage("archive")),
+        start_live_windows(messages, store, run.stage("live_windows")),
+        start_archive(messages, store, run.stage("archive")),
     )
     return write_trailing_report(store.log(catalog.ARCHIVE), store, as_of_ms, lookback_ms)

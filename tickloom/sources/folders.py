@@ -1,4 +1,7 @@
-"""Tables kept as plain Parquet folders, which any other tool can read as well."""
+"""Tables kept as plain Parquet folders, which any other tool can read as well.
+
+Writing never shuffles: each task leaves one file per period that it has rows of.
+"""
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -103,12 +106,9 @@ class FolderTable(_Folder):
             self.replace(rows)
             filled.touch()
 
-    def replace_periods(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Make `rows` the content of the periods they fall in, and leave the others alone.
-
-        Rows that come roughly in time order need no rebalancing, which saves a shuffle.
-        """
-        self._write(rows, "dynamic", rebalance)
+    def replace_periods(self, rows: DataFrame) -> None:
+        """Make `rows` the content of the periods they fall in, and leave the others alone."""
+        self._write(rows, "dynamic")
 
     def replace_span(self, rows: DataFrame, span: Span) -> None:
         """Make `rows` the content of `span`, a run of whole periods, some of which may be empty."""
@@ -141,13 +141,8 @@ class FolderTable(_Folder):
                 stored = self.read_periods(touched) if self.spec.time else self.read()
                 log.commit(load_id, lambda: combine(stored.unionByName(rows)))
 
-    def _write(self, rows: DataFrame, scope: str, rebalance: bool = True) -> None:
-        rows = self._laid_out(rows)
-        if rebalance:
-            # This gathers each period into few files, and splits the periods that are large.
-            # It is always by a column: a retried task might deal round-robin rows differently.
-            rows = rows.hint("rebalance", *(self._split or self.spec.schema.names[:1]))
-        _overwriter(rows, self._split, scope).parquet(str(self.path))
+    def _write(self, rows: DataFrame, scope: str) -> None:
+        _overwriter(self._laid_out(rows), self._split, scope).parquet(str(self.path))
 
 
 class FolderLog(_Folder):
@@ -158,7 +153,7 @@ class FolderLog(_Folder):
         self._stored_schema = record(spec.schema, **{_LOAD: STRING})
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add `rows`, without a shuffle.
+        """Add `rows` as one load.
 
         A load that was completed before is skipped, and one that died halfway is replaced.
         """

@@ -4,10 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import DAY, HOUR, Span, floor_to, utc_day, whole_days
+from tickloom.functions.times import DAY, HOUR, QUARTER_HOUR, Span, floor_to, utc_day, whole_days
 
 
 @dataclass(frozen=True)
@@ -43,3 +43,13 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     time: str | None = None
     period: Period = BY_DAY
+
+
+def clustered_by_time(rows: DataFrame, time: str) -> DataFrame:
+    """Bring rows of the same time together before they are written.
+
+    After an aggregation every task holds rows of every day, and would write a file for each.
+    Spark merges quarter-hours that are small and splits those that are large.
+    """
+    quarters = rows.withColumn("_quarter", floor_to(time, QUARTER_HOUR))
+    return quarters.hint("rebalance", "_quarter").drop("_quarter")
