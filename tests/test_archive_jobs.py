@@ -1,6 +1,7 @@
 """Upkeep jobs: nothing gets lost, and running one again does no harm."""
 
 from dataclasses import astuple
+from itertools import count
 from unittest.mock import patch
 
 import pytest
@@ -15,6 +16,7 @@ from tickloom.plans.index import equivalent_sql
 from tickloom.schemas import LEGACY_TICK, TICK_FIELDS
 from tickloom.sources import catalog
 from tickloom.sources.captures import read_table
+from tickloom.sources.folders import FolderLog
 from tickloom.sources.stores import PlainTicks
 
 
@@ -120,3 +122,26 @@ def test_compaction_keeps_every_row_and_spares_the_current_day(spark, store):
     assert stored.fragmented_periods(T0 + 2 * DAY) == ["2024-01-02"]
     assert len(stored.read_periods(["2024-01-01"]).inputFiles()) == 1
     assert_same_rows(stored.read(), ticks(spark, rows * 3))
+
+
+@pytest.mark.parametrize("rewritten_before_crash", [0, 1, 2])
+def test_ticks_appended_between_a_crash_and_the_rerun_survive(spark, store, rewritten_before_crash):
+    stored, as_of_ms = store.log(catalog.ARCHIVE), T0 + DAY + HOUR
+    rows = ticks(spark, [tick("a", -DAY), tick("a", 0), tick("a", HOUR)])
+    rewrite, calls = FolderLog.rewrite_period, count(1)
+
+    def rewrite_then_crash(*arguments):
+        call = next(calls)
+        if call <= rewritten_before_crash:
+            rewrite(*arguments)
+        if call >= rewritten_before_crash:
+            raise RuntimeError("simulated crash")
+
+    stored.append(rows)
+    with patch.object(FolderLog, "rewrite_period", rewrite_then_crash), pytest.raises(RuntimeError):
+        retention.expire_ticks(store, as_of_ms)
+    stored.append(rows)
+    retention.expire_ticks(store, as_of_ms)
+
+    expected = [(T0 - DAY, "summary", 2), (T0, "summary", 2), (T0 + HOUR, "raw", 2)]
+    assert_same_rows(retention.hourly_view(store).select("hour_ms", "tier", "tick_count"), expected)

@@ -1,7 +1,7 @@
 """Bounding the archive: small files are merged, and old ticks give way to hourly summaries."""
 
 import uuid
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tickloom.functions.expressions import no_rows
 from tickloom.functions.figures import figures_of_totals, merged_totals
 from tickloom.functions.times import DAY, HOUR, Span
 from tickloom.operators.summaries import hourly_totals
-from tickloom.schemas import TICK_KEY, record
+from tickloom.schemas import STRING, TICK_FIELDS, TICK_KEY, record
 from tickloom.sources import catalog
 from tickloom.sources.redo import RedoLog
 from tickloom.sources.stores import FolderStore
@@ -19,8 +19,12 @@ RETENTION = DAY
 # How long after midnight late ticks may still be appended to the day before.
 SETTLING_TIME = 2 * HOUR
 
-# One row of a rewrite's outcome holds either a summary or a tick that stays.
-_OUTCOME = record(summary=catalog.HOURLY_SUMMARIES.schema, kept=catalog.ARCHIVE.schema)
+# One row of a rewrite's outcome holds a summary, a tick that stays or a load that is replaced.
+_OUTCOME = record(
+    summary=catalog.HOURLY_SUMMARIES.schema,
+    kept=catalog.ARCHIVE.schema,
+    replaced=record(period=STRING, load_id=STRING),
+)
 _EARLIEST_MS = -(2**63)
 
 
@@ -34,17 +38,17 @@ def expire_ticks(store: FolderStore, as_of_ms: int, retention_ms: int = RETENTIO
 
     Only the days that hold such ticks are read and rewritten. Their new content is saved for
     both tables before either is touched, so a rerun after a crash neither loses a tick nor
-    counts one twice. Nothing may be appended to those days until a run has completed.
+    counts one twice. Nothing may be appended to a day at the moment it is rewritten.
     """
     archive, summaries = store.log(catalog.ARCHIVE), store.table(catalog.HOURLY_SUMMARIES)
     expired_span = Span(_EARLIEST_MS, expiry_cutoff(as_of_ms, retention_ms) - 1)
 
     def outcome() -> DataFrame:
-        expired = archive.read_spans([expired_span])
-        days = archive.count_by_period(expired)
-        totals = _added_up(summaries.read_periods(days).unionByName(hourly_totals(expired)))
-        kept = archive.read_periods(days).where(~expired_span.holds("timestamp").eqNullSafe(True))
-        return _outcome(totals, kept)
+        days = archive.count_by_period(archive.read_spans([expired_span]))
+        ticks = archive.read_loads(days)
+        is_expired = expired_span.holds("timestamp").eqNullSafe(True)
+        totals = summaries.read_periods(days).unionByName(hourly_totals(ticks.where(is_expired)))
+        return _outcome(_added_up(totals), ticks.where(~is_expired), archive.loads_of(ticks))
 
     _rewrite_log(store).commit(uuid.uuid4().hex, outcome)
 
@@ -54,16 +58,16 @@ def compact_days(store: FolderStore, as_of_ms: int, settling_ms: int = SETTLING_
 
     The archive stream leaves files for every micro-batch. The new ones are ordered by asset and
     time, which compresses better and lets a scan for one asset skip most of them. As with
-    expiry, a rerun finishes an interrupted run, and nothing may be appended to a day meanwhile.
+    expiry, a rerun finishes an interrupted run.
     """
     archive, log = store.log(catalog.ARCHIVE), _rewrite_log(store)
     no_totals = no_rows(store.spark, catalog.HOURLY_SUMMARIES.schema)
     log.recover()
     days = archive.fragmented_periods(as_of_ms - settling_ms)
     for day in days:
-        ticks = archive.read_periods([day])
+        ticks = archive.read_loads([day])
         ordered = ticks.hint("rebalance", "id").sortWithinPartitions(*TICK_KEY)
-        log.commit(uuid.uuid4().hex, partial(_outcome, no_totals, ordered))
+        log.commit(uuid.uuid4().hex, partial(_outcome, no_totals, ordered, archive.loads_of(ticks)))
     return days
 
 
@@ -83,24 +87,24 @@ def hourly_view(store: FolderStore) -> DataFrame:
     )
 
 
-def _outcome(totals: DataFrame, kept: DataFrame) -> DataFrame:
-    return totals.select(F.struct("*").alias("summary")).unionByName(
-        kept.select(F.struct("*").alias("kept")), allowMissingColumns=True
-    )
+def _outcome(totals: DataFrame, kept: DataFrame, replaced: DataFrame) -> DataFrame:
+    parts = zip(_OUTCOME.names, (totals, kept.select(*TICK_FIELDS), replaced), strict=True)
+    packed = [rows.select(F.struct("*").alias(name)) for name, rows in parts]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
 
 
 def _rewrite_log(store: FolderStore) -> RedoLog:
     """Gives the days of an outcome their new summaries and their new ticks."""
     archive, summaries = store.log(catalog.ARCHIVE), store.table(catalog.HOURLY_SUMMARIES)
 
-    def rewrite(saved: DataFrame, _: str) -> None:
-        totals, kept = (
+    def rewrite(saved: DataFrame, change_id: str) -> None:
+        totals, kept, replaced = (
             saved.where(F.col(part).isNotNull()).select(f"{part}.*") for part in _OUTCOME.names
         )
         summaries.replace_periods(totals)
-        times = saved.select(F.coalesce("summary.hour_ms", "kept.timestamp").alias("timestamp"))
-        for day in archive.count_by_period(times):
-            archive.rewrite_period(day, kept)
+        # These are the names of the subfolders that were read, not rows of data.
+        for day, loads in replaced.groupBy("period").agg(F.collect_set("load_id")).collect():
+            archive.rewrite_period(day, set(loads), kept, change_id)
 
     return RedoLog(archive.redo_folder, _OUTCOME, rewrite)
 

@@ -6,7 +6,7 @@ Writing never shuffles: each task leaves one file per period that it has rows of
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import no_rows
@@ -46,9 +46,11 @@ class _Folder:
 
     def count_by_period(self, rows: DataFrame) -> dict[str, int]:
         """The periods that `rows` fall in, with their row counts: one entry per subfolder."""
-        counts = rows.groupBy(self.spec.period.value_of(self.spec.time).alias("period")).count()
-        named = counts.select(F.col("period").cast("string"), "count").collect()
-        return {period or _NO_PERIOD: count for period, count in named}
+        return dict(self._counts(rows).collect())
+
+    def _counts(self, rows: DataFrame, *keys: str) -> DataFrame:
+        period = self.spec.period.value_of(self.spec.time).alias("period")
+        return rows.groupBy(period, *keys).count().withColumn("period", _folder_name("period"))
 
     def _scan(self, folders: Sequence[SharedPath]) -> DataFrame:
         if not folders:
@@ -86,6 +88,11 @@ class _Folder:
         return rows.withColumn(self.spec.period.column, self.spec.period.value_of(self.spec.time))
 
 
+def _folder_name(period: str) -> Column:
+    """A period's value as Spark writes it in the name of a subfolder."""
+    return F.coalesce(F.col(period).cast("string"), F.lit(_NO_PERIOD))
+
+
 def _overwriter(rows: DataFrame, subfolders: Sequence[str], scope: str) -> DataFrameWriter:
     """A writer that replaces the whole target (`static`) or the subfolders it fills (`dynamic`)."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
@@ -172,18 +179,39 @@ class FolderLog(_Folder):
         others = self._scan_spans(spans).where(F.col(_LOAD) != load_id)
         return others.select(self.spec.schema.names)
 
+    def read_loads(self, periods: Iterable[str]) -> DataFrame:
+        """Like `read_periods`, with each row's `load_id`."""
+        return self._scan_periods(periods).select(self._stored_schema.names)
+
+    def loads_of(self, loaded: DataFrame) -> DataFrame:
+        """Each `period` and `load_id` that rows from `read_loads` came from."""
+        return self._counts(loaded, _LOAD).drop("count")
+
     def fragmented_periods(self, before_ms: int) -> list[str]:
         """The periods that ended before `before_ms` and consist of more than one load."""
         return [
             period
             for period, span in self._dated_periods().items()
-            if span.last_ms < before_ms
-            and len(self._period_folder(period).names_after(f"{_LOAD}=")) > 1
+            if span.last_ms < before_ms and len(self._loads_in(period)) > 1
         ]
 
-    def rewrite_period(self, period: str, rows: DataFrame) -> None:
-        """Replace all loads of one period by one, made of those `rows` that fall in it."""
-        name = F.coalesce(F.col(self.spec.period.column).cast("string"), F.lit(_NO_PERIOD))
+    def rewrite_period(
+        self, period: str, old_loads: set[str], rows: DataFrame, load_id: str
+    ) -> None:
+        """Replace `old_loads` in one period by a load of those `rows` that fall in it.
+
+        Loads that have been added since are carried over. Repeating the call changes nothing.
+        """
+        folder, stored = self._period_folder(period), self._loads_in(period)
+        if load_id in stored and (folder / "_SUCCESS").exists():
+            return
+        if newer := sorted(stored - old_loads - {load_id}):
+            carried = self.read_loads([period]).where(F.col(_LOAD).isin(newer)).drop(_LOAD)
+            rows = rows.unionByName(materialize(carried))
+        name = _folder_name(self.spec.period.column)
         inside = self._laid_out(rows).where(name == period).drop(*self._split)
-        load = inside.withColumn(_LOAD, F.lit(uuid.uuid4().hex))
-        _overwriter(load, [_LOAD], "static").parquet(str(self._period_folder(period)))
+        load = inside.withColumn(_LOAD, F.lit(load_id))
+        _overwriter(load, [_LOAD], "static").parquet(str(folder))
+
+    def _loads_in(self, period: str) -> set[str]:
+        return set(self._period_folder(period).names_after(f"{_LOAD}="))
