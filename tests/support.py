@@ -158,6 +158,14 @@ def crash_in(function: str) -> Iterator[None]:
         yield
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle outputs and cached blocks, as the loss of the only executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs().keys()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What `explain` prints."""
     with redirect_stdout(io.StringIO()) as output:

@@ -6,7 +6,7 @@ from itertools import accumulate, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, table
+from tests.support import assert_same_rows, lose_executor_data, physical_plan, table
 from tickloom.functions.times import floor_to
 from tickloom.operators.graph import with_component
 from tickloom.operators.joins import Lookup, asof_lookup
@@ -18,6 +18,7 @@ from tickloom.operators.sequences import (
     with_running_sum,
 )
 from tickloom.schemas import LONG, STRING, record
+from tickloom.scratch import cached
 
 SCHEMA = record(key=STRING, timestamp=LONG, value=LONG)
 any_slicing = pytest.mark.parametrize("slice_ms", [1, 7, 60, 10_000])
@@ -92,6 +93,15 @@ def test_even_slices_split_one_key_at_one_instant(spark):
     assert all(earlier[2] < later[1] for earlier, later in pairwise(extents))
 
 
+def test_cached_slices_come_back_the_same_after_an_executor_is_lost(spark):
+    numbers = spark.range(100_000).selectExpr("'hot' AS key", "xxhash64(id) AS n")
+    with cached(with_even_slices(numbers, ["key"], ["n"])) as sliced:
+        before = sliced.groupBy("slice_no").count().collect()
+        lose_executor_data(spark)
+        assert_same_rows(sliced.groupBy("slice_no").count(), before)
+    assert len(before) > 1
+
+
 @any_slicing
 def test_asof_lookup(spark, rows, slice_ms):
     asks = [(key, at) for key in ("hot", "sparse", "unknown", None) for at in range(-320, 740)] * 2

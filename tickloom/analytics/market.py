@@ -120,7 +120,8 @@ def venue_spread(
     quotes = materialize(owners.join(dollar_quotes(spot_responses), "response_id", "left"))
 
     quoted = covered_spans(quotes, "fetched_ms")
-    nearby = ticks.where(inside_any("timestamp", [Span(a - max_age_ms, b) for a, b in quoted]))
+    in_reach = [Span(span.first_ms - max_age_ms, span.last_ms) for span in quoted]
+    nearby = ticks.where(inside_any("timestamp", in_reach))
     return asof_lookup(quotes, price_points(nearby), ["id"], "fetched_ms", max_age_ms).select(
         "response_id",
         "symbol",

@@ -199,7 +199,7 @@ class _Deadband:
     """Marks each price that leaves the band around the last marked one."""
 
     def __init__(self, tolerance: float):
-        # A hair narrower than asked, so the promise holds however a reader rounds.
+        # A hair narrower than asked, so that floating-point error cannot break the promise.
         self._width = tolerance * (1 - 1e-9)
         self._low, self._high = math.inf, -math.inf
 

@@ -176,10 +176,8 @@ def daily_change_check(
 ) -> DataFrame:
     """The feed's 24-hour change next to the one computed from the archive's price a day before."""
     reported = F.max(finite_or_null("changePercent24Hr")).alias("reported_percent")
-    day_before = shifted("timestamp", -DAY)
-    based = asof_join(
-        price_points(ticks, reported), price_points(ticks), ["id"], day_before, tolerance_ms
-    )
+    points = price_points(ticks, reported)
+    based = asof_join(points, points, ["id"], shifted("timestamp", -DAY), tolerance_ms)
     computed = 100 * (F.col("price") / F.col("found.price") - 1)
     return based.where(F.col("found").isNotNull()).select(
         "id",
