@@ -76,3 +76,11 @@ def test_picking_a_row_per_key_limits_before_the_shuffle(spark, odd_dir):
     newest = first_per_key(archived_ticks(spark, odd_dir), ["id"], [F.desc("timestamp")])
     steps = operators(physical_plan(newest))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
+@pytest.mark.parametrize("name", ["max_drawdown", "change_24h_check"])
+def test_points_that_are_needed_twice_are_scanned_once(spark, odd_dir, name):
+    result = all_queries()[name](spark, odd_dir)
+    result.collect()
+    executed = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1

@@ -21,6 +21,7 @@ from tickloom.functions.times import (
     shifted,
 )
 from tickloom.operators.scans import Batches, map_batches, scan_in_order
+from tickloom.operators.sequences import time_slice
 from tickloom.operators.series import last_per_period, price_points, priced_ticks
 from tickloom.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, record
 
@@ -186,8 +187,7 @@ def thinned_series(ticks: DataFrame, tolerance: float = 0.005) -> DataFrame:
 
     Each hour starts afresh with its first point, so hours are thinned independently.
     """
-    hour = F.coalesce(floor_to("timestamp", HOUR), "timestamp")
-    points = price_points(ticks).withColumn("hour_ms", hour)
+    points = price_points(ticks).withColumn("hour_ms", time_slice("timestamp", HOUR))
     new_band = partial(_Deadband, tolerance)
     marked = scan_in_order(
         points, ["id", "hour_ms"], "timestamp", "price", new_band, record(kept=BOOLEAN)

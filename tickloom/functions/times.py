@@ -27,6 +27,7 @@ LOOKBACK = 15 * MINUTE
 
 # September 2001. A smaller timestamp was almost certainly written in seconds.
 EARLIEST_PLAUSIBLE_MS = 10**12
+BEGINNING_OF_TIME = -(2**63)
 
 _UNITS = {"ms": 1, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 

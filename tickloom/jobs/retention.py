@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import no_rows
 from tickloom.functions.figures import figures_of_totals, merged_totals
-from tickloom.functions.times import DAY, HOUR, Span
+from tickloom.functions.times import BEGINNING_OF_TIME, DAY, HOUR, Span
 from tickloom.operators.summaries import hourly_totals
 from tickloom.schemas import STRING, TICK_FIELDS, TICK_KEY, record
 from tickloom.sources import catalog
@@ -25,7 +25,6 @@ _OUTCOME = record(
     kept=catalog.ARCHIVE.schema,
     replaced=record(period=STRING, load_id=STRING),
 )
-_EARLIEST_MS = -(2**63)
 
 
 def expiry_cutoff(as_of_ms: int, retention_ms: int = RETENTION) -> int:
@@ -41,7 +40,7 @@ def expire_ticks(store: FolderStore, as_of_ms: int, retention_ms: int = RETENTIO
     counts one twice. Nothing may be appended to a day at the moment it is rewritten.
     """
     archive, summaries = store.log(catalog.ARCHIVE), store.table(catalog.HOURLY_SUMMARIES)
-    expired_span = Span(_EARLIEST_MS, expiry_cutoff(as_of_ms, retention_ms) - 1)
+    expired_span = Span(BEGINNING_OF_TIME, expiry_cutoff(as_of_ms, retention_ms) - 1)
 
     def outcome() -> DataFrame:
         days = archive.count_by_period(archive.read_spans([expired_span]))

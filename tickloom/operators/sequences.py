@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import QUARTER_HOUR, floor_to
+from tickloom.functions.times import BEGINNING_OF_TIME, QUARTER_HOUR, floor_to
 
 _SLICE = "_slice"
 
@@ -29,9 +29,13 @@ def before_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def time_slice(time: str) -> Column:
-    """Slices of a quarter of an hour, and so of at most 900,000 distinct times."""
-    return floor_to(time, QUARTER_HOUR)
+def time_slice(time: str, size_ms: int = QUARTER_HOUR) -> Column:
+    """Epoch-aligned slices of at most `size_ms` distinct times.
+
+    They are never null. A join on them thus infers no filter, which would stop its two sides
+    from sharing one scan.
+    """
+    return F.coalesce(floor_to(time, size_ms), F.lit(BEGINNING_OF_TIME))
 
 
 def with_even_slices(

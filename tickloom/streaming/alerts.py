@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.expressions import first_label, reversed_order
-from tickloom.functions.times import DAY, floor_to, shifted
+from tickloom.functions.times import BEGINNING_OF_TIME, DAY, floor_to, shifted
 from tickloom.operators.joins import Lookup
 from tickloom.operators.messages import ARRIVAL_ORDER, identified_ticks
 from tickloom.operators.sequences import with_even_slices, with_max_before
@@ -18,7 +18,6 @@ from tickloom.sources.stores import FolderStore
 from tickloom.streaming.runner import StreamRun
 
 JUMP_THRESHOLD = 0.05
-_BEFORE_ALL_ARRIVALS = -(2**63)
 
 
 def live_prices(messages: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def start_jump_alerts(
     def compare(batch: DataFrame, load_id: str) -> None:
         log.recover()
         carried = last_prices.read().withColumns(
-            {"arrived_ms": F.lit(_BEFORE_ALL_ARRIVALS), "message_id": F.lit(0)}
+            {"arrived_ms": F.lit(BEGINNING_OF_TIME), "message_id": F.lit(0)}
         )
         with (
             cached(batch.unionByName(carried)) as prices,
