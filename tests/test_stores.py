@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import T0, assert_same_rows, crash_in, message, physical_plan, table, tick, ticks
@@ -76,7 +77,8 @@ def test_archive_report_merge_and_export_on_either_store(spark, any_store, store
 
 def test_the_database_filters_and_is_read_in_parallel(spark, database):
     archive = database.log(catalog.ARCHIVE)
-    archive.append(ticks(spark, [tick("a", step) for step in range(800)] + [{"timestamp": 1}]))
+    in_wrong_units = [{"timestamp": T0 // 1000}, {"timestamp": T0 * 1000}]
+    archive.append(ticks(spark, [tick("a", step) for step in range(800)] + in_wrong_units))
     per_task = archive.read().groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.count("*"), F.max("count") < 120).first() == (8, True)
     plan = physical_plan(archive.read_spans([Span(T0, T0 + 99)]))
@@ -131,6 +133,11 @@ def test_topic_names_are_matched_exactly(spark, topics):
     assert_same_rows(topics.read(["a", "", "a/b=c%"]).select("topic"), [("a",), ("",), ("a/b=c%",)])
 
 
+def test_reading_topics_that_do_not_exist_is_an_error(topics):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        topics.read()
+
+
 def test_kafka_options_and_record_layout(spark):
     options = {"failOnDataLoss": "false"}
     kafka = open_topics(spark, "kafka://one.example:9092", kafka_options=options)

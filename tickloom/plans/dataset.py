@@ -24,7 +24,7 @@ class Workspace:
     def __init__(self, spark: SparkSession):
         folder = new_folder(spark, "query")
         self.store = FolderStore(spark, f"{folder}/tables")
-        self.topics = FolderTopics(spark, f"{folder}/topics")
+        self.topics = FolderTopics(spark, new_folder(spark, "topics"))
         self.run = StreamRun(f"{folder}/checkpoint")
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tickloom.functions.expressions import no_rows
-from tickloom.functions.times import EARLIEST_PLAUSIBLE_MS, Span, inside_any
+from tickloom.functions.times import DAY, EARLIEST_PLAUSIBLE_MS, Span, inside_any, now_ms
 from tickloom.sources.layout import TableSpec
 
 
@@ -42,7 +42,7 @@ class JdbcTable:
 
     def read_spans(self, spans: Sequence[Span]) -> DataFrame:
         """The rows inside any of `spans`; the database does the filtering."""
-        plausible = [span for span in spans if span.first_ms >= EARLIEST_PLAUSIBLE_MS]
+        plausible = list(filter(_plausible_times().overlaps, spans))
         rows = self._scan(Span.around(plausible) if plausible else None)
         return rows.where(inside_any(self.spec.time, spans))
 
@@ -79,11 +79,16 @@ class JdbcTable:
         return reader.load().select(self.spec.schema.names)
 
     def _plausible_span(self) -> Span | None:
-        """The table's time range. One timestamp in seconds would stretch it over decades."""
-        time = self.database.quoted(self.spec.time)
+        """The range of the table's plausible times."""
+        time, (earliest, latest) = self.database.quoted(self.spec.time), _plausible_times()
         query = (
             f"SELECT MIN({time}) AS first_ms, MAX({time}) AS last_ms "
-            f"FROM {self.spec.name} WHERE {time} >= {EARLIEST_PLAUSIBLE_MS}"
+            f"FROM {self.spec.name} WHERE {time} BETWEEN {earliest} AND {latest}"
         )
         first_ms, last_ms = self._reader().option("query", query).load().first()
         return None if first_ms is None else Span(first_ms, last_ms)
+
+
+def _plausible_times() -> Span:
+    """Scans are split within these; one time in the wrong unit would put all rows in one range."""
+    return Span(EARLIEST_PLAUSIBLE_MS, now_ms() + DAY)

@@ -35,18 +35,16 @@ class FolderTopics:
 
     def subscribe(self, names: Sequence[str] = ()) -> DataFrame:
         """A stream of the named topics, or of all, from the first message on."""
-        messages = stream_capture(self.spark, self._existing_path(), MESSAGE, self._files_per_batch)
+        path = self._log.path
+        if not path.exists():
+            # A consumer may start before the first message is published.
+            path.make_folder()
+        messages = stream_capture(self.spark, str(path), MESSAGE, self._files_per_batch)
         return _only(messages, names)
 
     def read(self, names: Sequence[str] = ()) -> DataFrame:
         """What the named topics, or all, hold now."""
-        return _only(read_capture(self.spark, self._existing_path(), MESSAGE), names)
-
-    def _existing_path(self) -> str:
-        """A consumer may start before the first message is published."""
-        if not self._log.path.exists():
-            self._log.path.make_folder()
-        return str(self._log.path)
+        return _only(read_capture(self.spark, str(self._log.path), MESSAGE), names)
 
 
 def _only(messages: DataFrame, names: Sequence[str]) -> DataFrame:
