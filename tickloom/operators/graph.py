@@ -1,38 +1,50 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import spread_join
 from tickloom.operators.scans import Batches, map_batches
-from tickloom.schemas import STRING, record
-from tickloom.scratch import materialize
+from tickloom.scratch import Generations, materialize, scratch_scope
 
+LINKS_PER_TASK = 250_000
 _ENDS = ("a", "b")
 
 
-def with_component(nodes: DataFrame, name: str, links: DataFrame) -> DataFrame:
-    """Add `component`, equal for the nodes that a chain of `links` (columns `a`, `b`) connects.
+def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """`node` and `component` for every node that `links` (columns `a`, `b`) joins to another.
 
     In each pass every node is renamed after the member of its neighbourhood with the lowest
     hash, and links inside one name vanish. The graph shrinks by a constant factor on average,
-    so even a long chain takes a logarithmic number of passes, and no neighbourhood or component
-    is ever gathered in one place. Which member names a component is arbitrary.
+    so even a long chain takes a logarithmic number of passes, and a task never holds more than
+    about `links_per_task` links. Which member names a component is arbitrary.
     """
-    renamings = []
-    links = materialize(_simplified(links, seed=0))
-    while not links.isEmpty():
-        renaming = materialize(_lowest_neighbour(links, seed=len(renamings)))
-        renamings.append(renaming)
-        contracted = _renamed(_renamed(links, "a", renaming), "b", renaming)
-        links = materialize(_simplified(contracted, seed=len(renamings)))
+    with scratch_scope() as keep:
+        graph, renamings = Generations(), []
+        links = graph.advance(_proper(links))
+        while count := links.count():
+            seed = len(renamings)
+            shares = links.coalesce(ceil(count / links_per_task))
+            stars = graph.advance(_as_stars(shares, seed, links_per_task))
+            renamings.append(materialize(_lowest_neighbour(stars, seed)))
+            links = graph.advance(_proper(_contracted(stars, renamings[-1])))
+
+        labels = renamings.pop() if renamings else links.toDF("node", "component")
+        for renaming in reversed(renamings):
+            labels = _renamed(renaming, "component", labels, spread_by="node")
+        return keep(labels)
+
 
-    labelled = nodes.withColumn("component", F.col(name))
-    for renaming in renamings:
-        labelled = _renamed(labelled, "component", renaming)
-    return labelled
+def with_component(nodes: DataFrame, name: str, links: DataFrame) -> DataFrame:
+    """Add `component`, equal for the nodes that a chain of `links` connects."""
+    labelled = nodes.join(component_labels(links).withColumnRenamed("node", name), name, "left")
+    return labelled.select(*nodes.columns, F.coalesce("component", name).alias("component"))
 
 
 def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -49,32 +61,55 @@ def _priority(end: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), end)
 
 
-def _simplified(links: DataFrame, seed: int) -> DataFrame:
-    """Fewer links that connect the same nodes, arranged for the next pass to contract well."""
-    proper = links.where(F.col("a") != F.col("b"))
-    unique = proper.select(F.least(*_ENDS).alias("a"), F.greatest(*_ENDS).alias("b")).distinct()
-    ranked = unique.withColumns({f"{end}_priority": _priority(end, seed) for end in _ENDS})
-    return map_batches(ranked, _as_stars, record(a=STRING, b=STRING))
+def _proper(links: DataFrame) -> DataFrame:
+    apart = links.where(F.col("a") != F.col("b"))
+    return apart.select(F.least(*_ENDS).alias("a"), F.greatest(*_ENDS).alias("b")).distinct()
+
+
+def _as_stars(links: DataFrame, seed: int, links_at_once: int) -> DataFrame:
+    """Link what a task can see to be connected straight to its lowest hash, which saves passes.
 
+    In the result `a` is the leaf and `b` the centre.
+    """
+
+    def straighten(batches: Batches) -> Batches:
+        for batch in _joined_up(batches, links_at_once):
+            ends = pa.concat_arrays([batch[end] for end in _ENDS])
+            priorities = np.concatenate([batch[f"{end}_priority"] for end in _ENDS])
+            nodes = ends.take(priorities.argsort()).unique()
+            a, b = (pc.index_in(batch[end], nodes).to_numpy() for end in _ENDS)
+            centres = lowest_connected(len(nodes), a, b)
+            leaves = np.flatnonzero(centres != np.arange(len(nodes)))
+            yield pa.record_batch({"a": nodes.take(leaves), "b": nodes.take(centres[leaves])})
+
+    ranked = links.withColumns({f"{end}_priority": _priority(end, seed) for end in _ENDS})
+    return map_batches(ranked, straighten, links.schema)
 
-def _as_stars(batches: Batches) -> Batches:
-    """Link whatever a batch connects straight to its lowest hash, which saves whole passes."""
+
+def _joined_up(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:
+    waiting, count = [], 0
     for batch in batches:
-        ends = pa.concat_arrays([batch[end] for end in _ENDS])
-        priorities = np.concatenate([batch[f"{end}_priority"] for end in _ENDS])
-        nodes = ends.take(priorities.argsort()).unique()
-        a, b = (pc.index_in(batch[end], nodes).to_numpy() for end in _ENDS)
-        centres = lowest_connected(len(nodes), a, b)
-        leaves = np.flatnonzero(centres != np.arange(len(nodes)))
-        yield pa.record_batch({"a": nodes.take(leaves), "b": nodes.take(centres[leaves])})
+        waiting.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            yield pa.concat_batches(waiting)
+            waiting, count = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(_priority(end, seed), F.col(end).alias("node")) for end in _ENDS]
-    offers = links.select(F.explode(F.array(*_ENDS)).alias("_old"), F.least(*ends).alias("offer"))
-    return offers.groupBy("_old").agg(F.min("offer")["node"].alias("_new"))
+    ends = [F.struct(_priority(end, seed), F.col(end).alias("name")) for end in _ENDS]
+    offers = links.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ends).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
+
+
+def _contracted(stars: DataFrame, renaming: DataFrame) -> DataFrame:
+    """Both ends renamed. Only centres can be frequent, so only their join is spread."""
+    centred = _renamed(stars, "b", renaming, spread_by="a")
+    return centred.join(renaming, F.col("a") == F.col("node")).select("component", "b").toDF(*_ENDS)
 
 
-def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    joined = rows.join(renaming.withColumnRenamed("_old", column), column, "left")
+def _renamed(rows: DataFrame, column: str, renaming: DataFrame, spread_by: str) -> DataFrame:
+    joined = spread_join(rows, renaming.toDF(column, "_new"), [column], spread_by)
     return joined.withColumn(column, F.coalesce("_new", column)).select(rows.columns)

@@ -50,6 +50,21 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_size)).first()[0] or 0
 
 
+def spread_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join `rows`, where one key may dominate, to `facts`, which has a row per key and any size.
+
+    The rows of a key are dealt over all shuffle partitions by their column `spread_by`. A fact
+    is copied only to the partitions that ask for it, so rare keys cost no copies. `rows` is
+    read twice, the first time only for these columns.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def asof_join(
     rows: DataFrame,
     points: DataFrame,

@@ -20,11 +20,16 @@ Batches = Iterable[pa.RecordBatch]
 Recurrence = Callable[[np.ndarray], Sequence[np.ndarray]]
 
 
+def send_code_with_tasks() -> None:
+    """Make Python functions travel with their tasks, so executors need not have this package."""
+    cloudpickle.register_pickle_by_value(tickloom)
+
+
 def map_batches(
-    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """`mapInArrow`, sending the code along so that executors need not have this package."""
-    cloudpickle.register_pickle_by_value(tickloom)
+    """`mapInArrow` for a function of this package."""
+    send_code_with_tasks()
     return rows.mapInArrow(function, schema)
 
 

@@ -2,14 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.paths import SharedPath
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make a fresh folder inside the shared one. It is removed when the application ends."""
-    folder = SharedPath(spark, shared_folder(spark)) / f"tickloom-{label}-{uuid.uuid4().hex}"
+    folder = _unused_path(spark, label)
     folder.make_temporary_folder()
     return str(folder)
 
@@ -35,12 +37,44 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and read them back from the shared folder.
 
-    This cuts the lineage, and it gives the optimizer the true size of the result.
+    This cuts the lineage, and it gives the optimizer the true size of the result. The files
+    stay until the enclosing `scratch_scope` ends, or else until the application does.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _unused_path(spark, "rows")
+    remove = folder.make_temporary_folder()
+    if scope := _scope.get():
+        scope.callback(remove)
+    rows.write.mode("append").parquet(str(folder))
+    return spark.read.schema(rows.schema).parquet(str(folder))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, everything that was materialized inside it.
+
+    The block is given a function that materializes a result so that it outlives the block.
+    """
+    outside = copy_context()
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield lambda rows: outside.run(materialize, rows)
+
+
+class Generations:
+    """The changing table of a loop: each version is removed once the next has been written."""
+
+    def __init__(self) -> None:
+        self._removals = ExitStack()
+        if scope := _scope.get():
+            scope.enter_context(self._removals)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows`, which may be computed from the version that they replace."""
+        context = copy_context()
+        context.run(_scope.set, self._removals)
+        with self._removals.pop_all():
+            return context.run(materialize, rows)
 
 
 @contextmanager
@@ -51,3 +85,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _unused_path(spark: SparkSession, label: str) -> SharedPath:
+    return SharedPath(spark, shared_folder(spark)) / f"tickloom-{label}-{uuid.uuid4().hex}"

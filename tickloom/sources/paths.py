@@ -1,5 +1,6 @@
 """Paths on whatever file system the cluster uses: local, HDFS or an object store."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -45,13 +46,17 @@ class SharedPath:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that must not exist yet, and remove it when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], object]:
+        """Create a folder that must not exist yet, and remove it when the application ends.
+
+        Calling the result removes it sooner.
+        """
         file_system, path = self._resolve()
         if file_system.exists(path):
             raise FileExistsError(self.location)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
+        return lambda: file_system.delete(path, True) and file_system.cancelDeleteOnExit(path)
 
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
