@@ -5,9 +5,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.llm.urls.rules import UrlRule
+
 # The mix has one and a half times the corpus's words and repeats no document more than once.
 MIX_RECIPE = {"weights": (3, 1, 2), "volume": 1.5, "max_epochs": 2}
 PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = (
+    UrlRule("block", "net"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

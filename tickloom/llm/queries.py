@@ -3,14 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.dataset import MIX_RECIPE, piece_model_file, read_documents
+from tickloom.llm.dataset import MIX_RECIPE, URL_RULES, piece_model_file, read_documents, read_pages
 from tickloom.llm.exact_dedup import exact_duplicates, without_white_space
+from tickloom.llm.html.extraction import extract_main_text
 from tickloom.llm.mixing import plan_mix
 from tickloom.llm.pieces.codec import encode_documents
 from tickloom.llm.pieces.vocabulary import load_vocabulary
+from tickloom.llm.pii.patterns import PERSONAL_KINDS
+from tickloom.llm.pii.scan import default_entity_model, find_personal_data
 from tickloom.llm.quality import judge_quality, plan_cascade
+from tickloom.llm.secrets.markov import train_randomness_model
+from tickloom.llm.secrets.samples import labelled_samples
+from tickloom.llm.secrets.scan import SECRET_KINDS, find_secrets
 from tickloom.llm.simhash import near_duplicates
+from tickloom.llm.spans import span_summary
 from tickloom.llm.texts import whole_text
+from tickloom.llm.urls.filtering import judge_urls, ruled_urls, train_url_filter
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's credentials and random-looking keys, as counts and offsets."""
+    documents = read_documents(spark, data_dir)
+    found = find_secrets(documents, train_randomness_model(labelled_samples(documents)))
+    return found.select("doc_id", *span_summary(F.col("spans"), SECRET_KINDS))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block for every page: by rule, or else by its likeness to the ruled URLs."""
+    pages = read_pages(spark, data_dir)
+    return judge_urls(pages, URL_RULES, train_url_filter(ruled_urls(pages, URL_RULES)))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +49,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data, as counts and offsets."""
+    found = find_personal_data(read_documents(spark, data_dir), default_entity_model())
+    return found.select("doc_id", *span_summary(F.col("spans"), PERSONAL_KINDS))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the smallest id that near copies connect it to."""
     return near_duplicates(read_documents(spark, data_dir)).select(
@@ -44,6 +71,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_documents(spark, data_dir), **MIX_RECIPE).usage()
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article as plain text, with its length."""
+    texts = extract_main_text(read_pages(spark, data_dir))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those that equal it apart from white space."""
     digest = F.sha2(without_white_space(whole_text()), 256)
