@@ -16,6 +16,7 @@ from tickloom.llm.pii.token_graph import Link, TokenGraph, chain_graph
 
 _SWEEPS, _ANCHOR_SWEEPS = 6, 2
 _LEARNING_RATE, _MOMENTUM = 0.25, 0.8
+_STEPS_PER_ANCHORING = 15
 _PENALTY = 3.0
 _MIN_FEATURE_USES = 8
 
@@ -95,30 +96,29 @@ def propagate(
 
 
 def fit_crf(texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int) -> SkipChainCrf:
-    """Fit the chains first, and then the skip potentials with everything else held fixed."""
-    graph = chain_graph(texts)
+    """Maximise the penalised likelihood, with propagated beliefs standing in for expectations.
+
+    The first steps see only the chains. After that the anchors are chosen anew from time to time.
+    """
+    chains = chain_graph(texts)
     kinds = tuple(sorted({span.kind for found in spans for span in found}))
     size = len(kinds) + 1
-    truth = np.eye(size, dtype=np.float32)[:, _labels(graph, spans, kinds)]
-    keys, uses = np.unique(graph.features, return_counts=True)
+    truth = np.eye(size, dtype=np.float32)[:, _labels(chains, spans, kinds)]
+    keys, uses = np.unique(chains.features, return_counts=True)
     keys = keys[uses >= _MIN_FEATURE_USES]
     weights = np.zeros((size, len(keys) + 1), np.float32)
     model = SkipChainCrf(kinds, keys, weights, np.zeros((len(Link), size, size), np.float32))
-    chains, skips = slice(0, Link.SAME_TOKEN), slice(Link.SAME_TOKEN, None)
 
-    columns = model.columns(graph)
-    climb_weights, climb_chains = _climber(weights[:, :-1]), _climber(model.potentials[chains])
-    for _ in range(steps):
-        beliefs, cavities = propagate(model.evidence(columns), graph, model.potentials)
+    columns, graph = model.columns(chains), chains
+    climb_weights, climb_potentials = _climber(weights[:, :-1]), _climber(model.potentials)
+    for step in range(1, steps + 1):
+        evidence = model.evidence(columns)
+        beliefs, cavities = propagate(evidence, graph, model.potentials)
         errors = truth - beliefs
         climb_weights(sum(_sum_by(template, errors, len(keys) + 1) for template in columns)[:, :-1])
-        climb_chains(_pair_errors(graph, truth, cavities, model.potentials)[chains])
-
-    evidence = model.evidence(columns)
-    graph, climb_skips = model.with_skip_links(graph, evidence), _climber(model.potentials[skips])
-    for _ in range(steps // 2):
-        _, cavities = propagate(evidence, graph, model.potentials)
-        climb_skips(_pair_errors(graph, truth, cavities, model.potentials)[skips])
+        climb_potentials(_pair_errors(graph, truth, cavities, model.potentials))
+        if step % _STEPS_PER_ANCHORING == 0:
+            graph = model.with_skip_links(chains, evidence)
     return model
 
 
