@@ -32,15 +32,15 @@ class RandomnessModel:
         listing = ",".join(f"{ratio:.3f}" for ratio in self.log_ratios)
         table = F.split(F.lit(listing), ",").cast("array<double>")
 
-        def mean_ratio(codes: Column) -> Column:
+        def mean_ratio(ratios: Column, codes: Column) -> Column:
             steps = F.transform(
                 F.slice(codes, 2, F.size(codes)),
-                lambda code, before: table[codes[before] * len(ALPHABET) + code],
+                lambda code, before: ratios[codes[before] * len(ALPHABET) + code],
             )
             return F.try_divide(F.aggregate(steps, F.lit(0.0), lambda a, b: a + b), F.size(steps))
 
-        letters = F.split(token, "")
-        return let(F.transform(letters, lambda one: F.instr(F.lit(ALPHABET), one) - 1), mean_ratio)
+        numbered = F.transform(F.split(token, ""), lambda one: F.instr(F.lit(ALPHABET), one) - 1)
+        return let(table, lambda ratios: let(numbered, lambda codes: mean_ratio(ratios, codes)))
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
