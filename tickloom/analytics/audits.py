@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import first_label, with_costly_column
-from tickloom.functions.json_values import parse_entries, variant_kind, without_repeated_keys
+from tickloom.functions.expressions import first_label
+from tickloom.functions.json_values import (
+    parse_entries,
+    variant_kind,
+    with_parsed,
+    without_repeated_keys,
+)
 from tickloom.functions.times import HOUR, LATENESS, WINDOW, floor_to
 from tickloom.operators.messages import (
     ARRIVAL_ORDER,
@@ -39,7 +44,7 @@ def decode_outcomes(messages: DataFrame) -> DataFrame:
 
 def key_census(messages: DataFrame) -> DataFrame:
     """Per `feed`, the top-level keys and value types that its JSON objects really carry."""
-    parsed = with_costly_column(messages, "entries", parse_entries(payload_text()))
+    parsed = with_parsed(messages, "entries", parse_entries(payload_text()))
     each_entry = F.posexplode_outer(without_repeated_keys(F.col("entries")))
     sightings = parsed.where(F.col("entries").isNotNull()).select(
         "feed", "arrived_ms", each_entry.alias("position", "key_name", "value")

@@ -2,20 +2,23 @@
 
 `from_json` stops at the end of the first value and ignores whatever follows. The functions
 here therefore parse `[<text>, <end mark>]`: the mark comes out as the second element only if
-the text was exactly one value.
+the text was exactly one value. Marks are drawn at random in every run, so no text can forge one.
 """
 
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickloom.functions.expressions import let, translated
+from tickloom.functions.expressions import let, translated, with_costly_column
 from tickloom.functions.numbers import parse_digits
 from tickloom.schemas import BOOLEAN, STRING, VARIANT, record
 
-_END = "tickloom_end_of_text"
+_END = f"end_{secrets.token_hex(12)}"
+_NUMBER_MARK = f"number_{secrets.token_hex(12)}:"
+_LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*+"
 _ZERO = r"-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?"
@@ -78,6 +81,16 @@ def parse_object(text: Column, fields: T.StructType) -> Column:
     return let(parsed, checked)
 
 
+def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add the outcome of a parser as the column `name`, evaluated once per row.
+
+    Inside variants the last of repeated keys wins, where Spark would by default discard the whole
+    field. Its parser takes that choice from the session while tasks run, so it stays switched on.
+    """
+    rows.sparkSession.conf.set(_LAST_KEY_WINS, "true")
+    return with_costly_column(rows, name, parsed)
+
+
 def parse_entries(text: Column) -> Column:
     """All top-level keys of a JSON object with variant values; null unless it is one object."""
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
@@ -96,21 +109,24 @@ def without_repeated_keys(entries: Column) -> Column:
     return F.when(is_unique, entries).otherwise(F.map_from_entries(last_ones))
 
 
-def quote_fractions(text: Column, keys: Sequence[str], mark: str = "") -> Column:
-    """JSON text in which the non-integer numbers under `keys` are strings that start with `mark`.
+def quote_fractions(text: Column, keys: Sequence[str]) -> Column:
+    """JSON text in which the non-integer numbers under `keys` are marked strings.
 
     Spark respells such numbers when it reads them as text: 19367265.50 becomes 1.93672655E7.
-    In quotes they come through as they were written.
+    In quotes they come through unchanged, and `as_written` takes the marks off again.
     """
+    if not keys:
+        return text
     key = f'"(?:{"|".join(keys)})"{_SPACE}:{_SPACE}'
-    quoted = F.regexp_replace(text, f"({key})({_FRACTION})", f'$1"{mark}$2"')
+    quoted = F.regexp_replace(text, f"({key})({_FRACTION})", f'$1"{_NUMBER_MARK}$2"')
     # Few texts hold such a number, and looking for one is much cheaper than replacing.
     return F.when(text.rlike(f":{_SPACE}-?[0-9]++[.eE]"), quoted).otherwise(text)
 
 
-def unquote_fractions(text: Column, mark: str) -> Column:
-    """Undo `quote_fractions`."""
-    return F.regexp_replace(text, f'"{mark}({_FRACTION})"', "$1")
+def as_written(text: Column) -> Column:
+    """Undo `quote_fractions` in JSON text, or in a value that was read from it as text."""
+    restored = F.regexp_replace(text, f'"{_NUMBER_MARK}({_FRACTION})"|{_NUMBER_MARK}', "$1")
+    return F.when(text.contains(_NUMBER_MARK), restored).otherwise(text)
 
 
 def has_key(entries: Column, key: str) -> Column:

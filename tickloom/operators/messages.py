@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.expressions import first_label, with_costly_column
+from tickloom.functions.expressions import first_label
 from tickloom.functions.json_values import (
+    as_written,
     json_text,
     parse_object,
     quote_fractions,
     variant_integer,
     variant_string,
+    with_parsed,
 )
 from tickloom.functions.numbers import finite_or_null, parse_decimal, parse_digits
 from tickloom.operators.verdicts import accepted
@@ -50,15 +52,18 @@ def key_count() -> Column:
     return F.array_size(F.json_object_keys(payload_text()))
 
 
-def with_payload(
-    messages: DataFrame, fields: StructType, verbatim: Sequence[str] = ()
-) -> DataFrame:
+def with_payload(messages: DataFrame, fields: StructType) -> DataFrame:
     """Add the struct `payload`, which is null unless the value is a JSON object.
 
-    In the `verbatim` string fields an unquoted number keeps its exact spelling.
+    In its string fields an unquoted number keeps its exact spelling.
     """
-    text = quote_fractions(payload_text(), verbatim) if verbatim else payload_text()
-    return with_costly_column(messages, "payload", parse_object(text, fields))
+    texts = [field.name for field in fields if field.dataType == STRING]
+    text = quote_fractions(payload_text(), texts)
+    payload = F.col("payload")
+    for name in texts:
+        payload = payload.withField(name, as_written(F.col("payload")[name]))
+    parsed = with_parsed(messages, "payload", parse_object(text, fields))
+    return parsed.withColumn("payload", payload)
 
 
 def flatten_message(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -77,13 +82,13 @@ def decode_legacy_ticks(messages: DataFrame) -> DataFrame:
     The feed's own asset objects share only `symbol`, `name` and `explorer` with that spelling;
     `judge_variant_messages` recovers the rest.
     """
-    return flatten_message(with_payload(messages, LEGACY_TICK, verbatim=["timestamp"]))
+    return flatten_message(with_payload(messages, LEGACY_TICK))
 
 
 def decode_views(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Messages of the three-topic layout, with their `key_count` and their values as text."""
     texts = record(**dict.fromkeys(RAW_ASSET_KEYS, STRING))
-    parsed = with_payload(messages, texts, verbatim=RAW_ASSET_KEYS)
+    parsed = with_payload(messages, texts)
     return flatten_message(parsed.withColumn("key_count", key_count()), [*keep, "key_count"])
 
 

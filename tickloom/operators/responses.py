@@ -8,12 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import first_label, with_costly_column
-from tickloom.functions.json_values import TEXT_MAP, has_key, parse_object, variant_epoch
+from tickloom.functions.json_values import (
+    TEXT_MAP,
+    as_written,
+    has_key,
+    parse_object,
+    quote_fractions,
+    variant_epoch,
+    with_parsed,
+    without_repeated_keys,
+)
 from tickloom.functions.numbers import parse_decimal
 from tickloom.operators.messages import encode_messages
 from tickloom.schemas import NUMBER_FIELDS, VARIANT, record
 
 HTTP_OK = 200
+# The keys of an asset object whose values stay text in a tick.
+TEXT_KEYS = ("id", "rank", "symbol", "name", "explorer")
 
 
 def status_is_ok() -> Column:
@@ -46,22 +57,23 @@ def asset_requests(watchlist: DataFrame, base_url: str) -> DataFrame:
 def unwrap_asset(responses: DataFrame) -> DataFrame:
     """Add `data`, the asset's keys with their values as text, and the envelope's `timestamp`.
 
-    `is_object` tells whether the body was a JSON object at all.
+    `is_object` tells whether the body was a JSON object at all. Of repeated keys the last wins.
     """
-    envelope = parse_object(body_if_ok(), record(data=TEXT_MAP, timestamp=VARIANT))
+    body = quote_fractions(body_if_ok(), TEXT_KEYS)
+    fields = record(data=TEXT_MAP, timestamp=VARIANT)
+    parsed = with_parsed(responses, "envelope", parse_object(body, fields))
     parts = {
         "is_object": F.col("envelope").isNotNull(),
-        "data": F.col("envelope.data"),
         "timestamp": variant_epoch(F.col("envelope.timestamp")),
     }
-    return with_costly_column(responses, "envelope", envelope).withColumns(parts).drop("envelope")
+    data = without_repeated_keys(F.col("envelope.data"))
+    return with_costly_column(parsed, "data", data).withColumns(parts).drop("envelope")
 
 
 def rename_rank(assets: DataFrame) -> DataFrame:
     """Add the text columns of a tick from `data`, where `asset_rank` is called `rank`."""
-    data = F.col("data")
-    unchanged = {name: data[name] for name in ("id", "symbol", "name", "explorer")}
-    return assets.withColumns({**unchanged, "asset_rank": data["rank"]})
+    texts = {key: as_written(F.col("data")[key]) for key in TEXT_KEYS}
+    return assets.withColumns(texts).withColumnRenamed("rank", "asset_rank")
 
 
 def coerce_numerics(assets: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import with_costly_column
 from tickloom.functions.json_values import (
     is_empty_json,
     is_json,
     json_kind,
     parse_object,
     variant_string,
+    with_parsed,
 )
 from tickloom.functions.numbers import is_positive, parse_decimal
 from tickloom.operators.responses import ok_responses
@@ -33,7 +33,7 @@ def spot_or_error(responses: DataFrame) -> DataFrame:
 def dollar_quotes(responses: DataFrame) -> DataFrame:
     """The responses that quote a positive price in USD, as `symbol` and `spot_price`."""
     fields = record(data=record(amount=STRING, base=VARIANT, currency=STRING))
-    parsed = with_costly_column(responses, "quote", parse_object(F.col("body"), fields)["data"])
+    parsed = with_parsed(responses, "quote", parse_object(F.col("body"), fields)["data"])
     quotes = parsed.where(F.col("quote.currency") == "USD").select(
         "response_id",
         "fetched_ms",
