@@ -1,15 +1,29 @@
 """The command line, run inside the test session."""
 
 import json
+import re
 import shlex
 
 import pytest
 
-from tests.support import assert_same_rows, dataset, duck_rows, envelope, raw_asset, response
+from tests.support import (
+    T0,
+    assert_same_rows,
+    dataset,
+    duck_rows,
+    envelope,
+    message,
+    raw_asset,
+    response,
+    table,
+    tick,
+)
 from tickloom.cli import main
 from tickloom.cli.commands import COMMANDS
+from tickloom.functions.times import WINDOW
 from tickloom.plans.dataset import AS_OF_MS, HANDOVER_MS
 from tickloom.plans.index import equivalent_sql
+from tickloom.schemas import MESSAGE
 from tickloom.sources import catalog
 
 TICKS = "--topics {data}/tick_messages.parquet"
@@ -74,7 +88,7 @@ def test_command_leaves_rows(spark, tickloom, tmp_path, line):
 
 
 def test_every_command_is_tried():
-    tried_below = {"ingest", "archive", "report", "compact", "expire", "queries"}
+    tried_below = {"live-ticker", "ingest", "archive", "report", "compact", "expire", "queries"}
     assert {line.split()[0] for line in EXAMPLES} | tried_below == set(COMMANDS)
 
 
@@ -99,10 +113,30 @@ def test_named_assets_are_ingested_from_json_captures(tickloom, topics, tmp_path
     assert_same_rows(topics.read().select("message_id", "topic"), [(0, "a"), (1, "a")])
 
 
-def test_windows_on_the_console_can_resume(tickloom, tmp_path):
+@pytest.mark.parametrize("mode, count", [("complete", 30), ("update", 30), ("append", 28)])
+def test_the_console_shows_every_window_in_full_and_only_once(
+    spark, tickloom, topics, capsys, mode, count
+):
+    name = "a-topic-whose-name-is-far-longer-than-twenty-characters"
+    rows = [message(n, tick("a", n * WINDOW), topic) for n in range(30) for topic in (name, "b")]
+    topics.publish(table(spark, MESSAGE, rows))
     for _ in range(2):
-        tickloom(f"windows {TICKS} --checkpoint {{tmp}}/checkpoint --time-unit s")
-    assert [batch.name for batch in tmp_path.glob("checkpoint/commits/[0-9]")] == ["0"]
+        tickloom(f"windows {name} --topics {{tmp}}/topics --checkpoint {{tmp}}/run --mode {mode}")
+    printed = re.findall(r"^\|([^ |]+) *\|(\d+)\|", capsys.readouterr().out, re.MULTILINE)
+    assert sorted(printed) == [(name, str(T0 + n * WINDOW)) for n in range(count)]
+
+
+def test_the_live_ticker_prints_new_responses_in_order(tickloom, store, capsys, tmp_path):
+    (tmp_path / "lists").mkdir()
+    for numbers in ([2, 1], [3]):
+        polls = [response(n, envelope([raw_asset()], timestamp=n)) for n in numbers]
+        lines = map(json.dumps, [*polls, response(9, None, status=503)])
+        (tmp_path / "lists" / f"{numbers[0]}.json").write_text("\n".join(lines))
+        tickloom(f"live-ticker --source {{tmp}}/lists --format json {STREAM}")
+        assert capsys.readouterr().out == "".join(
+            f'Timestamp: {n}\nName: Alpha "α", Symbol: ALP, Price: 10.50\n' for n in sorted(numbers)
+        )
+    assert store.log(catalog.LIVE_TICKER_FAILURES).read().count() == 2
 
 
 def test_queries_are_listed_with_their_purpose(tickloom, capsys):
@@ -114,6 +148,7 @@ def test_queries_are_listed_with_their_purpose(tickloom, capsys):
     "line, complaint",
     [
         ("requests --base-url https://feed.example/", "name the assets"),
+        ("windows --topics {tmp}/topics --checkpoint {tmp}/run", "name the topics"),
         ("expire --store jdbc:derby:memory:unused", "must be a folder"),
         (f"report {STORE} --lookback soon", "--lookback"),
     ],

@@ -88,6 +88,9 @@ def test_the_database_filters_and_is_read_in_parallel(spark, database):
 
 def test_a_folder_reads_only_the_days_asked_for(spark, store):
     archive = store.log(catalog.ARCHIVE)
+    with pytest.raises(FileNotFoundError):
+        archive.read()
+    archive.create()
     assert archive.read().isEmpty()
     archive.append(ticks(spark, ODD_TICKS[:3]))
     files = archive.read_spans([Span(T0, T0 + HOUR)]).inputFiles()

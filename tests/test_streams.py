@@ -1,21 +1,23 @@
 """Streams across restarts, repeated batches and late ticks."""
 
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_same_rows, crash_in, duck_rows, message, table, tick
-from tickloom.functions.times import WINDOW
+from tests.support import T0, assert_same_rows, crash_in, duck_rows, message, table, tick, ticks
+from tickloom.functions.times import DAY, WINDOW
 from tickloom.jobs.runbook import run_all_stages
 from tickloom.plans.dataset import AS_OF_MS, HANDOVER_MS, RESTART_MS, archived_ticks
 from tickloom.plans.index import equivalent_sql
 from tickloom.schemas import ASSET_RESPONSE, MESSAGE
 from tickloom.sources import catalog
 from tickloom.sources.captures import read_table, stream_capture
-from tickloom.streaming import alerts, archiving, statistics, upserts
-from tickloom.streaming.runner import StreamRun
+from tickloom.sources.stores import PlainTicks
+from tickloom.streaming import alerts, archiving, sessions, statistics, upserts
+from tickloom.streaming.runner import StreamRun, state_settings
 
 
 def stored(spec, *hidden):
@@ -30,7 +32,7 @@ def jobs(spark, data_dir):
         return archiving.start_archive(archiving.on_watched_topics(messages, watchlist), store, run)
 
     start_daily = partial(upserts.start_daily_summaries, archive=archive, handover_ms=HANDOVER_MS)
-    start_breakouts = partial(alerts.start_range_breakouts, archive=archive)
+    start_breakouts = partial(alerts.start_range_breakouts, archive=PlainTicks(archive))
     live = stored(catalog.LIVE_WINDOWS, "tick_count")
     quotes = stored(catalog.LATEST_QUOTES, "arrived_ms")
     return {
@@ -39,7 +41,7 @@ def jobs(spark, data_dir):
         "live_window_stats": (statistics.start_live_windows, live),
         "closed_window_stats": (statistics.start_closed_windows, stored(catalog.CLOSED_WINDOWS)),
         "upsert_window_stats": (statistics.start_current_windows, stored(catalog.CURRENT_WINDOWS)),
-        "stream_feed_sessions": (statistics.start_sessions, stored(catalog.FEED_SESSIONS)),
+        "stream_feed_sessions": (sessions.start_sessions, sessions.feed_sessions),
         "upsert_latest_quotes": (upserts.start_latest_quotes, quotes),
         "upsert_daily_summary": (start_daily, upserts.daily_summaries),
         "stream_rejoin_views": (upserts.start_view_join, upserts.joined_views),
@@ -141,7 +143,7 @@ def test_late_ticks_at_the_very_limit(spark, topics, store, run, start, spec, ex
     [
         (statistics.start_live_windows, catalog.LIVE_WINDOWS),
         (statistics.start_current_windows, catalog.CURRENT_WINDOWS),
-        (statistics.start_sessions, catalog.FEED_SESSIONS),
+        (sessions.start_sessions, catalog.FEED_SESSIONS),
         (archiving.start_archive, catalog.ARCHIVE),
         (archiving.start_dedupe, catalog.UNIQUE_TICKS),
     ],
@@ -157,9 +159,9 @@ def test_a_late_tick_joins_two_sessions(spark, topics, store, run):
     sizes = []
     for offsets in ([0, 2 * WINDOW, 3 * WINDOW + 1], [WINDOW]):
         deliver(spark, topics, *offsets)
-        statistics.start_sessions(topics.subscribe(), store, run).awaitTermination()
-        sessions = stored(catalog.FEED_SESSIONS)(store).sort("first_ms")
-        sizes.append([row.tick_count for row in sessions.collect()])
+        sessions.start_sessions(topics.subscribe(), store, run).awaitTermination()
+        found = sessions.feed_sessions(store).sort("first_ms")
+        sizes.append([row.tick_count for row in found.collect()])
     assert sizes == [[1, 1, 1], [3, 1]]
 
 
@@ -185,3 +187,60 @@ def test_a_running_stream_picks_up_topics_that_were_empty(spark, topics, store,
         assert query.isActive and stored(catalog.ARCHIVE)(store).count() == 2
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("origin", [10**6 * T0, -(10**6) * T0, -10 * WINDOW])
+@pytest.mark.parametrize(
+    "start, spec, expected",
+    [
+        (statistics.start_current_windows, catalog.CURRENT_WINDOWS, {0: 1, 1: 2, 2: 1, 5: 1}),
+        (statistics.start_closed_windows, catalog.CLOSED_WINDOWS, {0: 1, 1: 2, 2: 1}),
+        (sessions.start_sessions, catalog.FEED_SESSIONS, {0: 5, 5: 1}),
+    ],
+)
+def test_lateness_and_pauses_hold_at_any_time(
+    spark, topics, store, run, origin, start, spec, expected
+):
+    for offsets in ([0, WINDOW, 2 * WINDOW], [WINDOW - 1, WINDOW, 5 * WINDOW]):
+        deliver(spark, topics, *(origin - T0 + offset for offset in offsets))
+        start(topics.subscribe(), store, run).awaitTermination()
+    found = stored(spec)(store).select(spec.schema.names[1], "tick_count")
+    assert_same_rows(found, [(origin + n * WINDOW, count) for n, count in expected.items()])
+
+
+def test_sessions_rewrite_only_the_days_they_touch(spark, topics, store, run, tmp_path):
+    def files_of_other_days():
+        files = (tmp_path / "tables" / "feed_sessions").glob("*/*.parquet")
+        return {file for file in files if file.parent.name[-5:] in ("12-29", "01-04")}
+
+    versions = []
+    for offsets in ([-3 * DAY, -1, 3 * DAY], [1]):
+        deliver(spark, topics, *offsets)
+        sessions.start_sessions(topics.subscribe(), store, run).awaitTermination()
+        versions.append(files_of_other_days())
+    assert len(versions[0]) == 2 and versions[0] == versions[1]
+    found = sessions.feed_sessions(store).select(F.col("last_ms") - T0, "tick_count")
+    assert_same_rows(found, [(-3 * DAY, 1), (1, 2), (3 * DAY, 1)])
+
+
+def test_a_running_stream_renews_its_price_ranges_each_day(spark, topics, store, run):
+    archive = store.log(catalog.ARCHIVE)
+    running = StreamRun(run.checkpoint, 100)
+    query = alerts.start_range_breakouts(topics.subscribe(), store, running, archive)
+    try:
+        for day, bound in [(0, 2.0), (1, 0.5)]:
+            archive.append(ticks(spark, [tick("a", day * DAY - 1, bound)]))
+            deliver(spark, topics, day * DAY)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    found = stored(catalog.RANGE_BREAKOUTS)(store).select("side", "broken_bound")
+    assert_same_rows(found, [("below", 2.0), ("above", 0.5)])
+
+
+def test_state_partitions_follow_the_cores_only_on_a_single_machine(spark):
+    fresh = spark.newSession()
+    fresh.conf.unset("spark.sql.shuffle.partitions")
+    assert list(state_settings(fresh).values()) == [str(spark.sparkContext.defaultParallelism)]
+    with patch.object(fresh.sparkContext, "master", "yarn"):
+        assert state_settings(fresh) == {}

@@ -11,6 +11,8 @@ from tickloom.operators.spot import spot_or_error
 from tickloom.plans.index import all_queries
 from tickloom.sources.captures import json_lines_scan
 from tickloom.streaming import alerts, archiving, publishing, statistics, upserts
+from tickloom.streaming.runner import to_console
+from tickloom.streaming.sessions import start_sessions
 
 Action = Callable[[Invocation], None]
 
@@ -77,10 +79,12 @@ def fan_out(call: Invocation) -> None:
 @command("windows", *_CONSUMER, "window", "lateness", "unit", "mode", "target", "jdbc")
 def windows(call: Invocation) -> None:
     """Keep price statistics per topic and window, on the console or in a table."""
+    if not call.args.store and not call.args.names:
+        call.args.fail("name the topics to print, or give --store")
     args, messages, run = call.args, call.messages(), call.run()
     windowing = statistics.Windowing(args.window, args.lateness, args.time_unit)
     if not args.store:
-        query = run.start_console(windowing.stats(messages), args.mode)
+        query = windowing.start(messages, run, args.mode, to_console)
     elif args.mode == "complete":
         query = statistics.start_live_windows(messages, call.store(), run, windowing)
     elif args.mode == "append":
@@ -116,6 +120,13 @@ def ticker(call: Invocation) -> None:
     call.deliver(loads.read_ticker(call.capture(schemas.LIST_RESPONSE), call.store()))
 
 
+@command("live-ticker", *_SOURCE, *_STORE, *_STREAM)
+def live_ticker(call: Invocation) -> None:
+    """Print the ticker lines of the list responses as they arrive."""
+    responses = call.capture_stream(schemas.LIST_RESPONSE)
+    publishing.start_ticker(responses, call.store(), call.run()).awaitTermination()
+
+
 @command("spot", *_SOURCE, *_RESULT)
 def spot(call: Invocation) -> None:
     """Pass spot quotes through, with an error object for the unusable ones."""
@@ -134,10 +145,10 @@ def json_lines(call: Invocation) -> None:
     call.deliver(json_lines_scan(call.spark, call.args.source))
 
 
-@command("sessions", *_CONSUMER, *_STORE)
+@command("sessions", *_CONSUMER, *_FOLDER)
 def sessions(call: Invocation) -> None:
     """Keep each topic's sessions of uninterrupted collection."""
-    statistics.start_sessions(call.messages(), call.store(), call.run()).awaitTermination()
+    start_sessions(call.messages(), call.folder_store(), call.run()).awaitTermination()
 
 
 @command("delays", *_CONSUMER, *_FOLDER)
@@ -185,7 +196,7 @@ def jump_alerts(call: Invocation) -> None:
 def breakouts(call: Invocation) -> None:
     """Append the ticks that leave their asset's price range of the previous day."""
     alerts.start_range_breakouts(
-        call.messages(), call.folder_store(), call.run(), call.archive().read()
+        call.messages(), call.folder_store(), call.run(), call.archive()
     ).awaitTermination()
 
 

@@ -8,7 +8,7 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tickloom import schemas
 from tickloom.functions.times import (
@@ -25,6 +25,7 @@ from tickloom.plans.index import all_queries
 from tickloom.session import build_session
 from tickloom.sources import catalog
 from tickloom.sources.captures import read_capture, stream_capture
+from tickloom.sources.layout import BY_DAY
 from tickloom.sources.stores import FolderStore, PlainTicks, Store, TickSource, open_store
 from tickloom.sources.topics import Topics, open_topics
 from tickloom.streaming.runner import StreamRun
@@ -151,7 +152,8 @@ class Invocation:
         """The archive at `--archive`, or else the one in the store."""
         location = self.args.archive or self.args.store
         if _is_dump(location):
-            return PlainTicks(read_capture(self.spark, location, schemas.TICK))
+            with_day = schemas.record(schemas.TICK, **{BY_DAY.column: DateType()})
+            return PlainTicks(read_capture(self.spark, location, with_day))
         return self._open(location).log(catalog.ARCHIVE)
 
     def legacy_rows(self) -> DataFrame:

@@ -1,11 +1,9 @@
 """Epoch-millisecond arithmetic. Nothing here depends on the session's time zone."""
 
-import operator
 import re
 import time
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -27,7 +25,7 @@ LOOKBACK = 15 * MINUTE
 
 # September 2001. A smaller timestamp was almost certainly written in seconds.
 EARLIEST_PLAUSIBLE_MS = 10**12
-BEGINNING_OF_TIME = -(2**63)
+BEGINNING_OF_TIME, END_OF_TIME = -(2**63), 2**63 - 1
 
 _UNITS = {"ms": 1, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 
@@ -45,7 +43,8 @@ class Span(NamedTuple):
 
     def holds(self, moment: Column | str) -> Column:
         """Whether `moment` lies in the span; the comparison can be pushed down to a scan."""
-        return as_column(moment).between(self.first_ms, self.last_ms)
+        first, last = max(self.first_ms, BEGINNING_OF_TIME), min(self.last_ms, END_OF_TIME)
+        return as_column(moment).between(first, last) if first <= last else F.lit(False)
 
     def overlaps(self, other: "Span") -> bool:
         """Whether the two spans share a millisecond."""
@@ -53,8 +52,11 @@ class Span(NamedTuple):
 
 
 def inside_any(moment: Column | str, spans: Sequence[Span]) -> Column:
-    """Whether `moment` lies in one of `spans`."""
-    return reduce(operator.or_, (span.holds(moment) for span in spans), F.lit(False))
+    """Whether `moment` lies in one of `spans`. The condition stays shallow however many."""
+    if len(spans) < 2:
+        return spans[0].holds(moment) if spans else F.lit(False)
+    half = len(spans) // 2
+    return inside_any(moment, spans[:half]) | inside_any(moment, spans[half:])
 
 
 def now_ms() -> int:
@@ -84,9 +86,16 @@ def shifted(moment: Column | str, by_ms: int) -> Column:
 def floor_to(moment: Column | str, size_ms: Column | int) -> Column:
     """Start of the epoch-aligned period that holds `moment`, also before 1970.
 
-    It is null in the one period whose start is too low for a long.
+    The very first period starts at the lowest long.
     """
-    return F.try_subtract(moment, F.pmod(moment, F.lit(size_ms)))
+    start = F.try_subtract(moment, F.pmod(moment, F.lit(size_ms)))
+    return F.coalesce(start, F.when(as_column(moment).isNotNull(), BEGINNING_OF_TIME))
+
+
+def period_end(moment: str, size_ms: int) -> Column:
+    """The end of the period that holds `moment`. The very last one ends at the highest long."""
+    end = F.try_add(moment, size_ms - F.pmod(moment, F.lit(size_ms)))
+    return F.coalesce(end, F.when(F.isnotnull(moment), END_OF_TIME))
 
 
 def ceil_to(moment: Column | str, size_ms: int) -> Column:

@@ -20,9 +20,8 @@ from tickloom.operators.upkeep import (
 )
 from tickloom.operators.verdicts import accepted, rejected
 from tickloom.schemas import TICK_FIELDS, TICK_KEY
-from tickloom.scratch import materialize
+from tickloom.scratch import materialize, scratch_scope
 from tickloom.sources import catalog
-from tickloom.sources.layout import clustered_by_time
 from tickloom.sources.stores import FolderStore, Store, TickSource, replaced
 from tickloom.sources.topics import Topics
 
@@ -45,8 +44,7 @@ def write_deduped_archive(archive: TickSource, store: Store) -> DataFrame:
     """Write a new table with one row per asset and instant. Rows lacking either are set aside."""
     ticks = archive.read()
     store.table(catalog.KEYLESS_TICKS).replace(ticks.where(~has_tick_key()))
-    deduped = clustered_by_time(dedupe_ticks(ticks), "timestamp")
-    return replaced(store, catalog.DEDUPED_ARCHIVE, deduped)
+    return replaced(store, catalog.DEDUPED_ARCHIVE, dedupe_ticks(ticks))
 
 
 def write_asset_history(archive: TickSource, store: Store) -> DataFrame:
@@ -67,21 +65,26 @@ def merge_from_topics(messages: DataFrame, store: Store) -> DataFrame:
     Of several messages for one asset and instant the first to arrive wins. Existing rows are
     never changed, so a rerun inserts only what an interrupted run left out.
     """
-    judged = materialize(judge_messages(messages))
-    store.table(catalog.UNMERGED_MESSAGES).replace(rejected(judged))
-    ticks = accepted(judged)
-    earliest = first_per_key(ticks, TICK_KEY, ARRIVAL_ORDER)
-    return _insert_absent(earliest, store, within=ticks)
+    with scratch_scope() as keep:
+        judged = materialize(judge_messages(messages))
+        ticks = accepted(judged)
+        inserted = keep(_absent(first_per_key(ticks, TICK_KEY, ARRIVAL_ORDER), store, within=ticks))
+        store.table(catalog.UNMERGED_MESSAGES).replace(rejected(judged))
+    store.log(catalog.ARCHIVE).append(inserted)
+    return inserted
 
 
 def migrate_legacy(legacy: DataFrame, store: Store) -> tuple[DataFrame, MigrationCounts]:
     """Add the usable legacy rows that the archive lacks, and quarantine the unusable ones."""
     judged = judge_legacy_rows(legacy)
+    with scratch_scope() as keep:
+        distinct = materialize(convert_legacy_rows(accepted(judged)).groupBy(*TICK_FIELDS).count())
+        inserted = keep(_absent(distinct, store, within=distinct))
+        counts = distinct.agg(F.count("*"), F.zeroifnull(F.sum("count")))
+        distinct_count, usable_count = counts.first()
     quarantine = replaced(store, catalog.LEGACY_QUARANTINE, rejected(judged))
-    distinct = materialize(convert_legacy_rows(accepted(judged)).groupBy(*TICK_FIELDS).count())
-    inserted = _insert_absent(distinct, store, within=distinct)
+    store.log(catalog.ARCHIVE).append(inserted)
 
-    distinct_count, usable_count = distinct.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     inserted_count = inserted.count()
     return inserted, MigrationCounts(
         inserted=inserted_count,
@@ -91,14 +94,14 @@ def migrate_legacy(legacy: DataFrame, store: Store) -> tuple[DataFrame, Migratio
     )
 
 
-def _insert_absent(ticks: DataFrame, store: Store, within: DataFrame) -> DataFrame:
-    """Append the ticks that are new, reading only the archive's part in the times of `within`."""
+def _absent(ticks: DataFrame, store: Store, within: DataFrame) -> DataFrame:
+    """The ticks that are new, reading only the archive's part in the times of `within`.
+
+    Save them before they are appended, or a task that runs again would see its own inserts.
+    """
     archive = store.log(catalog.ARCHIVE)
-    absent = absent_from(ticks, archive.read_spans(covered_spans(within)))
-    # Fixed before the write, since a task that ran again later would see its own inserts.
-    inserted = materialize(absent.select(*TICK_FIELDS))
-    archive.append(inserted)
-    return inserted
+    archive.create()
+    return absent_from(ticks, archive.read_spans(covered_spans(within))).select(*TICK_FIELDS)
 
 
 def export_by_day(archive: TickSource, store: FolderStore) -> DataFrame:

@@ -1,21 +1,24 @@
 """Joins that hold up under skew: against a lookup table, and as of a point in time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tickloom.functions.times import QUARTER_HOUR, floor_to, periods_touched
 from tickloom.operators.sequences import up_to_here
 from tickloom.schemas import STRING
 from tickloom.scratch import materialize
+from tickloom.session import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-_BYTES_PER_FIELD = 16
+# What a row costs in a broadcast hash table, apart from its texts.
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 96, 16
 
 
 class Lookup:
-    """A fixed table of numbers and strings that many rows, or many batches, are joined to.
+    """A fixed table of numbers, strings and lists of numbers that many rows are joined to.
 
     It is computed once and measured. Within the limit it is broadcast. Beyond the limit the
     join is a salted shuffle, which spreads the rows of a dominant key over `salts` tasks.
@@ -27,8 +30,9 @@ class Lookup:
         keys: Sequence[str],
         broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
         salts: int = 32,
+        save: Callable[[DataFrame], DataFrame] = materialize,
     ):
-        self._table = materialize(table)
+        self._table = save(table)
         self._keys = list(keys)
         self._salts = salts
         self.is_broadcast = _size_in_bytes(self._table) <= broadcast_limit_bytes
@@ -45,8 +49,10 @@ class Lookup:
 
 def _size_in_bytes(table: DataFrame) -> int:
     texts = [field.name for field in table.schema if field.dataType == STRING]
-    fixed = F.lit(_BYTES_PER_FIELD * len(table.columns))
+    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
     row_size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    for name in (field.name for field in table.schema if isinstance(field.dataType, ArrayType)):
+        row_size += _BYTES_PER_FIELD * F.zeroifnull(F.array_size(name))
     return table.agg(F.sum(row_size)).first()[0] or 0
 
 
@@ -59,7 +65,7 @@ def spread_join(
     is copied only to the partitions that ask for it, so rare keys cost no copies. `rows` is
     read twice, the first time only for these columns.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -89,7 +95,7 @@ def asof_join(
     is_ask = F.col("_point").isNull()
     in_order = up_to_here(Window.partitionBy(*keys, "_slice").orderBy("_time", is_ask))
     latest = F.last("_point", ignorenulls=True).over(in_order)
-    is_recent = F.col("found.timestamp") >= F.col("_time") - tolerance_ms
+    is_recent = F.col("_time") - F.col("found.timestamp") <= tolerance_ms
     return (
         asks.unionByName(offers, allowMissingColumns=True)
         .withColumn("found", latest)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import first_label
 from tickloom.functions.numbers import parse_digits
-from tickloom.functions.times import DAY, Span, floor_to
+from tickloom.functions.times import DAY, Span, utc_day
+from tickloom.operators.sequences import time_slice
 from tickloom.operators.series import has_tick_key
 from tickloom.schemas import LEGACY_NAMES, TICK_FIELDS, TICK_KEY
 
-# A filter of more ranges than this costs more than it saves.
-_MAX_SPANS = 32
+# The ticks of one slice of time are dealt into this many parts, which are cleaned independently.
+_PARTS_PER_SLICE = 32
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -27,29 +28,35 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def dedupe_ticks(ticks: DataFrame) -> DataFrame:
     """One whole row per asset and instant, with the number of `copies` and distinct `versions`.
 
-    The highest price wins, then the highest value of the other columns in table order.
+    The highest price wins, then the highest value of the other columns in table order. This takes
+    one shuffle and one sort, and leaves the rows clustered by time, ready to be written.
     """
     others = [name for name in TICK_FIELDS if name not in (*TICK_KEY, "priceUsd")]
-    versions = ticks.where(has_tick_key()).groupBy(*TICK_FIELDS).count()
-    winners = versions.groupBy("timestamp", "id").agg(
-        F.max(F.struct("priceUsd", *others)).alias("winner"),
-        F.sum("count").alias("copies"),
-        F.count("*").alias("versions"),
+    part = {"slice": time_slice("timestamp"), "part": F.pmod(F.hash(*TICK_KEY), _PARTS_PER_SLICE)}
+    rising = Window.partitionBy(*part, *TICK_KEY).orderBy("priceUsd", *others)
+    counts = {"copies": F.row_number().over(rising), "versions": F.dense_rank().over(rising)}
+    return (
+        ticks.where(has_tick_key())
+        .withColumns(part)
+        .repartition(*part)
+        .withColumns({**counts, "is_winner": F.lead("timestamp").over(rising).isNull()})
+        .where("is_winner")
+        .select(*TICK_FIELDS, *(F.col(name).cast("long") for name in counts))
     )
-    return winners.select("*", "winner.*").select(*TICK_FIELDS, "copies", "versions")
 
 
 def covered_spans(rows: DataFrame, time: str = "timestamp") -> list[Span]:
-    """A few spans that together hold every time in `rows`, to narrow a scan with.
+    """Spans that hold every time in `rows` and touch no other day, to narrow a scan with.
 
-    There is one per day, so a stray timestamp does not pull in all the years in between.
+    There is one per run of days, so a stray timestamp does not pull in the years in between. Times
+    before and after the calendar count as one day each, which bounds the number of spans.
     """
-    bounds = (F.min(time), F.max(time))
-    days = rows.groupBy(floor_to(time, DAY).alias("day_ms")).agg(*bounds).drop("day_ms")
-    spans = days.dropna().take(_MAX_SPANS + 1)
-    if len(spans) > _MAX_SPANS:
-        spans = rows.agg(*bounds).collect()
-    return [Span(*span) for span in spans]
+    days = rows.groupBy(utc_day(time), F.col(time) < 0).agg(F.min(time), F.max(time))
+    spans: list[Span] = []
+    for day in sorted(Span(*row[2:]) for row in days.collect() if row[2] is not None):
+        follows = spans and day.first_ms // DAY - spans[-1].last_ms // DAY <= 1
+        spans.append(Span(spans.pop().first_ms, day.last_ms) if follows else day)
+    return spans
 
 
 def absent_from(ticks: DataFrame, archive: DataFrame) -> DataFrame:

@@ -6,67 +6,76 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import clamp
-from tickloom.functions.times import LATENESS, SECOND, WINDOW, floor_to, shifted
+from tickloom.functions.figures import merged_totals, tick_totals
+from tickloom.functions.times import (
+    BEGINNING_OF_TIME,
+    LATENESS,
+    SECOND,
+    WINDOW,
+    Span,
+    floor_to,
+    period_end,
+)
 
 TimeUnit = Literal["ms", "s"]
 
-# About 140,000 years. Spark's microsecond timestamps overflow at twice that, which would let
-# a single payload stamped in nanoseconds stop a stream.
-_EVENT_TIME_LIMIT_MS = 2**52
-
 
 def with_event_time(ticks: DataFrame, unit: TimeUnit = "ms") -> DataFrame:
-    """Read `timestamp` in `unit`, as `event_ms` and `event_time`. Ticks without one are dropped."""
+    """Read `timestamp` in `unit`, as `event_ms`. Ticks without one are dropped.
+
+    Event time stays a long. Spark's timestamps and watermarks cover only a part of its range, and
+    one payload stamped in nanoseconds is enough to leave that part.
+    """
     event_ms = F.try_multiply("timestamp", F.lit({"ms": 1, "s": SECOND}[unit]))
-    timed = ticks.withColumn("event_ms", event_ms).where(F.col("event_ms").isNotNull())
-    event_time = F.timestamp_millis(clamp("event_ms", _EVENT_TIME_LIMIT_MS))
-    return timed.withColumn("event_time", event_time)
+    return ticks.withColumn("event_ms", event_ms).where(F.col("event_ms").isNotNull())
 
 
-def with_lateness(ticks: DataFrame, lateness_ms: int = LATENESS) -> DataFrame:
-    """Let a stream close the windows that ended `lateness_ms` before its newest event."""
-    # A watermark starts at 1970, so anything earlier would be dropped even from the first batch.
-    epoch = F.timestamp_millis(F.lit(0))
-    from_epoch = ticks.withColumn("event_time", F.greatest("event_time", epoch))
-    return from_epoch.withWatermark("event_time", f"{lateness_ms} milliseconds")
+def tumbling_window(size_ms: int = WINDOW) -> Column:
+    """The grouping key `start_ms` of epoch-aligned windows."""
+    return floor_to("event_ms", size_ms).alias("start_ms")
 
 
-def tumbling_window(size_ms: int = WINDOW) -> list[Column]:
-    """Grouping keys for epoch-aligned windows: the one a watermark acts on, and `start_ms`."""
-    return [
-        F.window("event_time", f"{size_ms} milliseconds"),
-        floor_to("event_ms", size_ms).alias("start_ms"),
-    ]
+def window_totals(ticks: DataFrame, size_ms: int = WINDOW, by: Sequence[str] = ()) -> DataFrame:
+    """Per window `[start_ms, end_ms)`, figures that can be added up, and its newest time."""
+    totals = ticks.groupBy(*by, tumbling_window(size_ms)).agg(
+        *tick_totals(), F.max("event_ms").alias("last_ms")
+    )
+    return totals.withColumn("end_ms", period_end("start_ms", size_ms))
+
+
+def stats_of_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mean price, summed volume, highest price and tick count. The figures skip nulls."""
+    return totals.select(
+        *by,
+        "start_ms",
+        "end_ms",
+        F.try_divide("price_sum", "price_count").alias("avg_price_USD"),
+        F.col("total_volume").alias("total_volume_USD"),
+        F.col("max_price").alias("max_price_USD"),
+        "tick_count",
+    )
 
 
 def window_stats(ticks: DataFrame, size_ms: int = WINDOW, by: Sequence[str] = ()) -> DataFrame:
-    """Mean price, summed volume, highest price and tick count per window `[start_ms, end_ms)`.
+    """The statistics of every window that holds one of `ticks`, from `with_event_time`."""
+    return stats_of_totals(window_totals(ticks, size_ms, by), by)
 
-    `ticks` come from `with_event_time`. The figures skip nulls; the row stays if none is left.
-    """
-    watermarked, start = tumbling_window(size_ms)
-    figures = {
-        "avg_price_USD": F.avg("priceUsd"),
-        "total_volume_USD": F.sum("volumeUsd24Hr"),
-        "max_price_USD": F.max("priceUsd"),
-        "tick_count": F.count("*"),
-    }
-    keys = [watermarked, start] if ticks.isStreaming else [start]
-    stats = ticks.groupBy(*by, *keys).agg(*(value.alias(name) for name, value in figures.items()))
-    end = shifted("start_ms", size_ms).alias("end_ms")
-    return stats.select(*by, "start_ms", end, *figures)
-
-
-def session_stats(
-    ticks: DataFrame, gap_ms: int = WINDOW, by: Sequence[str] = ("topic",)
+
+def beyond_lateness(known: DataFrame, lateness_ms: int = LATENESS) -> Column:
+    """Whether a window ended `lateness_ms` or more before the newest event of the `known` ones."""
+    newest_ms = known.agg(F.max("last_ms")).first()[0]
+    if newest_ms is None:
+        return F.lit(False)
+    return Span(BEGINNING_OF_TIME, newest_ms - lateness_ms).holds("end_ms")
+
+
+def with_lateness(
+    known: DataFrame, arrivals: DataFrame, lateness_ms: int = LATENESS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Price statistics per stretch of ticks that holds no pause longer than `gap_ms`."""
-    sessions = ticks.groupBy(*by, F.session_window("event_time", f"{gap_ms} milliseconds")).agg(
-        F.min("event_ms").alias("first_ms"),
-        F.max("event_ms").alias("last_ms"),
-        F.count("*").alias("tick_count"),
-        F.avg("priceUsd").alias("avg_price_USD"),
-        F.max("priceUsd").alias("max_price_USD"),
+    """The `known` window totals plus the `arrivals` that are in time, marked as `is_changed`."""
+    in_time = arrivals.where(~beyond_lateness(known, lateness_ms))
+    both = known.withColumn("is_changed", F.lit(False)).unionByName(
+        in_time.withColumn("is_changed", F.lit(True))
     )
-    return sessions.drop("session_window")
+    newest = [F.max(name).alias(name) for name in ("last_ms", "is_changed")]
+    return both.groupBy(*by, "start_ms", "end_ms").agg(*merged_totals(), *newest)

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.plans.dataset import HANDOVER_MS, RESTART_MS, Workspace, archived_ticks
+from tickloom.plans.dataset import (
+    HANDOVER_MS,
+    RESTART_MS,
+    Workspace,
+    archive_source,
+    archived_ticks,
+)
 from tickloom.schemas import WHOLE_TOPIC
 from tickloom.sources import catalog
 from tickloom.sources.captures import read_table, stream_table
 from tickloom.sources.stores import FolderStore
-from tickloom.streaming import alerts, archiving, statistics, upserts
+from tickloom.streaming import alerts, archiving, sessions, statistics, upserts
 
 
 def live_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +47,7 @@ def upsert_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's stretches of uninterrupted collection, with their price statistics."""
-    store = _drain(statistics.start_sessions, _tick_stream(spark, data_dir))
-    return store.table(catalog.FEED_SESSIONS).read()
+    return sessions.feed_sessions(_drain(sessions.start_sessions, _tick_stream(spark, data_dir)))
 
 
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +106,7 @@ def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_range_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live prices outside their asset's range of the previous day."""
-    messages, archive = _tick_stream(spark, data_dir), archived_ticks(spark, data_dir)
+    messages, archive = _tick_stream(spark, data_dir), archive_source(spark, data_dir)
     store = _drain(alerts.start_range_breakouts, messages, archive=archive)
     return store.log(catalog.RANGE_BREAKOUTS).read()
 

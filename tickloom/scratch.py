@@ -8,6 +8,7 @@ from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import is_single_machine
 from tickloom.sources.paths import SharedPath
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise ValueError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share.")
     return tempfile.gettempdir()
 

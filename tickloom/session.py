@@ -24,6 +24,16 @@ def build_session(app_name: str) -> SparkSession:
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle is meant to have. Unlike the cores, this is steady over a run."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def where_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of `settings` for which nobody has chosen a value in this session."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

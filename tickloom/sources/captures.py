@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.functions.json_values import json_kind
+from tickloom.operators.sequences import with_running_sum
 from tickloom.sources.paths import SharedPath
 
 FileFormat = Literal["parquet", "json"]
@@ -33,8 +34,9 @@ DATASET_SCHEMAS = {
 def read_capture(
     spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = "parquet"
 ) -> DataFrame:
-    """The rows of a file or folder."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).load(path, file_format)
+    """The rows of a file or folder. Subfolders named `column=value` supply that column."""
+    reader = spark.read.schema(schema).options(**_lookup_options(spark, path))
+    return reader.load(path, file_format).select(schema.names)
 
 
 def stream_capture(
@@ -45,14 +47,19 @@ def stream_capture(
     file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """The rows of a file or folder as a stream, including files that appear later."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(**_lookup_options(spark, path))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if SharedPath(spark, path).is_file():
         # A file stream refuses a plain file, but accepts a pattern that matches only that file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.load(path, file_format)
+    return reader.load(path, file_format).select(schema.names)
+
+
+def _lookup_options(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Spark either discovers partitions or descends into plain subfolders, but not both."""
+    return {"recursiveFileLookup": not SharedPath(spark, path).names_after("*=")}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,10 +73,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def json_lines_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Every non-empty line of the JSON-lines files at `path`, with the kind of value it holds."""
-    lines = spark.read.text(path).where(F.col("value") != "")
-    return lines.select(
+    """Every non-empty line of the JSON-lines files at `path`, with its number and kind of value.
+
+    Large files are numbered in parallel, in the blocks that Spark reads them in.
+    """
+    lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
-        json_kind(F.try_validate_utf8("value")).alias("kind"),
     )
+    numbered = with_running_sum(lines, ["file"], F.col("block"), ["serial"], {"line_no": F.lit(1)})
+    kind = json_kind(F.try_validate_utf8("line_text")).alias("kind")
+    return numbered.where(F.col("line_text") != "").select("file", "line_no", "line_text", kind)

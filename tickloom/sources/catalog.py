@@ -31,8 +31,8 @@ _TOPIC_WINDOW = record(record(topic=STRING), _WINDOW)
 _ALERT = record(message_id=LONG, id=STRING, timestamp=LONG, price=DOUBLE)
 
 # Ticks.
-ARCHIVE = TableSpec("crypto_assets", TICK, time="timestamp")
-LEGACY_ARCHIVE = TableSpec("legacy_assets", LEGACY_TICK)
+ARCHIVE = TableSpec("crypto_assets", TICK, time="timestamp", is_source=True)
+LEGACY_ARCHIVE = TableSpec("legacy_assets", LEGACY_TICK, is_source=True)
 DEDUPED_ARCHIVE = TableSpec(
     "deduped_assets", record(TICK, copies=LONG, versions=LONG), time="timestamp"
 )
@@ -68,6 +68,9 @@ ASSET_HISTORY = TableSpec(
 
 # Tables that streams keep current.
 LIVE_WINDOWS = TableSpec("live_windows", _TOPIC_WINDOW)
+OPEN_WINDOWS = TableSpec(
+    "open_windows", record(record(topic=STRING, start_ms=LONG, end_ms=LONG, last_ms=LONG), TOTALS)
+)
 CLOSED_WINDOWS = TableSpec("closed_windows", _TOPIC_WINDOW, time="start_ms")
 CURRENT_WINDOWS = TableSpec(
     "current_windows", _TOPIC_WINDOW, keys=("topic", "start_ms"), time="start_ms", period=BY_HOUR
@@ -77,7 +80,9 @@ FEED_SESSIONS = TableSpec(
     record(
         record(topic=STRING, first_ms=LONG, last_ms=LONG),
         pick(_WINDOW, ["tick_count", "avg_price_USD", "max_price_USD"]),
+        pick(TOTALS, ["price_sum", "price_count"]),
     ),
+    time="last_ms",
 )
 DELIVERY_DELAYS = TableSpec(
     "delivery_delays",
@@ -133,6 +138,7 @@ ENTRY_REJECTS = TableSpec(
     record(response_id=LONG, entry_no=INT, content=STRING, reason=STRING, bad_field=STRING),
 )
 TICKER_FAILURES = TableSpec("failed_ticker_responses", record(LIST_RESPONSE, reason=STRING))
+LIVE_TICKER_FAILURES = TableSpec("failed_live_ticker_responses", TICKER_FAILURES.schema)
 REPLY_FAILURES = TableSpec("failed_replies", RELAY_REPLY)
 MESSAGE_REJECTS = TableSpec("rejected_messages", record(MESSAGE, reason=STRING))
 UNMERGED_MESSAGES = TableSpec("unmerged_messages", MESSAGE_REJECTS.schema)

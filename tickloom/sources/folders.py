@@ -4,7 +4,7 @@ Writing never shuffles: each task leaves one file per period that it has rows of
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.expressions import no_rows
 from tickloom.functions.times import Span, inside_any
 from tickloom.schemas import STRING, record
-from tickloom.scratch import cached, materialize
+from tickloom.scratch import cached, materialize, scratch_scope
 from tickloom.sources.layout import TableSpec
 from tickloom.sources.paths import SharedPath
 from tickloom.sources.redo import RedoLog
@@ -30,11 +30,11 @@ class _Folder:
         self.path = store / spec.name
         self.redo_folder = store / "_redo" / spec.name
         self._split = [spec.period.column] if spec.time else []
-        self._stored_schema = spec.schema
+        self.stored_schema = spec.schema
 
     def read(self) -> DataFrame:
-        """All rows; none if the table has not been written yet."""
-        return self._scan([self.path] if self.path.exists() else []).select(self.spec.schema.names)
+        """All rows; none if a table that is no source has not been written yet."""
+        return self._scan([self.path] if self._is_written() else []).select(self.spec.schema.names)
 
     def read_spans(self, spans: Sequence[Span]) -> DataFrame:
         """The rows inside any of `spans`. Subfolders of other periods are not even listed."""
@@ -48,14 +48,20 @@ class _Folder:
         """The periods that `rows` fall in, with their row counts: one entry per subfolder."""
         return dict(self._counts(rows).collect())
 
+    def _is_written(self) -> bool:
+        exists = self.path.exists()
+        if self.spec.is_source and not exists:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        return exists
+
     def _counts(self, rows: DataFrame, *keys: str) -> DataFrame:
         period = self.spec.period.value_of(self.spec.time).alias("period")
         return rows.groupBy(period, *keys).count().withColumn("period", _folder_name("period"))
 
     def _scan(self, folders: Sequence[SharedPath]) -> DataFrame:
         if not folders:
-            return no_rows(self.spark, self._stored_schema)
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", str(self.path))
+            return no_rows(self.spark, self.stored_schema)
+        reader = self.spark.read.schema(self.stored_schema).option("basePath", str(self.path))
         return reader.parquet(*map(str, folders))
 
     def _scan_spans(self, spans: Sequence[Span]) -> DataFrame:
@@ -76,7 +82,7 @@ class _Folder:
         return {period: self.spec.period.span_of(period) for period in dated}
 
     def _stored_periods(self) -> list[str]:
-        return self.path.names_after(f"{self.spec.period.column}=")
+        return self.path.names_after(f"{self.spec.period.column}=") if self._is_written() else []
 
     def _period_folder(self, period: str) -> SharedPath:
         return self.path / f"{self.spec.period.column}={period}"
@@ -103,7 +109,12 @@ class FolderTable(_Folder):
     """A table whose rows get replaced: as a whole, by period or by key."""
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
+        """Make `rows` the whole table. The old rows stay until the new ones are computed."""
+        with scratch_scope():
+            self.overwrite(materialize(rows) if self.path.exists() else rows)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Like `replace`, for rows that are already saved somewhere else."""
         self._write(rows, "static")
 
     def fill_once(self, rows: DataFrame) -> None:
@@ -122,11 +133,13 @@ class FolderTable(_Folder):
         if any(edge % self.spec.period.length_ms for edge in (span.first_ms, span.last_ms + 1)):
             raise ValueError(f"{span} does not consist of whole periods of {self.spec.name}.")
         stale = self._periods_overlapping([span])
-        if stale:
-            rows = materialize(rows)
-            stale -= set(self.count_by_period(rows))
+        with scratch_scope():
+            self.rewrite_periods(stale, materialize(rows) if stale else rows)
+
+    def rewrite_periods(self, periods: Collection[str], rows: DataFrame) -> None:
+        """Like `replace_periods`, and empty those of `periods` that get no row."""
         self.replace_periods(rows)
-        for period in stale:
+        for period in set(periods) - set(self.count_by_period(rows) if periods else ()):
             nothing = no_rows(self.spark, self.spec.schema)
             _overwriter(nothing, [], "static").parquet(str(self._period_folder(period)))
 
@@ -157,7 +170,11 @@ class FolderLog(_Folder):
 
     def __init__(self, store: SharedPath, spec: TableSpec):
         super().__init__(store, spec)
-        self._stored_schema = record(spec.schema, **{_LOAD: STRING})
+        self.stored_schema = record(spec.schema, **{_LOAD: STRING})
+
+    def create(self) -> None:
+        """Make the table exist, with no rows if it is new."""
+        self.path.make_folder()
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add `rows` as one load.
@@ -181,7 +198,7 @@ class FolderLog(_Folder):
 
     def read_loads(self, periods: Iterable[str]) -> DataFrame:
         """Like `read_periods`, with each row's `load_id`."""
-        return self._scan_periods(periods).select(self._stored_schema.names)
+        return self._scan_periods(periods).select(self.stored_schema.names)
 
     def loads_of(self, loaded: DataFrame) -> DataFrame:
         """Each `period` and `load_id` that rows from `read_loads` came from."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tickloom.functions.expressions import no_rows
 from tickloom.functions.times import DAY, EARLIEST_PLAUSIBLE_MS, Span, inside_any, now_ms
+from tickloom.scratch import materialize, scratch_scope
 from tickloom.sources.layout import TableSpec
 
 
@@ -46,22 +47,31 @@ class JdbcTable:
         rows = self._scan(Span.around(plausible) if plausible else None)
         return rows.where(inside_any(self.spec.time, spans))
 
+    def create(self) -> None:
+        """Make the table exist, with no rows if it is new."""
+        self._write(no_rows(self.spark, self.spec.schema), "ignore")
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add `rows`, creating the table on the first write.
 
         Each task commits on its own and `load_id` is not recorded, so delivery is at least
         once: a task or batch that is retried after its commit inserts its rows again.
         """
-        self._write(no_rows(self.spark, self.spec.schema), "ignore")
-        self._write(rows, "append")
+        self.create()
+        # Spark would meet the limit on connections by narrowing the whole stage, decoding
+        # included. After a shuffle only the inserts run in so few tasks.
+        connections = int(self.database.spark_options()["numPartitions"])
+        self._write(rows.select(self.spec.schema.names).repartition(connections), "append")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._write(no_rows(self.spark, self.spec.schema), "overwrite")
-        self._write(rows, "append")
+        """Make `rows` the whole table. The old rows stay until the new ones are computed."""
+        with scratch_scope():
+            computed = materialize(rows.select(self.spec.schema.names))
+            self._write(no_rows(self.spark, self.spec.schema), "overwrite")
+            self._write(computed, "append")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.select(self.spec.schema.names).write.format("jdbc").mode(mode)
+        writer = rows.write.format("jdbc").mode(mode)
         writer.options(**self.database.spark_options(), dbtable=self.spec.name).save()
 
     def _reader(self) -> DataFrameReader:

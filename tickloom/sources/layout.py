@@ -36,13 +36,18 @@ BY_HOUR = Period(
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table. With a `time` column, folders and database scans are split along it."""
+    """A stored table. With a `time` column, folders and database scans are split along it.
+
+    Other tables are derived from one that `is_source`. Reading it where it does not exist is an
+    error, since a mistyped path would otherwise empty them.
+    """
 
     name: str
     schema: StructType
     keys: tuple[str, ...] = ()
     time: str | None = None
     period: Period = BY_DAY
+    is_source: bool = False
 
 
 def clustered_by_time(rows: DataFrame, time: str) -> DataFrame:

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions.times import Span, inside_any
+from tickloom.functions.times import DAY, Span, inside_any
 from tickloom.sources.folders import FolderLog, FolderTable
 from tickloom.sources.jdbc import Database, JdbcTable
-from tickloom.sources.layout import TableSpec
+from tickloom.sources.layout import BY_DAY, TableSpec
 from tickloom.sources.paths import SharedPath
 
 
@@ -31,11 +32,16 @@ class PlainTicks:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.ticks
+        return self.ticks.drop(BY_DAY.column)
 
     def read_spans(self, spans: Sequence[Span]) -> DataFrame:
-        """The rows inside any of `spans`."""
-        return self.ticks.where(inside_any("timestamp", spans))
+        """The rows inside any of `spans`. Of a dump that is split by day, other days are skipped."""
+        ticks = self.ticks
+        if BY_DAY.column in ticks.columns:
+            day = F.unix_date(BY_DAY.column)
+            day_numbers = [Span(span.first_ms // DAY, span.last_ms // DAY) for span in spans]
+            ticks = ticks.where(day.isNull() | inside_any(day, day_numbers)).drop(BY_DAY.column)
+        return ticks.where(inside_any("timestamp", spans))
 
 
 @dataclass(frozen=True)

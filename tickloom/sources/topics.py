@@ -39,8 +39,9 @@ class FolderTopics:
         if not path.exists():
             # A consumer may start before the first message is published.
             path.make_folder()
-        messages = stream_capture(self.spark, str(path), MESSAGE, self._files_per_batch)
-        return _only(messages, names)
+        stored = self._log.stored_schema
+        messages = stream_capture(self.spark, str(path), stored, self._files_per_batch)
+        return _only(messages.select(MESSAGE.names), names)
 
     def read(self, names: Sequence[str] = ()) -> DataFrame:
         """What the named topics, or all, hold now."""

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.expressions import first_label, reversed_order
-from tickloom.functions.times import BEGINNING_OF_TIME, DAY, floor_to, shifted
+from tickloom.functions.times import BEGINNING_OF_TIME, DAY, Span, floor_to, period_end
 from tickloom.operators.joins import Lookup
 from tickloom.operators.messages import ARRIVAL_ORDER, identified_ticks
 from tickloom.operators.sequences import with_even_slices, with_max_before
 from tickloom.operators.series import priced_ticks
-from tickloom.operators.upkeep import first_per_key
-from tickloom.scratch import cached
+from tickloom.operators.upkeep import covered_spans, first_per_key
+from tickloom.scratch import Generations, cached
 from tickloom.sources import catalog
 from tickloom.sources.redo import RedoLog
-from tickloom.sources.stores import FolderStore
+from tickloom.sources.stores import FolderStore, TickSource
 from tickloom.streaming.runner import StreamRun
 
 JUMP_THRESHOLD = 0.05
@@ -63,7 +63,7 @@ def start_jump_alerts(
     def store_outcome(outcome: DataFrame, load_id: str) -> None:
         is_alert = F.col("ratio").isNotNull()
         alerts.append(outcome.where(is_alert), load_id)
-        last_prices.replace(outcome.where(~is_alert))
+        last_prices.overwrite(outcome.where(~is_alert))
 
     def outcome_of(prices: DataFrame) -> DataFrame:
         newest = first_per_key(prices, ["id"], [F.desc("timestamp"), *ARRIVAL_ORDER])
@@ -86,22 +86,43 @@ def start_jump_alerts(
 
 
 def start_range_breakouts(
-    messages: DataFrame, store: FolderStore, run: StreamRun, archive: DataFrame
+    messages: DataFrame, store: FolderStore, run: StreamRun, archive: TickSource
 ) -> StreamingQuery:
     """Append the ticks that lie outside their asset's price range of the UTC day before.
 
-    The ranges are taken from `archive` once, at the start; restart the stream to renew them.
+    The ranges are read from `archive` anew whenever a batch brings a day that they do not cover.
     """
-    next_day = shifted(floor_to("timestamp", DAY), DAY).alias("day_ms")
+    alerts, versions = store.log(catalog.RANGE_BREAKOUTS), Generations()
+    known_days: set[Span] = set()
+    ranges: Lookup | None = None
+
+    def compare(batch: DataFrame, load_id: str) -> None:
+        nonlocal known_days, ranges
+        with cached(batch) as prices:
+            days = set(map(_days_before, covered_spans(prices)))
+            if ranges is None or not days <= known_days:
+                known_days, table = days, _next_day_ranges(archive.read_spans(sorted(days)))
+                ranges = Lookup(table, ["id", "day_ms"], save=versions.advance)
+            alerts.append(_breakouts(prices, ranges), load_id)
+
+    return run.start(live_prices(messages), compare)
+
+
+def _days_before(span: Span) -> Span:
+    return Span(span.first_ms // DAY * DAY - DAY, span.last_ms // DAY * DAY - 1)
+
+
+def _next_day_ranges(ticks: DataFrame) -> DataFrame:
     bounds = (F.min("priceUsd").alias("low"), F.max("priceUsd").alias("high"))
-    ranges = Lookup(priced_ticks(archive).groupBy("id", next_day).agg(*bounds), ["id", "day_ms"])
+    next_day = period_end("timestamp", DAY).alias("day_ms")
+    return priced_ticks(ticks).groupBy("id", next_day).agg(*bounds)
+
 
-    prices = live_prices(messages).withColumn("day_ms", floor_to("timestamp", DAY))
+def _breakouts(prices: DataFrame, ranges: Lookup) -> DataFrame:
     above, below = F.col("price") > F.col("high"), F.col("price") < F.col("low")
-    breakouts = (
-        ranges.join(prices, spread_by="message_id")
+    return (
+        ranges.join(prices.withColumn("day_ms", floor_to("timestamp", DAY)), "message_id")
         .where(above | below)
         .withColumn("side", first_label({"above": above, "below": below}))
         .withColumn("broken_bound", F.when(above, F.col("high")).otherwise(F.col("low")))
     )
-    return run.start(breakouts, store.log(catalog.RANGE_BREAKOUTS).append)

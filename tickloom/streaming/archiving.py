@@ -11,6 +11,7 @@ from tickloom.operators.verdicts import accepted, rejected
 from tickloom.schemas import TICK_FIELDS
 from tickloom.scratch import cached
 from tickloom.sources import catalog
+from tickloom.sources.layout import TableSpec
 from tickloom.sources.stores import FolderStore, Store
 from tickloom.streaming.runner import StreamRun
 
@@ -23,12 +24,21 @@ def on_watched_topics(messages: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def start_archive(messages: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
     """Append one archive row per message. Nothing is dropped, not even an unreadable message."""
-    return run.start(decode_ticks(messages), store.log(catalog.ARCHIVE).append)
+    return _start_appending(decode_ticks(messages), store, catalog.ARCHIVE, run)
 
 
 def start_legacy_archive(messages: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
     """Append one row per message to the legacy archive, a table apart from the current one."""
-    return run.start(decode_legacy_ticks(messages), store.log(catalog.LEGACY_ARCHIVE).append)
+    return _start_appending(decode_legacy_ticks(messages), store, catalog.LEGACY_ARCHIVE, run)
+
+
+def _start_appending(
+    ticks: DataFrame, store: Store, spec: TableSpec, run: StreamRun
+) -> StreamingQuery:
+    """The table is made at once, so that readers can tell an empty archive from a wrong path."""
+    table = store.log(spec)
+    table.create()
+    return run.start(ticks, table.append)
 
 
 def start_dedupe(messages: DataFrame, store: FolderStore, run: StreamRun) -> StreamingQuery:

@@ -1,9 +1,9 @@
-"""Streams that turn captured responses into topic messages."""
+"""Streams that turn captured responses into topic messages or ticker lines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.asset_lists import fan_out_views, judge_leaders
+from tickloom.operators.asset_lists import fan_out_views, judge_leaders, leader_ticker, ticker_line
 from tickloom.operators.joins import Lookup
 from tickloom.operators.responses import judge_responses, route_by_asset, watched_assets
 from tickloom.operators.verdicts import accepted, rejected
@@ -39,3 +39,16 @@ def start_fan_out(
             store.log(catalog.LIST_REJECTS).append(rejected(judged), load_id)
 
     return run.start(judge_leaders(responses), publish)
+
+
+def start_ticker(responses: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
+    """Print each list's ticker lines in order of capture, and store the responses without any."""
+
+    def show(judged: DataFrame, load_id: str) -> None:
+        with cached(judged):
+            store.log(catalog.LIVE_TICKER_FAILURES).append(rejected(judged), load_id)
+            lines = accepted(judged).sort("fetched_ms", "response_id").select(ticker_line())
+            for (line,) in lines.toLocalIterator():
+                print(line)
+
+    return run.start(leader_ticker(responses), show)

@@ -1,13 +1,14 @@
 """How streams are started: checkpoint, trigger, output mode and sink."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.session import session_settings, where_unset
+from tickloom.scratch import scratch_scope
+from tickloom.session import is_single_machine, session_settings, where_unset
 
 OutputMode = Literal["append", "update", "complete"]
 
@@ -33,43 +34,42 @@ class StreamRun:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
     def start(
-        self,
-        stream: DataFrame,
-        write: BatchWriter,
-        mode: OutputMode = "append",
-        settings: Mapping[str, str] | None = None,
+        self, stream: DataFrame, write: BatchWriter, mode: OutputMode = "append"
     ) -> StreamingQuery:
-        """Hand each micro-batch to `write`. `settings` apply to this stream alone."""
+        """Hand each micro-batch to `write`. What it materializes is removed after the batch."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             # The query id lives in the checkpoint. A stream started from a new checkpoint
             # counts from zero again, and must not be mistaken for a repeat of the old one.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            write(batch, f"{query_id}-{batch_id}")
+            with scratch_scope():
+                write(batch, f"{query_id}-{batch_id}")
 
         writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode)
-        return self._launch(stream, writer, settings or {})
-
-    def start_console(self, stream: DataFrame, mode: OutputMode) -> StreamingQuery:
-        """Print each micro-batch whole, cells untruncated. Meant for watching a few topics."""
-        writer = stream.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
-        return self._launch(stream, writer.outputMode(mode), {})
-
-    def _launch(
-        self, stream: DataFrame, writer: DataStreamWriter, settings: Mapping[str, str]
-    ) -> StreamingQuery:
-        spark = stream.sparkSession
         if self.every_ms is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.every_ms} milliseconds")
-        # State partitions are never coalesced and each commits files in every batch, so unless
-        # their number has been chosen there is one per core. A stream copies settings at start.
-        per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with session_settings(spark, {**where_unset(spark, per_core), **settings}):
+        # A stream copies the session's settings when it starts.
+        with session_settings(stream.sparkSession, state_settings(stream.sparkSession)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, one state partition per core unless their number has been chosen.
+
+    State partitions are never coalesced and each commits files in every batch. A cluster keeps
+    Spark's default: it may start with few executors, and the checkpoint fixes the number for good.
+    """
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return where_unset(spark, per_core) if is_single_machine(spark) else {}
+
+
+def to_console(rows: DataFrame, load_id: str) -> None:
+    """Print a micro-batch whole, cells untruncated. Meant for watching a few topics."""
+    rows.show(_ALL_ROWS, truncate=False)
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for streams that end by themselves. If one fails, none is left running."""
     try:

@@ -21,16 +21,21 @@ from tickloom.operators.messages import decode_window_ticks
 from tickloom.operators.upkeep import first_per_key
 from tickloom.operators.windows import (
     TimeUnit,
-    session_stats,
+    beyond_lateness,
+    stats_of_totals,
     window_stats,
+    window_totals,
     with_event_time,
     with_lateness,
 )
+from tickloom.schemas import BOOLEAN, record
 from tickloom.sources import catalog
 from tickloom.sources.folders import FolderTable
+from tickloom.sources.redo import RedoLog
 from tickloom.sources.stores import FolderStore, Store
-from tickloom.streaming.runner import BatchWriter, StreamRun
+from tickloom.streaming.runner import BatchWriter, OutputMode, StreamRun
 
+_BY_TOPIC = ("topic",)
 _DELAY_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 # The sketch misses a quantile's rank by at most one part in this many.
 _DELAY_ACCURACY = 2000
@@ -44,10 +49,30 @@ class Windowing:
     lateness_ms: int = LATENESS
     unit: TimeUnit = "ms"
 
-    def stats(self, messages: DataFrame) -> DataFrame:
-        """The price statistics of `messages` per topic and window."""
+    def start(
+        self, messages: DataFrame, run: StreamRun, mode: OutputMode, write: BatchWriter
+    ) -> StreamingQuery:
+        """After each batch, `write` the statistics of all, the changed or the closed windows."""
         ticks = with_event_time(decode_window_ticks(messages), self.unit)
-        return window_stats(with_lateness(ticks, self.lateness_ms), self.size_ms, by=["topic"])
+        if mode == "complete":
+            return run.start(window_stats(ticks, self.size_ms, _BY_TOPIC), write, mode)
+
+        # The open windows are a table in the checkpoint. The newest event is always in one of
+        # them, so they carry the lateness limit over a restart as well.
+        state = FolderStore(ticks.sparkSession, run.checkpoint).table(catalog.OPEN_WINDOWS)
+
+        def emit(windows: DataFrame, load_id: str) -> None:
+            is_closed = beyond_lateness(windows, self.lateness_ms)
+            due = windows.where(is_closed if mode == "append" else F.col("is_changed"))
+            write(stats_of_totals(due, _BY_TOPIC), load_id)
+            state.overwrite(windows.where(~is_closed))
+
+        def advanced(batch: DataFrame) -> DataFrame:
+            arrivals = window_totals(batch, self.size_ms, _BY_TOPIC)
+            return with_lateness(state.read(), arrivals, self.lateness_ms, _BY_TOPIC)
+
+        log = RedoLog(state.redo_folder, record(state.spec.schema, is_changed=BOOLEAN), emit)
+        return run.start(ticks, lambda rows, load_id: log.commit(load_id, partial(advanced, rows)))
 
 
 STANDARD_WINDOWS = Windowing()
@@ -58,14 +83,14 @@ def start_live_windows(
 ) -> StreamingQuery:
     """Replace a table with all windows after each batch."""
     table = store.table(catalog.LIVE_WINDOWS)
-    return run.start(windows.stats(messages), lambda rows, _: table.replace(rows), "complete")
+    return windows.start(messages, run, "complete", lambda rows, _: table.replace(rows))
 
 
 def start_closed_windows(
     messages: DataFrame, store: Store, run: StreamRun, windows: Windowing = STANDARD_WINDOWS
 ) -> StreamingQuery:
     """Append each window once it has closed. Ticks for a closed window are dropped."""
-    return run.start(windows.stats(messages), store.log(catalog.CLOSED_WINDOWS).append, "append")
+    return windows.start(messages, run, "append", store.log(catalog.CLOSED_WINDOWS).append)
 
 
 def start_current_windows(
@@ -73,19 +98,7 @@ def start_current_windows(
 ) -> StreamingQuery:
     """Upsert the windows that each batch changed. Ticks for a closed window are dropped."""
     upsert = _upsert_fullest(store.table(catalog.CURRENT_WINDOWS), "tick_count")
-    return run.start(windows.stats(messages), upsert, "update")
-
-
-def start_sessions(
-    messages: DataFrame, store: Store, run: StreamRun, gap_ms: int = WINDOW
-) -> StreamingQuery:
-    """Keep a table of each topic's collection sessions. A late tick may join two into one."""
-    sessions = session_stats(with_event_time(decode_window_ticks(messages, ["priceUsd"])), gap_ms)
-    table = store.table(catalog.FEED_SESSIONS)
-    # Sessions are shuffled by topic alone. With this setting a busy topic sends its partial
-    # sessions to that one task, rather than all its ticks.
-    pre_merge = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return run.start(sessions, lambda rows, _: table.replace(rows), "complete", pre_merge)
+    return windows.start(messages, run, "update", upsert)
 
 
 def start_delivery_delays(
