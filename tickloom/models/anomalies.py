@@ -6,42 +6,41 @@ from pyspark.sql import functions as F
 from tickloom.functions.expressions import first_label
 from tickloom.functions.numbers import finite_or_null
 from tickloom.functions.times import HOUR, floor_to
-from tickloom.operators.series import has_tick_key
-from tickloom.scratch import materialize
+from tickloom.operators.joins import Lookup
+from tickloom.scratch import materialize, scratch_scope
 
 _FIGURES = ("priceUsd", "volumeUsd24Hr", "supply", "marketCapUsd")
+# What a tick is compared with, nearest first. The whole market comes after these.
+_PEER_GROUPS = {"hour": ["id", "hour_ms"], "asset": ["id"]}
+# Among fewer instants than this, a stray tick would shape its own norm.
+_MIN_INSTANTS = 5
 _QUARTILE_ACCURACY = 200
 # No figure is held to a tighter band than this relative gap, not even a supply that never moves.
 _MIN_SPREAD = 0.005
+_WIDEST_GAP = 2.0
 
 
 def anomaly_scores(ticks: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Score every tick by how far its figures lie from what is normal for its asset and hour.
+    """Score every row by how far its figures lie from what is normal for it.
 
-    Normal is the median of each figure, and the unit of distance is its interquartile range,
-    or the range typical of the whole market where that is wider. A fifth distance is the gap
-    between the market capitalisation and price times supply. The score is the Euclidean length
-    of the five, and `main_cause` names the largest. A missing figure adds nothing.
+    Normal is each figure's median in the asset's hour. Where that hour is thin or the tick has no
+    time, the asset's whole history stands in, and after that the market. The unit of distance is
+    the same group's interquartile range, or that of a typical hour if it is wider. An impossible
+    value is as far off as any can be. A fifth distance is the gap between the market capitalisation
+    and price times supply. The score is the Euclidean length of the five, and `main_cause` names
+    the largest. A missing figure adds nothing.
     """
-    figures = ticks.where(has_tick_key()).select(
+    figures = ticks.select(
         "id",
         "timestamp",
         floor_to("timestamp", HOUR).alias("hour_ms"),
+        F.xxhash64("timestamp", *_FIGURES).alias("lot"),
         *(finite_or_null(name).alias(name) for name in _FIGURES),
     )
-    normal = materialize(_normal_figures(figures))
-    market = normal.agg(
-        *(F.percentile_approx(f"spread_{name}", 0.5).alias(name) for name in _FIGURES)
-    ).first()
-
-    distances = {
-        name: _relative_gap(F.col(name), F.col(f"median_{name}"))
-        / F.greatest(f"spread_{name}", F.lit(max(market[name] or 0.0, _MIN_SPREAD)))
-        for name in _FIGURES
-    }
+    distances = {name: _distance(name) for name in _FIGURES}
     implied_cap = finite_or_null(F.col("priceUsd") * F.col("supply"))
     distances["implied_cap"] = _relative_gap(F.col("marketCapUsd"), implied_cap) / _MIN_SPREAD
-    measured = figures.join(normal, ["id", "hour_ms"]).withColumns(
+    measured = _with_norms(figures).withColumns(
         {f"distance_{name}": F.zeroifnull(distance) for name, distance in distances.items()}
     )
 
@@ -59,15 +58,57 @@ def anomaly_scores(ticks: DataFrame, threshold: float = 10.0) -> DataFrame:
     )
 
 
-def _normal_figures(figures: DataFrame) -> DataFrame:
-    statistics = []
+def _distance(name: str) -> Column:
+    value = F.col(name)
+    is_impossible = value <= 0 if name == "priceUsd" else value < 0
+    from_normal = _relative_gap(value, F.col(f"median_{name}")) / F.col(f"spread_{name}")
+    return F.when(is_impossible, _WIDEST_GAP / _MIN_SPREAD).otherwise(from_normal)
+
+
+def _with_norms(figures: DataFrame) -> DataFrame:
+    """Add each figure's median and spread in the nearest group that has enough of it."""
+    statistics = _statistics()
+    with scratch_scope() as keep:
+        norms = materialize(
+            figures.rollup("id", "hour_ms").agg(
+                F.grouping_id().alias("level"), *(v.alias(name) for name, v in statistics.items())
+            )
+        )
+        of_hours, of_market = F.col("level") == 0, F.col("level") == 3
+        market, typical = norms.agg(
+            F.struct([F.max(F.when(of_market, F.col(name))).alias(name) for name in statistics]),
+            F.struct(
+                [
+                    F.percentile_approx(F.when(of_hours, F.col(f"spread_{name}")), 0.5).alias(name)
+                    for name in _FIGURES
+                ]
+            ),
+        ).first()
+        for level, (group, keys) in enumerate(_PEER_GROUPS.items()):
+            renamed = [F.col(name).alias(f"{group}_{name}") for name in statistics]
+            table = norms.where(F.col("level") == level).select(*keys, *renamed)
+            figures = Lookup(table, keys, save=keep).join(figures, "lot", "left")
+
+    nearest = {
+        name: F.coalesce(*(f"{group}_{name}" for group in _PEER_GROUPS), F.lit(market[name]))
+        for name in statistics
+    }
+    for name in _FIGURES:
+        narrowest = F.lit(max(typical[name] or 0.0, _MIN_SPREAD))
+        nearest[f"spread_{name}"] = F.greatest(nearest[f"spread_{name}"], narrowest)
+    return figures.withColumns(nearest)
+
+
+def _statistics() -> dict[str, Column]:
+    statistics = {}
     for name in _FIGURES:
         quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-        statistics.append(quartiles[1].alias(f"median_{name}"))
-        statistics.append(_relative_gap(quartiles[0], quartiles[2]).alias(f"spread_{name}"))
-    return figures.groupBy("id", "hour_ms").agg(*statistics)
+        is_enough = F.least(F.approx_count_distinct("timestamp"), F.count(name)) >= _MIN_INSTANTS
+        statistics[f"median_{name}"] = F.when(is_enough, quartiles[1])
+        statistics[f"spread_{name}"] = F.when(is_enough, _relative_gap(quartiles[0], quartiles[2]))
+    return statistics
 
 
 def _relative_gap(a: Column, b: Column) -> Column:
     """From 0 to 2 at any magnitude. Unlike a log ratio it copes with zero and negative values."""
-    return 2 * F.try_divide(F.abs(a - b), F.abs(a) + F.abs(b))
+    return _WIDEST_GAP * F.try_divide(F.abs(a - b), F.abs(a) + F.abs(b))
