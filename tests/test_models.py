@@ -199,3 +199,25 @@ def test_planted_anomalies_stand_out(spark):
     assert len(scores) == 500 and np.isfinite(scores.anomaly_score).all()
     causes = {10: "priceUsd", 20: "volumeUsd24Hr", 30: "supply", 40: "implied_cap"}
     assert scores.main_cause[scores.is_anomaly].to_dict() == causes
+
+
+def test_every_row_is_scored_and_thin_hours_fall_back(spark):
+    hourly = [tick("a", hour * 60 * MINUTE, 100.0 + hour % 3) for hour in range(24)]
+    strange = [tick("a", -MINUTE, 100_000.0)] * 6 + [tick("a", None, 0.1), tick(None, 0, 1e9)]
+    strange += [tick("lone", 0, 0.0, volumeUsd24Hr=-1.0)]
+    scores = anomaly_scores(ticks(spark, [*hourly * 2, *strange, {}]))
+    assert scores.count() == 2 * len(hourly) + len(strange) + 1
+    flagged = scores.where("is_anomaly").select("id", "priceUsd")
+    assert_same_rows(flagged, [(row["id"], row["priceUsd"]) for row in strange])
+
+
+def test_factor_loadings_do_not_depend_on_the_batch_size(spark, odd_dir, request):
+    whole = queries.market_factor_loadings(spark, odd_dir).collect()
+    request.getfixturevalue("tiny_batches")
+    assert_same_rows(queries.market_factor_loadings(spark, odd_dir), whole)
+
+
+def test_an_eigenvector_that_does_not_settle_is_an_error(monkeypatch):
+    monkeypatch.setattr("tickloom.models.factor._MAX_PRODUCTS", 3)
+    with pytest.raises(ArithmeticError):
+        leading_eigenpair(lambda trial: np.arange(50)[:, None] * trial, 50, 1)

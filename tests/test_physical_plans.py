@@ -10,7 +10,7 @@ from tickloom.operators.asset_lists import fan_out_views, judge_entries, judge_l
 from tickloom.operators.messages import identified_ticks
 from tickloom.operators.responses import judge_responses, route_by_asset
 from tickloom.operators.summaries import asset_summary, trailing_filter
-from tickloom.operators.upkeep import first_per_key
+from tickloom.operators.upkeep import dedupe_ticks, first_per_key
 from tickloom.operators.verdicts import accepted
 from tickloom.plans.dataset import AS_OF_MS, archived_ticks
 from tickloom.plans.index import all_queries
@@ -18,6 +18,7 @@ from tickloom.sources.captures import read_table
 
 SHUFFLES = {
     "spot_quote_or_error": 0,
+    "tick_anomaly_scores": 0,
     "message_decode_audit": 1,
     "approx_price_quantiles": 1,
     "asset_summary_rollup": 2,
@@ -84,3 +85,13 @@ def test_points_that_are_needed_twice_are_scanned_once(spark, odd_dir, name):
     result.collect()
     executed = physical_plan(result).partition("== Initial Plan ==")[0]
     assert executed.count("Scan parquet") == 1
+
+
+def test_deduplication_shuffles_and_sorts_once(spark, odd_dir):
+    steps = operators(physical_plan(dedupe_ticks(archived_ticks(spark, odd_dir))))
+    assert (steps.count("Exchange"), steps.count("Sort"), steps.count("SortAggregate")) == (1, 1, 0)
+
+
+def test_cross_rates_need_no_join(spark, odd_dir):
+    steps = operators(physical_plan(all_queries()["cross_rates"](spark, odd_dir)))
+    assert steps.count("Exchange") == 3 and not any("Join" in step for step in steps)

@@ -49,16 +49,16 @@ def test_recurrences_carry_over_batches(spark, odd_dir, tiny_batches, name):
     [("correlated_peers", closest_peers), ("co_movement_groups", correlated_groups)],
 )
 def test_correlations_do_not_depend_on_the_tiling(spark, data_dir, tiny_batches, name, analysis):
-    result = analysis(archived_ticks(spark, data_dir), block_size=4)
+    result = analysis(archived_ticks(spark, data_dir), tile_size=4, block_returns=300)
     assert_same_rows(result, duck_rows(data_dir, equivalent_sql()[name], result.columns))
 
 
-@pytest.mark.parametrize("block_size", [3, 100])
-def test_groups_follow_chains_of_correlation(spark, block_size):
+@pytest.mark.parametrize("tiling", [{}, {"tile_size": 3}, {"tile_size": 3, "block_returns": 1}])
+def test_groups_follow_chains_of_correlation(spark, tiling):
     noise = np.random.default_rng(0).normal(0, 0.001, (25, 400))
     chain = {f"c{link:02}": noise[link : link + 6].sum(axis=0) for link in range(15)}
     series = chain | {"loner": noise[24]}
-    groups = correlated_groups(ticks(spark, random_walks(series, -200 * WINDOW)), 0.75, block_size)
+    groups = correlated_groups(ticks(spark, random_walks(series, -200 * WINDOW)), 0.75, **tiling)
     links = (pd.DataFrame(series).corr() >= 0.75).sum() - 1
     expected = [(asset, "c00", 15, int(links[asset])) for asset in chain]
     assert links.max() <= 4

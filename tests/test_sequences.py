@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, lose_executor_data, physical_plan, table
 from tickloom.functions.times import floor_to
-from tickloom.operators.graph import with_component
+from tickloom.operators.graph import component_labels, with_component
 from tickloom.operators.joins import Lookup, asof_lookup
 from tickloom.operators.sequences import (
     changes,
@@ -133,3 +133,10 @@ def test_components_of_a_chain_a_star_a_cycle_and_loners(spark, tiny_batches):
     labelled = with_component(nodes, "name", frame(spark, links, record(a=STRING, b=STRING)))
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("name"))).collect()
     assert sorted(row[1] for row in found) == sorted(map(sorted, groups))
+
+
+def test_components_take_several_passes_if_no_task_can_hold_the_links(spark, tiny_batches):
+    links = spark.range(150).select(F.col("id").alias("a"), (F.col("id") + 2).alias("b"))
+    labels = component_labels(links, links_per_task=10)
+    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(row[1] for row in found) == [list(range(first, 152, 2)) for first in (0, 1)]

@@ -1,78 +1,80 @@
 """Which assets move together."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.correlation import MAX_BLOCK_SIZE, Tile, daily_return_arrays, map_tiles
+from tickloom.operators.correlation import Tile, daily_return_arrays, map_tiles
 from tickloom.operators.graph import lowest_connected, with_component
 from tickloom.operators.joins import Lookup
 from tickloom.operators.series import window_returns
 from tickloom.schemas import DOUBLE, LONG, STRING, record
-from tickloom.scratch import materialize
+from tickloom.scratch import materialize, scratch_scope
 
 # Correlations that agree to this many decimals are a tie, so rounding noise decides no place.
 _RANKING_DECIMALS = 9
 
 
-def closest_peers(ticks: DataFrame, places: int = 5, block_size: int = MAX_BLOCK_SIZE) -> DataFrame:
+def closest_peers(ticks: DataFrame, places: int = 5, **tiling: int) -> DataFrame:
     """For each asset, the peers whose returns correlate most with its own.
 
-    The overall best are among the best of each tile, so only those leave the tile.
+    A task keeps each of its assets' best peers from tile to tile, and only those leave it.
+    `tiling` is passed on to `map_tiles`.
     """
 
-    def best_in_tile(tile: Tile) -> list[np.ndarray]:
-        score = tile.correlation.round(_RANKING_DECIMALS)
-        best = np.argsort(-score, axis=1, kind="stable")[:, :places]
-        rows, ranks = np.nonzero(~np.isnan(np.take_along_axis(score, best, axis=1)))
-        peers = best[rows, ranks]
-        figures = [matrix[rows, peers] for matrix in (tile.shared, tile.correlation, score)]
-        return [tile.ids[rows], tile.peer_ids[peers], *figures]
+    def best_of(ids: pa.Array, tiles: Iterator[Tile]) -> list:
+        # Per asset and place: the peer's number, the shared windows and the correlation.
+        best = np.full((3, len(ids), places), np.nan)
+        for tile in tiles:
+            offers = np.broadcast_arrays(tile.peers, tile.shared, tile.correlation)
+            rivals = np.concatenate([best[:, tile.assets], offers], axis=2)
+            order = np.lexsort([rivals[0], -rivals[2].round(_RANKING_DECIMALS)])
+            best[:, tile.assets] = np.take_along_axis(rivals, order[None, :, :places], axis=2)
+        assets, ranks = np.nonzero(~np.isnan(best[2]))
+        peers, shared, correlation = best[:, assets, ranks]
+        names = [ids.take(assets), ids.take(peers.astype(int))]
+        return [*names, shared.astype(np.int64), correlation, correlation.round(_RANKING_DECIMALS)]
 
     schema = record(id=STRING, peer_id=STRING, shared_count=LONG, correlation=DOUBLE, score=DOUBLE)
     days = daily_return_arrays(window_returns(ticks))
     ranking = Window.partitionBy("id").orderBy(F.desc("score"), "peer_id")
     return (
-        map_tiles(days, best_in_tile, schema, block_size)
+        map_tiles(days, best_of, schema, **tiling)
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("id", "place", "peer_id", "shared_count", "correlation")
     )
 
 
-def correlated_groups(
-    ticks: DataFrame, threshold: float = 0.7, block_size: int = MAX_BLOCK_SIZE
-) -> DataFrame:
+def correlated_groups(ticks: DataFrame, threshold: float = 0.7, **tiling: int) -> DataFrame:
     """The groups of assets that chains of correlations of at least `threshold` connect.
 
-    In a market that moves as one, nearly all pairs are linked. A tile therefore reports each
+    In a market that moves as one, nearly all pairs are linked. A task therefore reports each
     asset's number of links and a single link that keeps it connected to the same assets.
     """
 
-    def summarise_links(tile: Tile) -> list[np.ndarray]:
-        linked = tile.correlation >= threshold
-        rows = np.flatnonzero(linked.any(axis=1))
-        return [tile.ids[rows], _lowest_connected_id(tile, linked)[rows], linked[rows].sum(axis=1)]
+    def summarise_links(ids: pa.Array, tiles: Iterator[Tile]) -> list:
+        lowest, counts = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        for tile in tiles:
+            rows, columns = np.nonzero(tile.correlation >= threshold)
+            counts[tile.assets] += np.bincount(rows, minlength=len(tile.assets))
+            ends = lowest[tile.assets[rows]], lowest[tile.peers[columns]]
+            lowest = lowest_connected(len(ids), *ends)[lowest]
+        linked = np.flatnonzero(counts)
+        return [ids.take(linked), ids.take(lowest[linked]), counts[linked]]
 
-    days = daily_return_arrays(window_returns(ticks))
-    links = materialize(
-        map_tiles(days, summarise_links, record(a=STRING, b=STRING, links=LONG), block_size)
-    )
-    mentions = days.select("id", F.lit(0).alias("links")).union(links.select("a", "links"))
-    assets = mentions.groupBy("id").agg(F.sum("links").alias("link_count"))
-    members = materialize(with_component(assets, "id", links))
+    with scratch_scope() as keep:
+        days = daily_return_arrays(window_returns(ticks))
+        schema = record(a=STRING, b=STRING, links=LONG)
+        links = materialize(map_tiles(days, summarise_links, schema, **tiling))
+        mentions = days.select("id", F.lit(0).alias("links")).union(links.select("a", "links"))
+        assets = mentions.groupBy("id").agg(F.sum("links").alias("link_count"))
+        members = keep(with_component(assets, "id", links))
     groups = members.groupBy("component").agg(
         F.min("id").alias("group_id"), F.count("*").alias("group_size")
     )
     grouped = Lookup(groups, ["component"]).join(members, spread_by="id")
     return grouped.select("id", "group_id", "group_size", "link_count")
-
-
-def _lowest_connected_id(tile: Tile, linked: np.ndarray) -> np.ndarray:
-    """For each linked row, the lowest id on either side that links within the tile lead to."""
-    rows, peers = np.nonzero(linked)
-    # Seats of assets that share no day with the other block have no id, and no link either.
-    seated = [asset or "" for asset in (*tile.ids, *tile.peer_ids)]
-    names, numbers = np.unique(np.array(seated, dtype=object), return_inverse=True)
-    of_row, of_peer = np.split(numbers, [len(tile.ids)])
-    return names[lowest_connected(len(names), of_row[rows], of_peer[peers])[of_row]]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.expressions import first_label, reversed_order
 from tickloom.functions.numbers import is_positive
 from tickloom.functions.times import DAY, HOUR, QUARTER_HOUR, WINDOW, Span, floor_to, inside_any
-from tickloom.operators.joins import Lookup, asof_lookup
+from tickloom.operators.joins import Lookup, asof_join, asof_lookup
 from tickloom.operators.sequences import with_even_slices, with_running_sum
 from tickloom.operators.series import (
     adjacent_earlier,
@@ -53,8 +53,8 @@ def dominance(ticks: DataFrame) -> DataFrame:
     ranked = with_running_sum(
         sliced, ["hour_ms"], F.col("slice_no"), ranking, {"place": F.lit(1), "cap_so_far": cap}
     )
-    totals = sliced.groupBy("hour_ms").agg(F.sum(cap).alias("total"))
-    return ranked.join(totals, "hour_ms").select(
+    totals = Lookup(sliced.groupBy("hour_ms").agg(F.sum(cap).alias("total")), ["hour_ms"])
+    return totals.join(ranked, spread_by="id").select(
         "hour_ms",
         "id",
         cap.alias("market_cap"),
@@ -89,12 +89,17 @@ def market_index(ticks: DataFrame, base_level: float = 1000.0) -> DataFrame:
     return chained.select(*steps.columns, (base_level * F.exp("log_level")).alias("index_level"))
 
 
-def rates_in_largest_asset(ticks: DataFrame, max_age_ms: int = WINDOW) -> DataFrame:
-    """Every other asset's points, divided by the largest asset's last known price."""
+def rates_in_largest_asset(ticks: DataFrame, max_age_ms: int = WINDOW, parts: int = 32) -> DataFrame:
+    """Every other asset's points, divided by the largest asset's last known price.
+
+    The assets are dealt into `parts`, and each part gets a copy of the one series of quotes.
+    """
     quote_id = largest_asset(ticks)
     quotes = price_points(ticks.where(F.col("id") == quote_id)).drop("id")
+    copies = quotes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     others = price_points(ticks.where(F.col("id") != quote_id))
-    return asof_lookup(others, quotes, [], "timestamp", max_age_ms).select(
+    dealt = others.withColumn("part", F.pmod(F.hash("id"), parts))
+    return asof_join(dealt, copies, ["part"], F.col("timestamp"), max_age_ms).select(
         "id",
         "timestamp",
         quote_id.alias("quote_id"),

@@ -27,6 +27,8 @@ from tickloom.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, record
 
 _CLIP_DEVIATIONS = 3
 _CLIP_MIN_SHARE = 0.001
+# The search for the next price outside a band looks this far ahead, and then twice as far each time.
+_FIRST_REACH = 64
 _CLIPPED = record(
     id=STRING,
     hour_ms=LONG,
@@ -205,8 +207,15 @@ class _Deadband:
 
     def __call__(self, prices: np.ndarray) -> list[np.ndarray]:
         kept = np.zeros(len(prices), dtype=bool)
-        for position, price in enumerate(prices.tolist()):
-            if not self._low <= price <= self._high:
-                kept[position] = True
+        position, reach = 0, _FIRST_REACH
+        while position < len(prices):
+            ahead = prices[position : position + reach]
+            is_outside = (ahead < self._low) | (ahead > self._high)
+            step = int(is_outside.argmax())
+            if is_outside[step]:
+                kept[position + step], price = True, float(ahead[step])
                 self._low, self._high = price * (1 - self._width), price * (1 + self._width)
+                position, reach = position + step + 1, _FIRST_REACH
+            else:
+                position, reach = position + reach, 2 * reach
         return [kept]

@@ -1,17 +1,19 @@
 """The common factor behind all assets' returns: their first principal component."""
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import no_rows
-from tickloom.operators.scans import Batches, map_batches
+from tickloom.operators.scans import Batches, key_segments, map_batches
 from tickloom.operators.series import MIN_RETURNS, window_returns
 from tickloom.schemas import DOUBLE, LONG, STRING, record
-from tickloom.scratch import materialize
+from tickloom.scratch import cached, materialize, scratch_scope
 
 _LOADINGS = record(id=STRING, return_count=LONG, loading=DOUBLE, variance_share=DOUBLE)
 
@@ -19,8 +21,9 @@ _LOADINGS = record(id=STRING, return_count=LONG, loading=DOUBLE, variance_share=
 # ticks. For a long history fewer are tried at once, to keep their broadcast within the budget.
 _MAX_TRIAL_VECTORS = 24
 _BROADCAST_BUDGET_BYTES = 64 * 2**20
-# Tasks unpack this many matrix cells at a time.
-_DENSE_CELLS = 4_000_000
+# Tasks add up their products in blocks of this many windows, a day's worth.
+_BLOCK_WINDOWS = 720
+_MAX_PRODUCTS = 500
 # With a gap of 1% to the next eigenvalue, this leaves the eigenvector at most 0.0002 off.
 _RELATIVE_RESIDUAL = 2e-6
 
@@ -32,34 +35,24 @@ def factor_loadings(ticks: DataFrame) -> DataFrame:
     Neither Z Zᵀ nor Zᵀ Z is formed: the eigenvector is found from products Zᵀ (Z V), one scan
     each, and the loadings are Z times that vector.
     """
-    series = materialize(_standardised_series(ticks))
-    per_window = (
-        series.select(F.inline(F.arrays_zip("start_ms", "z")))
-        .groupBy("start_ms")
-        .agg(F.sum("z").alias("total"), F.sum(F.col("z") * F.col("z")).alias("squares"))
-        .toArrow()
-        .sort_by("start_ms")
-    )
-    if not per_window.num_rows:
-        return no_rows(ticks.sparkSession, _LOADINGS)
-
-    windows = per_window["start_ms"].to_numpy()
-    width = int(np.clip(_BROADCAST_BUDGET_BYTES // windows.nbytes, 1, _MAX_TRIAL_VECTORS))
-    eigenvalue, factor = leading_eigenpair(
-        lambda trial: _gram_times(series, windows, trial), len(windows), width
-    )
-    sign = -1.0 if per_window["total"].to_numpy() @ factor < 0 else 1.0
-    share = eigenvalue / per_window["squares"].to_numpy().sum()
-    to_unit_loadings = sign * factor / np.sqrt(eigenvalue)
-    shared = series.sparkSession.sparkContext.broadcast((windows, to_unit_loadings))
-
-    def load(batches: Batches) -> Batches:
-        known_windows, weights = shared.value
-        for rows, z in _dense_rows(batches, known_windows):
-            columns = [rows["id"], rows["return_count"], z @ weights, np.full(len(z), share)]
-            yield pa.RecordBatch.from_arrays(columns, _LOADINGS.names)
-
-    return map_batches(series, load, _LOADINGS)
+    with scratch_scope() as keep, cached(_standardised_cells(ticks)) as cells:
+        sums = F.sum("z").alias("total"), F.sum(F.col("z") * F.col("z")).alias("squares")
+        per_window = materialize(cells.groupBy("start_ms").agg(*sums))
+        size = per_window.count()
+        if not size:
+            return no_rows(ticks.sparkSession, _LOADINGS)
+        # The windows' times are broadcast along with the vectors.
+        width = min(_BROADCAST_BUDGET_BYTES // (8 * size) - 1, _MAX_TRIAL_VECTORS)
+        if width < 1:
+            raise ValueError(f"A vector of {size} windows is too large. Choose a shorter history.")
+
+        windows, totals, squares = map(np.asarray, per_window.toArrow().sort_by("start_ms").columns)
+        eigenvalue, factor = leading_eigenpair(
+            lambda trial: _gram_times(cells, windows, trial), size, width
+        )
+        sign = -1.0 if totals @ factor < 0 else 1.0
+        loadings = _times_vector(cells, windows, sign * factor / np.sqrt(eigenvalue))
+        return keep(loadings.withColumn("variance_share", F.lit(eigenvalue / float(squares.sum()))))
 
 
 def leading_eigenpair(
@@ -72,63 +65,98 @@ def leading_eigenpair(
     """
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((size, width))).Q
     image = multiply(basis)
-    while True:
+    for _ in range(_MAX_PRODUCTS):
         values, rotation = np.linalg.eigh(basis.T @ image)
         values, rotation = values[::-1], rotation[:, ::-1][:, : 4 * width]
         basis, image = basis @ rotation, image @ rotation
         residuals = image[:, :width] - basis[:, :width] * values[:width]
-        if not np.linalg.norm(residuals[:, 0]) > _RELATIVE_RESIDUAL * values[0]:
+        if np.linalg.norm(residuals[:, 0]) <= _RELATIVE_RESIDUAL * values[0]:
             return float(values[0]), basis[:, 0]
         fresh = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
         basis, image = np.hstack([basis, fresh]), np.hstack([image, multiply(fresh)])
+    raise ArithmeticError(f"The eigenvector has not settled after {_MAX_PRODUCTS} products.")
 
 
-def _standardised_series(ticks: DataFrame) -> DataFrame:
-    """One sparse row of Z per asset that has enough returns, not all equal."""
+def _standardised_cells(ticks: DataFrame) -> DataFrame:
+    """The filled cells of Z, asset by asset, for the assets with enough returns, not all equal."""
     asset, log_return = Window.partitionBy("id"), F.col("log_return")
     mean, deviation = F.avg(log_return).over(asset), F.stddev_pop(log_return).over(asset)
+    varies = F.min(log_return).over(asset) < F.max(log_return).over(asset)
+    counts = varies & (F.count("*").over(asset) >= MIN_RETURNS)
     return (
         window_returns(ticks)
-        .withColumn("z", F.try_divide(log_return - mean, deviation))
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("return_count"),
-            (F.min(log_return) < F.max(log_return)).alias("varies"),
-            F.collect_list(F.struct("start_ms", "z")).alias("cells"),
-        )
-        .where(F.col("varies") & (F.col("return_count") >= MIN_RETURNS))
-        .select("id", "return_count", "cells.start_ms", "cells.z")
+        .withColumns({"z": F.try_divide(log_return - mean, deviation), "counts": counts})
+        .where("counts")
+        .select("id", "start_ms", "z")
+        .sortWithinPartitions("id")
     )
 
 
-def _gram_times(series: DataFrame, windows: np.ndarray, trial: np.ndarray) -> np.ndarray:
-    """Zᵀ (Z `trial`). Each task adds up its rows' share, and Spark adds up the tasks."""
-    shared = series.sparkSession.sparkContext.broadcast((windows, trial))
+def _gram_times(cells: DataFrame, windows: np.ndarray, trial: np.ndarray) -> np.ndarray:
+    """Zᵀ (Z `trial`). Each task adds up its assets' share, and the shares are added by block."""
+    shared = cells.sparkSession.sparkContext.broadcast((windows, trial))
 
     def partial_product(batches: Batches) -> Batches:
         known_windows, vectors = shared.value
         total = np.zeros_like(vectors)
-        for _, z in _dense_rows(batches, known_windows):
-            total += z.T @ (z @ vectors)
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    parts = map_batches(series, partial_product, record(cell=LONG, value=DOUBLE))
-    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+        for _, sizes, columns, z in _whole_assets(batches, known_windows):
+            by_asset = np.add.reduceat(z[:, None] * vectors[columns], sizes.cumsum() - sizes)
+            order = columns.argsort()
+            filled, firsts = np.unique(columns[order], return_index=True)
+            terms = z[:, None] * by_asset.repeat(sizes, axis=0)
+            total[filled] += np.add.reduceat(terms[order], firsts)
+        for first in range(0, len(total), _BLOCK_WINDOWS):
+            if (block := total[first : first + _BLOCK_WINDOWS]).any():
+                yield pa.record_batch({"first": [first], "block": [block.ravel()]})
+
+    parts = map_batches(cells, partial_product, "first long, block array<double>")
+    by_block = parts.repartition("first").sortWithinPartitions("first")
+    blocks = map_batches(by_block, _added_blocks, parts.schema).toArrow()
     shared.unpersist()
-    return cells["value"].to_numpy().reshape(trial.shape)
+    product = np.zeros(trial.shape)
+    for first, block in zip(blocks["first"].to_pylist(), blocks["block"], strict=True):
+        product[first : first + _BLOCK_WINDOWS] = np.reshape(block.values, (-1, trial.shape[1]))
+    return product
 
 
-def _dense_rows(
+def _added_blocks(batches: Batches) -> Batches:
+    sums = (
+        (first, np.reshape(batch["block"][start:stop].flatten(), (stop - start, -1)).sum(axis=0))
+        for batch in batches
+        for (first,), start, stop in key_segments(batch, ["first"])
+    )
+    for first, parts in groupby(sums, key=lambda part: part[0]):
+        yield pa.record_batch({"first": [first], "block": [sum(block for _, block in parts)]})
+
+
+def _times_vector(cells: DataFrame, windows: np.ndarray, vector: np.ndarray) -> DataFrame:
+    shared = cells.sparkSession.sparkContext.broadcast((windows, vector))
+
+    def multiply(batches: Batches) -> Batches:
+        known_windows, weights = shared.value
+        for ids, sizes, columns, z in _whole_assets(batches, known_windows):
+            loadings = np.add.reduceat(z * weights[columns], sizes.cumsum() - sizes)
+            yield pa.record_batch({"id": ids, "return_count": sizes, "loading": loadings})
+
+    return map_batches(cells, multiply, _LOADINGS[:3])
+
+
+def _whole_assets(
     batches: Batches, windows: np.ndarray
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """A few assets at a time, with their rows of Z written out in full."""
-    step = max(_DENSE_CELLS // len(windows), 1)
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """A few assets at a time: their ids and numbers of cells, and each cell's column and value."""
+
+    def unpack(pieces: list[pa.RecordBatch]) -> tuple:
+        rows = pa.concat_batches(pieces)
+        ids, sizes = pc.value_counts(rows["id"]).flatten()
+        return ids, sizes.to_numpy(), windows.searchsorted(rows["start_ms"]), rows["z"].to_numpy()
+
+    waiting = []
     for batch in batches:
-        for offset in range(0, batch.num_rows, step):
-            rows = batch.slice(offset, step)
-            times = rows["start_ms"]
-            assets = np.repeat(np.arange(rows.num_rows), times.value_lengths().to_numpy())
-            columns = windows.searchsorted(times.flatten().to_numpy())
-            z = np.zeros((rows.num_rows, len(windows)))
-            z[assets, columns] = rows["z"].flatten().to_numpy()
-            yield rows, z
+        last_asset_starts = batch["id"].index(batch["id"][-1]).as_py()
+        if last_asset_starts:
+            yield unpack([*waiting, batch[:last_asset_starts]])
+            waiting = []
+        waiting.append(batch[last_asset_starts:])
+    if waiting:
+        yield unpack(waiting)

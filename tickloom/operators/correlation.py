@@ -1,20 +1,21 @@
 """Exact correlations between all assets, without a row per pair.
 
 Each pair is correlated over exactly the windows that both have, so no sketch can rule a pair
-out, and the arithmetic is quadratic in the number of assets. The shuffle need not be. Assets
-are dealt into blocks, and each pair of blocks is a tile of the correlation matrix. A task
-streams a tile's returns day by day into sums of products, and passes on only what its caller
-keeps of the finished tile. Memory depends on the block size alone.
+out, and the arithmetic is quadratic in the number of assets. Assets are dealt into blocks, and a
+task takes a pair of blocks, so every return is shuffled once per block. There are as few blocks as
+give every task a pair, unless their returns would then outgrow a task's memory. The task works
+through its part of the correlation matrix in tiles, and passes on only what its caller keeps.
 """
 
 import math
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import combinations_with_replacement, groupby, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,133 +23,147 @@ from tickloom.functions.times import DAY, WINDOW, floor_to
 from tickloom.operators.scans import Batches, key_segments, map_batches
 from tickloom.operators.series import MIN_RETURNS
 from tickloom.scratch import materialize
+from tickloom.session import shuffle_partitions
 
 # A tile keeps six sums per pair: 50 MB at this size.
-MAX_BLOCK_SIZE = 1024
+TILE_SIZE = 1024
+# A block wider than a tile is held in memory, at 12 bytes a return. A narrower one streams by day.
+BLOCK_RETURNS = 8_000_000
+
 _MIN_BLOCK_SIZE = 64
 _WINDOWS_PER_DAY = DAY // WINDOW
-# A variance below this share of the sum of squares is rounding noise of a constant series.
+# A variance below this share of the centred sum of squares is rounding noise of a constant series.
 _CONSTANT_BELOW = 1e-12
 
 
-@dataclass(frozen=True)
-class Tile:
-    """The correlations of `ids` (rows) with `peer_ids` (columns), both in ascending order.
+class Tile(NamedTuple):
+    """The correlations of `assets` (rows) with `peers` (columns), both as ascending numbers.
 
     A correlation is NaN for an asset with itself, for a pair with too few shared windows, and
     where either side is constant over them.
     """
 
-    ids: np.ndarray
-    peer_ids: np.ndarray
+    assets: np.ndarray
+    peers: np.ndarray
     shared: np.ndarray
     correlation: np.ndarray
 
-    def mirrored(self) -> "Tile":
-        """The same pairs, seen from the peers."""
-        return Tile(self.peer_ids, self.ids, self.shared.T, self.correlation.T)
+
+# Is given the sorted ids of a pair of blocks, which the numbers refer to, and all its tiles.
+Digest = Callable[[pa.Array, Iterator[Tile]], Sequence[pa.Array | np.ndarray]]
 
 
 def daily_return_arrays(returns: DataFrame) -> DataFrame:
     """Returns packed into one stored row per asset and day, the input of `map_tiles`."""
     day = floor_to("start_ms", DAY)
-    slot = ((F.col("start_ms") - day) / WINDOW).cast("int").alias("slot")
+    slot = (F.pmod("start_ms", DAY) / WINDOW).cast("int").alias("slot")
     days = returns.groupBy("id", day.alias("day_ms")).agg(
-        F.collect_list(F.struct(slot, "log_return")).alias("entries")
+        F.sum("log_return").alias("total"),
+        F.collect_list(F.struct(slot, "log_return")).alias("entries"),
     )
-    return materialize(days.select("id", "day_ms", "entries.slot", "entries.log_return"))
+    return materialize(days.select("id", "day_ms", "total", "entries.slot", "entries.log_return"))
 
 
 def map_tiles(
     days: DataFrame,
-    digest: Callable[[Tile], Iterable[np.ndarray]],
+    digest: Digest,
     schema: StructType,
-    block_size: int = MAX_BLOCK_SIZE,
+    tile_size: int = TILE_SIZE,
+    block_returns: int = BLOCK_RETURNS,
 ) -> DataFrame:
-    """The columns that `digest` makes of each tile. Every ordered pair is in exactly one tile."""
-    cores = days.sparkSession.sparkContext.defaultParallelism
-    blocks = _block_count(days.select("id").distinct().count(), block_size, cores)
-    block = Window.partitionBy("block")
+    """The columns that `digest` makes of each pair of blocks. Every ordered pair is in one tile."""
+    tasks = shuffle_partitions(days.sparkSession)
+    count = F.sum(F.size("slot"))
+    assets, returns = days.agg(F.count_distinct("id"), F.zeroifnull(count)).first()
+    for_memory = math.ceil(min(assets / tile_size, returns / block_returns))
+    blocks = max(for_memory, min(math.isqrt(2 * tasks), assets // _MIN_BLOCK_SIZE), 1)
+
+    # These rows have no day, so they reach a task first and tell it which assets it has.
+    roster = days.groupBy("id").agg((F.sum("total") / count).alias("mean"))
     copies = (
-        days.withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)))
-        .withColumn("seat", F.dense_rank().over(block.orderBy("id")) - 1)
-        .withColumn("seats", F.max("seat").over(block) + 1)
+        days.drop("total")
+        .unionByName(roster, allowMissingColumns=True)
+        .withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .withColumn("turn", F.coalesce(F.col("day_ms") / DAY, F.lit(-math.inf)))
     )
     names = schema.names
 
-    def digest_tiles(batches: Batches) -> Batches:
+    def digest_pairs(batches: Batches) -> Batches:
         pieces = (
             (key, batch[start:stop])
             for batch in batches
-            for key, start, stop in key_segments(batch, ["low", "high", "day_ms"])
+            for key, start, stop in key_segments(batch, ["low", "high", "turn"])
         )
-        for (low, high), tile_pieces in groupby(pieces, key=lambda piece: piece[0][:2]):
-            sums = _TileSums(low, high)
-            for _, day_pieces in groupby(tile_pieces, key=lambda piece: piece[0]):
-                sums.add_day(pa.concat_batches([rows for _, rows in day_pieces]))
-            for tile in sums.tiles():
-                columns = [pa.array(column) for column in digest(tile)]
-                if len(columns[0]):
-                    yield pa.RecordBatch.from_arrays(columns, names)
-
-    # Tiles are heavy in arithmetic rather than bytes, so their tasks must not be coalesced.
-    tasks = min(blocks * (blocks + 1) // 2, 4 * cores)
-    by_tile = copies.repartition(tasks, "low", "high").sortWithinPartitions("low", "high", "day_ms")
-    return map_batches(by_tile, digest_tiles, schema)
-
-
-def _block_count(assets: int, block_size: int, cores: int) -> int:
-    """Enough blocks to respect the size, and to give each core a tile if they are worth it."""
-    for_parallelism = min(math.ceil(math.sqrt(2 * cores)), assets // _MIN_BLOCK_SIZE)
-    return max(math.ceil(assets / block_size), for_parallelism, 1)
-
-
-class _TileSums:
-    """Per pair of two blocks' assets: the sums of 1, x, y, x², y² and xy over shared windows."""
-
-    def __init__(self, low: int, high: int):
-        self._low, self._high = low, high
-        self._ids: dict[int, np.ndarray] = {}
-        self._sums: np.ndarray | None = None
-
-    def add_day(self, rows: pa.RecordBatch) -> None:
-        blocks = rows["block"].to_numpy()
-        if self._low not in blocks or self._high not in blocks:
-            return
-        x, has_x = self._spread(self._low, rows.filter(blocks == self._low))
-        y, has_y = self._spread(self._high, rows.filter(blocks == self._high))
-        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
-        used = has_x.any(axis=0) & has_y.any(axis=0)
-        if self._sums is None:
-            self._sums = np.zeros((len(factors), len(x), len(y)))
-        for total, (left, right) in zip(self._sums, factors, strict=True):
-            total += left[:, used] @ right[:, used].T
-
-    def tiles(self) -> list[Tile]:
-        if self._sums is None:
-            return []
-        shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy = self._sums
-        with np.errstate(divide="ignore", invalid="ignore"):
-            spread_x, spread_y = sum_xx - sum_x**2 / shared, sum_yy - sum_y**2 / shared
-            pearson = (sum_xy - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
-        both_vary = (spread_x > _CONSTANT_BELOW * sum_xx) & (spread_y > _CONSTANT_BELOW * sum_yy)
-        correlation = np.where((shared >= MIN_RETURNS) & both_vary, pearson.clip(-1, 1), np.nan)
-        ids, peer_ids = self._ids[self._low], self._ids[self._high]
-        tile = Tile(ids, peer_ids, shared.astype(np.int64), correlation)
-        if self._low != self._high:
-            return [tile, tile.mirrored()]
-        np.fill_diagonal(correlation, np.nan)
-        return [tile]
-
-    def _spread(self, block: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """One block's day as seats by windows: the returns, and 1 wherever there is one."""
-        seats, seat_count = rows["seat"].to_numpy(), rows["seats"][0].as_py()
-        ids = self._ids.setdefault(block, np.empty(seat_count, dtype=object))
-        ids[seats] = rows["id"].to_pylist()
-        slots = rows["slot"]
-        cells = (np.repeat(seats, slots.value_lengths().to_numpy()), slots.flatten().to_numpy())
-        returns, present = np.zeros((2, seat_count, _WINDOWS_PER_DAY))
-        returns[cells], present[cells] = rows["log_return"].flatten().to_numpy(), 1.0
-        return returns, present
+        for (low, high), own in groupby(pieces, key=lambda piece: piece[0][:2]):
+            turns = groupby(own, key=lambda piece: piece[0])
+            rows = (pa.concat_batches([piece for _, piece in turn]) for _, turn in turns)
+            members = next(rows)
+            tiles = _tiles(members, low, high, rows, tile_size)
+            yield pa.record_batch(list(digest(members["id"], tiles)), names)
+
+    # The work is heavy in arithmetic rather than bytes, so its tasks must not be coalesced.
+    pairs = copies.repartition(min(blocks * (blocks + 1) // 2, tasks), "low", "high")
+    return map_batches(pairs.sortWithinPartitions("low", "high", "turn", "id"), digest_pairs, schema)
+
+
+def _tiles(
+    members: pa.RecordBatch, low: int, high: int, days: Iterable[pa.RecordBatch], size: int
+) -> Iterator[Tile]:
+    def strips(block: int) -> list[np.ndarray]:
+        # Hashing fills blocks unevenly, and one that is a little too wide should still stream.
+        numbers = np.flatnonzero(members["block"].to_numpy() == block)
+        return np.array_split(numbers, max(1, math.ceil(len(numbers) / size - 0.2)))
+
+    pairs = list(
+        combinations_with_replacement(strips(low), 2)
+        if low == high
+        else product(strips(low), strips(high))
+    )
+    numbered = ((pc.index_in(day["id"], members["id"]).to_numpy(), day) for day in days)
+    numbered = list(numbered) if len(pairs) > 1 else numbered
+    means = members["mean"].to_numpy()
+    for assets, peers in pairs:
+        sums = np.zeros((6, len(assets), len(peers)))
+        for numbers, day in numbered:
+            _add_products(sums, *(_dense(day, numbers, side, means) for side in (assets, peers)))
+        shared, correlation = _correlations(sums)
+        if assets is peers:
+            np.fill_diagonal(correlation, np.nan)
+        else:
+            yield Tile(peers, assets, shared.T, correlation.T)
+        yield Tile(assets, peers, shared, correlation)
+
+
+def _dense(
+    day: pa.RecordBatch, numbers: np.ndarray, wanted: np.ndarray, means: np.ndarray
+) -> np.ndarray:
+    """The `wanted` assets by the day's windows: centred returns, and 1 wherever there is one."""
+    places = np.searchsorted(numbers[:-1], wanted)
+    seats = np.flatnonzero(numbers[places] == wanted)
+    slots, returns = (day[name].take(places[seats]) for name in ("slot", "log_return"))
+    rows, columns = np.repeat(seats, slots.value_lengths().to_numpy()), slots.flatten().to_numpy()
+    dense = np.zeros((2, len(wanted), _WINDOWS_PER_DAY))
+    dense[0, rows, columns] = returns.flatten().to_numpy() - means[wanted[rows]]
+    dense[1, rows, columns] = 1.0
+    return dense
+
+
+def _add_products(sums: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Per pair, add 1, x, y, x², y² and xy over the windows that both have."""
+    used = left[1].any(axis=0) & right[1].any(axis=0)
+    (x, has_x), (y, has_y) = (side.compress(used, axis=2) for side in (left, right))
+    factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+    for total, (first, second) in zip(sums, factors, strict=True):
+        total += first @ second.T
+
+
+def _correlations(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread_x, spread_y = sum_xx - sum_x**2 / shared, sum_yy - sum_y**2 / shared
+        pearson = (sum_xy - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
+    both_vary = (spread_x > _CONSTANT_BELOW * sum_xx) & (spread_y > _CONSTANT_BELOW * sum_yy)
+    is_comparable = (shared >= MIN_RETURNS) & both_vary
+    return shared.astype(np.int64), np.where(is_comparable, pearson.clip(-1, 1), np.nan)

@@ -63,9 +63,12 @@ def adjacent_earlier(column: Column | str, steps: int = 1, size_ms: int = WINDOW
 
 def window_returns(ticks: DataFrame) -> DataFrame:
     """The `log_return` from each close to that of the adjacent window; none spans an outage."""
-    log_return = F.ln(F.col("close_price") / adjacent_earlier("close_price"))
-    returns = window_closes(ticks).select("id", "start_ms", log_return.alias("log_return"))
-    return returns.where(is_finite("log_return"))
+    close, earlier = F.col("close_price"), F.col("earlier")
+    # The ratio is the more precise form, unless it nears the limits of a double.
+    is_ordinary = (close / earlier).between(1e-300, 1e300)
+    log_return = F.when(is_ordinary, F.ln(close / earlier)).otherwise(F.ln(close) - F.ln(earlier))
+    closes = window_closes(ticks).withColumn("earlier", adjacent_earlier("close_price"))
+    return closes.where(earlier.isNotNull()).select("id", "start_ms", log_return.alias("log_return"))
 
 
 def largest_asset(ticks: DataFrame) -> Column:
