@@ -52,6 +52,25 @@ def test_the_template_is_learnt_from_the_other_pages():
     assert extract(*map(unmarked_page, range(6))) == [" ".join(story(n)) for n in range(6)]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>{0}</h1><p>{1}<p>{2}</div><div>{posts}</div>",
+        "<div class=x><h1>{0}</h1><div>{1}</div><div>{2}</div></div><div class=y>{posts}</div>",
+        "<div class=x><h1>{0}</h1><p>{1}</div><div>{offer}</div><div class=x><p>{2}</div>",
+        "<table><tr><td>{offer}<td><h1>{0}</h1>{1}<br><br>{2}<tr><td>{posts}</table>",
+        "<h1>{0}</h1><p>{1}<div class=z>{offer}</div><p>{2}",
+    ],
+)
+def test_unmarked_comments_and_rotating_offers_are_left_out(layout):
+    def source(number):
+        seeds = range(number, 40, 8)
+        posts = (f"<div><b>{prose(seed, 1)}</b><p>{prose(seed, 25)}</div>" for seed in seeds)
+        return layout.format(*story(number), posts="".join(posts), offer=f"Offer {number % 3}")
+
+    assert extract(*map(source, range(1, 9))) == [" ".join(story(n)[:3]) for n in range(1, 9)]
+
+
 def test_a_hot_host_is_split_and_hosts_are_kept_apart(spark):
     rows = [(n, f"https://Hot.test/{n}", unmarked_page(n)) for n in range(200)]
     table = pages(spark, [*rows, (200, "https://other.test/", "<p>Follow us!")])

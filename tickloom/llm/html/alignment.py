@@ -9,7 +9,7 @@ from typing import NamedTuple
 from tickloom.llm.html.dom import Page
 
 # Unnamed siblings with these tags are told apart by their position.
-_POSITIONAL_LABELS = {"div", "table", "td", "tr"}
+POSITIONAL_LABELS = {"div", "table", "td", "tr"}
 # More siblings than this are a list and not a layout, so their order says nothing.
 _WIDEST_LAYOUT = 48
 
@@ -22,6 +22,7 @@ class Slot:
     children: list["Slot"] = field(default_factory=list)
     pages: int = 0
     witnesses: int = 0
+    sightings: int = 0
     texts: Counter[str] = field(default_factory=Counter)
     varying_chars: int = 0
     link_chars: int = 0
@@ -59,7 +60,7 @@ def outline(page: Page) -> Part:
 
     def run_of(number: int) -> tuple[str, int | None]:
         label = page.elements[number][1]
-        return label, number if label in _POSITIONAL_LABELS else None
+        return label, number if label in POSITIONAL_LABELS else None
 
     def tag_of(number: int) -> str:
         return page.elements[number][1].partition(".")[0]

@@ -46,7 +46,7 @@ _MAX_DEPTH = 150
 
 
 class Role(IntEnum):
-    """What the markup says about an element."""
+    """What the markup says about an element. Nested elements inherit the higher role."""
 
     PLAIN = 0
     ARTICLE = 1

@@ -9,19 +9,21 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from tickloom.llm.html.alignment import Part, Slot, align, outline
+from tickloom.llm.html.alignment import POSITIONAL_LABELS, Part, Slot, align, outline
 from tickloom.llm.html.dom import LAYOUT_TAGS, Page, Role
 
 # A page shows what is template only if it is no near copy: some slot that holds this share of its
 # text must be mostly new.
 _WITNESS_SHARE = 0.1
-# In an article, or in a slot that also varies, constant text must recur on this many witnesses
-# and this share of them.
+# In an article, or in a slot whose text is mostly new, constant text must recur on this many
+# witnesses and this share of them.
 _MIN_WITNESSES, _CONSTANT_SHARE = 3, 0.75
 # The content lies in a branch with this share of the varying text, unless the text beside it has
 # the second share.
 _DOMINANT_SHARE, _PROSE_SHARE = 0.6, 0.2
-_DECLARED_ARTICLE_WEIGHT = 8
+# Text weighs more in a declared article and beside the headline. It weighs less in the further
+# boxes of a list, as comments and teasers are, than where paragraphs share one box.
+_DECLARED_ARTICLE_WEIGHT, _HEADLINE_WEIGHT, _FURTHER_BOX_WEIGHT = 8, 2, 0.25
 _LINKS_PER_TEXT_IN_A_MENU = 2
 
 
@@ -32,6 +34,15 @@ class _Block(NamedTuple):
     in_article: bool
 
 
+class _Branch(NamedTuple):
+    """The weighted varying text below a part, and how much of it lies outside further boxes."""
+
+    weight: float
+    prose: float
+    is_declared: bool
+    has_headline: bool
+
+
 def main_texts(pages: Sequence[Page]) -> list[str]:
     """Induce the wrapper of a site's `pages`, and apply it to each of them."""
     site = Slot("")
@@ -67,7 +78,8 @@ def _readable_blocks(page: Page, root: Part) -> list[_Block]:
     for number, (parent, label, role) in enumerate(page.elements[1:], start=1):
         holds_story = "h1" in landmarks[number] and 2 * chars[number] > chars[0]
         is_frame = "main" in landmarks[number] or (holds_story and "header" not in label)
-        roles.append(max(roles[parent], Role.PLAIN if is_frame and role == Role.FURNITURE else role))
+        own_role = Role.PLAIN if is_frame and role == Role.FURNITURE else role
+        roles.append(max(roles[parent], own_role))
 
     part_of = {element: part for part in root.walk() for element in part.elements}
     return [
@@ -88,12 +100,14 @@ def _testify(blocks: Sequence[_Block]) -> None:
     if any(2 * new_chars[slot] >= size >= least for slot, size in chars.items()):
         for slot, found in texts.items():
             slot.witnesses += 1
+            slot.sightings += len(found)
             slot.texts.update(found)
 
 
 def _is_constant(block: _Block) -> bool:
     slot = block.part.slot
-    if len(slot.texts) == 1 and not block.in_article:
+    takes_turns = 2 * len(slot.texts) <= slot.sightings
+    if takes_turns and not block.in_article:
         return slot.texts[block.text] > 1
     return slot.texts[block.text] >= max(_MIN_WITNESSES, _CONSTANT_SHARE * slot.witnesses)
 
@@ -101,38 +115,58 @@ def _is_constant(block: _Block) -> bool:
 def _content(root: Part, blocks: Sequence[_Block]) -> str:
     """Follow the varying text down from the root, and leave out what lies beside the way."""
     in_article = {block.part: block.in_article for block in blocks}
-    weights, declared, headed = {}, set(), set()
+    branches: dict[Part, _Branch] = {}
     for part in reversed(list(root.walk())):
-        own = part.slot.varying_chars / part.slot.pages
-        own *= _DECLARED_ARTICLE_WEIGHT if in_article.get(part) else 1
-        weights[part] = own + sum(weights[child] for child in part.children)
-        if in_article.get(part) or declared.intersection(part.children):
-            declared.add(part)
-        if (_tag(part.label) == "h1" and part in in_article) or headed.intersection(part.children):
-            headed.add(part)
+        branches[part] = _summed_up(part, in_article.get(part), branches)
 
     region, kept = root, set()
-    while branch := _dominant_branch(region, weights):
-        is_loose_prose = branch not in declared
-        if is_loose_prose:
-            kept.add(region)
-        for side in (child for child in region.children if child is not branch):
-            has_headline = side in headed and branch not in headed
-            if has_headline or (is_loose_prose and _tag(side.label) not in LAYOUT_TAGS):
+    while way := _dominant_box(region, branches):
+        is_loose = not branches[way].is_declared
+        kept |= {region} if is_loose else set()
+        for side in (child for child in region.children if child is not way):
+            is_sequel = side.label == way.label and side.label not in POSITIONAL_LABELS
+            has_headline = branches[side].has_headline and not branches[way].has_headline
+            if is_sequel or has_headline or (is_loose and _tag(side.label) not in LAYOUT_TAGS):
                 kept |= _without_menus(side)
-        region = branch
+        region = way
     kept = kept.union([region], *map(_without_menus, region.children))
     return " ".join(block.text for block in blocks if block.part in kept)
 
 
-def _dominant_branch(part: Part, weights: dict[Part, float]) -> Part | None:
-    boxes = [child for child in part.children if _tag(child.label) in LAYOUT_TAGS]
-    if not boxes or not weights[part] or _tag(part.label) == "article":
+def _summed_up(part: Part, in_article: bool | None, branches: dict[Part, _Branch]) -> _Branch:
+    """`in_article` is None for a part that has no varying text of its own on this page."""
+    below = [branches[child] for child in part.children]
+    boxes = sorted(branches[child].weight for child in part.children if _is_box(child))
+    prose = part.slot.varying_chars / part.slot.pages
+    prose *= _DECLARED_ARTICLE_WEIGHT if in_article else 1
+    prose += sum(branches[child].weight for child in part.children if not _is_box(child))
+    weight = prose + sum(boxes[-1:]) + _FURTHER_BOX_WEIGHT * sum(boxes[:-1])
+    if _is_box(part):
+        weight *= _FURTHER_BOX_WEIGHT + (1 - _FURTHER_BOX_WEIGHT) / len(part.elements)
+    if any(_tag(child.label) == "h1" and branches[child].has_headline for child in part.children):
+        weight *= _HEADLINE_WEIGHT
+    is_headline = _tag(part.label) == "h1" and in_article is not None
+    return _Branch(
+        weight,
+        prose,
+        is_declared=bool(in_article) or any(branch.is_declared for branch in below),
+        has_headline=is_headline or any(branch.has_headline for branch in below),
+    )
+
+
+def _dominant_box(part: Part, branches: dict[Part, _Branch]) -> Part | None:
+    boxes = {child: branches[child].weight for child in part.children if _is_box(child)}
+    prose = branches[part].prose
+    total = prose + sum(boxes.values())
+    if _tag(part.label) == "article" or prose >= _PROSE_SHARE * total:
         return None
-    best = max(boxes, key=weights.get)
-    prose = weights[part] - sum(map(weights.get, boxes))
-    dominates = weights[best] >= _DOMINANT_SHARE * weights[part]
-    return best if dominates and prose < _PROSE_SHARE * weights[part] else None
+    return next((box for box, weight in boxes.items() if weight >= _DOMINANT_SHARE * total), None)
+
+
+def _is_box(part: Part) -> bool:
+    """A layout element that holds only text stands for a paragraph, unless it has a name."""
+    is_paragraph = part.label == "div" and not part.children
+    return _tag(part.label) in LAYOUT_TAGS and not is_paragraph
 
 
 def _without_menus(part: Part) -> set[Part]:
