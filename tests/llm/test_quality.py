@@ -20,6 +20,8 @@ JUNK = {
     "long_words": " ".join(word * 3 for word in WORDS),
     "symbols": " ".join(WORDS) + "#" * 11,
     "repeated_lines": " ".join(WORDS) + "\nhome" * 4,
+    "bullet_list": "".join(f"• {prose(n, 20)}\n" for n in range(3)),
+    "teasers": "".join(f"{prose(n, 20)}...\n" for n in range(3)),
     "stutter": " ".join(f"{word} {word}" for word in WORDS),
     "shouting": " ".join(WORDS).upper(),
     "few_letters": " ".join([*WORDS, *map(str, range(26))]),

@@ -10,6 +10,8 @@ from typing import Any
 import numpy as np
 
 _SYMBOLS = b"#*$%&|<>"
+_BULLETS = (b"- ", b"* ", "•".encode())
+_ELLIPSES = (b"...", "…".encode())
 # A word without an ASCII letter or any character beyond ASCII, with the blank before it.
 _WORD_WITHOUT_LETTERS = re.compile(rb" [^ A-Za-z\x80-\xff]++(?![^ ])")
 
@@ -55,6 +57,8 @@ _MEASURES: dict[str, Callable[[Measures], Any]] = {
     "lines": lambda text: [line for line in text["text"].split(b"\n") if line.strip()],
     "n_lines": lambda text: len(text["lines"]),
     "n_dup_lines": lambda text: len(text["lines"]) - len(set(text["lines"])),
+    "n_bullet_lines": lambda text: sum(row.lstrip().startswith(_BULLETS) for row in text["lines"]),
+    "n_cut_lines": lambda text: sum(row.rstrip().endswith(_ELLIPSES) for row in text["lines"]),
     "n_words": lambda text: len(text["words"]),
     "word_chars": lambda text: len(b"".join(text["words"]).decode()),
     "n_symbols": lambda text: len(text["text"]) - len(text["text"].translate(None, _SYMBOLS)),
@@ -78,6 +82,8 @@ PROSE_RULES = (
     Rule("long_words", lambda text: text["word_chars"] > 12 * text["n_words"]),
     too_many("symbols", "n_symbols", 10),
     too_many("repeated_lines", "n_dup_lines", 50, whole="n_lines"),
+    too_many("bullet_list", "n_bullet_lines", 90, whole="n_lines"),
+    too_many("teasers", "n_cut_lines", 50, whole="n_lines"),
     too_many("stutter", "n_doubled_words", 20),
     too_many("shouting", "n_capital_words", 50),
     too_many("few_letters", "n_letterless_words", 20),
