@@ -15,7 +15,8 @@ from tickloom.llm.queries import url_verdicts
 from tickloom.llm.sql import FITTING_URL_RULES
 from tickloom.llm.urls.calibration import Calibration, calibrate
 from tickloom.llm.urls.filtering import judge_urls, ruled_urls, train_url_filter
-from tickloom.llm.urls.language_model import count_grams, smoothed_models
+from tickloom.llm.urls.language_model import UrlModels, count_grams, frequent_grams
+from tickloom.scratch import materialize
 
 LABELLED = "url string, is_rejected boolean"
 WORDS = {True: "casino pills bonus win xxx free".split(), False: "news docs wiki city lab".split()}
@@ -64,7 +65,8 @@ def test_scores_match_plain_witten_bell_models(spark):
     urls = [url for url, _ in invented_urls(2, 10)] + ["", "ü😀\n"]
     table = spark.createDataFrame([(url,) for url in urls], "url string")
     rejected, accepted = ([url for url, label in rows if label is want] for want in (True, False))
-    assert dict(smoothed_models(counts, 3, 10**6).score(table).collect()) == pytest.approx(
+    models = UrlModels(materialize(frequent_grams(counts, 10**6)), order=3)
+    assert dict(models.score(table).collect()) == pytest.approx(
         {
             url: plain_log_probability(url, rejected, 3) - plain_log_probability(url, accepted, 3)
             for url in urls
@@ -73,7 +75,8 @@ def test_scores_match_plain_witten_bell_models(spark):
 
 
 def test_held_out_accuracy_of_a_pruned_model(spark):
-    trained = train_url_filter(spark.createDataFrame(invented_urls(1, 500), LABELLED), max_grams=300)
+    labelled = spark.createDataFrame(invented_urls(1, 500), LABELLED)
+    trained = train_url_filter(labelled, max_grams=300)
     assert trained.models.grams.count() == 300
     unseen = invented_urls(2, 200)
     judged = judge_urls(pages(spark, enumerate(url for url, _ in unseen)), [], trained).collect()

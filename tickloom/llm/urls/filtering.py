@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.texts import whole_text
 from tickloom.llm.urls.calibration import Calibration, calibrate
-from tickloom.llm.urls.language_model import UrlModels, count_grams, smoothed_models
+from tickloom.llm.urls.language_model import UrlModels, count_grams, frequent_grams
 from tickloom.llm.urls.rules import UrlRule, with_rule
 from tickloom.operators.joins import spread_join
-from tickloom.scratch import materialize
+from tickloom.scratch import materialize, scratch_scope
 
 _FOLDS = 5
 _UNDECIDED = Calibration(slope=0.0, intercept=0.0)
@@ -37,14 +37,16 @@ def train_url_filter(labelled: DataFrame, order: int = 4, max_grams: int = 200_0
     size. The calibration is fitted on a fifth of the URLs, scored by models of the rest, and the
     final models count every URL. Unless both classes occur, every probability is one half.
     """
-    labelled = materialize(labelled.select("url", "is_rejected").dropna().distinct())
     is_held_out = F.pmod(F.xxhash64("url"), _FOLDS) == 0
-    counts = materialize(count_grams(labelled, order, by=is_held_out.alias("is_held_out")))
-    models = smoothed_models(counts, order, max_grams)
-    if labelled.select("is_rejected").distinct().count() < 2:
-        return UrlFilter(models, _UNDECIDED)
-    unaware = smoothed_models(counts.where(~F.col("is_held_out")), order, max_grams)
-    return UrlFilter(models, calibrate(unaware.score(labelled.where(is_held_out))))
+    with scratch_scope() as keep:
+        labelled = materialize(labelled.select("url", "is_rejected").dropna().distinct())
+        counts = materialize(count_grams(labelled, order, by=is_held_out.alias("is_held_out")))
+        models = UrlModels(keep(frequent_grams(counts, max_grams)), order)
+        if labelled.select("is_rejected").distinct().count() < 2:
+            return UrlFilter(models, _UNDECIDED)
+        of_the_rest = materialize(frequent_grams(counts.where(~F.col("is_held_out")), max_grams))
+        held_out = UrlModels(of_the_rest, order).score(labelled.where(is_held_out))
+        return UrlFilter(models, calibrate(held_out))
 
 
 def judge_urls(

@@ -10,8 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.scratch import materialize
-
 _CLASSES = ("accepted", "rejected")
 _START, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
@@ -71,8 +69,8 @@ def count_grams(labelled: DataFrame, order: int, by: Column) -> DataFrame:
     )
 
 
-def smoothed_models(counts: DataFrame, order: int, max_grams: int) -> UrlModels:
-    """The models with the `max_grams` most frequent n-grams that were seen more than once."""
+def frequent_grams(counts: DataFrame, max_grams: int) -> DataFrame:
+    """The rows of `UrlModels`: the `max_grams` most frequent n-grams seen more than once."""
     seen = [f"seen_{c}" for c in _CLASSES]
     grams = counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in seen))
     grams = grams.withColumn("context", _context(F.col("gram")))
@@ -84,7 +82,7 @@ def smoothed_models(counts: DataFrame, order: int, max_grams: int) -> UrlModels:
     )
     frequency = sum(map(F.col, seen))
     frequent = grams.where(frequency > 1).orderBy(frequency.desc(), "gram").limit(max_grams)
-    return UrlModels(materialize(masses.join(F.broadcast(frequent), "context")), order)
+    return masses.join(F.broadcast(frequent), "context")
 
 
 def _windows(order: int) -> Column:
