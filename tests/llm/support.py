@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from random import Random
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import dataset, table
@@ -44,7 +44,7 @@ def prose(seed: int, words: int = 80) -> str:
     return " ".join("".join(random.choices(syllables, k=3)) for _ in range(words))
 
 
-def bag(rows: DataFrame, *columns: str) -> Counter:
+def bag(rows: DataFrame, *columns: Column | str) -> Counter:
     """The rows as tuples, with their multiplicities."""
     return Counter(map(tuple, rows.select(*columns or "*").collect()))
 

@@ -99,7 +99,8 @@ def test_a_name_introduced_once_is_found_all_over_its_document_and_only_there():
     text = mention * 25 + prose(0, 50_000) + ". We met Dr. Okafor there. " + mention * 25
     assert entities(text) == [("person", "Okafor")] * 51
     alone = default_entity_model().find([text])
-    assert default_entity_model().find([mention, "Dr.", "", text, mention]) == [[]] * 3 + alone + [[]]
+    in_company = default_entity_model().find([mention, "Dr.", "", text, mention])
+    assert in_company == [[], [], [], *alone, []]
 
 
 def test_entities_without_a_fixed_form():
@@ -139,7 +140,7 @@ def test_odd_rows(spark):
     mail = "1.2.3.4@example.org"
     rows = [(1, mail), (1, mail), (None, f"😀 {prose(1, 200_000)} {mail}"), (2, None), (3, "")]
     found = find_personal_data(with_clashes(documents(spark, rows)), default_entity_model())
-    assert bag(found.select("doc_id", F.array_join("spans.kind", ","), F.get("spans.start", 0))) == (
+    assert bag(found, "doc_id", F.array_join("spans.kind", ","), F.get("spans.start", 0)) == (
         Counter([(1, "email,ip", 0)] * 2 + [(None, "email,ip", 1_400_002)])
         + Counter([(2, "", None), (3, "", None)])
     )

@@ -82,7 +82,8 @@ def test_odd_rows_come_back_exactly(spark, vocabulary):
 
 def test_decoding_accepts_any_ids(spark, vocabulary, library):
     rows = [(1, None), (2, [1, *library.encode("hi"), 2]), (3, [None, -5, 10**6, 0, 3 + 0xFF])]
-    decoded = decode_documents(spark.createDataFrame(rows, "doc_id int, ids array<int>"), vocabulary)
+    encoded = spark.createDataFrame(rows, "doc_id int, ids array<int>")
+    decoded = decode_documents(encoded, vocabulary)
     assert dict(decoded.collect()) == {1: "", 2: "hi", 3: "\ufffd" * 5}
 
 

@@ -86,7 +86,8 @@ def test_held_out_accuracy(spark, model):
 def test_the_model_follows_its_labels(spark):
     rows = [("abababab", True), ("aaaabbbb", False), (None, True), ("bbbbbbbb", None)]
     own = train_randomness_model(spark.createDataFrame(rows, "text string, is_random boolean"))
-    alternating, steady = spark.range(1).select(*(own.score(F.lit(t)) for t in ("bab", "bbb"))).first()
+    scores = [own.score(F.lit(token)) for token in ("bab", "bbb")]
+    alternating, steady = spark.range(1).select(scores).first()
     assert alternating > 0 > steady
 
 

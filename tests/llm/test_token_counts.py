@@ -29,7 +29,8 @@ def recount(rows):
 
 
 def test_odd_rows_are_counted_like_the_library_does(spark, ledger):
-    rows = [(1, "a b", "s", "en")] * 2 + [(None, prose(1, 100_000), None, "en"), (2, None, "s", None)]
+    rows = [(1, "a b", "s", "en")] * 2
+    rows += [(None, prose(1, 100_000), None, "en"), (2, None, "s", None)]
     pieces = piece_tokenizer(piece_model_file())
     ledger.commit(0, inserted=count_tokens(with_clashes(documents(spark, rows)), [pieces, WORDS]))
     library = SentencePieceProcessor(model_file=str(piece_model_file()))
@@ -49,9 +50,8 @@ def test_totals_equal_a_recount_after_every_batch(spark, ledger):
 
     for batch_id in range(0, 20, 5):
         inserted, revised, deleted = some_rows() * 2, some_rows(), some_rows()[:3]
-        assert ledger.commit(
-            batch_id, *(spark.createDataFrame(rows, COUNTS) for rows in (inserted, revised, deleted))
-        )
+        changes = [spark.createDataFrame(rows, COUNTS) for rows in (inserted, revised, deleted)]
+        assert ledger.commit(batch_id, *changes)
         gone = {row[:1] for row in deleted} | {row[:2] for row in revised}
         live = [row for row in live if gone.isdisjoint([row[:1], row[:2]])] + inserted + revised
         assert bag(ledger.totals()) == recount(live)

@@ -47,8 +47,8 @@ class SkipChainCrf:
         spans = [[] for _ in texts]
         firsts, lasts = (np.flatnonzero((labels > 0) & ~c) for c in (continues[:-1], continues[1:]))
         for first, last in zip(firsts, lasts, strict=True):
-            span = Span(self.kinds[labels[first] - 1], int(graph.start[first]), int(graph.end[last]))
-            spans[graph.document[first]].append(span)
+            start, end = int(graph.start[first]), int(graph.end[last])
+            spans[graph.document[first]].append(Span(self.kinds[labels[first] - 1], start, end))
         return spans
 
     def columns(self, graph: TokenGraph) -> np.ndarray:
