@@ -1,4 +1,4 @@
-"""Repeated keys, unquoted fractions and look-alike marks. The payloads are made up to be awkward."""
+"""Repeated keys, unquoted fractions and look-alike marks. All payloads are made up."""
 
 import json
 
@@ -19,7 +19,8 @@ TICK_TEXTS = ("asset_rank symbol name", [("1e2", "19367265.50", '{"symbol":2.50}
 EXPECTED = {
     "ingest_whole_lists": (
         "timestamp id asset_rank symbol",
-        [(2, "alpha", "1", "ALP"), (2, "b", "2", "1e2"), (3, "alpha", "1", "ALP"), (3, "b", "3", "1e2")],
+        [(2, "alpha", "1", "ALP"), (2, "b", "2", "1e2")]
+        + [(3, "alpha", "1", "ALP"), (3, "b", "3", "1e2")],
     ),
     "rejected_list_responses": ("reason", []),
     "leader_ticker_lines": ("timestamp name", [(2, FORGED_NUMBER), (3, FORGED_NUMBER)]),

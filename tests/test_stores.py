@@ -170,3 +170,22 @@ def test_a_cluster_never_gets_a_machine_local_scratch_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=context)
     assert shared_folder(configured) == "hdfs:///x"
+
+
+def test_database_connections_do_not_narrow_the_work_before_them(spark, database):
+    rows = spark.range(32, numPartitions=32).select(F.spark_partition_id().alias("total"))
+    counted = rows.select(F.lit("k").alias("key"), F.lit(T0).alias("at"), "total")
+    spark.sparkContext.setJobGroup("insert", "")
+    database.log(COUNTS).append(counted)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("insert"))
+    assert {tracker.getStageInfo(n).numTasks for job in jobs for n in job.stageIds} >= {32, 8}
+
+
+def test_a_failed_computation_keeps_the_rows_of_a_database(spark, database):
+    rows, target = counts(spark, ("k", 0, 1)), database.table(COUNTS)
+    target.replace(rows)
+    with pytest.raises(Exception, match="simulated"):
+        target.replace(rows.repartition(2).withColumn("total", F.raise_error("simulated") + 1))
+    assert_same_rows(target.read(), rows)

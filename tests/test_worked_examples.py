@@ -29,7 +29,8 @@ def series(asset, prices, step=1):
 
 
 def test_candles(ask):
-    rows = [tick("a", 0, 1.0), tick("a", 0, 3.0), tick("a", WINDOW - 1, 2.0), tick("a", WINDOW, 5.0)]
+    rows = [tick("a", 0, 1.0), tick("a", 0, 3.0)]
+    rows += [tick("a", WINDOW - 1, 2.0), tick("a", WINDOW, 5.0)]
     assert_same_rows(
         ask("price_candles", rows),
         [
@@ -78,13 +79,15 @@ def test_max_drawdown(ask):
 def test_value_at_risk(ask):
     returns = {name: [-0.3, -0.1] + [0.2] * n for name, n in [("few", 17), ("a", 18), ("b", 19)]}
     assert_same_rows(
-        ask("value_at_risk", random_walks(returns)), [("a", 20, 1, 0.3, 0.3), ("b", 21, 2, 0.1, 0.2)]
+        ask("value_at_risk", random_walks(returns)),
+        [("a", 20, 1, 0.3, 0.3), ("b", 21, 2, 0.1, 0.2)],
     )
 
 
 def test_top_movers(ask):
     rows = [row for asset in "Zabcdefghi" for row in series(asset, [1, 2])]
-    rows += series("best", [1, 3]) + series("flat", [1, 9, 1]) + series("next", [1, 9], QUARTER_HOUR)
+    rows += series("best", [1, 3]) + series("flat", [1, 9, 1])
+    rows += series("next", [1, 9], QUARTER_HOUR)
     rows += series("x", [2, 1]) + series("y", [4, 1])
     assert_same_rows(
         ask("top_movers", rows).select("side", "place", "id", "ratio"),
@@ -138,7 +141,8 @@ def test_price_outliers(ask):
     rows = series("a", [87, 98, 99, 100, 101, 102, 112]) + series("few", [1, 1, 1, 9])
     rows += series("calm", [100, 100, 100, 101, 102])
     assert_same_rows(
-        ask("price_outliers", rows), [("a", T0, 87.0, 100.0, 2.0), ("calm", T0 + 4, 102.0, 100.0, 0.0)]
+        ask("price_outliers", rows),
+        [("a", T0, 87.0, 100.0, 2.0), ("calm", T0 + 4, 102.0, 100.0, 0.0)],
     )
 
 

@@ -89,7 +89,9 @@ def market_index(ticks: DataFrame, base_level: float = 1000.0) -> DataFrame:
     return chained.select(*steps.columns, (base_level * F.exp("log_level")).alias("index_level"))
 
 
-def rates_in_largest_asset(ticks: DataFrame, max_age_ms: int = WINDOW, parts: int = 32) -> DataFrame:
+def rates_in_largest_asset(
+    ticks: DataFrame, max_age_ms: int = WINDOW, parts: int = 32
+) -> DataFrame:
     """Every other asset's points, divided by the largest asset's last known price.
 
     The assets are dealt into `parts`, and each part gets a copy of the one series of quotes.

@@ -27,7 +27,7 @@ from tickloom.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, record
 
 _CLIP_DEVIATIONS = 3
 _CLIP_MIN_SHARE = 0.001
-# The search for the next price outside a band looks this far ahead, and then twice as far each time.
+# The search for the next price outside a band looks this far ahead, then twice as far each time.
 _FIRST_REACH = 64
 _CLIPPED = record(
     id=STRING,

@@ -105,7 +105,8 @@ def map_tiles(
 
     # The work is heavy in arithmetic rather than bytes, so its tasks must not be coalesced.
     pairs = copies.repartition(min(blocks * (blocks + 1) // 2, tasks), "low", "high")
-    return map_batches(pairs.sortWithinPartitions("low", "high", "turn", "id"), digest_pairs, schema)
+    in_turns = pairs.sortWithinPartitions("low", "high", "turn", "id")
+    return map_batches(in_turns, digest_pairs, schema)
 
 
 def _tiles(

@@ -68,7 +68,8 @@ def window_returns(ticks: DataFrame) -> DataFrame:
     is_ordinary = (close / earlier).between(1e-300, 1e300)
     log_return = F.when(is_ordinary, F.ln(close / earlier)).otherwise(F.ln(close) - F.ln(earlier))
     closes = window_closes(ticks).withColumn("earlier", adjacent_earlier("close_price"))
-    return closes.where(earlier.isNotNull()).select("id", "start_ms", log_return.alias("log_return"))
+    steps = closes.where(earlier.isNotNull())
+    return steps.select("id", "start_ms", log_return.alias("log_return"))
 
 
 def largest_asset(ticks: DataFrame) -> Column:

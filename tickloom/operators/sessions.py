@@ -21,10 +21,16 @@ def session_pieces(ticks: DataFrame, gap_ms: int) -> DataFrame:
 
     Ticks are combined before the shuffle, so a busy topic has no more pieces than a quiet one.
     """
-    price, time = F.col("priceUsd"), F.col("timestamp")
-    singles = ticks.select("topic", time, time, F.lit(1), price, price, price.isNotNull().cast("int"))
-    periods = singles.toDF("topic", *_COMBINED_BY).withColumn("session", floor_to("first_ms", gap_ms))
-    return joined_pieces(periods)
+    singles = {
+        "session": floor_to("timestamp", gap_ms),
+        "first_ms": F.col("timestamp"),
+        "last_ms": F.col("timestamp"),
+        "tick_count": F.lit(1),
+        "max_price_USD": F.col("priceUsd"),
+        "price_sum": F.col("priceUsd"),
+        "price_count": F.isnotnull("priceUsd").cast("int"),
+    }
+    return joined_pieces(ticks.withColumns(singles))
 
 
 def with_session(pieces: DataFrame, gap_ms: int) -> DataFrame:

@@ -8,6 +8,7 @@ from tickloom.jobs import archive, retention
 from tickloom.operators.messages import flatten_message, key_count, payload_text, with_payload
 from tickloom.plans.dataset import AS_OF_MS, Workspace, archive_source, working_copy
 from tickloom.schemas import TICK, pick
+from tickloom.scratch import scratch_scope
 from tickloom.sources.captures import read_table
 
 logger = logging.getLogger(__name__)
@@ -21,27 +22,31 @@ def dedupe_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_missed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks added to the archive because only the topics had them."""
     messages = read_table(spark, data_dir, "tick_messages")
-    return archive.merge_from_topics(messages, working_copy(spark, data_dir))
+    with scratch_scope() as keep:
+        return keep(archive.merge_from_topics(messages, working_copy(spark, data_dir)))
 
 
 def migrate_legacy_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows added to the archive from the legacy archive."""
     legacy = read_table(spark, data_dir, "legacy_assets")
-    inserted, counts = archive.migrate_legacy(legacy, working_copy(spark, data_dir))
-    logger.info("Migrated the legacy archive: %s", counts)
-    return inserted
+    with scratch_scope() as keep:
+        inserted, counts = archive.migrate_legacy(legacy, working_copy(spark, data_dir))
+        logger.info("Migrated the legacy archive: %s", counts)
+        return keep(inserted)
 
 
 def export_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of an export of the archive to one folder per UTC day."""
-    return archive.export_by_day(archive_source(spark, data_dir), Workspace(spark).store)
+    with scratch_scope() as keep:
+        return keep(archive.export_by_day(archive_source(spark, data_dir), Workspace(spark).store))
 
 
 def expire_old_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly figures per asset after ticks older than a day have given way to summaries."""
-    store = working_copy(spark, data_dir)
-    retention.expire_ticks(store, AS_OF_MS)
-    return retention.hourly_view(store)
+    with scratch_scope() as keep:
+        store = working_copy(spark, data_dir)
+        retention.expire_ticks(store, AS_OF_MS)
+        return keep(retention.hourly_view(store))
 
 
 def replay_archive_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:

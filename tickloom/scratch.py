@@ -29,30 +29,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make a fresh folder inside the shared one. It is removed when the application ends."""
-    folder = _unused_path(spark, label)
-    folder.make_temporary_folder()
+    """Make a fresh folder inside the shared one.
+
+    It is removed when the enclosing `scratch_scope` ends, or else when the application does.
+    """
+    folder = SharedPath(spark, shared_folder(spark)) / f"tickloom-{label}-{uuid.uuid4().hex}"
+    remove = folder.make_temporary_folder()
+    if scope := _scope.get():
+        scope.callback(remove)
     return str(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and read them back from the shared folder.
+    """Compute `rows` now and read them back from a `new_folder`.
 
-    This cuts the lineage, and it gives the optimizer the true size of the result. The files
-    stay until the enclosing `scratch_scope` ends, or else until the application does.
+    This cuts the lineage, and it gives the optimizer the true size of the result.
     """
     spark = rows.sparkSession
-    folder = _unused_path(spark, "rows")
-    remove = folder.make_temporary_folder()
-    if scope := _scope.get():
-        scope.callback(remove)
-    rows.write.mode("append").parquet(str(folder))
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    folder = new_folder(spark, "rows")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove, when the block ends, everything that was materialized inside it.
+    """Remove, when the block ends, the scratch folders that were made inside it.
 
     The block is given a function that materializes a result so that it outlives the block.
     """
@@ -86,7 +87,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _unused_path(spark: SparkSession, label: str) -> SharedPath:
-    return SharedPath(spark, shared_folder(spark)) / f"tickloom-{label}-{uuid.uuid4().hex}"

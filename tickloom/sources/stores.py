@@ -35,7 +35,7 @@ class PlainTicks:
         return self.ticks.drop(BY_DAY.column)
 
     def read_spans(self, spans: Sequence[Span]) -> DataFrame:
-        """The rows inside any of `spans`. Of a dump that is split by day, other days are skipped."""
+        """The rows inside any of `spans`. Other days of a dump split by day are skipped."""
         ticks = self.ticks
         if BY_DAY.column in ticks.columns:
             day = F.unix_date(BY_DAY.column)
