@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into `doc_id`, `n_tokens` and its SentencePiece `ids`."""
-    return encode_documents(docs, load_vocabulary(piece_model_file()))
+    """Turn each row into `doc_id`, `n_tokens` and its `ids`, and decode them for `round_trip`."""
+    return encode_documents(docs, load_vocabulary(piece_model_file()), verify=True)
 
 
 STAGES = [

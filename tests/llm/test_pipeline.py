@@ -37,6 +37,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
     decoded = Counter((row.doc_id, library.decode(row.ids)) for row in encoded)
     assert decoded == Counter(row[:2] for row in mixed.elements())
+    assert all(row.round_trip for row in encoded)
 
 
 @pytest.mark.parametrize(
