@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tickloom.operators.scans import send_code_with_tasks
+from tickloom.scratch import materialize
 
 # White space is the blank and the five control characters from tab to carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -30,9 +31,15 @@ def word_count(text: Column) -> Column:
 
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """A uniform sample of at most `max_rows` rows that does not depend on the partitioning."""
-    drawn = rows.select(F.xxhash64("*").alias("lot"), F.struct("*").alias("row"))
-    return drawn.orderBy("lot").limit(max_rows).select("row.*")
+    """A uniform sample of at most `max_rows` rows that does not depend on the partitioning.
+
+    The rows with the lowest hashes are taken. A filter lets only about twice as many reach the
+    sort, which would otherwise be sent `max_rows` rows from every partition.
+    """
+    share = 2 * max_rows / max(rows.count(), 1)
+    drawn = rows.select((F.xxhash64("*") / 2.0**64 + 0.5).alias("lot"), F.struct("*").alias("row"))
+    lowest = drawn.where(F.col("lot") <= share).orderBy("lot").limit(max_rows)
+    return materialize(lowest).select("row.*")
 
 
 def batch_function(
