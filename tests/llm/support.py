@@ -57,6 +57,6 @@ def sql_bag(sql: str, scale: str = "sf0.01") -> Counter:
         return Counter(connection.sql(sql).fetchall())
 
 
-def physical_plan(rows: DataFrame) -> str:
+def executed_plan(rows: DataFrame) -> str:
     """The plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from tests.llm.support import bag, pages, physical_plan, prose, sql_bag, with_clashes
+from tests.llm.support import bag, executed_plan, pages, prose, sql_bag, with_clashes
 from tests.support import dataset
 from tickloom.llm.html.alignment import Part, Slot, match_trees
 from tickloom.llm.html.dom import parse_page
@@ -43,7 +43,7 @@ def test_the_query_returns_the_article_of_every_sample_page(spark):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected[page_id, url, text, len(text)] += 1
     texts = page_texts(spark, dataset("sf0.01"))
-    assert len(re.findall(r"\bExchange", physical_plan(texts))) == 1
+    assert len(re.findall(r"\bExchange", executed_plan(texts))) == 1
     assert bag(texts) == expected
 
 
@@ -85,6 +85,19 @@ def test_copies_and_near_copies_make_no_template(tag):
     assert extract(*sources) == [f"Title {prose(1)} {ending}".strip() for ending in endings]
 
 
+@pytest.mark.parametrize(
+    ("layout", "lead"),
+    [
+        ("<main><p>Lead<section><p>{}</section></main>", "Lead "),
+        ("<p>Lead<div><p>{}</div>", "Lead "),
+        ("<p>Notice<main><p>{}</main>", ""),
+        ("<main><p>Notice<article><p>{}</article></main>", ""),
+    ],
+)
+def test_prose_beside_the_body_stays_unless_it_lies_outside_the_article(layout, lead):
+    assert extract(layout.format(prose(1))) == [lead + prose(1)]
+
+
 def test_furniture_goes_even_on_a_lone_page():
     source = f"""<!doctype html><title>T</title><style>p{{}}</style><body><form>
         <header><h1>Site</h1></header><nav>Menu</nav><div id=cookieBar>Cookies</div>

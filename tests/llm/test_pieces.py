@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.support import bag, documents, physical_plan, prose, sql_bag, with_clashes
+from tests.llm.support import bag, documents, executed_plan, prose, sql_bag, with_clashes
 from tests.support import dataset
 from tickloom.llm.dataset import piece_model_file
 from tickloom.llm.pieces.codec import Encoder, decode, decode_documents, encode_documents
@@ -33,7 +33,7 @@ def test_the_query_gives_the_ids_of_the_library(spark, library):
     rows = encoded.collect()
     assert {row.doc_id: row.ids for row in rows} == {n: library.encode(texts[n]) for n in texts}
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in rows)
-    assert physical_plan(encoded).count("evaluate(") == 1
+    assert executed_plan(encoded).count("evaluate(") == 1
 
 
 @settings(max_examples=100, deadline=None)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.support import bag, documents, physical_plan, prose, sql_bag, with_clashes
+from tests.llm.support import bag, documents, executed_plan, prose, sql_bag, with_clashes
 from tests.support import dataset
 from tickloom.llm.quality import Trial, judge_quality, keep_quality, order_rules, plan_cascade
 from tickloom.llm.quality_rules import PROSE_RULES, Measures, Rule
@@ -90,7 +90,7 @@ def test_odd_rows(spark):
         + [(4, False, 0), (5, False, 0), (6, False, 1)]
     )
     kept = keep_quality(table, cascade)
-    assert kept.dtypes == table.dtypes and "Exchange" not in physical_plan(kept)
+    assert kept.dtypes == table.dtypes and "Exchange" not in executed_plan(kept)
     assert bag(kept, "doc_id", "text") == Counter(good)
 
 

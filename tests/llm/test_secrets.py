@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import bag, documents, physical_plan, prose, sql_bag, with_clashes
+from tests.llm.support import bag, documents, executed_plan, prose, sql_bag, with_clashes
 from tests.support import dataset
 from tickloom.llm.queries import secret_report
 from tickloom.llm.secrets.markov import train_randomness_model
@@ -48,7 +48,7 @@ def spans_of(spark, model, texts):
 def test_the_query_matches_plain_searches_and_leaves_clean_documents_alone(spark):
     texts = dict(sql_bag("SELECT doc_id, text FROM documents").keys())
     report = secret_report(spark, dataset("sf0.01"))
-    assert not re.search("Python|Arrow|Exchange", physical_plan(report))
+    assert not re.search("Python|Arrow|Exchange", executed_plan(report))
     rows = report.collect()
     assert len(rows) == len(texts)
     for row in rows:

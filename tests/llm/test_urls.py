@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import bag, pages, physical_plan, sql_bag, with_clashes
+from tests.llm.support import bag, executed_plan, pages, sql_bag, with_clashes
 from tests.support import dataset
 from tickloom.llm.dataset import URL_RULES
 from tickloom.llm.queries import url_verdicts
@@ -50,7 +50,7 @@ def plain_log_probability(url, training, order):
 
 def test_the_query_applies_the_rules_like_their_sql(spark):
     verdicts = url_verdicts(spark, dataset("sf0.01"))
-    assert not re.search("Python|Arrow|ExistingRDD", physical_plan(verdicts))
+    assert not re.search("Python|Arrow|ExistingRDD", executed_plan(verdicts))
     rows = verdicts.collect()
     assert Counter(row[:4] for row in rows) == sql_bag(FITTING_URL_RULES)
     ruled = {rule.host + rule.path: rule.verdict for rule in URL_RULES}

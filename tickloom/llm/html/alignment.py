@@ -16,13 +16,15 @@ _WIDEST_LAYOUT = 48
 
 @dataclass(eq=False)
 class Slot:
-    """A place in a site's layout, and what the site's pages have there."""
+    """A place in a site's layout, and what the site's pages have there.
+
+    `witnesses` counts the unrelated pages with text here, and `texts` how many of them have each.
+    """
 
     label: str
     children: list["Slot"] = field(default_factory=list)
     pages: int = 0
     witnesses: int = 0
-    sightings: int = 0
     texts: Counter[str] = field(default_factory=Counter)
     varying_chars: int = 0
     link_chars: int = 0
@@ -37,6 +39,9 @@ class Part:
     children: list["Part"]
     slot: Slot | None = None
 
+    def __post_init__(self) -> None:
+        self.shape = hash((self.label, *(child.shape for child in self.children)))
+
     def walk(self) -> Iterator["Part"]:
         """This part and all below it."""
         waiting = [self]
@@ -77,9 +82,14 @@ def outline(page: Page) -> Part:
 
 def match_trees(part: Part, slot: Slot) -> Matching:
     """The largest matching that keeps labels, parents and the order of siblings."""
-    if part.label != slot.label:
-        return Matching(0, {})
-    below = [[match_trees(mine, other) for other in slot.children] for mine in part.children]
+    if part.label != slot.label or not (part.children and slot.children):
+        return Matching(int(part.label == slot.label), {})
+    # Siblings of one shape, such as the rows of a table, match alike and are compared only once.
+    by_shape = {
+        shape: [match_trees(example, other) for other in slot.children]
+        for shape, example in {child.shape: child for child in part.children}.items()
+    }
+    below = [by_shape[child.shape] for child in part.children]
     best = [[0] * (len(slot.children) + 1)]
     for matchings in below:
         above, row = best[-1], [0]

@@ -85,7 +85,7 @@ class _Open(NamedTuple):
     element: int = 0
     is_unread: bool = False
     in_link: bool = False
-    in_article: bool = False
+    in_section: bool = False
 
 
 class _PageBuilder:
@@ -122,18 +122,19 @@ class _PageBuilder:
         self._pieces, self._link_chars = [], 0
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
-        _, element, is_unread, in_link, in_article = self._open[-1]
+        _, element, is_unread, in_link, in_section = self._open[-1]
         names = _names(attributes)
         is_unread = is_unread or tag in _UNREAD_TAGS or _is_hidden(attributes)
         if tag not in _BLOCK_TAGS:
             is_unread = is_unread or not _ADVERT_NAMES.isdisjoint(names)
         elif not is_unread:
-            role = _role(tag, names, attributes, in_article)
+            role = _role(tag, names, attributes, in_section)
             label = ".".join(["p" if tag in _PARAGRAPH_TAGS else tag, *names[:1]])
             self.page.elements.append((element, label, role))
-            element, in_article = len(self.page.elements) - 1, in_article or role == Role.ARTICLE
+            element = len(self.page.elements) - 1
+            in_section = in_section or role == Role.ARTICLE or tag == "section"
         in_link = in_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Open(tag, element, is_unread, in_link, in_article))
+        self._open.append(_Open(tag, element, is_unread, in_link, in_section))
 
     def _within_unread_tag(self) -> bool:
         return self._open[-1].is_unread and any(each.tag in _UNREAD_TAGS for each in self._open)
@@ -156,12 +157,12 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
-def _role(tag: str, names: list[str], attributes: dict[str, str], in_article: bool) -> Role:
+def _role(tag: str, names: list[str], attributes: dict[str, str], in_section: bool) -> Role:
     if tag == "main" or attributes.get("role") == "main":
         return Role.ARTICLE
     # A heading's id is usually made from its own words, so it says nothing about its role.
     called = set() if re.fullmatch("h[1-6]", tag) else {tag, *names}
-    if called & _FURNITURE_NAMES or (called & _HEADER_NAMES and not in_article):
+    if called & _FURNITURE_NAMES or (called & _HEADER_NAMES and not in_section):
         return Role.FURNITURE
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
     return Role.ARTICLE if is_article else Role.PLAIN

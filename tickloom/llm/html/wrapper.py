@@ -100,20 +100,22 @@ def _testify(blocks: Sequence[_Block]) -> None:
     if any(2 * new_chars[slot] >= size >= least for slot, size in chars.items()):
         for slot, found in texts.items():
             slot.witnesses += 1
-            slot.sightings += len(found)
             slot.texts.update(found)
 
 
 def _is_constant(block: _Block) -> bool:
     slot = block.part.slot
-    takes_turns = 2 * len(slot.texts) <= slot.sightings
+    takes_turns = 2 * len(slot.texts) <= slot.witnesses
     if takes_turns and not block.in_article:
         return slot.texts[block.text] > 1
     return slot.texts[block.text] >= max(_MIN_WITNESSES, _CONSTANT_SHARE * slot.witnesses)
 
 
 def _content(root: Part, blocks: Sequence[_Block]) -> str:
-    """Follow the varying text down from the root, and leave out what lies beside the way."""
+    """Follow the varying text down from the root, and leave out what lies beside the way.
+
+    Prose, a second box of the same name and the only headline stay even there.
+    """
     in_article = {block.part: block.in_article for block in blocks}
     branches: dict[Part, _Branch] = {}
     for part in reversed(list(root.walk())):
@@ -121,18 +123,26 @@ def _content(root: Part, blocks: Sequence[_Block]) -> str:
 
     region, kept = root, set()
     while way := _dominant_box(region, branches):
-        is_loose = not branches[way].is_declared
-        kept |= {region} if is_loose else set()
+        if _continues(way, branches[way], in_article.get(region)):
+            kept.add(region)
         for side in (child for child in region.children if child is not way):
-            is_sequel = side.label == way.label and side.label not in POSITIONAL_LABELS
-            has_headline = branches[side].has_headline and not branches[way].has_headline
-            if is_sequel or has_headline or (is_loose and _tag(side.label) not in LAYOUT_TAGS):
+            is_prose = _tag(side.label) not in LAYOUT_TAGS
+            if (
+                (is_prose and _continues(way, branches[way], branches[side].is_declared))
+                or (side.label == way.label and side.label not in POSITIONAL_LABELS)
+                or (branches[side].has_headline and not branches[way].has_headline)
+            ):
                 kept |= _without_menus(side)
         region = way
     kept = kept.union([region], *map(_without_menus, region.children))
     return " ".join(block.text for block in blocks if block.part in kept)
 
 
+def _continues(way: Part, branch: _Branch, is_declared: bool | None) -> bool:
+    """Whether prose beside the way is on the same side of the article's declared bounds."""
+    return _tag(way.label) != "article" and bool(is_declared or not branch.is_declared)
+
+
 def _summed_up(part: Part, in_article: bool | None, branches: dict[Part, _Branch]) -> _Branch:
     """`in_article` is None for a part that has no varying text of its own on this page."""
     below = [branches[child] for child in part.children]
