@@ -29,8 +29,7 @@ def closest_peers(ticks: DataFrame, places: int = 5, **tiling: int) -> DataFrame
         # Per asset and place: the peer's number, the shared windows and the correlation.
         best = np.full((3, len(ids), places), np.nan)
         for tile in tiles:
-            offers = np.broadcast_arrays(tile.peers, tile.shared, tile.correlation)
-            rivals = np.concatenate([best[:, tile.assets], offers], axis=2)
+            rivals = np.concatenate([best[:, tile.assets], _best_in_tile(tile, places)], axis=2)
             order = np.lexsort([rivals[0], -rivals[2].round(_RANKING_DECIMALS)])
             best[:, tile.assets] = np.take_along_axis(rivals, order[None, :, :places], axis=2)
         assets, ranks = np.nonzero(~np.isnan(best[2]))
@@ -49,6 +48,17 @@ def closest_peers(ticks: DataFrame, places: int = 5, **tiling: int) -> DataFrame
     )
 
 
+def _best_in_tile(tile: Tile, places: int) -> np.ndarray:
+    """A few passes for the maximum are far cheaper than sorting each row."""
+    score = np.nan_to_num(tile.correlation.round(_RANKING_DECIMALS), nan=-2.0)
+    rows, offers = np.arange(len(score)), []
+    for _ in range(min(places, len(tile.peers))):
+        cell = rows, score.argmax(axis=1)
+        offers.append([tile.peers[cell[1]], tile.shared[cell], tile.correlation[cell]])
+        score[cell] = -np.inf
+    return np.reshape(offers, (len(offers), 3, len(rows))).transpose(1, 2, 0)
+
+
 def correlated_groups(ticks: DataFrame, threshold: float = 0.7, **tiling: int) -> DataFrame:
     """The groups of assets that chains of correlations of at least `threshold` connect.
 
