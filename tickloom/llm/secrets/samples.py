@@ -12,7 +12,7 @@ _CODE_WORDS = """
     binding block body buffer build button cache callback change channel check child class client
     column command component config connection constant container content context controller convert
     copy count create current custom data database debug default delete deploy description device
-    directory dispatch display document download drawing dynamic element enable encoding engine entry
+    directory dispatch display document download draw dynamic element enable encoding engine entry
     environment error event example exception execute export extension factory feature fetch field
     file filter flag format frame function generate get global graph group handler header height
     helper history image import index info input instance interface internal item java job key label
