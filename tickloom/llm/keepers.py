@@ -46,11 +46,11 @@ def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     packed = documents.select("doc_id", "text", F.struct("*").alias("row"))
     suspects, singles = Sieve(contested, ["doc_id"]).split(packed)
 
-    # As fields of a struct, null ids match each other.
-    key = F.struct("doc_id", "text_key").alias("key")
-    losers = contested.groupBy(key).agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
-    keyed = suspects.withColumn("text_key", _text_key()).select(key, "row")
-    winners = keyed.dropDuplicates(["key"]).join(losers, "key", "left_anti")
+    # A long's hash is as unique as the long itself, and lets null ids match each other.
+    key = {"id_key": F.xxhash64("doc_id"), "text_key": _text_key()}
+    fates = contested.groupBy(key["id_key"].alias("id_key"), "text_key").agg(F.bool_or("kept"))
+    losers = fates.toDF(*key, "kept").where(~F.col("kept"))
+    winners = suspects.withColumns(key).join(losers, list(key), "left_anti").dropDuplicates([*key])
     return singles.select("row").union(winners.select("row")).select("row.*")
 
 
