@@ -20,6 +20,7 @@ from tickloom.llm.texts import whole_text, word_count
 from tickloom.operators.joins import Lookup
 from tickloom.operators.scans import send_code_with_tasks
 from tickloom.scratch import materialize
+from tickloom.session import shuffle_partitions
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -37,6 +38,7 @@ class Mix:
     sizes: DataFrame
     sources: Lookup
     draws: DataFrame
+    shards: int
     seed: int
 
     def usage(self) -> DataFrame:
@@ -62,7 +64,10 @@ class Mix:
         copies = self._placed(packed, "inner").select(
             "row", "lot", F.posexplode("shards").alias("copy", "shard")
         )
-        mixed = copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64("lot", "copy"))
+        # Dealt in turn rather than by hash, shards of equal size make partitions of equal size.
+        partitions = min(self.shards, shuffle_partitions(copies.sparkSession))
+        dealt = copies.repartitionById(partitions, F.col("shard").cast("int"))
+        mixed = dealt.sortWithinPartitions("shard", F.xxhash64("lot", "copy"))
         if shard_column:
             mixed = mixed.withColumn("row", F.col("row").withField(shard_column, F.col("shard")))
         return mixed.select("row.*")
@@ -112,7 +117,7 @@ def plan_mix(
         "shard", "source_no", F.explode(F.sequence("first_draw", last_draw)).alias("draw")
     )
     draws = seats.join(order, ["source_no", "draw"]).select("source_no", "block", "shard")
-    return Mix(documents, sizes, sources, draws, seed)
+    return Mix(documents, sizes, sources, draws, shards, seed)
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
