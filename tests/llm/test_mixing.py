@@ -41,6 +41,7 @@ def test_the_query_meets_the_targets_to_half_a_document(spark):
         assert row.target == pytest.approx(targets[source]) and row.taken in (0, size, 2 * size)
         taken[source] += row.taken
     assert all(abs(taken[name] - targets[name]) <= max(lengths[name]) / 2 for name in targets)
+    assert taken == pytest.approx(targets, rel=0.02)
 
 
 def test_the_tree_deals_exact_disjoint_hypergeometric_ranges(spark):
@@ -101,3 +102,9 @@ def test_cyclic_weights_follow_code_points_with_null_last(spark):
 def test_an_empty_table_gives_an_empty_mix(spark):
     mix = plan_mix(documents(spark, []), (1,))
     assert mix.usage().isEmpty() and mix.rows().isEmpty()
+
+
+@pytest.mark.parametrize("weights", [(), {"a": -1}])
+def test_senseless_weights_are_refused(spark, weights):
+    with pytest.raises(ValueError, match="weights"):
+        plan_mix(documents(spark, []), weights)

@@ -1,10 +1,10 @@
 """Mixing sources to target weights with a multivariate-hypergeometric splitting tree.
 
 Each source is cut into blocks of whole documents, and its blocks are put in a random order, anew
-for every epoch. Its *quota* is the number of blocks from the start of that order whose words come
-closest to its target. A tree halves the output shards again and again, and splits the quotas as
-if blocks were drawn from one urn without replacement. Every shard thus gets a range of each
-source's order that no other shard has, and the ranges add up to the quotas exactly.
+for every epoch. Its *quota* is the number of blocks from the start of that order that fill its
+target. A tree halves the output shards again and again, and splits the quotas as if blocks were
+drawn from one urn without replacement. Every shard thus gets a range of each source's order that
+no other shard has, and the ranges add up to the quotas exactly.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.texts import whole_text, word_count
 from tickloom.operators.joins import Lookup
 from tickloom.operators.scans import send_code_with_tasks
-from tickloom.scratch import materialize
+from tickloom.scratch import materialize, scratch_scope
 from tickloom.session import shuffle_partitions
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -102,6 +102,10 @@ def plan_mix(
     null or repeated; rows equal in source, id and text share a block and are all counted. An
     empty table gives an empty mix. Other columns, whatever their names, are carried along.
     """
+    values = weights.values() if isinstance(weights, Mapping) else weights
+    if min(values, default=-1) < 0 or volume < 0 or max_epochs <= 0:
+        raise ValueError("Give weights and a volume of zero or more, and max_epochs above zero.")
+
     size = word_count(whole_text()).alias("size")
     sizes = materialize(documents.select("doc_id", *_identity(seed), size))
     totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
@@ -109,7 +113,9 @@ def plan_mix(
     blocks = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(_MIN_BLOCKS))
     sources = Lookup(targets.withColumn("blocks", blocks), ["source_key"])
 
-    order = materialize(_drawn_blocks(_with_block(sizes, sources), ceil(max_epochs), seed))
+    with scratch_scope() as keep:
+        permuted = _permuted_blocks(_with_block(sizes, sources), ceil(max_epochs), seed)
+        order = keep(_within_quota(materialize(permuted)))
     shards = ceil((order.agg(F.sum("words")).first()[0] or 1) / shard_words)
     quotas = order.groupBy("source_no").agg(F.count("*").alias("draws"))
     last_draw = F.col("first_draw") + F.col("draws") - 1
@@ -208,8 +214,8 @@ def _with_target(sources: DataFrame, volume: float, max_epochs: float) -> DataFr
     return levels.withColumn("target", F.least(limit, share)).drop("level", "weight")
 
 
-def _drawn_blocks(sizes: DataFrame, epochs: int, seed: int) -> DataFrame:
-    """The blocks within each source's quota, numbered as `draw` in their permuted order.
+def _permuted_blocks(sizes: DataFrame, epochs: int, seed: int) -> DataFrame:
+    """Each source's blocks in every epoch, with their place `draw` and the `room` left for them.
 
     The order is cut into slices that are summed up on their own, so a task sees only about the
     square root of a source's blocks.
@@ -230,12 +236,31 @@ def _drawn_blocks(sizes: DataFrame, epochs: int, seed: int) -> DataFrame:
     )
     start = F.col("first_word") + _sum_before(F.col("words"), in_slice, ["turn", "block"])
     draw = F.col("first_draw") + _sum_before(F.lit(1), in_slice, ["turn", "block"])
-    return (
-        blocks.join(starts, in_slice)
-        .withColumns({"middle": start + F.col("words") / 2, "draw": draw})
-        .where(F.col("middle") < F.col("target"))
-        .select("source_no", "draw", "block", "words")
+    room = (F.col("target") - start).alias("room")
+    return blocks.join(starts, in_slice).select(
+        "source_no", "epoch", draw.alias("draw"), "block", "words", room
+    )
+
+
+def _within_quota(blocks: DataFrame) -> DataFrame:
+    """The blocks that fit, and in the first place that does not, the one that fits it best.
+
+    Any later block of that epoch may move up. One long document thus cannot spoil a small source.
+    """
+    room, words = F.col("room"), F.col("words")
+    gaps = blocks.where((room > 0) & (room < words)).select(
+        "source_no", "epoch", F.col("draw").alias("last_draw"), room.alias("gap")
+    )
+    misfit = F.abs(words - F.col("gap"))
+    closing = (
+        Lookup(gaps, ["source_no", "epoch"])
+        .join(blocks, spread_by="block")
+        .where((F.col("draw") >= F.col("last_draw")) & (misfit < F.col("gap")))
+        .groupBy("source_no", "last_draw")
+        .agg(F.min_by(F.struct("block", "words"), F.struct(misfit, "draw")).alias("best"))
     )
+    fitting = blocks.where((room > 0) & (words <= room)).select("source_no", "draw", "block", words)
+    return fitting.union(closing.select("source_no", "last_draw", "best.*"))
 
 
 def _sum_before(value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
