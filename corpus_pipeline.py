@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate twice, mix and encode.
 
-Each stage takes the documents that the one before it kept. All but the last return the columns
-they were given. A document that the mix takes twice appears in two rows with the same id.
+Each stage takes the documents that the one before it kept, reads every text whole, and gives no
+rows for an empty table. All but the last return the columns they were given, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,43 @@ from tickloom.scratch import Generations, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty texts among them."""
+    """Drop the documents that a quality rule rejects, null and empty texts among them.
+
+    A text exactly on a limit stays. Repeated rows are judged alike, and other nulls play no role.
+    """
     return keep_quality(docs, plan_cascade(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the longest, of those whose texts differ only in white space."""
+    """Keep one row, the longest, of those whose texts differ only in white space.
+
+    Ties go to the smallest id, a null id last. A null text is empty, and repeated rows are copies.
+    """
     return kept_documents(docs, exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the one with the smallest id, of each group of close SimHash fingerprints."""
+    """Keep one row, the one with the smallest id, of each group of close SimHash fingerprints.
+
+    A null id ranks last. Null and blank texts form one group, and repeated rows are copies.
+    """
     return kept_documents(docs, near_duplicates(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that each source gets its share, and shuffle them."""
+    """Repeat or leave out whole documents so that each source gets its share, and shuffle them.
+
+    A document that is taken twice appears in two rows with the same id. The null source counts as a
+    source, null and empty texts weigh nothing, and repeated rows are all taken equally often.
+    """
     return plan_mix(docs, **MIX_RECIPE).rows()
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into `doc_id`, `n_tokens` and its `ids`, and decode them for `round_trip`."""
+    """Turn each row into `doc_id`, `n_tokens` and its `ids`, and decode them for `round_trip`.
+
+    Null and empty texts have no ids. Null ids and repeated rows pass through.
+    """
     return encode_documents(docs, load_vocabulary(piece_model_file()), verify=True)
 
 

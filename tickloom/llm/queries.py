@@ -59,7 +59,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the smallest id that near copies connect it to."""
     return near_duplicates(read_documents(spark, data_dir)).select(
         "doc_id",
-        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.format_string("%016x", "fingerprint").alias("fingerprint"),
         F.col("keep_id").alias("component_id"),
         "group_size",
         "kept",
