@@ -15,7 +15,7 @@ from tickloom.llm.queries import url_verdicts
 from tickloom.llm.sql import FITTING_URL_RULES
 from tickloom.llm.urls.calibration import Calibration, calibrate
 from tickloom.llm.urls.filtering import judge_urls, ruled_urls, train_url_filter
-from tickloom.llm.urls.language_model import UrlModels, count_grams, frequent_grams
+from tickloom.llm.urls.language_model import UrlModels, count_grams, frequent_grams, url_key
 from tickloom.scratch import materialize
 
 LABELLED = "url string, is_rejected boolean"
@@ -61,12 +61,13 @@ def test_the_query_applies_the_rules_like_their_sql(spark):
 def test_scores_match_plain_witten_bell_models(spark):
     # Every row occurs twice, so no n-gram is pruned as rare.
     rows = invented_urls(1, 40) * 2
-    counts = count_grams(spark.createDataFrame(rows, LABELLED), 3, by=F.lit("all").alias("part"))
+    counts = count_grams(spark.createDataFrame(rows, LABELLED), order=3)
     urls = [url for url, _ in invented_urls(2, 10)] + ["", "ü😀\n"]
     table = spark.createDataFrame([(url,) for url in urls], "url string")
     rejected, accepted = ([url for url, label in rows if label is want] for want in (True, False))
     models = UrlModels(materialize(frequent_grams(counts, 10**6)), order=3)
-    assert dict(models.score(table).collect()) == pytest.approx(
+    scores = table.withColumn("url_key", url_key()).join(models.score(table), "url_key")
+    assert dict(scores.drop("url_key").collect()) == pytest.approx(
         {
             url: plain_log_probability(url, rejected, 3) - plain_log_probability(url, accepted, 3)
             for url in urls
@@ -93,7 +94,7 @@ def test_calibration_recovers_a_known_curve(spark):
 
 
 def test_odd_rows_and_a_filter_that_has_learnt_nothing(spark):
-    long_path = "/" + "p" * 100_000
+    long_path = "/" + "p" * 500_000
     cases = {
         None: ("", "", None, "allow"),
         "a.net/en/": ("", "", None, "allow"),

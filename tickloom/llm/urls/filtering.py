@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.texts import whole_text
 from tickloom.llm.urls.calibration import Calibration, calibrate
-from tickloom.llm.urls.language_model import UrlModels, count_grams, frequent_grams
+from tickloom.llm.urls.language_model import UrlModels, count_grams, frequent_grams, url_key
 from tickloom.llm.urls.rules import UrlRule, with_rule
 from tickloom.operators.joins import spread_join
 from tickloom.scratch import materialize, scratch_scope
@@ -37,15 +37,17 @@ def train_url_filter(labelled: DataFrame, order: int = 4, max_grams: int = 200_0
     size. The calibration is fitted on a fifth of the URLs, scored by models of the rest, and the
     final models count every URL. Unless both classes occur, every probability is one half.
     """
-    is_held_out = F.pmod(F.xxhash64("url"), _FOLDS) == 0
+    folded = labelled.select("url", "is_rejected").withColumn(
+        "is_held_out", F.pmod(F.xxhash64("url"), _FOLDS) == 0
+    )
     with scratch_scope() as keep:
-        labelled = materialize(labelled.select("url", "is_rejected").dropna().distinct())
-        counts = materialize(count_grams(labelled, order, by=is_held_out.alias("is_held_out")))
+        labelled = materialize(folded.dropna().distinct())
+        counts = materialize(count_grams(labelled, order, by=["is_held_out"]))
         models = UrlModels(keep(frequent_grams(counts, max_grams)), order)
         if labelled.select("is_rejected").distinct().count() < 2:
             return UrlFilter(models, _UNDECIDED)
         of_the_rest = materialize(frequent_grams(counts.where(~F.col("is_held_out")), max_grams))
-        held_out = UrlModels(of_the_rest, order).score(labelled.where(is_held_out))
+        held_out = UrlModels(of_the_rest, order).score(labelled.where("is_held_out"))
         return UrlFilter(models, calibrate(held_out))
 
 
@@ -64,7 +66,8 @@ def judge_urls(
     scores = url_filter.models.score(ruled.where(F.col("rule").isNull()).select("url").distinct())
     p_block = url_filter.calibration.probability(F.col("score"))
     learnt = F.when(p_block > threshold, "block").otherwise("allow")
-    return spread_join(ruled, scores, ["url"], "page_id").select(
+    keyed = ruled.withColumn("url_key", url_key())
+    return spread_join(keyed, scores, ["url_key"], "page_id").select(
         "page_id",
         "host",
         "path",

@@ -5,6 +5,7 @@ times its probability after the next shorter one. Only frequent n-grams are kept
 the others goes to the escape, so the order adapts to the evidence and the model has a fixed size.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,10 +24,13 @@ class UrlModels:
     order: int
 
     def score(self, urls: DataFrame) -> DataFrame:
-        """Add `score` to distinct rows with a `url`: how many nats per character favour rejection.
+        """For each distinct row with a `url`, how many nats per character favour rejection.
 
-        The end of a URL counts as a character, so even the empty URL has a score.
+        The result has `score`, and `url_key` in place of the URL, which is too long to repeat for
+        each of its characters. The end counts as a character, so even the empty URL has a score.
         """
+        keys = ["url_key", *(name for name in urls.columns if name != "url")]
+        distinct = urls.withColumn("url_key", url_key()).dropDuplicates(keys)
         shares = self.grams.select(
             "gram",
             *(F.try_divide(f"seen_{c}", f"mass_{c}").alias(f"share_{c}") for c in _CLASSES),
@@ -37,7 +41,7 @@ class UrlModels:
                 for c in _CLASSES
             )
         )
-        steps = urls.withColumn("window", _windows(self.order)).withColumns(
+        steps = distinct.withColumn("window", _windows(self.order)).withColumns(
             dict.fromkeys(_CLASSES, F.lit(_UNSEEN_CHARACTER))
         )
         refined = [
@@ -49,19 +53,24 @@ class UrlModels:
             steps = (
                 steps.join(F.broadcast(shares), F.col("gram") == gram, "left")
                 .join(F.broadcast(spent), F.col("context") == _context(gram), "left")
-                .select(*urls.columns, "window", *refined)
+                .select(*keys, "window", *refined)
             )
         difference = F.log("rejected") - F.log("accepted")
-        return steps.groupBy(urls.columns).agg(F.avg(difference).alias("score"))
+        return steps.groupBy(keys).agg(F.avg(difference).alias("score"))
 
 
-def count_grams(labelled: DataFrame, order: int, by: Column) -> DataFrame:
-    """Per value of `by` and `gram` of up to `order` + 1 characters, its count in each class."""
+def url_key() -> Column:
+    """A short stand-in for the column `url`."""
+    return F.unhex(F.sha2("url", 256))
+
+
+def count_grams(labelled: DataFrame, order: int, by: Sequence[str] = ()) -> DataFrame:
+    """Per group `by` and `gram` of up to `order` + 1 characters, its count in each class."""
     endings = F.array([F.right("window", F.lit(length)) for length in range(1, order + 2)])
     return (
         labelled.withColumn("window", _windows(order))
         .withColumn("gram", F.explode(endings))
-        .groupBy(by, "gram")
+        .groupBy(*by, "gram")
         .agg(
             F.count_if(~F.col("is_rejected")).alias("seen_accepted"),
             F.count_if("is_rejected").alias("seen_rejected"),
