@@ -8,7 +8,7 @@ from tickloom.llm.pieces.vocabulary import HASH_BASE, NO_PIECE, Vocabulary
 
 # A lattice covers at most about this many letters, which bounds the memory of a search.
 _LATTICE_LETTERS = 2**15
-# Longer words are rare, so they are padded to a power of two to find company.
+# Longer words are rare, so those up to the same power of two are padded to one length.
 _LONGEST_UNPADDED = 16
 
 
@@ -33,8 +33,9 @@ def segment(words: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray:
         peers = np.flatnonzero(widths == width)
         at_once = max(1, _LATTICE_LETTERS // width)
         for rows in np.split(peers, range(at_once, len(peers), at_once)):
-            inside = np.arange(width) < lengths[rows, None]
-            places = (starts[rows, None] + np.arange(width))[inside]
+            columns = np.arange(lengths[rows].max())
+            inside = columns < lengths[rows, None]
+            places = (starts[rows, None] + columns)[inside]
             matrix = np.zeros(inside.shape, np.uint32)
             matrix[inside] = letters[places]
             piece_ending_at[places] = _best_paths(matrix, lengths[rows], vocabulary)[inside]
