@@ -117,10 +117,12 @@ def test_furniture_goes_even_on_a_lone_page():
         ("<P>un<B>bro</b>ken<br/>line\n\t end <p><b>next<p>last", "unbroken line end next last"),
         ("a<script>x='</p><p>'</SCRIPT>b<!-- <p>c -->d<![odd]>e<?pi?>", "abde"),
         ('<p title="a>b">c</p></div>d<svg/>e<svg><text>f</text></svg><a href="', "c de"),
+        ("<b>" * 500 + "a<i><nav>b</i>c</nav>d", "a d"),
+        ("<article class=has-comments><h1>a</h1></article><aside>b c d</aside>", "a"),
         ("<div>" * 5000 + "deep<p>er", "deep er"),
         ("&#" + "9" * 5000 + ";" + "<a " * 200_000, "\ufffd"),
     ],
-    ids=["references", "blocks", "invisible", "broken", "deep", "endless"],
+    ids=["references", "blocks", "invisible", "broken", "unclosed", "misnamed", "deep", "endless"],
 )
 def test_markup_is_read_like_a_browser_does(source, text):
     assert extract(source) == [text]

@@ -134,7 +134,9 @@ class _PageBuilder:
             element = len(self.page.elements) - 1
             in_section = in_section or role == Role.ARTICLE or tag == "section"
         in_link = in_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Open(tag, element, is_unread, in_link, in_section))
+        # Plain inline tags are often left open or closed out of turn, and need no tracking.
+        if tag in _BLOCK_TAGS or is_unread or in_link != self._open[-1].in_link:
+            self._open.append(_Open(tag, element, is_unread, in_link, in_section))
 
     def _within_unread_tag(self) -> bool:
         return self._open[-1].is_unread and any(each.tag in _UNREAD_TAGS for each in self._open)

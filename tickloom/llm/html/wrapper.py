@@ -64,7 +64,7 @@ def main_texts(pages: Sequence[Page]) -> list[str]:
 def _readable_blocks(page: Page, root: Part) -> list[_Block]:
     """The blocks outside furniture. An element that frames the content is none, whatever its name.
 
-    Such a frame holds `<main>`, or the headline and most of the text.
+    Such a frame holds `<main>`, or it holds the headline and is an article or most of the page.
     """
     chars, landmarks = Counter(), defaultdict(set)
     for element, text, link_chars in page.blocks:
@@ -76,7 +76,8 @@ def _readable_blocks(page: Page, root: Part) -> list[_Block]:
 
     roles = [Role.PLAIN]
     for number, (parent, label, role) in enumerate(page.elements[1:], start=1):
-        holds_story = "h1" in landmarks[number] and 2 * chars[number] > chars[0]
+        is_weighty = _tag(label) == "article" or 2 * chars[number] > chars[0]
+        holds_story = "h1" in landmarks[number] and is_weighty
         is_frame = "main" in landmarks[number] or (holds_story and "header" not in label)
         own_role = Role.PLAIN if is_frame and role == Role.FURNITURE else role
         roles.append(max(roles[parent], own_role))
