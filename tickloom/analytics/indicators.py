@@ -16,8 +16,18 @@ _CROSSING_MARGIN = 1e-6
 
 def average_crossovers(ticks: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
     """The closes at which the short moving average has changed sides of the long one."""
+    return crossing_closes(window_closes(ticks), short, long).select(
+        "id", "start_ms", "direction", "close_price", "short_average", "long_average"
+    )
+
+
+def crossing_closes(closes: DataFrame, short: int, long: int) -> DataFrame:
+    """The rows of `closes` where the averages cross, with both averages and the `direction`.
+
+    Along an asset, `up` and `down` take turns.
+    """
     series = along_windows()
-    averaged = window_closes(ticks).withColumns(
+    averaged = closes.withColumns(
         {
             "close_no": F.row_number().over(series),
             "short_average": F.avg("close_price").over(series.rowsBetween(1 - short, 0)),
@@ -31,7 +41,7 @@ def average_crossovers(ticks: DataFrame, short: int = 5, long: int = 20) -> Data
         .where((F.col("close_no") >= long) & F.col("direction").isNotNull())
         .withColumn("crossed", F.col("direction") != F.lag("direction").over(series))
         .where("crossed")
-        .select("id", "start_ms", "direction", "close_price", "short_average", "long_average")
+        .drop("close_no", "crossed")
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import history, indicators, prices, risk
+from tickloom.analytics import backtest, history, indicators, prices, risk
 from tickloom.plans.dataset import archived_ticks
 
 
@@ -41,6 +41,11 @@ def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.average_crossovers(archived_ticks(spark, data_dir))
 
 
+def backtest_crossover_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's trades on the crossovers, filled one close later, with fees and equity."""
+    return backtest.crossover_trades(archived_ticks(spark, data_dir))
+
+
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span-12 and span-26 exponential averages, with their ratio and its signal line."""
     return indicators.trend_lines(archived_ticks(spark, data_dir))
