@@ -9,6 +9,7 @@ from tickloom.analytics.history import description_history
 from tickloom.analytics.quality import rule_breach_counts, rule_breakers
 from tickloom.functions.times import now_ms, utc_day
 from tickloom.operators.messages import ARRIVAL_ORDER, encode_messages, judge_messages
+from tickloom.operators.repair import is_repairable, repaired_ticks, with_true_id
 from tickloom.operators.series import has_tick_key
 from tickloom.operators.upkeep import (
     absent_from,
@@ -47,6 +48,19 @@ def write_deduped_archive(archive: TickSource, store: Store) -> DataFrame:
     return replaced(store, catalog.DEDUPED_ARCHIVE, dedupe_ticks(ticks))
 
 
+def write_repaired_archive(archive: TickSource, store: Store) -> DataFrame:
+    """Write a new table with ids, time units and lost prices mended.
+
+    Rows that still lack an id or a timestamp are quarantined unchanged, so none is lost.
+    """
+    repaired = store.table(catalog.REPAIRED_ARCHIVE)
+    with scratch_scope():
+        ticks = with_true_id(archive.read())
+        store.table(catalog.IRREPARABLE_TICKS).replace(ticks.where(~is_repairable()))
+        repaired.replace(repaired_ticks(ticks))
+    return repaired.read()
+
+
 def write_asset_history(archive: TickSource, store: Store) -> DataFrame:
     """Write the asset dimension: each symbol, name and explorer with the time it was valid."""
     return replaced(store, catalog.ASSET_HISTORY, description_history(archive.read()))

@@ -19,6 +19,11 @@ def dedupe_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.write_deduped_archive(archive_source(spark, data_dir), Workspace(spark).store)
 
 
+def repair_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive with misspelt or missing ids, timestamps in seconds and lost prices mended."""
+    return archive.write_repaired_archive(archive_source(spark, data_dir), Workspace(spark).store)
+
+
 def merge_missed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks added to the archive because only the topics had them."""
     messages = read_table(spark, data_dir, "tick_messages")

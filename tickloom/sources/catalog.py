@@ -29,6 +29,7 @@ _WINDOW = record(
 )
 _TOPIC_WINDOW = record(record(topic=STRING), _WINDOW)
 _ALERT = record(message_id=LONG, id=STRING, timestamp=LONG, price=DOUBLE)
+_FILE_LINE = record(file=STRING, line_no=LONG, line_text=STRING)
 
 # Ticks.
 ARCHIVE = TableSpec("crypto_assets", TICK, time="timestamp", is_source=True)
@@ -36,6 +37,11 @@ LEGACY_ARCHIVE = TableSpec("legacy_assets", LEGACY_TICK, is_source=True)
 DEDUPED_ARCHIVE = TableSpec(
     "deduped_assets", record(TICK, copies=LONG, versions=LONG), time="timestamp"
 )
+REPAIRED_ARCHIVE = TableSpec(
+    "repaired_assets",
+    record(TICK, id_repaired=BOOLEAN, time_repaired=BOOLEAN, price_repaired=BOOLEAN),
+    time="timestamp",
+)
 ARCHIVE_EXPORT = TableSpec("exported_assets", TICK, time="timestamp")
 UNIQUE_TICKS = TableSpec("unique_ticks", TICK, time="timestamp")
 LIST_TICKS = TableSpec(
@@ -124,6 +130,13 @@ PRICE_JUMPS = TableSpec(
 )
 LAST_PRICES = TableSpec("last_prices", pick(_ALERT, ["id", "timestamp", "price"]))
 RANGE_BREAKOUTS = TableSpec("range_breakouts", record(_ALERT, side=STRING, broken_bound=DOUBLE))
+SPOT_QUOTES = TableSpec(
+    "spot_quotes", record(_FILE_LINE, base=STRING, currency=STRING, amount=DOUBLE)
+)
+TICKER_LOG = TableSpec(
+    "ticker_log", record(response_id=LONG, log_no=LONG, log_text=STRING, detail=STRING)
+)
+TICKER_LOG_END = TableSpec("ticker_log_end", record(log_no=LONG))
 
 # Input that was set aside, kept whole and with the reason.
 ASSET_REJECTS = TableSpec(
@@ -135,14 +148,18 @@ LIST_REJECTS = TableSpec(
 )
 ENTRY_REJECTS = TableSpec(
     "rejected_list_entries",
-    record(response_id=LONG, entry_no=INT, content=STRING, reason=STRING, bad_field=STRING),
+    record(
+        response_id=LONG, entry_no=INT, status=INT, content=STRING, reason=STRING, bad_field=STRING
+    ),
 )
 TICKER_FAILURES = TableSpec("failed_ticker_responses", record(LIST_RESPONSE, reason=STRING))
 LIVE_TICKER_FAILURES = TableSpec("failed_live_ticker_responses", TICKER_FAILURES.schema)
 REPLY_FAILURES = TableSpec("failed_replies", RELAY_REPLY)
+QUOTE_QUARANTINE = TableSpec("quote_quarantine", record(_FILE_LINE, outcome=STRING))
 MESSAGE_REJECTS = TableSpec("rejected_messages", record(MESSAGE, reason=STRING))
 UNMERGED_MESSAGES = TableSpec("unmerged_messages", MESSAGE_REJECTS.schema)
 UNRECOVERED_MESSAGES = TableSpec("unrecovered_messages", MESSAGE_REJECTS.schema)
 KEYLESS_TICKS = TableSpec("keyless_ticks", TICK)
+IRREPARABLE_TICKS = TableSpec("irreparable_ticks", TICK)
 INCONSISTENT_TICKS = TableSpec("inconsistent_ticks", record(TICK, broken_rules=STRING))
 LEGACY_QUARANTINE = TableSpec("legacy_quarantine", record(LEGACY_TICK, reason=STRING))
