@@ -2,6 +2,7 @@
 
 import uuid
 from functools import partial, reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +11,23 @@ from tickloom.functions.expressions import no_rows
 from tickloom.functions.figures import figures_of_totals, merged_totals
 from tickloom.functions.times import BEGINNING_OF_TIME, DAY, HOUR, Span
 from tickloom.operators.summaries import hourly_totals
-from tickloom.schemas import STRING, TICK_FIELDS, TICK_KEY, record
+from tickloom.schemas import INT, STRING, TICK_FIELDS, TICK_KEY, record
 from tickloom.sources import catalog
+from tickloom.sources.folders import MERGED_LOAD_PREFIX
 from tickloom.sources.redo import RedoLog
 from tickloom.sources.stores import FolderStore
 
 RETENTION = DAY
 # How long after midnight late ticks may still be appended to the day before.
 SETTLING_TIME = 2 * HOUR
+ROWS_PER_FILE = 2_000_000
 
 # One row of a rewrite's outcome holds a summary, a tick that stays or a load that is replaced.
+# `files` is the number of files that the load's day is merged into, or null to leave that open.
 _OUTCOME = record(
     summary=catalog.HOURLY_SUMMARIES.schema,
     kept=catalog.ARCHIVE.schema,
-    replaced=record(period=STRING, load_id=STRING),
+    replaced=record(period=STRING, load_id=STRING, files=INT),
 )
 
 
@@ -52,22 +56,31 @@ def expire_ticks(store: FolderStore, as_of_ms: int, retention_ms: int = RETENTIO
     _rewrite_log(store).commit(uuid.uuid4().hex, outcome)
 
 
-def compact_days(store: FolderStore, as_of_ms: int, settling_ms: int = SETTLING_TIME) -> list[str]:
-    """Merge the many small loads of each day that ended `settling_ms` ago; return those days.
+def compact_days(
+    store: FolderStore,
+    as_of_ms: int,
+    settling_ms: int = SETTLING_TIME,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> list[str]:
+    """Merge the many small files of each day that ended `settling_ms` ago; return those days.
 
-    The archive stream leaves files for every micro-batch. The new ones are ordered by asset and
-    time, which compresses better and lets a scan for one asset skip most of them. As with
-    expiry, a rerun finishes an interrupted run.
+    The archive stream leaves files for every micro-batch. The new ones hold about `rows_per_file`
+    rows at most, ordered by asset and time, which compresses better and lets a scan for one asset
+    skip most of them. A day is left alone unless it would end with fewer files. As with expiry, a
+    rerun finishes an interrupted run.
     """
     archive, log = store.log(catalog.ARCHIVE), _rewrite_log(store)
     no_totals = no_rows(store.spark, catalog.HOURLY_SUMMARIES.schema)
     log.recover()
-    days = archive.fragmented_periods(as_of_ms - settling_ms)
-    for day in days:
+    merged = []
+    for day in archive.fragmented_periods(as_of_ms - settling_ms):
         ticks = archive.read_loads([day])
-        ordered = ticks.hint("rebalance", "id").sortWithinPartitions(*TICK_KEY)
-        log.commit(uuid.uuid4().hex, partial(_outcome, no_totals, ordered, archive.loads_of(ticks)))
-    return days
+        files = ceil(ticks.count() / rows_per_file)
+        if files < archive.file_count(day):
+            outcome = partial(_outcome, no_totals, ticks, archive.loads_of(ticks), files)
+            log.commit(MERGED_LOAD_PREFIX + uuid.uuid4().hex, outcome)
+            merged.append(day)
+    return merged
 
 
 def hourly_view(store: FolderStore) -> DataFrame:
@@ -86,7 +99,10 @@ def hourly_view(store: FolderStore) -> DataFrame:
     )
 
 
-def _outcome(totals: DataFrame, kept: DataFrame, replaced: DataFrame) -> DataFrame:
+def _outcome(
+    totals: DataFrame, kept: DataFrame, loads: DataFrame, files: int | None = None
+) -> DataFrame:
+    replaced = loads.withColumn("files", F.lit(files).cast(INT))
     parts = zip(_OUTCOME.names, (totals, kept.select(*TICK_FIELDS), replaced), strict=True)
     packed = [rows.select(F.struct("*").alias(name)) for name, rows in parts]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
@@ -102,11 +118,18 @@ def _rewrite_log(store: FolderStore) -> RedoLog:
         )
         summaries.replace_periods(totals)
         # These are the names of the subfolders that were read, not rows of data.
-        for day, loads in replaced.groupBy("period").agg(F.collect_set("load_id")).collect():
-            archive.rewrite_period(day, set(loads), kept, change_id)
+        days = replaced.groupBy("period", "files").agg(F.collect_set("load_id")).collect()
+        for day, files, loads in days:
+            ticks = _in_ordered_files(kept, files) if files else kept
+            archive.rewrite_period(day, set(loads), ticks, change_id)
 
     return RedoLog(archive.redo_folder, _OUTCOME, rewrite)
 
 
+def _in_ordered_files(ticks: DataFrame, files: int) -> DataFrame:
+    """Ranges of asset and time, so that a dominant asset is spread over several files and tasks."""
+    return ticks.repartitionByRange(files, *TICK_KEY).sortWithinPartitions(*TICK_KEY)
+
+
 def _added_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy("id", "hour_ms").agg(*merged_totals())

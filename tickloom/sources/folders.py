@@ -17,6 +17,9 @@ from tickloom.sources.layout import TableSpec
 from tickloom.sources.paths import SharedPath
 from tickloom.sources.redo import RedoLog
 
+# The id of a load that compaction has written starts like this.
+MERGED_LOAD_PREFIX = "merged-"
+
 _LOAD = "load_id"
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
@@ -205,13 +208,19 @@ class FolderLog(_Folder):
         return self._counts(loaded, _LOAD).drop("count")
 
     def fragmented_periods(self, before_ms: int) -> list[str]:
-        """The periods that ended before `before_ms` and consist of more than one load."""
+        """The periods that ended before `before_ms` and have several files, not all merged ones."""
         return [
             period
             for period, span in self._dated_periods().items()
-            if span.last_ms < before_ms and len(self._loads_in(period)) > 1
+            if span.last_ms < before_ms
+            and not all(load.startswith(MERGED_LOAD_PREFIX) for load in self._loads_in(period))
+            and self.file_count(period) > 1
         ]
 
+    def file_count(self, period: str) -> int:
+        """How many data files a period consists of."""
+        return len(self._scan([self._period_folder(period)]).inputFiles())
+
     def rewrite_period(
         self, period: str, old_loads: set[str], rows: DataFrame, load_id: str
     ) -> None:
