@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.expressions import first_label
 from tickloom.functions.json_values import (
     is_empty_json,
     is_json,
@@ -11,7 +12,7 @@ from tickloom.functions.json_values import (
     variant_string,
     with_parsed,
 )
-from tickloom.functions.numbers import is_positive, parse_decimal
+from tickloom.functions.numbers import is_positive, parse_decimal, positive_or_null
 from tickloom.operators.responses import ok_responses
 from tickloom.schemas import STRING, VARIANT, record
 
@@ -54,3 +55,23 @@ def reply_lines(replies: DataFrame) -> DataFrame:
         "line_text",
         json_kind(F.col("line_text")).alias("kind"),
     )
+
+
+def judge_quote_lines(lines: DataFrame) -> DataFrame:
+    """Add `base`, `currency`, `amount` and `reason` to lines that have a `line_text` and a `kind`.
+
+    A quote is an object whose `data` holds two strings and a finite positive decimal under these
+    names; the amount may be quoted. Any other JSON value is `no_quote`, and the rest `invalid`.
+    """
+    objects = F.when(F.col("kind") == "object", F.col("line_text"))
+    parsed = with_parsed(lines, "data", parse_object(objects, record(data=VARIANT))["data"])
+    quote = {
+        "base": variant_string(F.try_variant_get("data", "$.base", "variant")),
+        "currency": variant_string(F.try_variant_get("data", "$.currency", "variant")),
+        "amount": positive_or_null(parse_decimal(F.try_variant_get("data", "$.amount", "string"))),
+    }
+    faults = {
+        "invalid": F.col("kind") == "invalid",
+        "no_quote": F.isnull("base") | F.isnull("currency") | F.isnull("amount"),
+    }
+    return parsed.withColumns(quote).withColumn("reason", first_label(faults)).drop("data")

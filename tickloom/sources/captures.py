@@ -17,6 +17,9 @@ from tickloom.sources.paths import SharedPath
 
 FileFormat = Literal["parquet", "json"]
 
+# By default a file stream skips files that are a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 # A dataset is a folder holding `<name>.parquet`, as a file or a folder, for each of these.
 DATASET_SCHEMAS = {
     "watchlist": schemas.WATCHLIST,
@@ -73,16 +76,36 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def json_lines_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Every non-empty line of the JSON-lines files at `path`, with its number and kind of value.
+    """The non-empty lines of the JSON-lines files at `path`, each with number and kind of value."""
+    return numbered_json_lines(_located(spark.read.text(path)))
+
+
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the text files anywhere below `folder`, as a stream of whole files.
+
+    A file must be complete when it appears. It is read even if its modification time is old.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _located(reader.text(folder))
+
+
+def numbered_json_lines(lines: DataFrame) -> DataFrame:
+    """`file`, `line_no`, `line_text` and `kind` of the non-empty lines, given in the order read.
 
-    Large files are numbered in parallel, in the blocks that Spark reads them in.
+    Lines end at CRLF, LF or CR, and empty ones are counted. Large files are numbered in parallel,
+    in the blocks that Spark reads them in.
     """
-    lines = spark.read.text(path).select(
+    lines = lines.withColumn("serial", F.monotonically_increasing_id())
+    numbered = with_running_sum(lines, ["file"], F.col("block"), ["serial"], {"line_no": F.lit(1)})
+    kind = json_kind(F.try_validate_utf8("line_text")).alias("kind")
+    return numbered.where(F.col("line_text") != "").select("file", "line_no", "line_text", kind)
+
+
+def _located(text: DataFrame) -> DataFrame:
+    return text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
-    numbered = with_running_sum(lines, ["file"], F.col("block"), ["serial"], {"line_no": F.lit(1)})
-    kind = json_kind(F.try_validate_utf8("line_text")).alias("kind")
-    return numbered.where(F.col("line_text") != "").select("file", "line_no", "line_text", kind)
