@@ -63,6 +63,7 @@ EXAMPLES = {
     f"asset-history {ARCHIVE} {STORE}": "tables/asset_history",
     f"check {ARCHIVE} {STORE}": "tables/inconsistent_ticks",
     f"dedupe {ARCHIVE} {STORE}": "tables/deduped_assets",
+    f"repair {ARCHIVE} {STORE}": "tables/repaired_assets",
     f"merge-missed {TICKS} {STORE}": "tables/crypto_assets",
     f"migrate --legacy {{data}}/legacy_assets.parquet {STORE}": "tables/crypto_assets",
     f"export {ARCHIVE} {STORE}": "tables/exported_assets",
@@ -89,6 +90,7 @@ def test_command_leaves_rows(spark, tickloom, tmp_path, line):
 
 def test_every_command_is_tried():
     tried_below = {"live-ticker", "ingest", "archive", "report", "compact", "expire", "queries"}
+    tried_below |= {"load-quotes"}
     assert {line.split()[0] for line in EXAMPLES} | tried_below == set(COMMANDS)
 
 
@@ -133,12 +135,22 @@ def test_the_live_ticker_prints_new_responses_in_order(tickloom, store, capsys,
         lines = map(json.dumps, [*polls, response(9, None, status=503)])
         (tmp_path / "lists" / f"{numbers[0]}.json").write_text("\n".join(lines))
         tickloom(f"live-ticker --source {{tmp}}/lists --format json {STREAM}")
-        assert capsys.readouterr().out == "".join(
+        prices = "".join(
             f'Timestamp: {n}\nName: Alpha "α", Symbol: ALP, Price: 10.50\n' for n in sorted(numbers)
         )
+        assert capsys.readouterr().out == prices + "Error: 503\n"
     assert store.log(catalog.LIVE_TICKER_FAILURES).read().count() == 2
 
 
+def test_quote_files_are_loaded_one_per_batch(tickloom, store, tmp_path):
+    (tmp_path / "logs").mkdir()
+    for amount in (1, 2):
+        quote = {"data": {"base": "ALP", "currency": "USD", "amount": amount}}
+        (tmp_path / "logs" / f"{amount}.jsonl").write_text(json.dumps(quote))
+    tickloom(f"load-quotes --source {{tmp}}/logs {STREAM} --batch-limit 1")
+    assert_same_rows(store.log(catalog.SPOT_QUOTES).read().select("amount"), [(1.0,), (2.0,)])
+
+
 def test_queries_are_listed_with_their_purpose(tickloom, capsys):
     tickloom("queries")
     assert "feed_gaps: The pauses" in capsys.readouterr().out

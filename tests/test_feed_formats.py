@@ -122,7 +122,7 @@ def test_bad_list_entries_are_set_aside_and_spare_their_neighbours(spark, store)
     responses = numbered(spark, schemas.LIST_RESPONSE, [envelope(entries), "<html>"])
     assert loads.load_list_entries(responses, store).select("entry_no").collect() == [(3,)]
     rejects = store.table(catalog.ENTRY_REJECTS).read().sort("response_id", "entry_no").collect()
-    assert [row.reason for row in rejects] == ["bad_entry", "no_rank", "bad_number", "bad_json"]
+    assert [row.reason for row in rejects] == ["not_object", "no_rank", "bad_number", "bad_json"]
     assert (json.loads(rejects[2].content), rejects[3].content) == (entries[3], "<html>")
 
 

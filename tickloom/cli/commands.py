@@ -9,10 +9,12 @@ from tickloom.jobs.runbook import run_all_stages
 from tickloom.operators.responses import asset_requests
 from tickloom.operators.spot import spot_or_error
 from tickloom.plans.index import all_queries
-from tickloom.sources.captures import json_lines_scan
+from tickloom.sources.captures import json_lines_scan, stream_lines
 from tickloom.streaming import alerts, archiving, publishing, statistics, upserts
+from tickloom.streaming.quote_files import start_quote_load
 from tickloom.streaming.runner import to_console
 from tickloom.streaming.sessions import start_sessions
+from tickloom.streaming.ticker import print_entries, start_ticker
 
 Action = Callable[[Invocation], None]
 
@@ -120,11 +122,12 @@ def ticker(call: Invocation) -> None:
     call.deliver(loads.read_ticker(call.capture(schemas.LIST_RESPONSE), call.store()))
 
 
-@command("live-ticker", *_SOURCE, *_STORE, *_STREAM)
+@command("live-ticker", *_SOURCE, *_FOLDER, *_STREAM, "quiet")
 def live_ticker(call: Invocation) -> None:
-    """Print the ticker lines of the list responses as they arrive."""
+    """Log and print each list response as it arrives: its first asset's price, or an error."""
     responses = call.capture_stream(schemas.LIST_RESPONSE)
-    publishing.start_ticker(responses, call.store(), call.run()).awaitTermination()
+    show = None if call.args.quiet else print_entries
+    start_ticker(responses, call.folder_store(), call.run(), show).awaitTermination()
 
 
 @command("spot", *_SOURCE, *_RESULT)
@@ -145,6 +148,13 @@ def json_lines(call: Invocation) -> None:
     call.deliver(json_lines_scan(call.spark, call.args.source))
 
 
+@command("load-quotes", "source", *_FOLDER, *_STREAM)
+def load_quotes(call: Invocation) -> None:
+    """Load the new files of a folder of relay logs as quotes, and quarantine the other lines."""
+    lines = stream_lines(call.spark, call.args.source, call.args.batch_limit)
+    start_quote_load(lines, call.folder_store(), call.run()).awaitTermination()
+
+
 @command("sessions", *_CONSUMER, *_FOLDER)
 def sessions(call: Invocation) -> None:
     """Keep each topic's sessions of uninterrupted collection."""
@@ -242,6 +252,12 @@ def dedupe(call: Invocation) -> None:
     archive.write_deduped_archive(call.archive(), call.store())
 
 
+@command("repair", "archive", *_STORE)
+def repair(call: Invocation) -> None:
+    """Write a copy of the archive with ids, time units and lost prices mended."""
+    archive.write_repaired_archive(call.archive(), call.store())
+
+
 @command("merge-missed", "names", *_TOPICS, *_STORE, *_RESULT)
 def merge_missed(call: Invocation) -> None:
     """Add the ticks that the topics still hold but the archive lacks."""

@@ -70,6 +70,7 @@ OPTIONS = {
     "checkpoint": _option("--checkpoint", "shared folder for the stream's progress", required=True),
     "every": _option("--every", "keep running, with a batch every so often", **_DURATION),
     "limit": _option("--batch-limit", "files, or Kafka messages, per batch", type=int),
+    "quiet": _option("--quiet", "write to the store only, not to the console", action="store_true"),
     "window": _option("--window", "window size (default: 2m)", default=WINDOW, **_DURATION),
     "lateness": _option("--lateness", "time allowed (default: 2m)", default=LATENESS, **_DURATION),
     "unit": _option("--time-unit", "unit of payload timestamps", choices=["ms", "s"], default="ms"),

@@ -10,6 +10,7 @@ from tickloom.operators.responses import asset_requests
 from tickloom.operators.spot import spot_or_error
 from tickloom.plans.dataset import AS_OF_MS, Workspace
 from tickloom.schemas import WHOLE_TOPIC
+from tickloom.sources import catalog
 from tickloom.sources.captures import read_table, stream_table
 from tickloom.streaming.publishing import start_fan_out, start_ingest
 
@@ -63,6 +64,13 @@ def ingest_whole_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_list_entries(responses, Workspace(spark).store)
 
 
+def rejected_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list responses and list elements that cannot become ticks, each with its first fault."""
+    store = Workspace(spark).store
+    loads.load_list_entries(read_table(spark, data_dir, "list_responses"), store)
+    return store.table(catalog.ENTRY_REJECTS).read().drop("content")
+
+
 def recover_variant_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full ticks from the whole-asset topic, whichever spelling a message uses."""
     messages = read_table(spark, data_dir, "view_messages").where(F.col("topic") == WHOLE_TOPIC)

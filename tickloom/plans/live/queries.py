@@ -17,7 +17,7 @@ from tickloom.schemas import WHOLE_TOPIC
 from tickloom.sources import catalog
 from tickloom.sources.captures import read_table, stream_table
 from tickloom.sources.stores import FolderStore
-from tickloom.streaming import alerts, archiving, sessions, statistics, upserts
+from tickloom.streaming import alerts, archiving, sessions, statistics, ticker, upserts
 
 
 def live_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +111,12 @@ def stream_range_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.log(catalog.RANGE_BREAKOUTS).read()
 
 
+def stream_ticker_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running ticker's log: each list response in order of capture, as a price or an error."""
+    store = _drain(ticker.start_ticker, stream_table(spark, data_dir, "list_responses"))
+    return store.log(catalog.TICKER_LOG).read()
+
+
 def _tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "tick_messages")
 
