@@ -71,6 +71,52 @@ def test_unmarked_comments_and_rotating_offers_are_left_out(layout):
     assert extract(*map(source, range(1, 9))) == [" ".join(story(n)[:3]) for n in range(1, 9)]
 
 
+@pytest.mark.parametrize("count", [1, 8])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form><div><a href=/>Home</a></div><div><h2>{0}</h2><p>{1}<p>{2}</div></form>",
+        "<div class='page has-sidebar'><div><h2>{0}</h2><p>{1}<p>{2}</div><aside>Side</aside>",
+        "<article class='post category-social tag-cookies'><h2>{0}</h2><p>{1}<p>{2}</article>",
+        "<div><h1>{0}</h1><div class='text comments-open no-ads'><p>{1}<p>{2}</div></div>",
+        "<header>Site</header><div><header class=entry-header><h1>{0}</h1></header><p>{1}<p>{2}",
+        "<article><h1>{0}</h1><section id=social-life-of-bees><p>{1}<p>{2}</section></article>",
+        "<article><h1>{0}</h1><article><p>{1}</article><article><p>{2}</article></article>",
+        "<article><h1>{0}</h1><p>{1}<pre><span class=comment>{2}</span></pre></article>",
+    ],
+)
+def test_a_story_that_only_sounds_like_furniture_stays(layout, count):
+    stories = [story(number)[:3] for number in range(count)]
+    assert extract(*(layout.format(*each) for each in stories)) == list(map(" ".join, stories))
+
+
+@pytest.mark.parametrize("count", [1, 8])
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<section><article><p>{}</article></section>",
+        "</article><article><h3><a href=/next>Next</a></h3><p>{}",
+        "<ol class=commentlist><li>{}</ol>",
+        "<div class=reply>{}</div>",
+        "<div class=adslot>{}</div>",
+        "<div class='ad no-border'>{}</div>",
+        "<div role=alert>{}</div>",
+        "<div style='DISPLAY: NONE'>{}</div>",
+        "<span class=share-buttons>{}</span>",
+    ],
+)
+def test_varying_furniture_in_and_beside_an_article_goes(furniture, count):
+    layout = "<main><article><h1>{}</h1><p>{}<p>{}</p>" + furniture + "</article></main>"
+    stories = [story(number)[:3] for number in range(count)]
+    sources = [layout.format(*each, prose(5000 + n, 30)) for n, each in enumerate(stories)]
+    assert extract(*sources) == list(map(" ".join, stories))
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    assert extract("<form><p>Name<p>Password</form>") == [""]
+    assert extract(f"<form><p>{prose(1)}</form><footer>Imprint</footer>") == [""]
+
+
 def test_a_hot_host_is_split_and_hosts_are_kept_apart(spark):
     rows = [(n, f"https://Hot.test/{n}", unmarked_page(n)) for n in range(200)]
     table = pages(spark, [*rows, (200, "https://other.test/", "<p>Follow us!")])

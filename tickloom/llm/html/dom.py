@@ -1,10 +1,9 @@
 """A page as a tree of its block elements and their visible text, however broken its markup is."""
 
-import re
-from enum import IntEnum
 from typing import NamedTuple
 
 from tickloom.llm.html.markup import tags_and_text
+from tickloom.llm.html.roles import Role, block_role, is_hidden, is_inline_furniture, label_of
 
 # Elements that lay out a page, and the other elements that interrupt a line of text.
 LAYOUT_TAGS = frozenset(
@@ -31,28 +30,10 @@ _IMPLIED_ENDS = {
     "tr": {"p", "td", "th", "tr"},
 }
 
-# What authors call the parts around an article, in tags, roles, classes and ids.
-_ADVERT_NAMES = set("ad ads advert adverts advertisement promo sponsor sponsored".split())
-_HEADER_NAMES = {"header", "masthead"}
-_FURNITURE_NAMES = _ADVERT_NAMES | set(
-    "aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies dialog footer form menu modal nav navbar navigation newsletter notice pagination "
-    "popup related replies share sidebar social subscribe".split()
-)
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-
 # Deeper elements are merged into their ancestor, as browsers do. Their text is kept.
 _MAX_DEPTH = 150
 
 
-class Role(IntEnum):
-    """What the markup says about an element. Nested elements inherit the higher role."""
-
-    PLAIN = 0
-    ARTICLE = 1
-    FURNITURE = 2
-
-
 class Page(NamedTuple):
     """Elements and text blocks in page order. Element 0 is the root.
 
@@ -123,13 +104,12 @@ class _PageBuilder:
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         _, element, is_unread, in_link, in_section = self._open[-1]
-        names = _names(attributes)
-        is_unread = is_unread or tag in _UNREAD_TAGS or _is_hidden(attributes)
+        is_unread = is_unread or tag in _UNREAD_TAGS or is_hidden(attributes)
         if tag not in _BLOCK_TAGS:
-            is_unread = is_unread or not _ADVERT_NAMES.isdisjoint(names)
+            is_unread = is_unread or is_inline_furniture(tag, attributes)
         elif not is_unread:
-            role = _role(tag, names, attributes, in_section)
-            label = ".".join(["p" if tag in _PARAGRAPH_TAGS else tag, *names[:1]])
+            role = block_role(tag, attributes, in_section)
+            label = label_of("p" if tag in _PARAGRAPH_TAGS else tag, attributes)
             self.page.elements.append((element, label, role))
             element = len(self.page.elements) - 1
             in_section = in_section or role == Role.ARTICLE or tag == "section"
@@ -147,24 +127,3 @@ class _PageBuilder:
                 del self._open[depth:]
             elif self._open[depth].tag in _BLOCK_TAGS:
                 return
-
-
-def _names(attributes: dict[str, str]) -> list[str]:
-    """The words in an element's class, id and role."""
-    text = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
-    return [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", text)] if text else []
-
-
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-
-
-def _role(tag: str, names: list[str], attributes: dict[str, str], in_section: bool) -> Role:
-    if tag == "main" or attributes.get("role") == "main":
-        return Role.ARTICLE
-    # A heading's id is usually made from its own words, so it says nothing about its role.
-    called = set() if re.fullmatch("h[1-6]", tag) else {tag, *names}
-    if called & _FURNITURE_NAMES or (called & _HEADER_NAMES and not in_section):
-        return Role.FURNITURE
-    is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-    return Role.ARTICLE if is_article else Role.PLAIN

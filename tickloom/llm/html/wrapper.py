@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from tickloom.llm.html.alignment import POSITIONAL_LABELS, Part, Slot, align, outline
-from tickloom.llm.html.dom import LAYOUT_TAGS, Page, Role
+from tickloom.llm.html.dom import LAYOUT_TAGS, Page
+from tickloom.llm.html.furniture import settled_roles
+from tickloom.llm.html.roles import Role
 
 # A page shows what is template only if it is no near copy: some slot that holds this share of its
 # text must be mostly new.
@@ -62,26 +64,8 @@ def main_texts(pages: Sequence[Page]) -> list[str]:
 
 
 def _readable_blocks(page: Page, root: Part) -> list[_Block]:
-    """The blocks outside furniture. An element that frames the content is none, whatever its name.
-
-    Such a frame holds `<main>`, or it holds the headline and is an article or most of the page.
-    """
-    chars, landmarks = Counter(), defaultdict(set)
-    for element, text, link_chars in page.blocks:
-        chars[element] += len(text) - link_chars
-    for number in range(len(page.elements) - 1, 0, -1):
-        parent, label, _ = page.elements[number]
-        chars[parent] += chars[number]
-        landmarks[parent] |= landmarks[number] | ({_tag(label)} & {"main", "h1"})
-
-    roles = [Role.PLAIN]
-    for number, (parent, label, role) in enumerate(page.elements[1:], start=1):
-        is_weighty = _tag(label) == "article" or 2 * chars[number] > chars[0]
-        holds_story = "h1" in landmarks[number] and is_weighty
-        is_frame = "main" in landmarks[number] or (holds_story and "header" not in label)
-        own_role = Role.PLAIN if is_frame and role == Role.FURNITURE else role
-        roles.append(max(roles[parent], own_role))
-
+    """The blocks outside furniture."""
+    roles = settled_roles(page)
     part_of = {element: part for part in root.walk() for element in part.elements}
     return [
         _Block(part_of[element], text, link_chars, roles[element] == Role.ARTICLE)
