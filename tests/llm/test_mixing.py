@@ -2,13 +2,15 @@
 
 from collections import Counter, defaultdict
 from itertools import cycle, groupby
+from math import comb, prod
 from statistics import mean, pvariance
 
+import numpy as np
 import pytest
 
 from tests.llm.support import bag, documents, prose, sql_bag, with_clashes
 from tests.support import dataset
-from tickloom.llm.mixing import plan_mix, split_quotas
+from tickloom.llm.mixing import draw_from_urn, plan_mix, split_quotas
 from tickloom.llm.queries import source_mix
 
 
@@ -58,6 +60,24 @@ def test_the_tree_deals_exact_disjoint_hypergeometric_ranges(spark):
     assert mean(shares) == 100 and pvariance(shares) == pytest.approx(300 * 2 / 9, rel=0.3)
 
 
+def test_draws_from_the_urn_have_the_hypergeometric_distribution():
+    generator, counts, trials = np.random.default_rng(0), np.array([2, 0, 3, 5]), 20_000
+    seen = Counter(tuple(draw_from_urn(counts, 4, generator)) for _ in range(trials))
+    expected = {drawn: trials * prod(map(comb, counts, drawn)) / comb(10, 4) for drawn in seen}
+    assert {sum(drawn) for drawn in seen} == {4} and sum(expected.values()) == pytest.approx(trials)
+    assert all(abs(seen[drawn] - mean) < 4 * mean**0.5 for drawn, mean in expected.items())
+
+
+@pytest.mark.parametrize("quotas", [{0: 3 * 10**10, 1: 10**10 - 8, 2: 8}, {0: 1, 1: 1}])
+def test_the_tree_deals_billions_of_blocks_or_fewer_than_there_are_shards(spark, quotas):
+    table = spark.createDataFrame(list(quotas.items()), "source_no int, draws long")
+    by_source, by_shard = Counter(), Counter()
+    for leaf in split_quotas(table, 8).collect():
+        by_source[leaf.source_no] += leaf.draws
+        by_shard[leaf.shard] += leaf.draws
+    assert by_source == quotas and len(set(by_shard.values())) == 1
+
+
 def test_shards_hold_what_the_usage_says_in_shuffled_order(spark):
     table = documents(spark, [(n, prose(n, 10), "hot" if n % 3 else "cold") for n in range(600)])
     recipe = {"weights": {"hot": 1, "cold": 1}, "shard_words": 1000}

@@ -150,6 +150,21 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     return nodes.withColumnRenamed("first_shard", "shard").drop("shards")
 
 
+def draw_from_urn(counts: np.ndarray, wanted: int, generator: np.random.Generator) -> np.ndarray:
+    """A multivariate-hypergeometric draw of `wanted` items, as the number of each kind.
+
+    NumPy's own sampler refuses an urn of a billion items. Here a coin is tossed for every item,
+    and the few that are then too many or missing are picked uniformly. No step favours any item, so
+    all subsets of the wanted size are equally likely.
+    """
+    drawn = generator.binomial(counts, wanted / max(int(counts.sum()), 1))
+    excess = int(drawn.sum()) - wanted
+    pool = drawn if excess > 0 else counts - drawn
+    picks = generator.choice(int(pool.sum()), abs(excess), replace=False)
+    moved = np.bincount(np.searchsorted(pool.cumsum(), picks, "right"), minlength=len(counts))
+    return drawn - np.sign(excess) * moved
+
+
 def _split(
     first_shard: int,
     shards: int,
@@ -165,7 +180,7 @@ def _split(
         return
     half = shards // 2
     generator = np.random.default_rng([seed, first_shard, shards])
-    left = generator.multivariate_hypergeometric(draws, int(draws.sum()) * half // shards)
+    left = draw_from_urn(draws, int(draws.sum()) * half // shards, generator)
     yield from _split(first_shard, half, sources, firsts, left, seed, levels - 1)
     yield from _split(
         first_shard + half, shards - half, sources, firsts + left, draws - left, seed, levels - 1
