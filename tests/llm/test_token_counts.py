@@ -75,6 +75,17 @@ def test_a_batch_takes_effect_once_despite_crashes_and_repeats(spark, ledger, tm
         ledger.commit(2, inserted=counts)
 
 
+def test_inserts_need_none_of_the_earlier_entries(spark, ledger, tmp_path):
+    rows = [(1, "v1", "a", "en", 10)]
+    ledger.commit(0, inserted=spark.createDataFrame(rows, COUNTS))
+    (entries,) = tmp_path.glob("ledger/*/entries")
+    reader = type(spark.read)
+    with patch.object(reader, "parquet", autospec=True, side_effect=reader.parquet) as read:
+        ledger.commit(1, inserted=spark.createDataFrame(rows, COUNTS))
+    assert read.called and not any(str(entries) in call.args for call in read.call_args_list)
+    assert bag(ledger.totals()) == recount(rows * 2)
+
+
 def test_an_empty_table_has_no_totals(spark, ledger):
     assert ledger.commit(0, inserted=count_tokens(documents(spark, []), [WORDS]))
     assert ledger.totals().isEmpty()

@@ -89,6 +89,7 @@ class TokenLedger:
         its id, if anything. Neither needs the old text, and neither can address a null id.
 
         The new totals are the old ones plus the batch's signed entries; nothing is counted again.
+        A batch of inserts alone does not even list the files of earlier entries.
         """
         commits = self._commits()
         if batch_id in commits:
@@ -96,12 +97,13 @@ class TokenLedger:
         if batch_id < max(commits, default=batch_id):
             raise ValueError(f"Batch {batch_id} cannot follow batch {max(commits)}.")
 
+        history = [] if revised is None and deleted is None else list(commits.values())
         nothing = no_rows(self._spark, _COUNT)
         inserted, revised, deleted = (
             nothing if rows is None else rows for rows in (inserted, revised, deleted)
         )
         added = inserted.to(_COUNT).union(revised.to(_COUNT)).withColumn("sign", F.lit(1))
-        earlier = self._read("entries", _ENTRY, list(commits.values()))
+        earlier = self._read("entries", _ENTRY, history)
         attempt = uuid.uuid4().hex
         entries = added.unionByName(_retractions(earlier, revised, deleted))
         entries.write.parquet(str(self._folder / attempt / "entries"))
