@@ -111,6 +111,17 @@ def test_late_ticks_are_added_to_an_hour_that_was_folded(spark, store):
     assert store.log(catalog.ARCHIVE).read().isEmpty()
 
 
+def test_a_day_without_load_subfolders_expires_too(spark, store):
+    stored = store.log(catalog.ARCHIVE)
+    rows = ticks(spark, [tick("a", 0), tick(None, 0, None), tick("a", HOUR)])
+    rows.write.parquet(str(stored.path / "utc_day=2024-01-01"))
+    retention.expire_ticks(store, T0 + DAY + HOUR)
+    assert_same_rows(
+        retention.hourly_view(store).select("id", "hour_ms", "tier", "tick_count"),
+        [("a", T0, "summary", 1), (None, T0, "summary", 1), ("a", T0 + HOUR, "raw", 1)],
+    )
+
+
 def test_compaction_keeps_every_row_and_spares_the_current_day(spark, store):
     stored, rows = store.log(catalog.ARCHIVE), [tick("b", 5), tick("a", 0), tick("a", DAY), {}]
     for _ in range(3):

@@ -1,13 +1,16 @@
-"""The files that compaction leaves."""
+"""The files that compaction leaves, and what it reads to get there."""
 
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
-from tests.support import T0, assert_same_rows, tick, ticks
+from tests.support import T0, assert_same_rows, physical_plan, tick, ticks
 from tickloom.functions.times import DAY
 from tickloom.jobs.retention import compact_days
 from tickloom.sources import catalog
+from tickloom.sources.folders import FolderTable
+from tickloom.sources.stores import FolderStore
 
 FIRST_DAY, LATER = "2024-01-01", T0 + 2 * DAY
 
@@ -45,3 +48,32 @@ def test_a_dominant_asset_is_spread_over_ordered_files(spark, store):
     for file in files:
         keys = list(zip(file["id"].to_pylist(), file["timestamp"].to_pylist(), strict=True))
         assert keys == sorted(keys)
+
+
+def test_loads_and_file_counts_come_from_the_listing(spark, tmp_path):
+    archive = FolderStore(spark, str(tmp_path / "site=a b")).log(catalog.ARCHIVE)
+    archive.append(ticks(spark, [tick("a", 0), tick("a", DAY), {}]).coalesce(1), "007")
+    archive.append(ticks(spark, [tick(None, 0), tick("a", 2**62)] * 2).coalesce(1), "late batch")
+    assert archive.file_counts() == {FIRST_DAY: 2, "2024-01-02": 1, None: 2}
+
+    loaded = archive.read_loads([FIRST_DAY])
+    archive.append(ticks(spark, [tick("a", 1)]), "unread")
+    loads = archive.loads_of(loaded)
+    assert "Scan parquet" not in physical_plan(loads)
+    assert_same_rows(loads, [(FIRST_DAY, "007"), (FIRST_DAY, "late batch")])
+    assert archive.loads_of(archive.read_loads([])).isEmpty()
+
+
+def test_the_small_parts_of_a_saved_change_are_read_without_its_ticks(spark, store):
+    archive, rows = store.log(catalog.ARCHIVE), [tick("a", 0), tick(None, 0, None), {}]
+    for _ in range(2):
+        archive.append(ticks(spark, rows))
+    frame = type(archive.read())
+    with (
+        patch.object(FolderTable, "replace_periods") as replace_summaries,
+        patch.object(frame, "collect", autospec=True, side_effect=frame.collect) as collect,
+    ):
+        assert compact_days(store, LATER) == [FIRST_DAY]
+    assert "IsNotNull(summary.tick_count)" in physical_plan(*replace_summaries.call_args.args)
+    assert "IsNotNull(replaced.period)" in physical_plan(*collect.call_args.args)
+    assert_same_rows(archive.read(), ticks(spark, rows * 2))

@@ -29,6 +29,9 @@ _OUTCOME = record(
     kept=catalog.ARCHIVE.schema,
     replaced=record(period=STRING, load_id=STRING, files=INT),
 )
+# What is never null in the rows of each part. Parquet has statistics for fields but not for
+# structs, so naming a field lets the scans for the small parts skip the files of ticks.
+_PART_MARKS = {"summary": "summary.tick_count", "kept": "kept", "replaced": "replaced.period"}
 
 
 def expiry_cutoff(as_of_ms: int, retention_ms: int = RETENTION) -> int:
@@ -114,7 +117,8 @@ def _rewrite_log(store: FolderStore) -> RedoLog:
 
     def rewrite(saved: DataFrame, change_id: str) -> None:
         totals, kept, replaced = (
-            saved.where(F.col(part).isNotNull()).select(f"{part}.*") for part in _OUTCOME.names
+            saved.where(F.col(mark).isNotNull()).select(f"{part}.*")
+            for part, mark in _PART_MARKS.items()
         )
         summaries.replace_periods(totals)
         # These are the names of the subfolders that were read, not rows of data.
