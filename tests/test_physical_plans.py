@@ -44,6 +44,10 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def shuffle_widths(plan):
+    return list(map(int, re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]", plan, re.MULTILINE)))
+
+
 def test_the_report_reads_four_columns_of_fifteen_minutes(spark, odd_dir):
     plan = physical_plan(asset_summary(trailing_filter(archived_ticks(spark, odd_dir), AS_OF_MS)))
     assert f"LessThanOrEqual(timestamp,{AS_OF_MS})" in plan
@@ -87,6 +91,14 @@ def test_points_that_are_needed_twice_are_scanned_once(spark, odd_dir, name):
     assert executed.count("Scan parquet") == 1
 
 
+def test_the_daily_change_reads_its_points_once_and_shuffles_narrow_copies(spark, odd_dir):
+    plan = physical_plan(all_queries()["change_24h_check"](spark, odd_dir))
+    assert shuffle_widths(plan) == [4, 5]
+    assert "REPARTITION_BY_NUM" in plan and "Broadcast" not in plan
+    steps = operators(plan)
+    assert steps.index("HashAggregate") < steps.index("Exchange")
+
+
 def test_deduplication_shuffles_and_sorts_once(spark, odd_dir):
     steps = operators(physical_plan(dedupe_ticks(archived_ticks(spark, odd_dir))))
     assert (steps.count("Exchange"), steps.count("Sort"), steps.count("SortAggregate")) == (1, 1, 0)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, lose_executor_data, physical_plan, table
-from tickloom.functions.times import floor_to
+from tickloom.functions.times import BEGINNING_OF_TIME, END_OF_TIME, floor_to, shifted
 from tickloom.operators.graph import component_labels, with_component
-from tickloom.operators.joins import Lookup, asof_lookup
+from tickloom.operators.joins import Earlier, Lookup, asof_join, asof_lookup
 from tickloom.operators.sequences import (
     changes,
     collapse_runs,
@@ -115,6 +115,30 @@ def test_asof_lookup(spark, rows, slice_ms):
     assert_same_rows(found.select("key", "at", "found.timestamp"), expected)
 
 
+@any_slicing
+@pytest.mark.parametrize("lag_ms", [1, 3, 15, 120])
+def test_asof_join_to_the_own_past(spark, slice_ms, lag_ms):
+    steps = [0, 3, 5, 15, 20, 119, 120, 125, 140, 245]
+    ends = [time for step in steps for time in (BEGINNING_OF_TIME + step, END_OF_TIME - step)]
+    odd = [[(key, time, None) for time in (None, None, 0, *steps, *ends)] for key in ("odd", None)]
+    expected = []
+    for series in SERIES + odd:
+        points = [(time, value) for _, time, value in series if time is not None]
+        for key, time, value in series:
+            near = [] if time is None else [p for p in points if 0 <= time - lag_ms - p[0] <= 20]
+            expected.append((key, time, value, "own", *max(near, default=(None, None))))
+    rows = frame(spark, [row[:4] for row in expected], record(SCHEMA, note=STRING))
+    joined = asof_join(rows, rows, ["key"], Earlier(lag_ms), 20, slice_ms, omit=["note"])
+    assert_same_rows(joined.select(*rows.columns, "found.*"), expected)
+
+
+@pytest.mark.parametrize("lag_ms", [-30, 0, 120])
+def test_earlier_is_a_shifted_timestamp_whichever_table_answers(spark, rows, lag_ms):
+    expected = asof_join(rows, rows, ["key"], shifted("timestamp", -lag_ms), 20, 60).collect()
+    for points in (rows, rows.select("*")):
+        assert_same_rows(asof_join(rows, points, ["key"], Earlier(lag_ms), 20, 60), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("limit, join", [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, rows, how, limit, join):

@@ -159,6 +159,24 @@ def test_change_24h_check(ask):
     )
 
 
+def test_change_24h_check_with_repeats_and_a_base_in_the_quarter_before(ask):
+    rows = [
+        *(tick(asset, -1, price) for asset in ("a", "", None) for price in (1.0, 2.0)),
+        *(tick(asset, DAY, 4.0) for asset in ("a", "", None)),
+        tick("a", DAY, 3.0, changePercent24Hr=100.5),
+        tick("a", DAY, None, changePercent24Hr=900.0),
+        tick("a", 2 * DAY, 1.0, changePercent24Hr=float("nan")),
+    ]
+    assert_same_rows(
+        ask("change_24h_check", rows * 2),
+        [
+            ("", T0 + DAY, T0 - 1, 100.0, None, None),
+            ("a", T0 + DAY, T0 - 1, 100.0, 100.5, False),
+            ("a", T0 + 2 * DAY, T0 + DAY, -75.0, None, None),
+        ],
+    )
+
+
 def test_spot_feed_spread(ask):
     def quote(number, offset, base="S", currency="USD"):
         body = {"data": {"amount": "6", "base": base, "currency": currency}}

change_24h_check: shuffle fewer and narrower copies

Symptom: change_24h_check wrote 166 MB of shuffle and read 209 MB for 0.06 GB of ticks.
Evidence: The as-of join read the points once for each side and shuffled 3,841,683 copies of 1,650,646 points, in rows of eight columns that were partly derived or unused.
Fix: asof_join takes Earlier(ms) and joins a table to its own past in one pass. Slices a day apart share a group, so one narrow copy can both ask and answer. Groups stay bounded in time, and the shuffle keeps the session's partition count so that tasks do not grow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 358 -> 277 s, shuffle 1.76 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 1418 -> 953 s, shuffle 10.98 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 353 -> 329 s, shuffle 1.74 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -16,9 +16,8 @@ from tickloom.functions.times import (
     QUARTER_HOUR,
     WINDOW,
     floor_to,
-    shifted,
 )
-from tickloom.operators.joins import asof_join
+from tickloom.operators.joins import Earlier, asof_join
 from tickloom.operators.sequences import collapse_runs, time_slice
 from tickloom.operators.series import has_tick_key, price_points
 from tickloom.schemas import STRING
@@ -177,7 +176,7 @@ def daily_change_check(
     """The feed's 24-hour change next to the one computed from the archive's price a day before."""
     reported = F.max(finite_or_null("changePercent24Hr")).alias("reported_percent")
     points = price_points(ticks, reported)
-    based = asof_join(points, points, ["id"], shifted("timestamp", -DAY), tolerance_ms)
+    based = asof_join(points, points, ["id"], Earlier(DAY), tolerance_ms, omit=["reported_percent"])
     computed = 100 * (F.col("price") / F.col("found.price") - 1)
     return based.where(F.col("found").isNotNull()).select(
         "id",

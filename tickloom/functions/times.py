@@ -103,10 +103,20 @@ def ceil_to(moment: Column | str, size_ms: int) -> Column:
     return floor_to(shifted(moment, size_ms - 1), size_ms)
 
 
-def periods_touched(moment: Column | str, length_ms: int, size_ms: int) -> Column:
-    """Generates the start of each period that the `length_ms` from `moment` on reach into."""
+def periods_touched(
+    moment: Column | str, length_ms: int, size_ms: int, and_null: bool = False
+) -> Column:
+    """Generates the start of each period that the `length_ms` from `moment` on reach into.
+
+    With `and_null`, every row gets one more copy, which belongs to no period.
+    """
     first, last = floor_to(moment, size_ms), floor_to(shifted(moment, length_ms), size_ms)
-    return F.explode(F.sequence(first, F.coalesce(last, first), F.lit(size_ms)))
+    if not and_null:
+        return F.explode(F.sequence(first, F.coalesce(last, first), F.lit(size_ms)))
+    very_last = F.lit(END_OF_TIME // size_ms * size_ms)
+    # The very first period is shorter than the others, so the steps are counted from the end.
+    starts = F.sequence(F.coalesce(last, very_last), first, F.lit(-size_ms))
+    return F.explode_outer(F.concat(F.array_remove(starts, first), F.array(first, F.lit(None))))
 
 
 def utc_day(moment: Column | str) -> Column:

@@ -1,12 +1,20 @@
 """Joins that hold up under skew: against a lookup table, and as of a point in time."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickloom.functions.times import QUARTER_HOUR, floor_to, periods_touched
+from tickloom.functions.times import (
+    BEGINNING_OF_TIME,
+    QUARTER_HOUR,
+    floor_to,
+    periods_touched,
+    shifted,
+)
 from tickloom.operators.sequences import up_to_here
 from tickloom.schemas import STRING
 from tickloom.scratch import materialize
@@ -71,36 +79,99 @@ def spread_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+class Earlier(NamedTuple):
+    """The moment `by_ms` before a row's own `timestamp`."""
+
+    by_ms: int
+
+
 def asof_join(
     rows: DataFrame,
     points: DataFrame,
     keys: Sequence[str],
-    at: Column,
+    at: Column | Earlier,
     tolerance_ms: int,
     slice_ms: int = QUARTER_HOUR,
+    omit: Sequence[str] = (),
 ) -> DataFrame:
     """Add the struct `found`: the key's latest point at or before `at`, within the tolerance.
 
+    `found` has the point's columns, except for the keys and those to `omit`.
+
     Rows and points are sorted together per slice of time, and a point is copied into every
     slice that its tolerance reaches, so no pairs are formed. If both sides are unique per key
     and time, a task sorts at most about `2 * slice_ms + tolerance_ms` rows of one key.
+    A table that is joined to itself at an `Earlier` moment is read once and copied less.
     """
-    offers = points.select(
-        *keys,
-        periods_touched("timestamp", tolerance_ms, slice_ms).alias("_slice"),
-        F.col("timestamp").alias("_time"),
-        F.struct([name for name in points.columns if name not in keys]).alias("_point"),
-    )
-    asks = rows.withColumns({"_slice": floor_to(at, slice_ms), "_time": at})
-    is_ask = F.col("_point").isNull()
-    in_order = up_to_here(Window.partitionBy(*keys, "_slice").orderBy("_time", is_ask))
-    latest = F.last("_point", ignorenulls=True).over(in_order)
+    fields = [name for name in points.columns if name not in (*keys, *omit)]
+    moment = shifted("timestamp", -at.by_ms) if isinstance(at, Earlier) else at
+    if points is rows and isinstance(at, Earlier) and at.by_ms > 0:
+        answered = _latest_in_own_past(points, keys, fields, at.by_ms, tolerance_ms, slice_ms)
+    else:
+        offers = points.select(
+            *keys,
+            periods_touched("timestamp", tolerance_ms, slice_ms).alias("_slice"),
+            F.col("timestamp").alias("_time"),
+            F.struct(fields).alias("_point"),
+        )
+        asks = rows.withColumns({"_slice": floor_to(moment, slice_ms), "_time": moment})
+        is_ask = F.col("_point").isNull()
+        in_order = up_to_here(Window.partitionBy(*keys, "_slice").orderBy("_time", is_ask))
+        answered = (
+            asks.unionByName(offers, allowMissingColumns=True)
+            .withColumn("found", F.last("_point", ignorenulls=True).over(in_order))
+            .where(is_ask)
+        )
     is_recent = F.col("_time") - F.col("found.timestamp") <= tolerance_ms
+    return answered.select(*rows.columns, F.when(is_recent, F.col("found")).alias("found"))
+
+
+def _latest_in_own_past(
+    points: DataFrame,
+    keys: Sequence[str],
+    fields: Sequence[str],
+    lag_ms: int,
+    tolerance_ms: int,
+    slice_ms: int,
+) -> DataFrame:
+    """Each point with the `_time` that lies `lag_ms` back, and the latest point `found` by then.
+
+    Two slices that are `lag_ms` apart form a group, so a point of the later one asks and answers
+    with a single copy. A group draws on three slices rather than two, so they are cut a third
+    shorter, and it holds at most about `2 * (slice_ms + tolerance_ms)` rows.
+    """
+    slice_ms = ceil(slice_ms * 2 / 3)
+
+    def group_of(start: Column) -> Column:
+        is_later = F.pmod(start, F.lit(2 * lag_ms)) >= lag_ms
+        return F.coalesce(F.when(is_later, shifted(start, -lag_ms)), start)
+
+    asked = shifted("timestamp", -lag_ms)
+    own_group, asked_group = (group_of(floor_to(time, slice_ms)) for time in ("timestamp", asked))
+    is_ask = F.col("_group").eqNullSafe(asked_group)
+    of_asks_only = [name for name in points.columns if name not in (*keys, *fields)]
+    # The copy without a slice only asks. It is needed if the point's own group cannot answer.
+    slices = periods_touched("timestamp", tolerance_ms, slice_ms, and_null=True)
+    copies = (
+        points.withColumn("_slice", slices)
+        .where(F.col("_slice").isNotNull() | ~(own_group == asked_group).eqNullSafe(True))
+        .withColumn("_group", F.coalesce(group_of(F.col("_slice")), asked_group))
+        .withColumns({name: F.when(is_ask, F.col(name)) for name in of_asks_only})
+        # Without a number Spark merges partitions by their bytes, and a task would sort more rows.
+        .repartition(shuffle_partitions(points.sparkSession), *keys, "_group")
+    )
+    # Time counts from the start of the group, so that the frame's bound cannot overflow.
+    origin = F.coalesce("_group", F.lit(BEGINNING_OF_TIME))
+    past = up_to_here(Window.partitionBy(*keys, "_group").orderBy("timestamp"), lag_ms)
+    latest = F.struct([F.last(name).over(past).alias(name) for name in fields])
+    found = F.col("found")
     return (
-        asks.unionByName(offers, allowMissingColumns=True)
+        copies.withColumn("timestamp", F.col("timestamp") - origin)
         .withColumn("found", latest)
+        .withColumn("timestamp", origin + F.col("timestamp"))
         .where(is_ask)
-        .select(*rows.columns, F.when(is_recent, F.col("found")).alias("found"))
+        .withColumn("found", found.withField("timestamp", origin + found["timestamp"]))
+        .withColumn("_time", asked)
     )
 
 

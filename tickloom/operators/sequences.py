@@ -19,8 +19,10 @@ from tickloom.functions.times import BEGINNING_OF_TIME, QUARTER_HOUR, floor_to
 _SLICE = "_slice"
 
 
-def up_to_here(window: WindowSpec) -> WindowSpec:
-    """All rows up to and including the current one."""
+def up_to_here(window: WindowSpec, lag: int | None = None) -> WindowSpec:
+    """All rows up to and including the current one, or up to its ordering value less `lag`."""
+    if lag is not None:
+        return window.rangeBetween(Window.unboundedPreceding, -lag)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
