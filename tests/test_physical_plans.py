@@ -99,6 +99,14 @@ def test_the_daily_change_reads_its_points_once_and_shuffles_narrow_copies(spark
     assert steps.index("HashAggregate") < steps.index("Exchange")
 
 
+def test_rolling_stats_shuffle_bare_points_and_sort_the_extra_copies_once(spark, odd_dir):
+    plan = physical_plan(all_queries()["rolling_tick_stats"](spark, odd_dir))
+    assert shuffle_widths(plan) == [3, 4]
+    assert "REPARTITION_BY_NUM" in plan and "Broadcast" not in plan
+    steps = [step for step in operators(plan) if step in ("Exchange", "Sort", "Filter")]
+    assert steps[-4:] == ["Exchange", "Sort", "Filter", "Sort"]
+
+
 def test_deduplication_shuffles_and_sorts_once(spark, odd_dir):
     steps = operators(physical_plan(dedupe_ticks(archived_ticks(spark, odd_dir))))
     assert (steps.count("Exchange"), steps.count("Sort"), steps.count("SortAggregate")) == (1, 1, 0)

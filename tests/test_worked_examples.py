@@ -146,6 +146,22 @@ def test_price_outliers(ask):
     )
 
 
+def test_rolling_tick_stats(ask):
+    prices = [(-1, 8.0), (0, 1.0), (0, 2.0), (QUARTER_HOUR - 1, 5.0), (QUARTER_HOUR, 2.0)]
+    rows = [tick("a", *point) for point in prices] + [tick("a", HOUR, 3.0), tick("", 0, 7.0)]
+    assert_same_rows(
+        ask("rolling_tick_stats", [*rows, *rows, tick("a", 0, float("inf"))]),
+        [
+            ("", T0, 7.0, 1, 7.0, 7.0, 7.0),
+            ("a", T0 - 1, 8.0, 1, 8.0, 8.0, 8.0),
+            ("a", T0, 2.0, 2, 5.0, 2.0, 8.0),
+            ("a", T0 + QUARTER_HOUR - 1, 5.0, 3, 5.0, 2.0, 8.0),
+            ("a", T0 + QUARTER_HOUR, 2.0, 3, 3.0, 2.0, 5.0),
+            ("a", T0 + HOUR, 3.0, 1, 3.0, 3.0, 3.0),
+        ],
+    )
+
+
 def test_change_24h_check(ask):
     reports = {-1: 0.0, 0: 51.0, 1: None, 5 * MINUTE: 48.5, 5 * MINUTE + 1: 0.0}
     rows = [tick("a", DAY + late, 3.0, changePercent24Hr=said) for late, said in reports.items()]

@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import (
@@ -24,6 +24,7 @@ from tickloom.operators.scans import Batches, map_batches, scan_in_order
 from tickloom.operators.sequences import time_slice
 from tickloom.operators.series import last_per_period, price_points, priced_ticks
 from tickloom.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, record
+from tickloom.session import shuffle_partitions
 
 _CLIP_DEVIATIONS = 3
 _CLIP_MIN_SHARE = 0.001
@@ -121,25 +122,19 @@ def rolling_stats(ticks: DataFrame, length_ms: int = LOOKBACK) -> DataFrame:
     running aggregates. Nothing is subtracted, so a price spike leaves no rounding error behind.
     """
     own_block = floor_to("timestamp", length_ms)
-    copies = price_points(ticks).withColumns(
-        {
-            "offset": F.col("timestamp") - own_block,
-            "block": F.explode(F.array(own_block, shifted(own_block, length_ms))),
-        }
+    copies = (
+        price_points(ticks)
+        .withColumn("block", F.explode(F.array(own_block, shifted(own_block, length_ms))))
+        # The windows' inputs are derived after the shuffle. Without a number Spark merges
+        # partitions by their bytes, and a task would sort more rows.
+        .repartition(shuffle_partitions(ticks.sparkSession), "id", "block")
     )
-    is_own = F.col("block") == own_block
-    block = Window.partitionBy("id", "block")
-    parts = {
-        "head": (F.when(is_own, F.col("price")), block.orderBy("offset")),
-        "tail": (F.when(~is_own, F.col("price")), block.orderBy(F.desc("offset"))),
-    }
-    running = {
-        f"{part}_{name}": aggregate(price).over(window)
-        for part, (price, window) in parts.items()
-        for name, aggregate in {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}.items()
-    }
+    is_own, price = F.col("block") == own_block, F.col("price")
+    block, offset = Window.partitionBy("id", "block"), F.col("timestamp") - own_block
+    tail = _running_figures("tail", F.when(~is_own, price), block.orderBy(offset.desc()))
+    head = _running_figures("head", price, block.orderBy("timestamp"))
     count = F.col("head_count") + F.col("tail_count")
-    return copies.withColumns(running).where(is_own).select(
+    return copies.withColumns(tail).where(is_own).withColumns(head).select(
         "id",
         "timestamp",
         "price",
@@ -150,6 +145,11 @@ def rolling_stats(ticks: DataFrame, length_ms: int = LOOKBACK) -> DataFrame:
     )
 
 
+def _running_figures(part: str, price: Column, window: WindowSpec) -> dict[str, Column]:
+    figures = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
+    return {f"{part}_{name}": figure(price).over(window) for name, figure in figures.items()}
+
+
 def clipped_averages(ticks: DataFrame) -> DataFrame:
     """Hourly mean and highest price after removing outliers again and again until none is left.
 
